@@ -134,8 +134,8 @@ def warehouse_publish(
 
 def core_sorted_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the core history as CSV files in ticker and date order, and read them back."""
-    folder = f"{output_folder(spark, out_dir)}/core_csv"
-    return publish.export_core(inputs.read_core_history(spark, data_dir), folder)
+    core = inputs.read_core_history(spark, data_dir)
+    return publish.export_core(core, output_folder(spark, out_dir))
 
 
 def core_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,12 +1,15 @@
 """Comparing results regardless of row order, and running the cross-check SQL."""
 
+import contextlib
+import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from barmart.crosscheck import sql_for
 
@@ -19,7 +22,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def sql_frame(name: str, data_dir: str):
+def sql_frame(name: str, data_dir: str) -> pd.DataFrame:
     """The result of a named cross-check statement, in pandas."""
     return run_sql(sql_for(name), data_dir).to_pandas()
 
@@ -60,3 +63,35 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     columns = [[(field.name, field.type) for field in table.schema] for table in (actual, expected)]
     assert columns[0] == columns[1], f"{columns[0]} != {columns[1]}"
     assert_rows(actual, expected)
+
+
+def stored_files(*folders: str) -> dict[Path, int]:
+    """The Parquet files under ``folders`` with their times of writing, to detect any rewrite."""
+    files = (path for folder in folders for path in Path(folder).rglob("*.parquet"))
+    return {path: path.stat().st_mtime_ns for path in files}
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+@contextlib.contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def return_matrix(data_dir: str, min_returns: int) -> pd.DataFrame:
+    """Daily returns by ticker and date, of the tickers that have enough and are not constant."""
+    returns = sql_frame("kept_returns", data_dir).pivot(index="ticker", columns="trade_date", values="r")
+    return returns[(returns.count(axis=1) >= min_returns) & (returns.abs().sum(axis=1) > 0)]
