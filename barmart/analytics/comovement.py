@@ -7,7 +7,7 @@ from barmart.analytics.series import close_returns, return_vectors
 from barmart.functions.prices import correlation, varies
 from barmart.operators.components import connected_components
 from barmart.operators.skew import salted_join, tile_groups
-from barmart.operators.watchlists import for_each_list, members, only_watched
+from barmart.operators.watchlists import for_each_list, members, watched_tickers
 from barmart.runtime import distinct_dates, materialize, shuffle_width
 
 MIN_RETURNS = 30
@@ -67,8 +67,8 @@ def listed_together(entries: DataFrame, block_size: int = 256) -> DataFrame:
 
 
 def _watched_vectors(core: DataFrame, watchlists: DataFrame) -> DataFrame:
-    returns = only_watched(close_returns(core), watchlists)
-    return materialize(return_vectors(returns, distinct_dates(core, "day"), min_returns=1))
+    vectors = return_vectors(close_returns(core), distinct_dates(core, "day"), min_returns=1)
+    return materialize(vectors.join(watched_tickers(watchlists), "ticker"))
 
 
 def _correlate(vectors: DataFrame, watchlists: DataFrame, min_days: int) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from barmart.analytics.series import as_arrays, closing_days
 from barmart.operators.bars import minute_prices, priced_bars
 from barmart.operators.ordering import in_sequence
+from barmart.operators.ticker_days import by_ticker_day
 from barmart.runtime import materialize
 
 _MACD_LINES = ("ema_12", "ema_26", "macd", "signal_line")
@@ -69,12 +70,12 @@ def swings(core: DataFrame, fall_to: float = 0.9, rise_to: float = 1.1) -> DataF
     )
 
 
-def relative_strength(bars: DataFrame, period: int = 14) -> DataFrame:
+def relative_strength(archive: DataFrame, period: int = 14) -> DataFrame:
     """Wilder's relative strength index along each ticker's whole series of minute prices."""
-    steps = (
-        in_sequence(minute_prices(priced_bars(bars)), "ticker", "ts", "price")
-        .where("previous IS NOT NULL")
-        .selectExpr(
+
+    def steps_of(bars: DataFrame) -> DataFrame:
+        prices = in_sequence(minute_prices(priced_bars(bars)), "price")
+        return prices.where("previous IS NOT NULL").selectExpr(
             "ticker",
             "ts",
             "price",
@@ -84,8 +85,9 @@ def relative_strength(bars: DataFrame, period: int = 14) -> DataFrame:
             "greatest(price - previous.price, 0D) AS gain",
             "greatest(previous.price - price, 0D) AS loss",
         )
-    )
-    smoothed = _decayed_sums(materialize(steps), ["gain", "loss"], decay=(period - 1) / period)
+
+    steps = materialize(by_ticker_day(archive, steps_of))
+    smoothed = _decayed_sums(steps, ["gain", "loss"], decay=(period - 1) / period)
     return smoothed.where(f"step >= {period}").selectExpr(
         "ticker", "ts", "price", "100 * coalesce(try_divide(gain, gain + loss), 0.5D) AS rsi"
     )

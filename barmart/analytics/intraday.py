@@ -1,4 +1,9 @@
-"""What each ticker did within its days. All functions take the raw archive as delivered."""
+"""What each ticker did within its days.
+
+All functions take complete bars, repeats included, and are safe on their own for any skew.
+Those that group by ticker and day need only one shuffle when they are applied with
+`barmart.operators.ticker_days.by_ticker_day`.
+"""
 
 import math
 from collections.abc import Sequence
@@ -10,11 +15,11 @@ from barmart.functions.prices import diff_exchange
 from barmart.functions.times import day_of, floor_time
 from barmart.operators.bars import (
     candle_figures,
-    complete_bars,
-    distinct_bars,
     minute_prices,
     newest_bars,
+    one_bar_per_time,
     priced_bars,
+    without_repeats,
 )
 from barmart.operators.ordering import top_rows
 from barmart.schemas import PRICES, TICKER_DAY
@@ -34,15 +39,13 @@ def resample(bars: DataFrame, intervals: Sequence[int] = INTERVALS) -> DataFrame
     every interval is rolled up from that.
     """
     base = (
-        distinct_bars(bars)
+        without_repeats(bars)
         .groupBy(*TICKER_DAY, floor_time("ts", math.gcd(*intervals)).alias("start"))
         .agg(*candle_figures(), F.expr("count(*) AS bar_count"))
         .withColumnRenamed("start", "ts")
     )
-    # The clock bounds a ticker-day here, and shuffling before the rows multiply is cheaper.
     return (
-        base.repartition(*TICKER_DAY)
-        .withColumn("interval_minutes", F.explode(F.lit(list(intervals))))
+        base.withColumn("interval_minutes", F.explode(F.lit(list(intervals))))
         .withColumn("bucket_start", floor_time("ts", "interval_minutes"))
         .groupBy(*TICKER_DAY, "interval_minutes", "bucket_start")
         .agg(*candle_figures(), F.expr("sum(bar_count) AS bar_count"))
@@ -52,7 +55,7 @@ def resample(bars: DataFrame, intervals: Sequence[int] = INTERVALS) -> DataFrame
 
 def latest_bars(bars: DataFrame, count: int) -> DataFrame:
     """Each ticker's newest ``count`` minutes, corrections applied; ``recency`` 1 is the newest."""
-    newest = top_rows(newest_bars(complete_bars(bars)), ["ticker"], "ts DESC", count, "recency")
+    newest = top_rows(newest_bars(bars), ["ticker"], "ts DESC", count, "recency")
     return newest.select("ticker", "ts", "recency", *PRICES, "volume")
 
 
@@ -62,7 +65,7 @@ def vwap_by_phase(bars: DataFrame) -> DataFrame:
                      WHEN hour(ts) * 60 + minute(ts) < {REGULAR_CLOSE} THEN 'regular'
                      ELSE 'post' END AS phase"""
     phases = (
-        distinct_bars(priced_bars(bars).where("volume >= 0"))
+        without_repeats(priced_bars(bars).where("volume >= 0"))
         .groupBy(*TICKER_DAY, F.expr(phase))
         .agg(
             F.expr("count(*) AS bar_count"),
@@ -80,22 +83,11 @@ def vwap_by_phase(bars: DataFrame) -> DataFrame:
 
 def running_totals(bars: DataFrame) -> DataFrame:
     """The day's volume, high, low and change up to each traded minute."""
-    minutes = (
-        distinct_bars(bars)
-        .groupBy(*TICKER_DAY, "ts")
-        .agg(
-            F.expr("min(open_price) AS open_price"),
-            F.expr("max(high_price) AS high_price"),
-            F.expr("min(low_price) AS low_price"),
-            F.expr("max(close_price) AS price"),
-            F.expr("sum(volume) AS volume"),
-        )
-    )
     so_far = "(PARTITION BY ticker, day ORDER BY ts ROWS UNBOUNDED PRECEDING)"
-    running = minutes.selectExpr(
+    running = one_bar_per_time(without_repeats(bars)).selectExpr(
         "ticker",
         "ts",
-        "price",
+        "close_price AS price",
         f"sum(volume) OVER {so_far} AS volume_so_far",
         f"max(high_price) OVER {so_far} AS high_so_far",
         f"min(low_price) OVER {so_far} AS low_so_far",
@@ -111,7 +103,7 @@ def hourly_prices(bars: DataFrame, trading_days: DataFrame) -> DataFrame:
     prices per ticker and day.
     """
     hours = (
-        complete_bars(priced_bars(bars))
+        priced_bars(bars)
         .groupBy("ticker", floor_time("timestampadd(HOUR, 1, ts)", 60).alias("mark"))
         .agg(F.expr("max(struct(ts, close_price)) AS quote"))
     )
@@ -160,7 +152,7 @@ def volume_by_slot(bars: DataFrame, minutes: int = 30) -> DataFrame:
     """How each ticker's volume spreads over the slots of the wall-clock day, over all days."""
     start = F.expr(f"(hour(ts) * 60 + minute(ts)) DIV {minutes} * {minutes} AS start")
     slots = (
-        distinct_bars(bars.where("volume > 0"))
+        without_repeats(bars.where("volume > 0"))
         .groupBy("ticker", start)
         .agg(F.expr("sum(volume) AS volume"), F.expr("count(DISTINCT day) AS active_days"))
     )

@@ -1,10 +1,17 @@
-"""The whole market, day by day. All functions take one summary per ticker and day."""
+"""The whole market, day by day, from one summary per ticker and day."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmart.operators.daily import EXTREMES
+from barmart.operators.bars import priced_bars, without_repeats
+from barmart.operators.daily import EXTREMES, summarise_days
 from barmart.operators.ordering import number_rows, top_rows
+from barmart.operators.ticker_days import by_ticker_day
+
+
+def priced_summaries(archive: DataFrame) -> DataFrame:
+    """Daily summaries of the bars with positive prices, so that every day has a percentage."""
+    return by_ticker_day(archive, lambda bars: summarise_days(without_repeats(priced_bars(bars))))
 
 
 def extreme_hours(summaries: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barmart.analytics import comovement, indicators, intraday, market, similarity, sketches, trends
-from barmart.operators.bars import complete_bars, distinct_bars, priced_bars
+from barmart.operators.bars import complete_bars
 from barmart.operators.daily import summarise_days
+from barmart.operators.ticker_days import by_ticker_day
 from barmart.runtime import output_folder
 from barmart.sources.inputs import (
     read_bars,
@@ -18,37 +19,38 @@ from barmart.sources.tables import store
 
 def resample_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars of 5, 15, 30 and 60 minutes, derived from the one-minute bars."""
-    return intraday.resample(read_bars(spark, data_dir))
+    return by_ticker_day(read_bars(spark, data_dir), intraday.resample)
 
 
 def latest_100_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source's compact view, served from the archive: each ticker's newest 100 bars."""
-    return intraday.latest_bars(read_bars(spark, data_dir), 100)
+    return intraday.latest_bars(complete_bars(read_bars(spark, data_dir)), 100)
 
 
 def session_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, turnover and volume-weighted price in early, regular and late trading."""
-    return intraday.vwap_by_phase(read_bars(spark, data_dir))
+    return by_ticker_day(read_bars(spark, data_dir), intraday.vwap_by_phase)
 
 
 def running_day_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each daily summary built up, minute by minute."""
-    return intraday.running_totals(read_bars(spark, data_dir))
+    return by_ticker_day(read_bars(spark, data_dir), intraday.running_totals)
 
 
 def hourly_price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """All tickers on one hourly clock, with the last known price carried forward."""
-    return intraday.hourly_prices(read_bars(spark, data_dir), read_trading_days(spark, data_dir))
+    bars = complete_bars(read_bars(spark, data_dir))
+    return intraday.hourly_prices(bars, read_trading_days(spark, data_dir))
 
 
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each ticker's price moved within each day."""
-    return intraday.realized_moves(read_bars(spark, data_dir))
+    return by_ticker_day(read_bars(spark, data_dir), intraday.realized_moves)
 
 
 def intraday_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """In which half hours of the day each ticker usually trades."""
-    return intraday.volume_by_slot(read_bars(spark, data_dir))
+    return by_ticker_day(read_bars(spark, data_dir), intraday.volume_by_slot)
 
 
 def extreme_time_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,13 +61,13 @@ def extreme_time_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten biggest gainers, biggest losers and most traded tickers."""
-    summaries = summarise_days(distinct_bars(priced_bars(read_bars(spark, data_dir))))
+    summaries = market.priced_summaries(read_bars(spark, data_dir))
     return market.leaderboards(summaries, read_companies(spark, data_dir))
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tickers rose or fell each day, and on what volume."""
-    return market.breadth(summarise_days(distinct_bars(priced_bars(read_bars(spark, data_dir)))))
+    return market.breadth(market.priced_summaries(read_bars(spark, data_dir)))
 
 
 def weekly_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:

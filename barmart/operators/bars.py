@@ -1,7 +1,7 @@
 """Cleaning the raw archive: incomplete bars, repeated deliveries and corrections.
 
 A busy ticker is delivered over and over. Everything here merges repeats by aggregation, so they
-collapse in the task that reads them, before any shuffle.
+can collapse in the task that reads them, before any shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barmart.functions.prices import first_open, is_finite, is_positive, last_close
 from barmart.functions.times import day_of
-from barmart.schemas import BAR, PRICES
+from barmart.schemas import BAR, PRICES, TICKER_DAY
 
 
 def is_complete() -> Column:
@@ -34,9 +34,14 @@ def priced_bars(bars: DataFrame) -> DataFrame:
     return bars.where(is_positive(*PRICES))
 
 
+def without_repeats(complete: DataFrame) -> DataFrame:
+    """Each of the `complete_bars` once. Different bars with one time all stay."""
+    return complete.selectExpr(*BAR.names, "day").distinct()
+
+
 def distinct_bars(bars: DataFrame) -> DataFrame:
-    """Each complete bar once, with its ``day``. Different bars with one time all stay."""
-    return complete_bars(bars).selectExpr(*BAR.names, "day").distinct()
+    """The complete bars of an archive, without repeats."""
+    return without_repeats(complete_bars(bars))
 
 
 def count_deliveries(bars: DataFrame) -> DataFrame:
@@ -48,6 +53,12 @@ def count_deliveries(bars: DataFrame) -> DataFrame:
     )
 
 
+def with_delay(complete: DataFrame) -> DataFrame:
+    """Each of the `complete_bars` once, with the ``delay_days`` until its first delivery."""
+    delay = F.expr("datediff(CAST(min(loaded_at) AS DATE), day) AS delay_days")
+    return complete.groupBy(*BAR.names, "day").agg(delay)
+
+
 def newest_bars(deliveries: DataFrame) -> DataFrame:
     """The last delivery for each ticker and time; ``versions`` counts the rows it was chosen from.
 
@@ -55,18 +66,33 @@ def newest_bars(deliveries: DataFrame) -> DataFrame:
     """
     newest = F.expr(f"max(struct(loaded_at, volume, {', '.join(PRICES)})) AS newest")
     return (
-        deliveries.groupBy("ticker", "day", "ts")
+        deliveries.groupBy(*TICKER_DAY, "ts")
         .agg(newest, F.expr("count(*) AS versions"))
-        .select("ticker", "day", "ts", "newest.*", "versions")
+        .select(*TICKER_DAY, "ts", "newest.*", "versions")
     )
 
 
-def minute_prices(bars: DataFrame) -> DataFrame:
-    """One ``price`` per ticker and time: the highest close of its complete bars there.
+def minute_prices(complete: DataFrame) -> DataFrame:
+    """One ``price`` per ticker and time: the highest close of the `complete_bars` there.
 
     After this step the clock bounds the size of a ticker-day, however often it was delivered.
     """
-    return complete_bars(bars).groupBy("ticker", "day", "ts").agg(F.expr("max(close_price) AS price"))
+    return complete.groupBy(*TICKER_DAY, "ts").agg(F.expr("max(close_price) AS price"))
+
+
+def one_bar_per_time(distinct: DataFrame) -> DataFrame:
+    """Merge the different bars of a ticker and time; ``peak_volume`` is the largest among them.
+
+    After this step the clock bounds the size of a ticker-day, however often it was corrected.
+    """
+    return distinct.groupBy(*TICKER_DAY, "ts").agg(
+        F.expr("min(open_price) AS open_price"),
+        F.expr("max(high_price) AS high_price"),
+        F.expr("min(low_price) AS low_price"),
+        F.expr("max(close_price) AS close_price"),
+        F.expr("sum(volume) AS volume"),
+        F.expr("max(volume) AS peak_volume"),
+    )
 
 
 def candle_figures() -> list[Column]:

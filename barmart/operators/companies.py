@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barmart.functions.times import day_of
 from barmart.operators.ordering import first_row, in_sequence
 from barmart.operators.skew import salted_join
 
@@ -16,13 +17,8 @@ def with_company(summaries: DataFrame, companies: DataFrame) -> DataFrame:
 
 def unknown_tickers(rows: DataFrame, companies: DataFrame) -> DataFrame:
     """The tickers of ``rows`` that are not in the lookup, each once, with that ``reason``."""
-    # Counting keeps the aggregation below the join, so a busy ticker is shuffled as one row.
-    tickers = rows.groupBy("ticker").count()
-    return (
-        tickers.join(companies.selectExpr("ticker", "true AS known"), "ticker", "left")
-        .where("known IS NULL")
-        .selectExpr("ticker", "'unknown_ticker' AS reason")
-    )
+    unknown = rows.select("ticker").distinct().join(companies, "ticker", "left_anti")
+    return unknown.selectExpr("ticker", "'unknown_ticker' AS reason")
 
 
 def relabel(core: DataFrame, companies: DataFrame, one_row_per_ticker: bool = False) -> DataFrame:
@@ -62,19 +58,21 @@ def lookup_changes(companies: DataFrame, renames: DataFrame) -> DataFrame:
 def name_history(companies: DataFrame, renames: DataFrame) -> DataFrame:
     """Each ticker's names as numbered versions with gapless periods of validity."""
     edits = first_row(renames.where(_USABLE_EDIT), ["ticker", "changed_at"], "rename_id DESC")
-    timeline = edits.selectExpr("ticker", "company", "changed_at AS valid_from").unionByName(
-        companies, allowMissingColumns=True
+    timeline = (
+        edits.selectExpr("ticker", "company", "changed_at AS ts")
+        .unionByName(companies, allowMissingColumns=True)
+        .withColumn("day", F.coalesce(day_of("ts"), F.expr("DATE '0001-01-01'")))
     )
     changes = (
-        in_sequence(timeline, "ticker", "valid_from", "company")
+        in_sequence(timeline, "company")
         .where("previous IS NULL OR company IS DISTINCT FROM previous.company")
         .select(*timeline.columns)
     )
-    return in_sequence(changes, "ticker", "valid_from").selectExpr(
+    return in_sequence(changes).selectExpr(
         "ticker",
         "int(position) AS version",
         "company",
-        "valid_from",
-        "following.valid_from AS valid_to",
+        "ts AS valid_from",
+        "following.ts AS valid_to",
         "following IS NULL AS is_current",
     )

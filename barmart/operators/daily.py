@@ -1,7 +1,7 @@
 """From minute bars to the core layer's summaries, one ticker and day at a time.
 
-All functions take distinct, complete bars with a ``day`` column: the result of
-`barmart.operators.bars.distinct_bars`, or the bars of one payload per ticker.
+Unless they say otherwise, the functions take distinct, complete bars with a ``day`` column: the
+result of `barmart.operators.bars.distinct_bars`, or the bars of one payload per ticker.
 """
 
 from collections.abc import Sequence
@@ -13,14 +13,37 @@ from pyspark.sql import functions as F
 
 from barmart.functions.prices import diff_exchange
 from barmart.functions.times import midnight
+from barmart.operators.bars import complete_bars, one_bar_per_time, without_repeats
 from barmart.operators.skew import salted_join
-from barmart.runtime import shuffle_width
+from barmart.operators.ticker_days import by_ticker_day
+from barmart.runtime import materialize, shuffle_width
 from barmart.schemas import BAR, SUMMARY, TICKER_DAY
 
-# The three extremes of a day, and the bar column that each is taken from.
-EXTREMES = {"max_volume": "volume", "high": "high_price", "low": "low_price"}
-
-_STATISTICS = [name for name in SUMMARY.names if name != "ticker" and "interval" not in name]
+# The three extremes of a day: how each is found, and in which column of `one_bar_per_time`.
+EXTREMES = {
+    "max_volume": ("max", "peak_volume"),
+    "high": ("max", "high_price"),
+    "low": ("min", "low_price"),
+}
+
+# Each value travels with its time in a struct, so bars need not be joined back to their day.
+_TOTALS = {
+    "day_volume": "sum(volume)",
+    "opening": "min(struct(ts, open_price))",
+    "closing": "max(struct(ts, close_price))",
+}
+_STATISTICS = {
+    **_TOTALS,
+    "max_volume": "max(volume)",
+    "high": "max(high_price)",
+    "low": "min(low_price)",
+}
+# The volume is inverted bitwise because the smallest bigint has no negative.
+_EARLIEST_TIMES = {
+    "max_volume_interval": "min(struct(~volume, ts)).ts",
+    "high_interval": "min(struct(-high_price, ts)).ts",
+    "low_interval": "min(struct(low_price, ts)).ts",
+}
 
 
 class Ties(StrEnum):
@@ -35,126 +58,126 @@ class Ties(StrEnum):
     its ticker. Older loaders did this; use it only to compare with what they stored."""
 
 
-def summarise_days(bars: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFrame:
-    """One summary per ``keys`` and day, naming the earliest minute of each extreme.
+def _aggregate(bars: DataFrame, keys: Sequence[str], figures: dict[str, str]) -> DataFrame:
+    return bars.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in figures.items()))
 
-    A single aggregation: each value travels with its time in a struct, so the bars are never
-    joined back to their day.
-    """
-    # The volume is inverted bitwise because the smallest bigint has no negative.
-    extremes = bars.groupBy(*keys, "day").agg(
-        F.expr("sum(volume) AS day_volume"),
-        F.expr("min(struct(ts, open_price)) AS opening"),
-        F.expr("max(struct(ts, close_price)) AS closing"),
-        F.expr("min(struct(~volume AS inverted, ts)) AS busiest"),
-        F.expr("min(struct(-high_price AS inverted, ts)) AS highest"),
-        F.expr("min(struct(low_price, ts)) AS lowest"),
-    )
-    figures = extremes.selectExpr(
-        *keys,
-        "day",
-        "day_volume",
+
+def _unpacked(days: DataFrame) -> DataFrame:
+    """Turn ``day``, ``opening`` and ``closing`` into the core layer's columns."""
+    ends = days.selectExpr(
+        "* EXCEPT (opening, closing)",
         "opening.ts AS date_start",
         "opening.open_price AS day_open",
         "closing.ts AS date_end",
         "closing.close_price AS day_close",
-        "~busiest.inverted AS max_volume",
-        "busiest.ts AS max_volume_interval",
-        "-highest.inverted AS high",
-        "highest.ts AS high_interval",
-        "lowest.low_price AS low",
-        "lowest.ts AS low_interval",
     )
-    return figures.withColumns(
+    return ends.withColumns(
         {"date": midnight("day"), "diff_exchange": diff_exchange("day_open", "day_close")}
     )
 
 
+def summarise_days(bars: DataFrame, keys: Sequence[str] = ("ticker",), **more: str) -> DataFrame:
+    """One summary per ``keys`` and day, naming the earliest minute of each extreme.
+
+    This is a single aggregation, to which ``more`` adds SQL aggregates by name.
+    """
+    return _unpacked(_aggregate(bars, [*keys, "day"], _STATISTICS | _EARLIEST_TIMES | more))
+
+
 def summarise(bars: DataFrame, ties: Ties = Ties.EARLIEST, day: date | None = None) -> DataFrame:
     """The summaries of all days, or of one ``day``, under the given rule for ties."""
-    wanted = F.lit(True) if day is None else F.col("day") == day
     if ties == Ties.EARLIEST:
-        return summarise_days(bars.where(wanted))
-    if ties == Ties.ALL:
-        bars = bars.where(wanted)
-        matches = extreme_matches(bars)
+        summaries = summarise_days(bars)
     else:
-        price_matches = extreme_matches(bars.where(wanted), kinds=["high", "low"])
-        volume_matches = peak_volume_matches_across_days(bars).where(wanted)
-        matches = price_matches.unionByName(volume_matches)
-    return _combine_ties(day_statistics(bars.where(wanted)), matches)
+        summaries = _combine_ties(_tied_times(bars), bars, ties)
+    # Spark moves this filter down to the scan, except where the other days' peaks are needed.
+    return summaries if day is None else summaries.where(F.col("day") == day)
 
 
-def day_statistics(bars: DataFrame) -> DataFrame:
-    """Each ticker-day's totals, open, close and extremes, without the extremes' minutes."""
-    return summarise_days(bars).selectExpr(*TICKER_DAY, *_STATISTICS)
+def summarise_archive(archive: DataFrame, ties: Ties = Ties.EARLIEST) -> DataFrame:
+    """Like `summarise`, for bars as delivered: repeated, corrected and incomplete."""
+    per_day = summarise_days if ties == Ties.EARLIEST else _tied_times
+    days = by_ticker_day(archive, lambda bars: per_day(without_repeats(bars)))
+    return days if ties == Ties.EARLIEST else _combine_ties(days, complete_bars(archive), ties)
 
 
-def with_day_statistics(bars: DataFrame) -> DataFrame:
-    """Every bar with the statistics of its whole day."""
-    joined = salted_join(bars, day_statistics(bars), TICKER_DAY, spread_by=BAR.names)
-    return joined.selectExpr(*bars.columns, *_STATISTICS)
+def with_day_statistics(archive: DataFrame) -> DataFrame:
+    """Every distinct bar of an archive with the totals, open, close and extremes of its day."""
 
+    def by_window(complete: DataFrame) -> DataFrame:
+        whole_day = (f"{sql} OVER (PARTITION BY ticker, day) AS {n}" for n, sql in _STATISTICS.items())
+        return without_repeats(complete).selectExpr("*", *whole_day)
 
-def extreme_matches(bars: DataFrame, kinds: Sequence[str] = tuple(EXTREMES)) -> DataFrame:
-    """Each time at which a ticker reached an extreme of its day, once per ``kind`` of extreme.
+    def by_join(complete: DataFrame) -> DataFrame:
+        bars = without_repeats(complete)
+        return salted_join(bars, _aggregate(bars, TICKER_DAY, _STATISTICS), TICKER_DAY, BAR.names)
 
-    Repeated bars do no harm here. They are reduced to one row per time first, so the clock bounds
-    the window over a ticker-day.
-    """
-    best = {kind: "min" if kind == "low" else "max" for kind in kinds}
-    per_time = bars.groupBy(*TICKER_DAY, "ts").agg(
-        *(F.expr(f"{best[kind]}({EXTREMES[kind]}) AS {kind}") for kind in kinds)
-    )
-    flags = [f"{k} = {best[k]}({k}) OVER (PARTITION BY ticker, day) AS is_{k}" for k in kinds]
-    candidates = ", ".join(f"'{kind}', double({kind}), is_{kind}" for kind in kinds)
-    return (
-        per_time.selectExpr("*", *flags)
-        .selectExpr(*TICKER_DAY, "ts", f"stack({len(kinds)}, {candidates}) AS (kind, extreme_value, hit)")
-        .where("hit")
-        .drop("hit")
-    )
+    figures = [name for name in SUMMARY.names if name not in ("ticker", *_EARLIEST_TIMES)]
+    return _unpacked(by_ticker_day(archive, by_window, by_join)).selectExpr(*BAR.names, *figures)
 
 
-def peak_volume_matches_across_days(bars: DataFrame) -> DataFrame:
-    """Each time at which a bar's volume equals the peak volume of any day of its ticker."""
-    peaks = (
-        bars.groupBy(*TICKER_DAY).agg(F.expr("max(volume) AS volume")).drop("day").distinct()
-    )
-    volumes = bars.select(*TICKER_DAY, "ts", "volume")
-    return (
-        salted_join(volumes, peaks, ["ticker", "volume"], spread_by=["ts"])
-        .groupBy(*TICKER_DAY, "ts")
-        .agg(F.expr("'max_volume' AS kind"), F.expr("double(max(volume)) AS extreme_value"))
+def _beside_extremes(bars: DataFrame) -> DataFrame:
+    """One bar per time, with its day's `EXTREMES`."""
+    extremes = (
+        f"{best}({column}) OVER (PARTITION BY ticker, day) AS {kind}"
+        for kind, (best, column) in EXTREMES.items()
     )
+    return one_bar_per_time(bars).selectExpr("*", *extremes)
+
 
+def extreme_times(bars: DataFrame) -> DataFrame:
+    """Each time at which a ticker reached an extreme of its day. Repeated bars do no harm.
 
-def rank_ties(matches: DataFrame) -> DataFrame:
-    """Number the times that share an extreme (``tie_rank``, earliest first) and count them."""
+    Per ``kind`` of extreme, ``tie_rank`` numbers a day's times and ``ties`` counts them.
+    """
+    kinds = ", ".join(f"'{k}', double({k}), {k} = {column}" for k, (_, column) in EXTREMES.items())
     tied = "PARTITION BY ticker, day, kind"
-    return matches.selectExpr(
-        *TICKER_DAY,
-        "kind",
-        "ts",
-        "extreme_value",
-        f"row_number() OVER ({tied} ORDER BY ts) AS tie_rank",
-        f"int(count(*) OVER ({tied})) AS ties",
+    return (
+        _beside_extremes(bars)
+        .selectExpr("*", f"stack({len(EXTREMES)}, {kinds}) AS (kind, extreme_value, reached)")
+        .where("reached")
+        .selectExpr(
+            *TICKER_DAY,
+            "kind",
+            "ts",
+            "extreme_value",
+            f"row_number() OVER ({tied} ORDER BY ts) AS tie_rank",
+            f"int(count(*) OVER ({tied})) AS ties",
+        )
     )
 
 
-def _combine_ties(statistics: DataFrame, matches: DataFrame) -> DataFrame:
-    """One summary for every combination of a day's matching times.
+def peak_volume_matches(bars: DataFrame, days: DataFrame) -> DataFrame:
+    """The times and volumes, each once, that equal the ``max_volume`` of any of a ticker's days."""
+    volumes = bars.select(*TICKER_DAY, "ts", "volume").distinct()
+    peaks = days.selectExpr("ticker", "max_volume AS volume")
+    return volumes.join(peaks, ["ticker", "volume"], "semi")
+
+
+def _tied_times(bars: DataFrame) -> DataFrame:
+    """Each day's statistics, with an array of the times at which each extreme was reached."""
+    figures = dict(_TOTALS)
+    for kind, (best, column) in EXTREMES.items():
+        figures[kind] = f"{best}({column})"
+        figures[f"{kind}_times"] = f"collect_list(ts) FILTER (WHERE {column} = {kind})"
+    return _unpacked(_aggregate(_beside_extremes(bars), TICKER_DAY, figures))
+
+
+def _combine_ties(days: DataFrame, bars: DataFrame, ties: Ties) -> DataFrame:
+    """One summary for every combination of a day's `_tied_times`.
 
     A flat day multiplies out to very many rows, so they are dealt out to all tasks after the
-    first of the three factors. The clock bounds each list of times.
+    first of the three factors.
     """
-    times = matches.groupBy(*TICKER_DAY).agg(
-        *(F.expr(f"collect_list(ts) FILTER (WHERE kind = '{k}') AS {k}_times") for k in EXTREMES)
-    )
+    if ties == Ties.COMPAT:
+        days = materialize(days.drop("max_volume_times"))
+        matches = peak_volume_matches(bars, days)
+        times = _aggregate(matches, TICKER_DAY, {"max_volume_times": "collect_set(ts)"})
+        days = days.join(times, TICKER_DAY)
     return (
-        statistics.join(times, TICKER_DAY)
-        .withColumn("max_volume_interval", F.explode("max_volume_times"))
-        .repartition(shuffle_width(matches.sparkSession), "ticker", "max_volume_interval")
+        days.withColumn("max_volume_interval", F.explode("max_volume_times"))
+        .drop("max_volume_times")
+        .repartition(shuffle_width(days.sparkSession), "ticker", "max_volume_interval")
         .withColumn("high_interval", F.explode("high_times"))
         .withColumn("low_interval", F.explode("low_times"))
         .selectExpr("day", *SUMMARY.names)

@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmart.functions.keys import surrogate_key
-from barmart.operators.bars import complete_bars, distinct_bars
-from barmart.operators.core import latest_day
+from barmart.operators.bars import complete_bars, without_repeats
+from barmart.operators.core import latest_day, one_row_per_day
 from barmart.operators.daily import summarise_days
-from barmart.runtime import materialize
+from barmart.operators.ticker_days import narrow_to
 from barmart.schemas import MART, TICKER_DAY
 
-MAX_BROADCAST_BYTES = 64 * 2**20
-
 
 class KeyCollisionError(ValueError):
     """Different tickers were given the same surrogate key."""
@@ -22,21 +20,32 @@ def build_mart(core: DataFrame) -> DataFrame:
     return latest_day(core).selectExpr(*MART.names)
 
 
-def summarise_latest_days(
-    bars: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
-) -> DataFrame:
+def summarise_latest_days(archive: DataFrame) -> DataFrame:
     """The summary of each ticker's latest day, straight from the raw archive.
 
-    A first pass finds these days. If their list is small enough to broadcast, the bars of all
-    other days are dropped where they are read and never shuffled. Otherwise every day is
-    summarised and the latest kept.
+    A first pass finds these days, so that the bars of all other days need not be shuffled.
     """
-    complete = complete_bars(bars)
-    last_days = materialize(complete.groupBy("ticker").agg(F.expr("max(day) AS day")))
-    (size,) = last_days.selectExpr("coalesce(sum(octet_length(ticker) + 64), 0)").first()
-    if size > max_broadcast_bytes:
-        return latest_day(summarise_days(distinct_bars(bars)))
-    return summarise_days(distinct_bars(complete.join(F.broadcast(last_days), TICKER_DAY, "semi")))
+    bars = complete_bars(archive)
+    last_days = bars.groupBy("ticker").agg(F.expr("max(day) AS day"))
+    return latest_day(summarise_days(without_repeats(narrow_to(bars, last_days))))
+
+
+def as_of_each_day(core: DataFrame, trading_days: DataFrame) -> DataFrame:
+    """The core row that the mart showed for each ticker on each trading day (``as_of``).
+
+    Every row is spread over the dates until its ticker's next row, so no range join is needed.
+    """
+    calendar = trading_days.selectExpr("trade_date AS as_of")
+    first, last = calendar.selectExpr("min(as_of)", "max(as_of)").first()
+    superseded_after = F.expr("lead(day) OVER (PARTITION BY ticker ORDER BY day) - 1")
+    spans = one_row_per_day(core).withColumns(
+        {"since": F.greatest("day", F.lit(first)), "until": F.least(superseded_after, F.lit(last))}
+    )
+    return (
+        spans.where("since <= until")
+        .selectExpr("* EXCEPT (since, until)", "explode(sequence(since, until)) AS as_of")
+        .join(F.broadcast(calendar), "as_of")
+    )
 
 
 def with_ticker_key(rows: DataFrame) -> DataFrame:
@@ -44,10 +53,22 @@ def with_ticker_key(rows: DataFrame) -> DataFrame:
     return rows.select(surrogate_key("ticker").alias("ticker_key"), "*")
 
 
-def check_ticker_keys(mart: DataFrame) -> None:
+def describe_tickers(archive: DataFrame, core: DataFrame, companies: DataFrame) -> DataFrame:
+    """Every ticker in the lookup, archive or core, with its key, name and span of days with data."""
+    days = complete_bars(archive).select(*TICKER_DAY).union(core.select(*TICKER_DAY))
+    spans = days.groupBy("ticker").agg(
+        F.expr("min(day) AS first_day"), F.expr("max(day) AS last_day")
+    )
+    described = spans.join(companies.withColumn("listed", F.lit(True)), "ticker", "full").selectExpr(
+        "ticker", "company", "listed IS NOT NULL AS known", "first_day", "last_day"
+    )
+    return with_ticker_key(described)
+
+
+def check_ticker_keys(rows: DataFrame) -> None:
     """Raise `KeyCollisionError` if two tickers share a ``ticker_key``."""
     clash = (
-        mart.groupBy("ticker_key")
+        rows.groupBy("ticker_key")
         .agg(F.expr("min(ticker) AS one"), F.expr("max(ticker) AS other"))
         .where("one != other")
         .first()

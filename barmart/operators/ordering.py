@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmart.runtime import checkpoint
+from barmart.schemas import TICKER_DAY
 
 # ``monotonically_increasing_id`` keeps a row's offset within its partition in this many low bits.
 _OFFSET_BITS = 33
@@ -48,33 +49,27 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return ordered.withColumn(name, F.expr(f"{start} + {name}")).drop("_part")
 
 
-def in_sequence(rows: DataFrame, key: str, time: str, *carried: str) -> DataFrame:
-    """Place every row in its key's timeline, however long that is.
+def in_sequence(rows: DataFrame, *carried: str) -> DataFrame:
+    """Place every row, by its ``day`` and ``ts``, in its ticker's timeline, however long that is.
 
     Adds ``position`` (from 1) and the structs ``previous`` and ``following``, which hold the
-    neighbours' ``time`` and ``carried`` columns. Times are unique within a key; a null time comes
-    first. The timeline is cut into days that are ordered separately, and only one summary row
-    per day is ordered across the key.
+    neighbours' ``ts`` and ``carried`` columns. Times are unique within a ticker. Days are ordered
+    separately, and only one summary row per day is ordered across the ticker.
     """
-    within = f"(PARTITION BY {key}, _chunk ORDER BY {time})"
-    across = f"(PARTITION BY {key} ORDER BY _chunk)"
-    chunked = rows.selectExpr(
-        "*",
-        f"coalesce(unix_date(CAST({time} AS DATE)), {-(2**31)}) AS _chunk",
-        f"struct({', '.join([time, *carried])}) AS _row",
-    )
+    within = "(PARTITION BY ticker, day ORDER BY ts)"
+    across = "(PARTITION BY ticker ORDER BY day)"
+    packed = rows.selectExpr("*", f"struct({', '.join(['ts', *carried])}) AS _row")
     borders = (
-        chunked.groupBy(key, "_chunk")
+        packed.groupBy(*TICKER_DAY)
         .agg(F.expr("count(*) AS size"), F.expr("min(_row) AS head"), F.expr("max(_row) AS tail"))
         .selectExpr(
-            key,
-            "_chunk",
+            *TICKER_DAY,
             f"sum(size) OVER {across} - size AS _offset",
             f"lag(tail) OVER {across} AS _before",
             f"lead(head) OVER {across} AS _after",
         )
     )
-    return chunked.join(borders, [key, "_chunk"]).selectExpr(
+    return packed.join(borders, TICKER_DAY).selectExpr(
         *rows.columns,
         f"_offset + row_number() OVER {within} AS position",
         f"coalesce(lag(_row) OVER {within}, _before) AS previous",

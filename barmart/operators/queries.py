@@ -1,13 +1,18 @@
-"""Read-only views of the raw archive. Each takes a session and the folder of the input tables."""
+"""Read-only views of the layers. Each takes a session and the folder of the input tables."""
+
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barmart.operators import daily
-from barmart.operators.bars import complete_bars, count_deliveries, distinct_bars
-from barmart.operators.mart import summarise_latest_days
-from barmart.operators.watchlists import for_each_list
-from barmart.schemas import MART, SUMMARY
-from barmart.sources.inputs import read_bars, read_watchlists
+from barmart.operators.bars import complete_bars, count_deliveries, distinct_bars, without_repeats
+from barmart.operators.mart import as_of_each_day, summarise_latest_days
+from barmart.operators.ticker_days import by_ticker_day
+from barmart.operators.watchlists import for_each_list, only_watched
+from barmart.runtime import materialize
+from barmart.schemas import MART, SUMMARY, TICKER_DAY
+from barmart.sources.inputs import read_bars, read_core_history, read_trading_days, read_watchlists
 
 
 def dedup_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,24 +22,24 @@ def dedup_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_day_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar beside the totals, open, close and extremes of its whole day."""
-    return daily.with_day_statistics(distinct_bars(read_bars(spark, data_dir))).drop("day")
+    return daily.with_day_statistics(read_bars(spark, data_dir))
 
 
 def extreme_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every minute in which a ticker reached its day's peak volume, high or low."""
-    return daily.rank_ties(daily.extreme_matches(complete_bars(read_bars(spark, data_dir))))
+    return by_ticker_day(read_bars(spark, data_dir), daily.extreme_times)
 
 
 def daily_summary_all_ties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily summaries with one row for each combination of tied extreme minutes."""
-    bars = distinct_bars(read_bars(spark, data_dir))
-    return daily.summarise(bars, daily.Ties.ALL).selectExpr(*SUMMARY.names)
+    summaries = daily.summarise_archive(read_bars(spark, data_dir), daily.Ties.ALL)
+    return summaries.drop("day")
 
 
 def daily_summary_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily summaries as older loaders stored them, matching peak volumes across days."""
-    bars = distinct_bars(read_bars(spark, data_dir))
-    return daily.summarise(bars, daily.Ties.COMPAT).selectExpr(*SUMMARY.names)
+    summaries = daily.summarise_archive(read_bars(spark, data_dir), daily.Ties.COMPAT)
+    return summaries.drop("day")
 
 
 def watchlist_marts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +48,34 @@ def watchlist_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     figures = [name for name in MART.names if name not in ("ticker", "company")]
     listed = for_each_list(latest, read_watchlists(spark, data_dir))
     return listed.selectExpr("watchlist_id", "ticker", *figures)
+
+
+def mart_as_of_each_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart's figures as of every past trading day, which each load has since overwritten."""
+    core = read_core_history(spark, data_dir).drop("company")
+    figures = ["date", "day_volume", "day_open", "day_close", "diff_exchange"]
+    shown = as_of_each_day(core, read_trading_days(spark, data_dir))
+    return shown.selectExpr("as_of", "ticker", *figures, "datediff(as_of, day) AS age_days")
+
+
+def filter_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean bars of all watched tickers: the part of the archive that users follow."""
+    bars = distinct_bars(read_bars(spark, data_dir)).drop("day")
+    return only_watched(bars, read_watchlists(spark, data_dir))
+
+
+def filter_previous_day(
+    spark: SparkSession, data_dir: str, run_date: date | None = None
+) -> DataFrame:
+    """Preview a daily load: the summaries of the day before ``run_date``, by default the newest."""
+    bars = complete_bars(read_bars(spark, data_dir))
+    day = run_date - timedelta(days=1) if run_date else bars.selectExpr("max(day)").first()[0]
+    return daily.summarise(without_repeats(bars), day=day).selectExpr(*SUMMARY.names)
+
+
+def join_peak_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minutes that older loaders report as volume peaks, and whether each really is one."""
+    bars = complete_bars(read_bars(spark, data_dir))
+    days = materialize(bars.groupBy(*TICKER_DAY).agg(F.expr("max(volume) AS max_volume")))
+    matches = daily.peak_volume_matches(bars, days).join(days, TICKER_DAY)
+    return matches.selectExpr(*TICKER_DAY, "ts", "volume", "volume = max_volume AS own_peak")

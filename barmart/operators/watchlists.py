@@ -19,8 +19,8 @@ def watched_tickers(watchlists: DataFrame) -> DataFrame:
 
 
 def only_watched(rows: DataFrame, watchlists: DataFrame) -> DataFrame:
-    """The rows whose ticker is on any list."""
-    return rows.join(watched_tickers(watchlists), "ticker", "semi")
+    """The rows whose ticker is on any list, however many of them one ticker has."""
+    return salted_join(rows, watched_tickers(watchlists), ["ticker"], spread_by=rows.columns)
 
 
 def for_each_list(rows: DataFrame, watchlists: DataFrame) -> DataFrame:

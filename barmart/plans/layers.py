@@ -6,16 +6,11 @@ from pyspark.sql import functions as F
 from barmart.functions.prices import is_finite
 from barmart.functions.times import day_of
 from barmart.operators import payloads as intake
-from barmart.operators.bars import (
-    complete_bars,
-    distinct_bars,
-    incomplete_bars,
-    is_complete,
-    newest_bars,
-)
+from barmart.operators.bars import complete_bars, incomplete_bars, is_complete, newest_bars
 from barmart.operators.companies import unknown_tickers, with_company
-from barmart.operators.daily import Ties, summarise
+from barmart.operators.daily import Ties, summarise_archive
 from barmart.operators.mart import check_ticker_keys, summarise_latest_days, with_ticker_key
+from barmart.operators.ticker_days import by_ticker_day
 from barmart.runtime import cached, distinct_dates
 from barmart.schemas import BAR, BAR_DELIVERIES, DATE, KEYED_MART, LONG, schema
 from barmart.sources.csv_files import read_ticker_tables
@@ -43,7 +38,7 @@ def rebuild_core(
 ) -> None:
     """Replace core with the summaries of a bar archive, quarantining what cannot be used."""
     warehouse.rejected_bars.replace(incomplete_bars(bars))
-    with cached(summarise(distinct_bars(bars), ties)) as summaries:
+    with cached(summarise_archive(bars, ties)) as summaries:
         warehouse.core.replace(with_company(summaries, companies))
         warehouse.unknown_tickers.replace(unknown_tickers(summaries, companies))
 
@@ -74,7 +69,8 @@ def merge_deliveries(warehouse: Warehouse, batch: DataFrame) -> None:
     skipped = incomplete_bars(batch)
     warehouse.rejected_bars.append(skipped.exceptAll(warehouse.rejected_bars.read()))
     days = log.append_unseen(_last_deliveries(complete_bars(batch)), log.schema.names)
-    current_bars_table(warehouse).replace_partitions(newest_bars(_last_deliveries(log.read(days))))
+    newest = by_ticker_day(log.read(days), lambda bars: newest_bars(_last_deliveries(bars)))
+    current_bars_table(warehouse).replace_partitions(newest)
 
 
 def _last_deliveries(deliveries: DataFrame) -> DataFrame:

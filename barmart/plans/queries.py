@@ -7,11 +7,9 @@ what it stored.
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barmart.operators.companies import name_history
-from barmart.operators.daily import summarise_days
-from barmart.operators.mart import build_mart
+from barmart.operators.mart import build_mart, check_ticker_keys, describe_tickers
 from barmart.operators.watchlists import watched_tickers
 from barmart.plans import layers, loads, publish, repairs
 from barmart.plans.fetch import LandingArea, fetch_snapshots
@@ -120,6 +118,18 @@ def bars_to_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return layers.build_keyed_mart(warehouse, bars, inputs.read_companies(spark, data_dir)).read()
 
 
+def ticker_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the dimension table to which the mart's surrogate key refers."""
+    described = describe_tickers(
+        inputs.read_bars(spark, data_dir),
+        inputs.read_core_history(spark, data_dir),
+        inputs.read_companies(spark, data_dir),
+    )
+    with cached(described):
+        check_ticker_keys(described)
+        return store(described, f"{output_folder(spark, out_dir)}/tickers")
+
+
 def warehouse_publish(
     spark: SparkSession,
     data_dir: str,
@@ -154,16 +164,12 @@ def late_bar_restatement(
 ) -> DataFrame:
     """Build core from the timely bars, restate the days with late ones, and show the changes."""
     warehouse = Warehouse(spark, output_folder(spark, out_dir))
-    with cached(repairs.with_delay(inputs.read_bars(spark, data_dir))) as bars:
-        timely = summarise_days(bars.where("NOT late"))
-        warehouse.core.replace(timely.withColumn("company", F.expr("string(NULL)")))
-        restated = repairs.restate_late_days(warehouse, bars)
-    return restated.select(
-        *TICKER_DAY,
-        *("late_bars", "max_delay_days"),
-        *("old_volume", "day_volume", "old_close", "day_close"),
-        *("old_high", "high", "old_low", "low"),
-    )
+    bars = inputs.read_bars(spark, data_dir)
+    repairs.store_timely_core(warehouse, bars)
+    totals = ["old_volume", "day_volume", "old_close", "day_close"]
+    extremes = ["old_high", "high", "old_low", "low"]
+    restated = repairs.restate_late_days(warehouse, bars)
+    return restated.select(*TICKER_DAY, "late_bars", "max_delay_days", *totals, *extremes)
 
 
 def raw_bar_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,20 +4,21 @@ Each stores a report of what it is about to change before changing it, and retur
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barmart.operators import payloads as intake
-from barmart.operators.bars import complete_bars
+from barmart.operators.bars import complete_bars, with_delay
 from barmart.operators.companies import lookup_changes, unknown_tickers, unusable_edits
 from barmart.operators.core import crowded_days, one_row_per_day
-from barmart.operators.daily import summarise_days
-from barmart.runtime import cached, distinct_dates, materialize
-from barmart.schemas import BAR, TICKER_DAY
+from barmart.operators.daily import summarise_archive, summarise_days
+from barmart.operators.ticker_days import narrow_to
+from barmart.runtime import cached, distinct_dates, materialized
+from barmart.schemas import TICKER_DAY
 from barmart.sources.tables import store
 from barmart.sources.warehouse import Warehouse
 
 # A day's bars are due with the next night's load. One that first arrives after that is late.
 LATE_AFTER_DAYS = 1
+_DELIVERED_LATE = f"datediff(CAST(loaded_at AS DATE), CAST(ts AS DATE)) > {LATE_AFTER_DAYS}"
 
 
 def backfill_core(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
@@ -31,56 +32,46 @@ def backfill_core(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
         warehouse.rejected_payloads.replace_dates(run_dates, intake.unsound(screened))
         finished = intake.payload_bars(intake.sound(screened)).where("day < run_date")
         offers = summarise_days(finished, keys=["payload_id", "ticker", "run_date"])
-        winners = materialize(intake.last_fetch(offers, per=TICKER_DAY))
-    merged = _beside_stored(warehouse, winners, "company", "true AS stored")
-    origin = "IF(stored, 'replaced', 'inserted') AS origin"
-    report = warehouse.report("backfill", merged.selectExpr("* EXCEPT (stored)", origin))
-    warehouse.core.upsert(report, ["ticker"])
-    return report
+        winners = intake.last_fetch(offers, per=TICKER_DAY)
+        report = _merge(warehouse, "backfill", winners, before=["'replaced' AS origin"])
+    return report.fillna({"origin": "inserted"})
 
 
-def with_delay(bars: DataFrame) -> DataFrame:
-    """Each complete bar once, with the ``delay_days`` of its first delivery and if it was ``late``."""
-    return (
-        complete_bars(bars)
-        .groupBy(*BAR.names, "day")
-        .agg(F.expr("datediff(CAST(min(loaded_at) AS DATE), day) AS delay_days"))
-        .withColumn("late", F.expr(f"delay_days > {LATE_AFTER_DAYS}"))
-    )
+def store_timely_core(warehouse: Warehouse, archive: DataFrame) -> None:
+    """Replace core with what the nightly loads saw: the summaries of the bars that came in time."""
+    timely = archive.where(f"NOT ({_DELIVERED_LATE})")
+    names = warehouse.companies.read()
+    warehouse.core.replace(summarise_archive(timely).join(names, "ticker", "left"))
 
 
-def restate_late_days(warehouse: Warehouse, delayed_bars: DataFrame) -> DataFrame:
-    """Summarise again only the ticker-days with late bars; ``delayed_bars`` is from `with_delay`.
+def restate_late_days(warehouse: Warehouse, archive: DataFrame) -> DataFrame:
+    """Summarise again only the ticker-days with late bars. A late repeat is not a late bar.
 
     Returns their new summaries beside the figures that core held before.
     """
-    touched = (
-        delayed_bars.where("late")
-        .groupBy(*TICKER_DAY)
-        .agg(F.expr("count(*) AS late_bars"), F.expr("max(delay_days) AS max_delay_days"))
+    bars = complete_bars(archive)
+    suspects = bars.where(_DELIVERED_LATE).select(*TICKER_DAY).distinct()
+    summaries = summarise_days(
+        with_delay(narrow_to(bars, suspects)),
+        late_bars=f"count_if(delay_days > {LATE_AFTER_DAYS})",
+        max_delay_days="max(delay_days)",
     )
-    restated = summarise_days(
-        delayed_bars.join(touched, TICKER_DAY), keys=["ticker", "late_bars", "max_delay_days"]
-    )
-    compared = _beside_stored(
-        warehouse,
-        materialize(restated),
-        "company",
-        "day_volume AS old_volume",
-        "day_close AS old_close",
-        "high AS old_high",
-        "low AS old_low",
-    )
-    report = warehouse.report("restatement", compared)
-    warehouse.core.upsert(report, ["ticker"])
-    return report
+    before = ["day_volume AS old_volume", "day_close AS old_close", "high AS old_high", "low AS old_low"]
+    return _merge(warehouse, "restatement", summaries.where("late_bars > 0"), before)
+
 
+def _merge(warehouse: Warehouse, job: str, summaries: DataFrame, before: list[str]) -> DataFrame:
+    """Upsert ``summaries`` under their stored names, and report them beside the replaced rows.
 
-def _beside_stored(warehouse: Warehouse, summaries: DataFrame, *stored_columns: str) -> DataFrame:
-    """New ``summaries`` with columns of the stored rows that they will replace, if any."""
+    ``before`` selects the report's columns from those rows.
+    """
     warehouse.core.recover()
-    stored = one_row_per_day(warehouse.core.read(distinct_dates(summaries, "day")))
-    return summaries.join(stored.selectExpr(*TICKER_DAY, *stored_columns), TICKER_DAY, "left")
+    with materialized(summaries) as new:
+        stored = one_row_per_day(warehouse.core.read(distinct_dates(new, "day")))
+        compared = new.join(stored.selectExpr(*TICKER_DAY, "company", *before), TICKER_DAY, "left")
+        report = warehouse.report(job, compared)
+    warehouse.core.upsert(report, ["ticker"])
+    return report
 
 
 def compact_core(warehouse: Warehouse) -> DataFrame:
@@ -90,7 +81,8 @@ def compact_core(warehouse: Warehouse) -> DataFrame:
     """
     warehouse.core.recover()
     core = warehouse.core.read()
-    report = warehouse.report("compaction", one_row_per_day(core).join(crowded_days(core), TICKER_DAY))
+    kept = one_row_per_day(core).join(crowded_days(core), TICKER_DAY)
+    report = warehouse.report("compaction", kept)
     warehouse.core.upsert(report, ["ticker"])
     return report
 

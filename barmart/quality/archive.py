@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barmart.functions.prices import percent_change
 from barmart.functions.times import day_of, floor_time, minutes_between
-from barmart.operators.bars import complete_bars, is_complete, minute_prices
+from barmart.operators.bars import complete_bars, is_complete, minute_prices, with_delay
 from barmart.runtime import materialize
 from barmart.schemas import PRICES, TICKER_DAY
 from barmart.sources.tables import store
@@ -116,11 +116,11 @@ def silences(bars: DataFrame, trading_days: DataFrame, min_minutes: int = 60) ->
     )
 
 
-def spikes(bars: DataFrame, tolerance: float = 0.2, min_prices: int = 5) -> DataFrame:
-    """Prices further than ``tolerance``, as a fraction, from the exact median of their day."""
+def spikes(complete: DataFrame, tolerance: float = 0.2, min_prices: int = 5) -> DataFrame:
+    """Closes of complete bars further than the fraction ``tolerance`` from their day's median."""
     whole_day = "(PARTITION BY ticker, day)"
     return (
-        minute_prices(bars)
+        minute_prices(complete)
         .selectExpr(
             "*",
             f"count(*) OVER {whole_day} AS prices",
@@ -131,3 +131,30 @@ def spikes(bars: DataFrame, tolerance: float = 0.2, min_prices: int = 5) -> Data
         .select("ticker", "ts", "price", "day_median")
         .withColumn("deviation_pct", percent_change("price", "day_median"))
     )
+
+
+def arrival_delays(bars: DataFrame) -> DataFrame:
+    """How many of a day's bars first arrived ``delay_days`` later, and the share known by then."""
+    delays = (
+        with_delay(complete_bars(bars))
+        .groupBy("day", "delay_days")
+        .agg(F.expr("count(*) AS bar_count"))
+    )
+    arrived = "sum(bar_count) OVER (PARTITION BY day ORDER BY delay_days)"
+    total = "sum(bar_count) OVER (PARTITION BY day)"
+    return delays.withColumn("arrived_share", F.expr(f"{arrived} / {total}"))
+
+
+def misspelled_tickers(bars: DataFrame, watchlists: DataFrame, companies: DataFrame) -> DataFrame:
+    """Tickers that miss the lookup only by case or padding, with the ``known_ticker`` meant."""
+    canonical = F.expr("upper(trim(ticker)) AS canonical")
+    uses = bars.selectExpr("ticker", "true AS is_bar").union(watchlists.selectExpr("ticker", "false"))
+    known = companies.groupBy(canonical).agg(F.expr("min(ticker) AS known_ticker"))
+    return (
+        uses.groupBy("ticker")
+        .agg(F.expr("count_if(is_bar) AS bar_rows"), F.expr("count_if(NOT is_bar) AS list_entries"))
+        .join(companies, "ticker", "left_anti")
+        .select("*", canonical)
+        .join(known, "canonical")
+        .select("ticker", "known_ticker", "bar_rows", "list_entries")
+    )

@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmart.functions.prices import is_finite
-from barmart.operators.core import count_versions
-from barmart.schemas import TICKER_DAY
+from barmart.functions.times import day_of
+from barmart.operators.core import count_versions, one_row_per_day
+from barmart.operators.daily import summarise_archive
+from barmart.runtime import distinct_dates
+from barmart.schemas import DAY_FIGURES, TICKER_DAY
 
 # Each issue, and how many rows of a ticker-day it affects, counted over its different rows.
 ISSUES = {
@@ -60,3 +63,24 @@ def missing_stretches(core: DataFrame, trading_days: DataFrame) -> DataFrame:
         )
         .drop("stretch")
     )
+
+
+def drift(core: DataFrame, archive: DataFrame) -> DataFrame:
+    """Stored summaries that disagree with the archive's bars, with the ``differing`` columns.
+
+    Only ticker-days that both hold are compared, and only the days in core are summarised.
+    """
+    rebuilt = summarise_archive(archive.where(day_of("ts").isin(distinct_dates(core, "day"))))
+    names = ", ".join(f"IF(stored.{n} <=> rebuilt.{n}, NULL, '{n}')" for n in DAY_FIGURES.names)
+    return (
+        one_row_per_day(core)
+        .alias("stored")
+        .join(rebuilt.alias("rebuilt"), TICKER_DAY)
+        .selectExpr(
+            *TICKER_DAY,
+            f"concat_ws(',', {names}) AS differing",
+            "stored.date_end < rebuilt.date_end AS stored_early",
+            "rebuilt.day_volume - stored.day_volume AS missing_volume",
+        )
+        .where("differing != ''")
+    )

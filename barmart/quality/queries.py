@@ -5,6 +5,7 @@ Those that set rows aside write under ``out_dir``, by default a new scratch fold
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barmart.operators.ticker_days import by_ticker_day
 from barmart.quality import archive, history, responses
 from barmart.runtime import output_folder
 from barmart.sources.inputs import (
@@ -69,7 +70,26 @@ def intraday_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prints more than 20% from their day's median, which would corrupt its high, low or close."""
-    return archive.spikes(read_bars(spark, data_dir))
+    return by_ticker_day(read_bars(spark, data_dir), archive.spikes)
+
+
+def delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many nights each day's bars took to arrive, which tells how far back to restate."""
+    return archive.arrival_delays(read_bars(spark, data_dir))
+
+
+def ticker_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars and watchlist entries that exact matching loses only because of case or padding."""
+    return archive.misspelled_tickers(
+        read_bars(spark, data_dir),
+        read_watchlists(spark, data_dir),
+        read_companies(spark, data_dir),
+    )
+
+
+def core_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored summaries that no longer agree with the archive, such as days stored unfinished."""
+    return history.drift(read_core_history(spark, data_dir), read_bars(spark, data_dir))
 
 
 def core_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from barmart.sources.folders import Folder
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -64,10 +66,20 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a shared scratch table, cutting their lineage."""
+    return _written(rows, scratch_folder(rows.sparkSession, "stage"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for a block after which the scratch table is removed again."""
     spark = rows.sparkSession
-    path = scratch_folder(spark, "stage")
+    with Folder(spark, checkpoint_folder(spark)).work_area() as area:
+        yield _written(rows, area.path)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

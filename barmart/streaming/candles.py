@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barmart.functions.times import as_instant, floor_time
 from barmart.operators.bars import candle_figures, complete_bars
-from barmart.runtime import materialize
+from barmart.runtime import materialized
 from barmart.schemas import BAR, BAR_DELIVERIES, DOUBLE, LONG, PRICES, TEXT, TIME, schema
 from barmart.sources.tables import Table
 from barmart.sources.warehouse import Warehouse
@@ -81,7 +81,8 @@ def start_candles(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
 
     def upsert(changed: DataFrame, _batch_id: int) -> None:
         # The upsert reads its rows several times; the stateful plan must run only once.
-        candles_table(warehouse).upsert(materialize(changed), ["ticker", "bucket_start"])
+        with materialized(changed) as rows:
+            candles_table(warehouse).upsert(rows, ["ticker", "bucket_start"])
 
     candles = running_candles(inbox.read(warehouse.spark, BAR_DELIVERIES))
     writer = inbox.writer(candles, warehouse, "candles").outputMode("update").foreachBatch(upsert)

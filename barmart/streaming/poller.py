@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,9 @@ from barmart.schemas import DATE, INT, LONG, TEXT, schema
 from barmart.sources.price_feed import MAX_ATTEMPTS, PriceSource
 from barmart.sources.tables import Table
 
+# How many days of the call log decide whose turn it is.
+MEMORY_DAYS = 7
+
 
 @dataclass(frozen=True)
 class Poller:
@@ -39,10 +42,10 @@ class Poller:
     def due(self, run_date: date) -> DataFrame:
         """The watched tickers that have not landed and have an ``attempt`` left.
 
-        ``last_tick`` says when each was last asked for, on any day.
+        ``last_tick`` says when each was last asked for, today or on the days before.
         """
         history = (
-            self.calls.read()
+            self.calls.read(run_date - timedelta(days) for days in range(MEMORY_DAYS))
             .groupBy("ticker")
             .agg(
                 F.count_if(F.col("run_date") == run_date).alias("tries"),
@@ -71,7 +74,8 @@ class Poller:
             )
         landed = self.landing.landed(run_date)
         calls = self._calls_of(tick, run_date).join(landed, "ticker", "left_anti")
-        self.landing.fetch(self.source, calls, run_date)
+        if not calls.isEmpty():
+            self.landing.fetch(self.source, calls, run_date)
 
     def start(self, interval: str | None = "1 minute") -> StreamingQuery:
         """Poll once per ``interval`` until stopped, or just once if it is None."""

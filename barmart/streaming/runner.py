@@ -41,6 +41,10 @@ class Inbox:
 StreamJob = Callable[[Inbox, Warehouse], StreamingQuery]
 
 
+class RowsDroppedError(RuntimeError):
+    """Files arrived so far out of order that a job's watermark discarded rows."""
+
+
 def run_jobs(inbox: Inbox, warehouse: Warehouse, jobs: Sequence[StreamJob]) -> None:
     """Run ``jobs`` side by side until all have ended. If one fails, the others are stopped."""
     with ExitStack() as cleanup:
@@ -49,7 +53,15 @@ def run_jobs(inbox: Inbox, warehouse: Warehouse, jobs: Sequence[StreamJob]) -> N
             running.append(start(inbox, warehouse))
             cleanup.callback(running[-1].stop)
         while running:
-            running = [query for query in running if not query.awaitTermination(timeout=1)]
+            running = [query for query in running if not _has_ended(query)]
+
+
+def _has_ended(query: StreamingQuery) -> bool:
+    ended = query.awaitTermination(timeout=1)
+    for progress in query.recentProgress:
+        if dropped := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+            raise RowsDroppedError(f"Batch {progress.batchId} dropped {dropped} rows as too old.")
+    return ended
 
 
 def replay(

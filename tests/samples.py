@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from barmart import schemas
+from barmart.operators.ticker_days import BUSY_ROWS_PER_DAY
 from barmart.runtime import small_frame
 
 NAN, INF = math.nan, math.inf
@@ -152,6 +153,7 @@ def _awkward_bars(chance: random.Random) -> list[tuple]:
                 ts = at(f"{day} {chance.choice(times)}")
                 values = (ticker, ts, *chance.choices(prices, k=4), chance.choice(volumes))
                 rows += [(*values, ts + chance.choice(delays)) for _ in range(chance.choice([1, 3]))]
+    rows += [bar("aaa", "2025-03-07 12:00")] * (BUSY_ROWS_PER_DAY + 1)
     chance.shuffle(rows)
     return rows
 

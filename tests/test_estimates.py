@@ -1,7 +1,5 @@
 """Sketches and the similarity search against exact answers."""
 
-from datetime import timedelta
-
 import numpy as np
 import pytest
 from pyspark.sql.types import ArrayType

@@ -7,7 +7,7 @@ import pytest
 from barmart.operators import payloads as intake
 from barmart.quality import responses
 from tests.compare import assert_rows, rows_of
-from tests.samples import MEMBERS, SERIES, at, bar, body, frame, on
+from tests.samples import MEMBERS, SERIES, bar, body, frame, on
 
 RUN = on("2024-01-05")
 TIME = "2024-01-04 09:30:00"

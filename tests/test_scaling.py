@@ -9,17 +9,20 @@ from pyspark.sql import functions as F
 
 from barmart.analytics import queries as analytics
 from barmart.analytics.comovement import listed_together
+from barmart.catalog import QUERIES
+from barmart.crosscheck import sql_for
 from barmart.operators import payloads as intake
+from barmart.operators import ticker_days
 from barmart.operators.bars import distinct_bars
 from barmart.operators.components import connected_components
 from barmart.operators.core import latest_day
-from barmart.operators.daily import summarise
+from barmart.operators.daily import summarise, summarise_archive
 from barmart.operators.ordering import in_sequence, number_rows
 from barmart.operators.skew import salted_join
 from barmart.runtime import small_frame
-from barmart.schemas import LONG, schema
+from barmart.schemas import LONG, SUMMARY, schema
 from barmart.sources.inputs import read_bars, read_core_history, read_payloads
-from tests.compare import assert_rows, plan_of, session_settings
+from tests.compare import assert_matches_sql, assert_rows, plan_of, session_settings
 from tests.samples import GOLDEN_BARS, frame, on
 
 AS_IF_LARGE = {
@@ -58,13 +61,13 @@ def test_rows_are_numbered_across_partitions(spark):
     assert_rows(numbered, [(value + 1, value) for value in range(5000)])
 
 
-def test_a_chunked_timeline_equals_one_window_per_key(spark):
-    time = "timestampadd(MINUTE, nullif(id, 0) * id, TIMESTAMP_NTZ '2025-03-01')"
-    rows = spark.range(400).selectExpr("id % 3 AS key", f"{time} AS ts", "id")
-    whole = "(PARTITION BY key ORDER BY ts)"
+def test_a_timeline_cut_into_days_equals_one_window_per_ticker(spark):
+    time = "timestampadd(MINUTE, id * id, TIMESTAMP_NTZ '2025-03-01')"
+    rows = spark.range(400).selectExpr("id % 3 AS ticker", f"{time} AS ts", "date(ts) AS day", "id")
+    functions = ["row_number()", "lag(id)", "lead(id)"]
     assert_rows(
-        in_sequence(rows, "key", "ts", "id").select("id", "position", "previous.id", "following.id"),
-        rows.selectExpr("id", *(f"{f} OVER {whole}" for f in ("row_number()", "lag(id)", "lead(id)"))),
+        in_sequence(rows, "id").select("id", "position", "previous.id", "following.id"),
+        rows.selectExpr("id", *(f"{f} OVER (PARTITION BY ticker ORDER BY ts)" for f in functions)),
     )
 
 
@@ -76,10 +79,34 @@ def test_components_of_long_chains_hubs_and_cycles(spark):
     assert_rows(found, [(node, min(group)) for group in (chain, spokes, ring) for node in group])
 
 
-def test_summaries_scan_once_and_aggregate_before_each_shuffle(spark, market_dir):
-    plan = plan_of(summarise(distinct_bars(read_bars(spark, market_dir))))
-    assert plan.count("FileScan") == 1 and "loaded_at" not in plan and "Python" not in plan
-    assert plan.count("Exchange") == len(re.findall(r"Exchange.*\n.*Aggregate", plan)) == 2
+@pytest.mark.parametrize(
+    "name",
+    [
+        "bar_day_context",
+        "extreme_bars",
+        "price_spikes",
+        "realized_volatility",
+        "resample_bars",
+        "running_day_state",
+        "session_vwap",
+    ],
+)
+def test_work_within_ordinary_ticker_days_needs_one_shuffle(spark, market_dir, name):
+    plan = plan_of(QUERIES[name](spark, market_dir))
+    assert plan.count("FileScan") == plan.count("Exchange") == 1
+    assert "loaded_at" not in plan and "Python" not in plan
+
+
+@pytest.mark.parametrize(("max_listed", "plain_shuffles"), [(1000, 1), (0, 0)])
+def test_a_busy_ticker_is_aggregated_before_any_shuffle(
+    spark, awkward_dir, monkeypatch, max_listed, plain_shuffles
+):
+    monkeypatch.setattr(ticker_days, "MAX_HOT_KEYS", max_listed)
+    summaries = summarise_archive(read_bars(spark, awkward_dir)).select(*SUMMARY.names)
+    plan = plan_of(summaries)
+    assert len(re.findall(r"Exchange.*\n.*Aggregate", plan)) == 2
+    assert plan.count("Exchange") - 2 == plan.count("Not(EqualTo(ticker,aaa))") == plain_shuffles
+    assert_matches_sql(summaries, sql_for("bar_summaries"), awkward_dir)
 
 
 def test_a_daily_load_reads_one_day_of_raw(spark, warehouse):

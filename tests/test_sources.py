@@ -7,6 +7,7 @@ from types import SimpleNamespace
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from barmart import runtime
 from barmart.plans import layers, publish
@@ -14,7 +15,7 @@ from barmart.plans.fetch import LandingArea, fetch_snapshots
 from barmart.sources.database import Database
 from barmart.sources.inputs import read_core_history, read_payloads
 from barmart.sources.price_feed import HttpPriceSource, http_get
-from tests.compare import assert_rows, plan_of, rows_of, session_settings
+from tests.compare import assert_rows, plan_of, session_settings
 from tests.samples import NAN, at, bar, body, core_frame, frame, history_row, on
 
 # Credentials and an address made up for the test.
@@ -99,6 +100,21 @@ def test_publishing_replaces_the_table_and_hides_the_password(spark, tmp_path):
     assert PASSWORD not in plan_of(published) + repr(database)
 
 
+def test_rows_inserted_twice_by_a_lost_executor_are_written_afresh(spark, tmp_path, monkeypatch):
+    write, extra_inserts = DataFrameWriter.jdbc, ["append"]
+
+    def write_once_too_often(writer, url, table, mode, properties):
+        write(writer, url, table, mode, properties)
+        if extra_inserts:
+            write(writer, url, table, extra_inserts.pop(), properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_once_too_often)
+    database = Database.embedded(spark, str(tmp_path / "database"))
+    core = core_frame(spark, [history_row("AAA", "2024-01-02")])
+    assert publish.publish_core(core, database, "core").count() == 1
+    assert not extra_inserts
+
+
 def test_exported_files_in_name_order_hold_the_rows_in_order(spark, tmp_path, awkward_dir):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         publish.export_core(read_core_history(spark, awkward_dir), str(tmp_path))

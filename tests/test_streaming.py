@@ -9,7 +9,7 @@ from barmart.plans.fetch import LandingArea
 from barmart.sources.price_feed import RecordedPriceSource
 from barmart.streaming import alerts, bursts, candles, layers, snapshots
 from barmart.streaming.poller import Poller
-from barmart.streaming.runner import Inbox, run_jobs
+from barmart.streaming.runner import Inbox, RowsDroppedError, run_jobs
 from tests.compare import assert_rows, rows_of, stored_files
 from tests.faults import stopping_at
 from tests.samples import at, bar, body, frame, on, write_file
@@ -114,6 +114,13 @@ def test_candles_keep_bars_that_are_exactly_48_hours_late(spark, warehouse, feed
     assert_rows(aside, [(at(f"{THU} 09:59"), "too_late"), (at(f"{SAT} 10:01"), "too_early")])
 
 
+def test_candles_do_not_lose_a_misordered_file_silently(feed):
+    deliver = partial(feed, [candles.start_candles], "bars")
+    deliver([bar("AAA", "2024-02-01 10:00")], [bar("AAA", "2024-02-02 10:00")])
+    with pytest.raises(RowsDroppedError, match="dropped 1 rows"):
+        deliver([bar("AAA", f"{THU} 10:00")])
+
+
 def test_a_late_bar_joins_two_bursts_across_midnight(warehouse, feed):
     deliver = partial(feed, [bursts.start_bursts], "bars")
     times = [f"{THU} 23:20", f"{THU} 23:35", f"{THU} 23:50", f"{FRI} 00:20", f"{FRI} 00:35:01"]
