@@ -74,7 +74,8 @@ def _watched_vectors(core: DataFrame, watchlists: DataFrame) -> DataFrame:
 def _correlate(vectors: DataFrame, watchlists: DataFrame, min_days: int) -> DataFrame:
     """Join each pair to two packed series; days are unpacked and reduced without a shuffle."""
     vectors = vectors.where(f"return_count >= {min_days}")
-    entries = salted_join(members(watchlists), vectors.select("ticker"), ["ticker"], ["watchlist_id"])
+    eligible = vectors.select("ticker")
+    entries = salted_join(members(watchlists), eligible, ["ticker"], ["watchlist_id"])
     pairs = materialize(listed_together(materialize(entries)))
     for side, other in (("a", "b"), ("b", "a")):
         series = vectors.selectExpr(f"ticker AS ticker_{side}", f"returns AS returns_{side}")

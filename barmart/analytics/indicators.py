@@ -53,7 +53,7 @@ def macd(core: DataFrame) -> DataFrame:
 
 
 def swings(core: DataFrame, fall_to: float = 0.9, rise_to: float = 1.1) -> DataFrame:
-    """The peaks and troughs that a move to ``fall_to`` or ``rise_to`` times their close confirms."""
+    """Peaks and troughs, confirmed by a move to ``fall_to`` or ``rise_to`` times their close."""
     turn = "STRUCT<trade_date: DATE, kind: STRING, day_close: DOUBLE, confirmed_date: DATE>"
     start = f"struct(true AS rising, days[0] AS best, CAST(array() AS ARRAY<{turn}>) AS turns)"
     confirmed = """struct(s.best.trade_date, IF(s.rising, 'peak', 'trough') AS kind,
@@ -105,9 +105,13 @@ def _decayed_sums(steps: DataFrame, columns: list[str], decay: float) -> DataFra
     double_range = math.log(math.ulp(0)) - math.log(sys.float_info.max)
     memory = math.ceil(double_range / math.log(_DECAY_PER_BLOCK))
     terms = steps.withColumns(
-        {"block": F.expr(f"clock DIV {length}"), "scale": F.expr(f"pow({decay}D, clock % {length})")}
+        {
+            "block": F.expr(f"clock DIV {length}"),
+            "scale": F.expr(f"pow({decay}D, clock % {length})"),
+        }
     )
-    earlier = f"(PARTITION BY ticker ORDER BY block ROWS BETWEEN {memory} PRECEDING AND 1 PRECEDING)"
+    earlier = f"""(PARTITION BY ticker ORDER BY block
+                   ROWS BETWEEN {memory} PRECEDING AND 1 PRECEDING)"""
     fold = f"0D, (carried, total) -> (carried + total) * {decay**length}D"
     inherited = (
         terms.groupBy("ticker", "block")

@@ -7,6 +7,7 @@ from barmart.operators.bars import priced_bars, without_repeats
 from barmart.operators.daily import EXTREMES, summarise_days
 from barmart.operators.ordering import number_rows, top_rows
 from barmart.operators.ticker_days import by_ticker_day
+from barmart.schemas import TICKER_DAY
 
 
 def priced_summaries(archive: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def breadth(summaries: DataFrame) -> DataFrame:
     A day holds every ticker, so its median is not taken in one task. All rows are numbered in one
     distributed sort, and each day's middle positions are picked out.
     """
-    figures = summaries.select("day", "ticker", "diff_exchange", "day_open", "day_close", "day_volume")
+    figures = summaries.select(*TICKER_DAY, "diff_exchange", "day_open", "day_close", "day_volume")
     ranked = number_rows(figures, ["day", "diff_exchange", "ticker"], "position")
     days = ranked.groupBy("day").agg(
         F.expr("count_if(day_close > day_open) AS advancers"),

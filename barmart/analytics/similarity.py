@@ -40,7 +40,7 @@ class Banding(NamedTuple):
 
 
 def similar_tickers(core: DataFrame, threshold: float = 0.9, min_returns: int = 30) -> DataFrame:
-    """Pairs of tickers whose daily returns have a cosine ``similarity`` of at least ``threshold``."""
+    """Pairs of tickers whose returns have a cosine ``similarity`` of at least ``threshold``."""
     dates = distinct_dates(core, "day")
     vectors = materialize(moving_vectors(close_returns(core), dates, min_returns))
     return similar_vectors(vectors, len(dates), threshold)

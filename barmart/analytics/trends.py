@@ -114,7 +114,8 @@ def worst_drawdowns(core: DataFrame) -> DataFrame:
         .withColumn("fall", diff_exchange("(-peak.negated)", "day_close"))
     )
     deepest = "min(struct(-fall, trade_date, fall, peak)) OVER (PARTITION BY ticker) AS worst"
-    regained = "trade_date > worst.trade_date AND day_close >= -worst.peak.negated"
+    regained = """worst.fall > 0 AND trade_date > worst.trade_date
+                  AND day_close >= -worst.peak.negated"""
     return (
         falls.selectExpr("*", deepest)
         .groupBy("ticker")
@@ -122,7 +123,7 @@ def worst_drawdowns(core: DataFrame) -> DataFrame:
             F.expr("max(fall) AS drawdown_pct"),
             F.expr("min(worst.peak.trade_date) FILTER (WHERE fall > 0) AS peak_date"),
             F.expr("min(worst.trade_date) FILTER (WHERE fall > 0) AS trough_date"),
-            F.expr(f"min(trade_date) FILTER (WHERE worst.fall > 0 AND {regained}) AS recovery_date"),
+            F.expr(f"min(trade_date) FILTER (WHERE {regained}) AS recovery_date"),
         )
     )
 
@@ -132,7 +133,7 @@ def streaks(core: DataFrame, min_days: int = 3) -> DataFrame:
     direction = "CASE WHEN day_close > before THEN 'up' WHEN day_close < before THEN 'down' END"
     runs = (
         closing_days(core)
-        .selectExpr("ticker", "trade_date", "day_close", f"lag(day_close) OVER ({BY_DATE}) AS before")
+        .selectExpr("*", f"lag(day_close) OVER ({BY_DATE}) AS before")
         .selectExpr("*", f"{direction} AS direction")
         .selectExpr("*", f"direction IS DISTINCT FROM lag(direction) OVER ({BY_DATE}) AS turned")
         .selectExpr("*", f"sum(int(turned)) OVER ({BY_DATE}) AS run")

@@ -37,7 +37,7 @@ _OPTIONS = {
     "--run-date": {"required": True, "type": date.fromisoformat, "help": "YYYY-MM-DD"},
     "--strict": {"action": "store_true", "help": "fail on any bad payload or unknown ticker"},
     "--ties": {"type": Ties, "choices": list(Ties), "default": Ties.EARLIEST},
-    "--endpoint": {"required": True, "help": f"the source's URL; its key is ${ACCESS_KEY_VARIABLE}"},
+    "--endpoint": {"required": True, "help": f"source URL; the key is in ${ACCESS_KEY_VARIABLE}"},
     "--calls-per-minute": {"type": int, "default": 60, "help": "the source's call quota"},
 }
 
@@ -76,7 +76,8 @@ def _poll(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fetch every watched ticker once a day, without end, within the call quota."""
     landing = LandingArea(spark, args.input)
     watchlists = partial(read_watchlists, spark, args.input)
-    Poller(landing, _live_source(args), watchlists, args.calls_per_minute).start().awaitTermination()
+    poller = Poller(landing, _live_source(args), watchlists, quota=args.calls_per_minute)
+    poller.start().awaitTermination()
 
 
 def _full_load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -102,7 +103,8 @@ def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge missed days and corrections from all landed runs into core."""
-    merged = repairs.backfill_core(Warehouse(spark, args.warehouse), read_payloads(spark, args.input))
+    payloads = read_payloads(spark, args.input)
+    merged = repairs.backfill_core(Warehouse(spark, args.warehouse), payloads)
     merged.groupBy("origin").count().show()
 
 
@@ -133,7 +135,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         raise SystemExit(f"This job needs --input for its {', '.join(readers)}.")
     tables = {name: read(spark, args.input) for name, read in readers.items()}
     inbox = Inbox(args.inbox, args.interval, args.max_files_per_batch)
-    run_jobs(inbox, Warehouse(spark, args.warehouse), [partial(start, **tables) for start in starts])
+    jobs = [partial(start, **tables) for start in starts]
+    run_jobs(inbox, Warehouse(spark, args.warehouse), jobs)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -48,7 +48,7 @@ def volume_profile_clusters(
 
 
 def return_factors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the three common factors of all returns, and show how much of each ticker they explain."""
+    """Store the three common factors of all returns, and how much of each ticker they explain."""
     folder = f"{output_folder(spark, out_dir)}/models"
     fitted = factors.fit_factors(read_core_history(spark, data_dir), rank=3)
     store(fitted.series.coalesce(1), f"{folder}/factor_series")

@@ -52,7 +52,8 @@ def garch_forecasts(core: DataFrame, min_returns: int = 60) -> DataFrame:
     fit = F.pandas_udf(_fit_each, ", ".join(f"{name} DOUBLE" for name in _FIT))
     histories = (
         as_arrays(close_returns(core), "trade_date", "day_return")
-        .selectExpr("ticker", "bigint(array_size(days)) AS return_count", "days.day_return AS returns")
+        .selectExpr("ticker", "days.day_return AS returns")
+        .selectExpr("*", "bigint(array_size(returns)) AS return_count")
         .where(f"return_count >= {min_returns} AND exists(returns, r -> r != 0)")
     )
     # Fitting costs far more than the rows' size suggests, so they are not left to be coalesced.

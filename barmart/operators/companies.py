@@ -52,7 +52,8 @@ def lookup_changes(companies: DataFrame, renames: DataFrame) -> DataFrame:
     action = """CASE WHEN known IS NULL THEN 'inserted'
                      WHEN company <=> stored_name THEN 'unchanged'
                      ELSE 'updated' END AS action"""
-    return edits.join(stored, "ticker", "left").selectExpr("ticker", "company", action, "changed_at")
+    compared = edits.join(stored, "ticker", "left")
+    return compared.selectExpr("ticker", "company", action, "changed_at")
 
 
 def name_history(companies: DataFrame, renames: DataFrame) -> DataFrame:

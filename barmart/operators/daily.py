@@ -105,7 +105,8 @@ def with_day_statistics(archive: DataFrame) -> DataFrame:
     """Every distinct bar of an archive with the totals, open, close and extremes of its day."""
 
     def by_window(complete: DataFrame) -> DataFrame:
-        whole_day = (f"{sql} OVER (PARTITION BY ticker, day) AS {n}" for n, sql in _STATISTICS.items())
+        window = "(PARTITION BY ticker, day)"
+        whole_day = (f"{sql} OVER {window} AS {name}" for name, sql in _STATISTICS.items())
         return without_repeats(complete).selectExpr("*", *whole_day)
 
     def by_join(complete: DataFrame) -> DataFrame:

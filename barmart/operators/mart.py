@@ -54,12 +54,13 @@ def with_ticker_key(rows: DataFrame) -> DataFrame:
 
 
 def describe_tickers(archive: DataFrame, core: DataFrame, companies: DataFrame) -> DataFrame:
-    """Every ticker in the lookup, archive or core, with its key, name and span of days with data."""
+    """Every ticker in the lookup, archive or core, with its key, name and span of data."""
     days = complete_bars(archive).select(*TICKER_DAY).union(core.select(*TICKER_DAY))
     spans = days.groupBy("ticker").agg(
         F.expr("min(day) AS first_day"), F.expr("max(day) AS last_day")
     )
-    described = spans.join(companies.withColumn("listed", F.lit(True)), "ticker", "full").selectExpr(
+    listed = companies.withColumn("listed", F.lit(True))
+    described = spans.join(listed, "ticker", "full").selectExpr(
         "ticker", "company", "listed IS NOT NULL AS known", "first_day", "last_day"
     )
     return with_ticker_key(described)

@@ -94,9 +94,8 @@ def with_series(payloads: DataFrame) -> DataFrame:
     """
     # An entry that is not an object derails the typed reading. Such bodies are read again with
     # entries of any type, so that they count as bad values rather than as a missing series.
-    loose_series = (
-        f"transform_values({_series_in('_loose')}, (name, entry) -> try_cast(entry AS {_ENTRY_TYPE}))"
-    )
+    as_members = f"(name, entry) -> try_cast(entry AS {_ENTRY_TYPE})"
+    loose_series = f"transform_values({_series_in('_loose')}, {as_members})"
     return (
         payloads.selectExpr("*", f"{_decode(_ENTRY_TYPE)} AS _typed")
         .selectExpr("*", f"IF(_typed.error IS NULL, NULL, {_decode('VARIANT')}) AS _loose")

@@ -33,7 +33,8 @@ class LandingArea:
 
         The task that fetches also writes, so a retried task lands its answers once.
         """
-        requests = calls.withColumns({"interval": F.lit(INTERVAL), "outputsize": F.lit(OUTPUT_SIZE)})
+        extract = {"interval": F.lit(INTERVAL), "outputsize": F.lit(OUTPUT_SIZE)}
+        requests = calls.withColumns(extract)
         usable = with_series(source.answer(requests)).where("cardinality(series) > 0")
         # Unique across tickers and runs, and higher for a later attempt.
         run_key = surrogate_key(f"concat('{run_date.isoformat()}', ticker)")

@@ -56,7 +56,12 @@ def restate_late_days(warehouse: Warehouse, archive: DataFrame) -> DataFrame:
         late_bars=f"count_if(delay_days > {LATE_AFTER_DAYS})",
         max_delay_days="max(delay_days)",
     )
-    before = ["day_volume AS old_volume", "day_close AS old_close", "high AS old_high", "low AS old_low"]
+    before = [
+        "day_volume AS old_volume",
+        "day_close AS old_close",
+        "high AS old_high",
+        "low AS old_low",
+    ]
     return _merge(warehouse, "restatement", summaries.where("late_bars > 0"), before)
 
 

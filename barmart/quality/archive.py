@@ -71,7 +71,8 @@ def freshness(bars: DataFrame, companies: DataFrame, trading_days: DataFrame) ->
     """How many trading days each ticker lags behind the newest bar of the whole archive."""
     latest = materialize(complete_bars(bars).groupBy("ticker").agg(F.expr("max(ts) AS last_ts")))
     newest_day = latest.select(day_of("max(last_ts)")).scalar()
-    elapsed = trading_days.where(F.col("trade_date") <= newest_day).agg(F.collect_list("trade_date"))
+    past_days = trading_days.where(F.col("trade_date") <= newest_day)
+    elapsed = past_days.agg(F.collect_list("trade_date"))
     missed = "array_size(filter(elapsed, day -> day > CAST(last_ts AS DATE)))"
     return (
         latest.join(companies.selectExpr("ticker", "true AS listed"), "ticker", "full")
@@ -98,7 +99,8 @@ def silences(bars: DataFrame, trading_days: DataFrame, min_minutes: int = 60) ->
     buckets = (
         _with_session(complete_bars(bars), trading_days)
         .where(_IN_SESSION)
-        .groupBy(*TICKER_DAY, "opens_at", "closes_at", floor_time("ts", min_minutes).alias("bucket"))
+        .withColumn("bucket", floor_time("ts", min_minutes))
+        .groupBy(*TICKER_DAY, "opens_at", "closes_at", "bucket")
         .agg(floor_time("min(ts)", 1).alias("busy_from"), floor_time("max(ts)", 1).alias("busy_to"))
     )
     in_order = "(PARTITION BY ticker, day ORDER BY bucket)"
@@ -148,7 +150,8 @@ def arrival_delays(bars: DataFrame) -> DataFrame:
 def misspelled_tickers(bars: DataFrame, watchlists: DataFrame, companies: DataFrame) -> DataFrame:
     """Tickers that miss the lookup only by case or padding, with the ``known_ticker`` meant."""
     canonical = F.expr("upper(trim(ticker)) AS canonical")
-    uses = bars.selectExpr("ticker", "true AS is_bar").union(watchlists.selectExpr("ticker", "false"))
+    entries = watchlists.selectExpr("ticker", "false AS is_bar")
+    uses = bars.selectExpr("ticker", "true AS is_bar").union(entries)
     known = companies.groupBy(canonical).agg(F.expr("min(ticker) AS known_ticker"))
     return (
         uses.groupBy("ticker")

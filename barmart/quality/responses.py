@@ -34,10 +34,11 @@ def bad_values(payloads: DataFrame) -> DataFrame:
         f"'{field.label}', {field.text('entry')}, {field.valid('entry')}"
         for field in intake.ENTRY_FIELDS
     )
+    per_field = f"stack({len(intake.ENTRY_FIELDS)}, {fields})"
     return (
         intake.parse_payloads(payloads)
         .selectExpr("payload_id", "ticker", "explode(invalid_entries) AS entry")
-        .selectExpr("*", f"stack({len(intake.ENTRY_FIELDS)}, {fields}) AS (field, raw_value, valid)")
+        .selectExpr("*", f"{per_field} AS (field, raw_value, valid)")
         .where("valid IS NOT TRUE")
         .selectExpr(
             "payload_id",

@@ -33,7 +33,7 @@ def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_core_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily summaries left by an earlier loader, in the core layer's form (``day`` and ``date``)."""
+    """Daily summaries left by an earlier loader, with the core layer's ``day`` and ``date``."""
     history = _read(spark, folder, "core_history", schemas.CORE_HISTORY)
     return history.withColumnRenamed("trade_date", "day").withColumn("date", midnight("day"))
 

@@ -61,7 +61,8 @@ def burst_parts(bars: DataFrame) -> DataFrame:
         "high_price AS high",
         "low_price AS low",
     )
-    return _merge(singles.withColumn("bucket", floor_time("burst_start", MAX_SILENCE_MINUTES)), "bucket")
+    bucket = floor_time("burst_start", MAX_SILENCE_MINUTES)
+    return _merge(singles.withColumn("bucket", bucket), "bucket")
 
 
 def join_parts(parts: DataFrame) -> DataFrame:
@@ -87,7 +88,8 @@ def update_bursts(warehouse: Warehouse, batch: DataFrame) -> None:
             F.expr(f"timestampadd(MINUTE, {MAX_SILENCE_MINUTES}, max(ts)) AS until"),
         )
         recent = bursts.read(day for day in bursts.dates() if day >= days[0] - timedelta(days=1))
-        superseded = recent.join(reach, "ticker").where("burst_end >= since AND burst_start <= until")
+        in_reach = "burst_end >= since AND burst_start <= until"
+        superseded = recent.join(reach, "ticker").where(in_reach)
         spans = (
             reach.union(superseded.select("ticker", "burst_start", "burst_end"))
             .groupBy("ticker")
@@ -95,7 +97,8 @@ def update_bursts(warehouse: Warehouse, batch: DataFrame) -> None:
         )
         with cached(superseded), cached(spans):
             first, last = spans.select(day_of("min(since)"), day_of("max(until)")).first()
-            parts = burst_parts(archive.read(day for day in archive.dates() if first <= day <= last))
+            spanned = [day for day in archive.dates() if first <= day <= last]
+            parts = burst_parts(archive.read(spanned))
             affected = parts.join(spans, "ticker").where("burst_start BETWEEN since AND until")
             bursts.upsert(join_parts(affected), ["ticker", "burst_start"], retract=superseded)
 

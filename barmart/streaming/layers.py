@@ -19,7 +19,8 @@ def update_core(warehouse: Warehouse, batch: DataFrame) -> None:
         days = warehouse.archive.append_unseen(bars, BAR.names)
         touched = bars.select(*TICKER_DAY).distinct()
         summaries = summarise_days(warehouse.archive.read(days).join(touched, TICKER_DAY, "semi"))
-        warehouse.core.upsert(summaries.join(warehouse.companies.read(), "ticker", "left"), ["ticker"])
+        named = summaries.join(warehouse.companies.read(), "ticker", "left")
+        warehouse.core.upsert(named, ["ticker"])
 
 
 def start_daily_summaries(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:

@@ -32,7 +32,7 @@ class Inbox:
         return reader.parquet(self.path)
 
     def writer(self, rows: DataFrame, warehouse: Warehouse, job: str) -> DataStreamWriter:
-        """A writer of ``rows`` that resumes from the checkpoint that ``job`` left in the warehouse."""
+        """A writer of ``rows`` that resumes from the warehouse's checkpoint of ``job``."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = f"{warehouse.root}/checkpoints/{job}"
         return rows.writeStream.trigger(**trigger).option("checkpointLocation", checkpoint)

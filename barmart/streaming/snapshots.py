@@ -26,7 +26,7 @@ def apply_snapshots(warehouse: Warehouse, payloads: DataFrame, companies: DataFr
     with cached(intake.screen_payloads(payloads)) as screened:
         rejected = intake.rejections(screened, companies)
         warehouse.rejected_payloads.append_unseen(rejected, ["payload_id"])
-        snapshots = intake.snapshots(screened).drop("bars").withColumn("day", day_before("run_date"))
+        snapshots = intake.snapshots(screened).select(*keys, day_before("run_date").alias("day"))
         bars = intake.payload_bars(intake.sound(screened))
         summaries = summarise_days(bars.where(F.col("day") == day_before("run_date")), keys)
         offered = with_company(snapshots, companies).join(summaries, [*keys, "day"], "left")
@@ -43,7 +43,8 @@ def start_incremental_load(
 ) -> StreamingQuery:
     """Apply snapshots to core and mart as they land, in place of the nightly schedule."""
     writer = inbox.writer(inbox.read(warehouse.spark, PAYLOADS), warehouse, "incremental_load")
-    return writer.foreachBatch(lambda batch, _: apply_snapshots(warehouse, batch, companies)).start()
+    writer = writer.foreachBatch(lambda batch, _: apply_snapshots(warehouse, batch, companies))
+    return writer.start()
 
 
 def archive_payloads(warehouse: Warehouse, payloads: DataFrame) -> None:

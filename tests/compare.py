@@ -93,5 +93,5 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
 
 def return_matrix(data_dir: str, min_returns: int) -> pd.DataFrame:
     """Daily returns by ticker and date, of the tickers that have enough and are not constant."""
-    returns = sql_frame("kept_returns", data_dir).pivot(index="ticker", columns="trade_date", values="r")
+    returns = sql_frame("kept_returns", data_dir).set_index(["ticker", "trade_date"]).r.unstack()
     return returns[(returns.count(axis=1) >= min_returns) & (returns.abs().sum(axis=1) > 0)]

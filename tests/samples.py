@@ -44,7 +44,7 @@ def bar(ticker, ts, open_=10, high=None, low=None, close=None, volume=100, loade
 def body(bars: Iterable[tuple], quoted: bool = True) -> str:
     """A response that holds ``bars``, given as deliveries."""
     series = {
-        f"{ts:%Y-%m-%d %H:%M:%S}": dict(zip(MEMBERS, map(str, rest) if quoted else rest, strict=True))
+        str(ts): dict(zip(MEMBERS, map(str, rest) if quoted else rest, strict=True))
         for _, ts, *rest, _ in bars
     }
     return json.dumps({"Header": {"step": "1min"}, SERIES: series}, indent=None if quoted else 1)
@@ -130,9 +130,11 @@ def awkward_tables() -> dict[str, list[tuple]]:
             (n, chance.choice([*ODD_TICKERS[:4], "NEW"]), *map(chance.choice, (names, edit_times)))
             for n in range(60)
         ],
-        "watchlists": [(chance.randrange(7), chance.choice([*ODD_TICKERS, None, "?"])) for _ in range(30)],
+        "watchlists": [
+            (chance.randrange(7), chance.choice([*ODD_TICKERS, None, "?"])) for _ in range(30)
+        ],
         "trading_days": [
-            (day, datetime.combine(day, time(4)), datetime.combine(day, time(20 - 3 * (day.day == 7))))
+            (day, at(f"{day} 04:00"), at(f"{day} 17:00" if day.day == 7 else f"{day} 20:00"))
             for day in trading[3:]
         ],
     }
@@ -143,7 +145,8 @@ def _awkward_bars(chance: random.Random) -> list[tuple]:
     days = ["2025-02-28", "2025-03-06", "2025-03-07", "2025-03-08", "2025-03-09", "2025-03-11"]
     times = """00:00 00:14 01:59 02:00 02:30 03:00 04:00 04:59 05:00 06:01 09:29:59.5 09:30 09:45
         10:00:00.000001 10:15 15:59 16:00 17:00 18:59 19:00 20:00 23:59""".split()
-    prices = [10.0, 10.0, 10.1, 10.25, 9.9, 11.0, 12.0] * 12 + [100.0, 0.0, -1.0, NAN, INF, -INF, None]
+    prices = [10.0, 10.0, 10.1, 10.25, 9.9, 11.0, 12.0] * 12
+    prices += [100.0, 0.0, -1.0, NAN, INF, -INF, None]
     volumes = [100, 100, 200, 300, 700] * 5 + [0, -50, 3_000_000_000, None]
     delays = [timedelta(hours=hours) for hours in (-1, 0, 5, 5, 5, 20, 30, 48, 48.001, 200)]
     rows = [("ONLY_BROKEN", None, None, None, None, None, None, at("2025-03-01 01:00"))] * 2
@@ -152,7 +155,8 @@ def _awkward_bars(chance: random.Random) -> list[tuple]:
             for _ in range(chance.choice([1, 4, 25])):
                 ts = at(f"{day} {chance.choice(times)}")
                 values = (ticker, ts, *chance.choices(prices, k=4), chance.choice(volumes))
-                rows += [(*values, ts + chance.choice(delays)) for _ in range(chance.choice([1, 3]))]
+                copies = chance.choice([1, 3])
+                rows += [(*values, ts + chance.choice(delays)) for _ in range(copies)]
     rows += [bar("aaa", "2025-03-07 12:00")] * (BUSY_ROWS_PER_DAY + 1)
     chance.shuffle(rows)
     return rows
@@ -167,7 +171,8 @@ def _awkward_payloads(chance: random.Random) -> list[tuple]:
         return body(bars, quoted=chance.random() < 0.7)
 
     def damaged(text: str) -> str | None:
-        edits = [("1. open", "1. Open"), (":30:00", ":61:00"), ('"100"', '"1.5"'), ('"9.0"', '"NaN"')]
+        edits = [("1. open", "1. Open"), (":30:00", ":61:00")]
+        edits += [('"100"', '"1.5"'), ('"9.0"', '"NaN"')]
         wrecks = [None, "", "<html>", text[:-1], json.dumps({SERIES: {}}), '{"Note": "slow down"}']
         return chance.choice(wrecks + [text.replace(old, new, 2) for old, new in edits])
 
@@ -178,7 +183,8 @@ def _awkward_payloads(chance: random.Random) -> list[tuple]:
         for ticker in chance.sample(ODD_TICKERS[:-1] if clean else ODD_TICKERS, 8):
             for _ in range(chance.choice([1, 2, 3])):
                 text = response(run_date)
-                rows.append((ticker, run_date, text if clean or chance.random() < 0.6 else damaged(text)))
+                intact = clean or chance.random() < 0.6
+                rows.append((ticker, run_date, text if intact else damaged(text)))
     chance.shuffle(rows)
     return [(number, *row) for number, row in enumerate(rows)]
 
@@ -204,7 +210,7 @@ def _awkward_history(chance: random.Random, days: list[date], trading: list[date
     ]
     rows = [history_row("FLAT", day) for day in trading[:70]]
     rows += [history_row("ONCE", "2025-01-02", company=ODD_NAMES[-1])]
-    rows += [history_row(ticker, "2025-03-11", date_end=at("2025-03-11")) for ticker in ODD_TICKERS[:5]]
+    rows += [history_row(t, "2025-03-11", date_end=at("2025-03-11")) for t in ODD_TICKERS[:5]]
     for number, ticker in enumerate(ODD_TICKERS):
         close = 50.0
         for day in days[number * 3 :]:

@@ -12,8 +12,8 @@ from tests.samples import GOLDEN_BARS, at, body, on, write_file, write_tables
 @pytest.fixture
 def input_dir(tmp_path):
     bars = GOLDEN_BARS[:-1]
-    payloads = [(1, "AAA", on("2024-01-05"), body(bars[:4])), (2, "AAA", on("2024-01-06"), body(bars))]
-    return write_tables(tmp_path / "in", payloads=payloads, bars=bars, companies=[("AAA", "A Corp")])
+    runs = [(1, "AAA", on("2024-01-05"), body(bars[:4])), (2, "AAA", on("2024-01-06"), body(bars))]
+    return write_tables(tmp_path / "in", payloads=runs, bars=bars, companies=[("AAA", "A Corp")])
 
 
 def test_list_names_every_query(capsys):
@@ -37,7 +37,8 @@ def test_a_warehouse_can_be_run_from_the_command_line(spark, warehouse, input_di
         ["publish", *root, "--url", database.url, "--table", "history"],
     ):
         assert cli.main(command) == 0
-    assert rows_of(warehouse.mart.read().select("date", "company")) == [(at("2024-01-05"), "A Corp")]
+    mart = warehouse.mart.read()
+    assert rows_of(mart.select("date", "company")) == [(at("2024-01-05"), "A Corp")]
     assert spark.read.csv(str(tmp_path / "core_csv"), header=True).count() == 2
     assert database.read_table(spark, "history", "date").count() == 2
 

@@ -24,7 +24,8 @@ def held_out(result, days, column):
     """The forecast rows beside the true ``column`` and its ``previous`` value."""
     days = days.sort_values(KEYS)
     days = days[KEYS].assign(actual=days[column], previous=days.groupby("ticker")[column].shift())
-    return result.toArrow().to_pandas().merge(days[days.trade_date >= queries.CUTOFF], "outer", KEYS)
+    scored = result.toArrow().to_pandas()
+    return scored.merge(days[days.trade_date >= queries.CUTOFF], "outer", KEYS)
 
 
 def test_direction_forecast_on_held_out_days(spark, large_market_dir):
@@ -111,11 +112,13 @@ def test_anomaly_scores_are_mahalanobis_distances(spark, data_dir):
     expected = []
     for ticker, rows in days[(np.isfinite(values) & (values > 0)).all(axis=1)].groupby("ticker"):
         if len(rows) >= 30:
-            features = np.log([rows.day_close / rows.day_open, rows.high / rows.low, rows.day_volume])
+            change, spread = rows.day_close / rows.day_open, rows.high / rows.low
+            features = np.log([change, spread, rows.day_volume])
             centred = features - features.mean(axis=1, keepdims=True)
             solved = np.linalg.solve(np.cov(features) + 1e-9 * np.eye(3), centred)
             scores = np.sqrt((centred * solved).sum(axis=0)).tolist()
-            expected += [(ticker, d, s, s > 4) for d, s in zip(rows.trade_date, scores, strict=True)]
+            for day, score in zip(rows.trade_date, scores, strict=True):
+                expected.append((ticker, day, score, score > 4))
     assert_rows(queries.anomalous_days(spark, data_dir), expected, tolerance=1e-8)
 
 
@@ -131,7 +134,8 @@ def converged_cost(points, centres):
 def test_clusters_are_converged_and_near_the_best_of_many_fits(spark, request, tmp_path, tables):
     data_dir = request.getfixturevalue(tables)
     bars = sql_frame("clean_bars", data_dir).assign(hour=lambda rows: rows.ts.dt.hour)
-    hourly = bars.query("volume > 0 and 4 <= hour < 20").pivot_table("volume", "ticker", "hour", "sum", 0)
+    traded = bars.query("volume > 0 and 4 <= hour < 20")
+    hourly = traded.pivot_table("volume", "ticker", "hour", "sum", fill_value=0)
     found = queries.volume_profile_clusters(spark, data_dir, str(tmp_path))
     found = found.toArrow().to_pandas().set_index("ticker").sort_index()
     assert found.volume.to_dict() == hourly.sum(axis=1).to_dict()

@@ -12,6 +12,7 @@ from tests.samples import MEMBERS, SERIES, bar, body, frame, on
 RUN = on("2024-01-05")
 TIME = "2024-01-04 09:30:00"
 ENTRY = json.dumps(dict(zip(MEMBERS, ["1.5", "2", "1", "1.75", "700"], strict=True)))
+SECOND_ENTRY = f', "2024-01-04 09:31:00": {ENTRY}'
 
 
 def series(entry: str = ENTRY, name: str = TIME, more: str = "") -> str:
@@ -79,7 +80,7 @@ def payloads_of(spark, bodies):
         (WITHOUT_SERIES, ("missing_series", None, None)),
         ([f'{{"{SERIES}": {{ }}}}'], ("empty_series", 0, 0)),
         (ONE_BAD_VALUE, ("bad_value", 1, 1)),
-        ([series(e, more=f', "2024-01-04 09:31:00": {ENTRY}') for e in NOT_OBJECTS], ("bad_value", 2, 1)),
+        ([series(entry, more=SECOND_ENTRY) for entry in NOT_OBJECTS], ("bad_value", 2, 1)),
     ],
     ids=["sound", "without series", "empty", "one bad value", "entry is not an object"],
 )

@@ -27,7 +27,8 @@ def test_each_faulty_row_is_quarantined_with_all_its_reasons(spark, warehouse, t
 
 def test_a_silence_needs_sixty_empty_minutes(spark, trading_days):
     bars = [bar("A", f"2024-01-04 {moment}") for moment in ("05:00:59", "06:00", "07:01")]
-    found = archive.silences(frame(spark, "bars", bars), trading_days).select("gap_start", "minutes")
+    gaps = archive.silences(frame(spark, "bars", bars), trading_days)
+    found = gaps.select("gap_start", "minutes")
     assert_rows(found, [(at("2024-01-04 04:00"), 60), (at("2024-01-04 06:01"), 60)])
 
 
@@ -35,5 +36,8 @@ def test_a_weekend_row_does_not_break_a_missing_stretch(spark, trading_days):
     core = core_frame(spark, [history_row("A", f"2024-01-{day:02}") for day in (3, 6, 9, 13)])
     assert_rows(
         history.missing_stretches(core, trading_days),
-        [("A", on("2024-01-04"), on("2024-01-08"), 3), ("A", on("2024-01-10"), on("2024-01-11"), 2)],
+        [
+            ("A", on("2024-01-04"), on("2024-01-08"), 3),
+            ("A", on("2024-01-10"), on("2024-01-11"), 2),
+        ],
     )

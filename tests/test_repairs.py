@@ -19,7 +19,8 @@ def test_backfill_takes_the_last_fetch_of_finished_days(spark, warehouse):
     warehouse.core.replace(core_frame(spark, history))
     wednesday = stored_files(f"{warehouse.core.path}/day={WED}")
     corrected = [bar("AAA", f"{day} 10:00", 30) for day in (THU, FRI, SAT)]
-    runs = [(9, "AAA", FRI, body([bar("AAA", f"{THU} 11:00", 20)])), (1, "AAA", SAT, body(corrected))]
+    original = [bar("AAA", f"{THU} 11:00", 20)]
+    runs = [(9, "AAA", FRI, body(original)), (1, "AAA", SAT, body(corrected))]
     payloads = frame(spark, "payloads", runs)
     with stopping_at("core", after_clearing=True):
         repairs.backfill_core(warehouse, payloads)
@@ -38,7 +39,8 @@ def test_a_restated_core_equals_a_rebuild_from_all_bars(spark, warehouse, awkwar
 
 def test_compaction_survives_a_stop_and_then_finds_nothing(spark, warehouse):
     unfinished = history_row("AAA", THU, 5.0, date_end=at(f"{THU} 12:00"))
-    history = [history_row("AAA", WED), unfinished, history_row("AAA", THU), history_row("BBB", THU)]
+    history = [history_row("AAA", WED), history_row("AAA", THU), history_row("BBB", THU)]
+    history.append(unfinished)
     warehouse.core.replace(core_frame(spark, history))
     wednesday = stored_files(f"{warehouse.core.path}/day={WED}")
     with stopping_at("core", after_clearing=True):
@@ -67,7 +69,8 @@ def test_importing_the_same_renames_again_changes_no_name(spark, warehouse):
     edits = [(2, "AAA", "New", at("2024-01-02")), (3, "CCC", "Added", at("2024-01-01"))]
     renames = frame(spark, "company_renames", [*edits, (4, "BBB", "Undated", None)])
     for actions in ({"updated", "inserted"}, {"unchanged"}):
-        assert {row.action for row in repairs.import_renames(warehouse, renames).collect()} == actions
+        changes = repairs.import_renames(warehouse, renames)
+        assert {row.action for row in changes.collect()} == actions
         assert_rows(warehouse.companies.read(), [("AAA", "New"), ("BBB", "Kept"), ("CCC", "Added")])
     skipped = spark.read.parquet(f"{warehouse.root}/quarantine/renames")
     assert rows_of(skipped.select("rename_id", "reason")) == [(4, "missing_time")]

@@ -92,7 +92,8 @@ def test_publishing_replaces_the_table_and_hides_the_password(spark, tmp_path):
     embedded = Database.embedded(spark, str(tmp_path / "database"))
     database = Database(embedded.url, {"user": "app", "password": PASSWORD}, connections=3)
     publish.publish_core(core_frame(spark, [history_row("OLD", "2023-01-02")]), database, "core")
-    rows = [history_row("AAA", f"2024-01-0{day}", close) for day, close in ((2, 0.1), (3, NAN), (9, 3.0))]
+    closes = {"2024-01-02": 0.1, "2024-01-03": NAN, "2024-01-09": 3.0}
+    rows = [history_row("AAA", day, close) for day, close in closes.items()]
     for _ in range(2):
         published = publish.publish_core(core_frame(spark, rows * 2), database, "core")
         assert_rows(published.select("day_close"), [(0.1,), (None,), (3.0,)], tolerance=0)
@@ -130,7 +131,10 @@ def test_exported_files_in_name_order_hold_the_rows_in_order(spark, tmp_path, aw
 
 def test_migration_keeps_every_row_of_the_ticker_tables(warehouse, tmp_path):
     header = "row_date,row_open,row_high,row_low,row_close,row_volume\n"
-    tables = {"AAA": "2024-01-04 09:30:00,1,2,0.5,1,7\n" * 2 + ",,,,,\n", "AAA+": ",1,NaN,-Inf,1,3\n"}
+    tables = {
+        "AAA": "2024-01-04 09:30:00,1,2,0.5,1,7\n" * 2 + ",,,,,\n",
+        "AAA+": ",1,NaN,-Inf,1,3\n",
+    }
     for name, text in tables.items():
         folder = tmp_path / "old" / f"table=row_{name}"
         folder.mkdir(parents=True)

@@ -81,7 +81,8 @@ def test_an_unpartitioned_upsert_survives_a_stop(spark, tmp_path, rows):
 
 def test_append_unseen_adds_each_key_once(table, rows):
     for _ in range(2):
-        assert table.append_unseen(rows(("B", 0, TUE), ("B", 4, MON)), ["ticker", "day"]) == [MON, TUE]
+        days = table.append_unseen(rows(("B", 0, TUE), ("B", 4, MON)), ["ticker", "day"])
+        assert days == [MON, TUE]
         assert_rows(table.read(), [*STORED, ("B", 4, MON)])
 
 
