@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmart.functions.prices import diff_exchange
-from barmart.functions.times import day_of, floor_time
+from barmart.functions.times import at_minute, day_of, floor_time, minute_of_day
 from barmart.operators.bars import (
     candle_figures,
     minute_prices,
@@ -40,15 +40,15 @@ def resample(bars: DataFrame, intervals: Sequence[int] = INTERVALS) -> DataFrame
     """
     base = (
         without_repeats(bars)
-        .groupBy(*TICKER_DAY, floor_time("ts", math.gcd(*intervals)).alias("start"))
-        .agg(*candle_figures(), F.expr("count(*) AS bar_count"))
-        .withColumnRenamed("start", "ts")
+        .groupBy(*TICKER_DAY, minute_of_day("ts", math.gcd(*intervals)).alias("minute"))
+        .agg(F.expr("min(ts) AS ts"), *candle_figures(), F.expr("count(*) AS bar_count"))
     )
     return (
         base.withColumn("interval_minutes", F.explode(F.lit(list(intervals))))
-        .withColumn("bucket_start", floor_time("ts", "interval_minutes"))
+        .withColumn("bucket_start", F.expr("minute - minute % interval_minutes"))
         .groupBy(*TICKER_DAY, "interval_minutes", "bucket_start")
         .agg(*candle_figures(), F.expr("sum(bar_count) AS bar_count"))
+        .withColumn("bucket_start", at_minute("day", "bucket_start"))
         .drop("day")
     )
 
@@ -61,11 +61,12 @@ def latest_bars(bars: DataFrame, count: int) -> DataFrame:
 
 def vwap_by_phase(bars: DataFrame) -> DataFrame:
     """Volume, turnover and average price per day, for 'pre', 'regular', 'post' and 'all' hours."""
-    phase = f"""CASE WHEN hour(ts) * 60 + minute(ts) < {REGULAR_OPEN} THEN 'pre'
-                     WHEN hour(ts) * 60 + minute(ts) < {REGULAR_CLOSE} THEN 'regular'
+    phase = f"""CASE WHEN minute < {REGULAR_OPEN} THEN 'pre'
+                     WHEN minute < {REGULAR_CLOSE} THEN 'regular'
                      ELSE 'post' END AS phase"""
     phases = (
         without_repeats(priced_bars(bars).where("volume >= 0"))
+        .withColumn("minute", minute_of_day("ts"))
         .groupBy(*TICKER_DAY, F.expr(phase))
         .agg(
             F.expr("count(*) AS bar_count"),
@@ -150,10 +151,9 @@ def realized_moves(bars: DataFrame) -> DataFrame:
 
 def volume_by_slot(bars: DataFrame, minutes: int = 30) -> DataFrame:
     """How each ticker's volume spreads over the slots of the wall-clock day, over all days."""
-    start = F.expr(f"(hour(ts) * 60 + minute(ts)) DIV {minutes} * {minutes} AS start")
     slots = (
         without_repeats(bars.where("volume > 0"))
-        .groupBy("ticker", start)
+        .groupBy("ticker", minute_of_day("ts", minutes).alias("start"))
         .agg(F.expr("sum(volume) AS volume"), F.expr("count(DISTINCT day) AS active_days"))
     )
     total = "sum(volume) OVER (PARTITION BY ticker)"

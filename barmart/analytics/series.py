@@ -18,20 +18,24 @@ from barmart.schemas import DATE, DAY_FIGURES, INT, schema
 BY_DATE = "PARTITION BY ticker ORDER BY trade_date"
 
 
-def daily_rows(core: DataFrame) -> DataFrame:
-    """The figures that count for each ``ticker`` and ``trade_date``."""
-    figures = core.selectExpr("ticker", "day", *DAY_FIGURES.names)
-    return one_row_per_day(figures).withColumnRenamed("day", "trade_date")
+def daily_rows(core: DataFrame, through: str) -> DataFrame:
+    """The figures that count for each ``ticker`` and ``trade_date``, up to the column ``through``.
+
+    Later columns cannot affect these, and are neither read nor shuffled.
+    """
+    figures = DAY_FIGURES.names[: DAY_FIGURES.names.index(through) + 1]
+    rows = one_row_per_day(core.selectExpr("ticker", "day", *figures))
+    return rows.withColumnRenamed("day", "trade_date")
 
 
 def closing_days(core: DataFrame) -> DataFrame:
     """The days with a usable closing price."""
-    return daily_rows(core).where(is_positive("day_close"))
+    return daily_rows(core, through="day_close").where(is_positive("day_close"))
 
 
-def traded_days(core: DataFrame) -> DataFrame:
+def traded_days(core: DataFrame, through: str = "date_end") -> DataFrame:
     """The days with a usable volume."""
-    return daily_rows(core).where("day_volume > 0")
+    return daily_rows(core, through).where("day_volume > 0")
 
 
 def close_returns(core: DataFrame) -> DataFrame:

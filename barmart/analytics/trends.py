@@ -11,7 +11,7 @@ from barmart.functions.times import periods_of
 def period_series(core: DataFrame) -> DataFrame:
     """Daily summaries rolled up into weeks and months."""
     return (
-        daily_rows(core)
+        daily_rows(core, through="low_interval")
         .where(is_finite("day_volume", "day_open", "day_close", "high", "low"))
         .select("*", periods_of("trade_date", "week", "month"))
         .groupBy("ticker", "grain", "period_start")
@@ -158,7 +158,7 @@ def volume_surges(core: DataFrame, factor: float = 3, days: int = 20) -> DataFra
     before = f"{BY_DATE} ROWS BETWEEN {days} PRECEDING AND 1 PRECEDING"
     median = f"(double(earlier[{(days - 1) // 2}]) + earlier[{days // 2}]) / 2"
     return (
-        traded_days(core)
+        traded_days(core, through="max_volume_interval")
         .selectExpr("*", f"sort_array(collect_list(day_volume) OVER ({before})) AS earlier")
         .selectExpr("*", f"IF(array_size(earlier) = {days}, {median}, NULL) AS usual_volume")
         .where(f"day_volume >= {factor}D * usual_volume")

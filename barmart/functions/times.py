@@ -23,10 +23,23 @@ def day_before(day: str) -> Column:
     return F.expr(f"date_sub({day}, 1)")
 
 
-def floor_time(time: str, minutes: int | str) -> Column:
-    """The start of the bucket of ``minutes``, counted from midnight, that holds a time."""
-    offset = f"(hour({time}) * 60 + minute({time})) DIV {minutes} * {minutes}"
-    return F.expr(f"timestampadd(MINUTE, {offset}, CAST(CAST({time} AS DATE) AS TIMESTAMP_NTZ))")
+def minute_of_day(time: str, step: int = 1) -> Column:
+    """The minutes since midnight, rounded down to a multiple of ``step``."""
+    return F.expr(f"(hour({time}) * 60 + minute({time})) DIV {step} * {step}")
+
+
+def at_minute(day: str, minute: str) -> Column:
+    """The time ``minute`` minutes after the start of a date."""
+    return F.expr(f"timestampadd(MINUTE, {minute}, CAST({day} AS TIMESTAMP_NTZ))")
+
+
+def floor_time(time: str, minutes: int) -> Column:
+    """The start of the bucket of ``minutes`` that holds a time.
+
+    Buckets are aligned to midnight if ``minutes`` divides a day.
+    """
+    origin, length = "TIMESTAMP_NTZ '0001-01-01'", f"INTERVAL {minutes} MINUTE"
+    return F.expr(f"{origin} + (({time} - {origin}) DIV {length}) * {length}")
 
 
 def minutes_between(start: str, end: str) -> Column:

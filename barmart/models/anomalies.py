@@ -20,7 +20,7 @@ def score_days(core: DataFrame, threshold: float = 4, min_days: int = 30) -> Dat
     """
     history = "(PARTITION BY ticker)"
     days = (
-        daily_rows(core)
+        daily_rows(core, through="low")
         .where(is_positive("day_open", "day_close", "high", "low", "day_volume"))
         .selectExpr("ticker", "trade_date", *(f"{rule} AS {f}" for f, rule in FEATURES.items()))
     )

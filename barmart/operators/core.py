@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 from barmart.operators.ordering import first_row
 from barmart.schemas import CORE, DAY_FIGURES, TICKER_DAY
 
-# The row that saw most of the day wins. The other columns only make the choice repeatable.
-_PREFERENCE = ", ".join(
-    ["date_end DESC", *(f"{name} NULLS LAST" for name in DAY_FIGURES.names if name != "date_end")]
-)
+_TIE_BREAKERS = [*DAY_FIGURES.names, "company"]
 
 
 def _preference(rows: DataFrame) -> str:
-    return f"{_PREFERENCE}, company NULLS LAST" if "company" in rows.columns else _PREFERENCE
+    """The row that saw most of the day wins. The other columns only make the choice repeatable.
+
+    They are compared in their stored order, so a caller may leave out any number of them from the
+    end and still get the same values in the rest.
+    """
+    present = [name for name in _TIE_BREAKERS if name in rows.columns and name != "date_end"]
+    return ", ".join(["date_end DESC", *(f"{name} NULLS LAST" for name in present)])
 
 
 def one_row_per_day(core: DataFrame) -> DataFrame:

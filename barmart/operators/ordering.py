@@ -58,7 +58,9 @@ def in_sequence(rows: DataFrame, *carried: str) -> DataFrame:
     """
     within = "(PARTITION BY ticker, day ORDER BY ts)"
     across = "(PARTITION BY ticker ORDER BY day)"
-    packed = rows.selectExpr("*", f"struct({', '.join(['ts', *carried])}) AS _row")
+    # The join implies this filter on one side only. Stating it lets both sides share one shuffle.
+    dated = rows.where("day IS NOT NULL")
+    packed = dated.selectExpr("*", f"struct({', '.join(['ts', *carried])}) AS _row")
     borders = (
         packed.groupBy(*TICKER_DAY)
         .agg(F.expr("count(*) AS size"), F.expr("min(_row) AS head"), F.expr("max(_row) AS tail"))

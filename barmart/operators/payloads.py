@@ -15,30 +15,42 @@ from barmart.operators.ordering import first_row
 
 
 class EntryField(NamedTuple):
-    """One value of a series entry: where it stands, how it is written and what it becomes."""
+    """One value of a series entry: where it stands, how it is written and what it becomes.
+
+    The methods give SQL. Their conditions are false or null for a value that fails.
+    """
 
     label: str
-    location: str
+    member: str | None
     pattern: str
     column: str
     kind: str
 
     def text(self, entry: str) -> str:
-        """SQL for the value as written in a map entry; null if it is absent."""
-        return f"{entry}.{self.location}"
+        """The value as written in one map entry; without a ``member``, the entry's name."""
+        return f"{entry}.value.`{self.member}`" if self.member else f"{entry}.key"
 
-    def cast(self, entry: str) -> str:
-        """SQL for the typed value; null if it does not fit the type."""
-        return f"try_cast({self.text(entry)} AS {self.kind})"
+    def valid(self, entry: str) -> str:
+        """Whether the value of one map entry is well written and usable."""
+        typed = f"try_cast({self.text(entry)} AS {self.kind})"
+        return rf"{self.text(entry)} RLIKE r'^{self.pattern}\z' AND {self._usable(typed)}"
 
-    def usable(self, typed: str) -> str:
-        """SQL that is true for a typed value that may be stored, and false or null otherwise."""
-        return f"abs({typed}) < double('inf')" if self.kind == "DOUBLE" else f"{typed} IS NOT NULL"
+    def texts(self, series: str) -> str:
+        """The array of the values as written in all entries of a series."""
+        return f"map_values({series}).`{self.member}`" if self.member else f"map_keys({series})"
 
-    def valid(self, entry: str) -> str:
-        """SQL that is true if the value is well written and usable, and false or null otherwise."""
-        written = rf"{self.text(entry)} RLIKE r'^{self.pattern}\z'"
-        return f"{written} AND {self.usable(self.cast(entry))}"
+    def values(self, series: str) -> str:
+        """The array of the typed values of a series, null where a text does not fit the type."""
+        return f"try_cast({self.texts(series)} AS ARRAY<{self.kind}>)"
+
+    def all_valid(self, series: str, values: str) -> str:
+        """Whether `valid` holds for every entry of a series with these typed `values`."""
+        joined = f"array_join({self.texts(series)}, ';')"
+        written = rf"{joined} RLIKE r'^{self.pattern}(?:;{self.pattern})*+\z'"
+        return f"{written} AND forall({values}, value -> {self._usable('value')})"
+
+    def _usable(self, typed: str) -> str:
+        return f"abs({typed}) < double('inf')" if self.kind == "DOUBLE" else f"{typed} IS NOT NULL"
 
 
 # Casts alone would accept padding, dates without a time and numbers such as "1f".
@@ -49,14 +61,14 @@ _INTEGER = r"[+-]?\d+"
 # The member names of the source's response format.
 SERIES_MEMBER = "Time Series (1min)"
 ENTRY_FIELDS = (
-    EntryField("ts", "key", _TIME, "ts", "TIMESTAMP_NTZ"),
-    EntryField("open", "value['1. open']", _DECIMAL, "open_price", "DOUBLE"),
-    EntryField("high", "value['2. high']", _DECIMAL, "high_price", "DOUBLE"),
-    EntryField("low", "value['3. low']", _DECIMAL, "low_price", "DOUBLE"),
-    EntryField("close", "value['4. close']", _DECIMAL, "close_price", "DOUBLE"),
-    EntryField("volume", "value['5. volume']", _INTEGER, "volume", "BIGINT"),
+    EntryField("ts", None, _TIME, "ts", "TIMESTAMP_NTZ"),
+    EntryField("open", "1. open", _DECIMAL, "open_price", "DOUBLE"),
+    EntryField("high", "2. high", _DECIMAL, "high_price", "DOUBLE"),
+    EntryField("low", "3. low", _DECIMAL, "low_price", "DOUBLE"),
+    EntryField("close", "4. close", _DECIMAL, "close_price", "DOUBLE"),
+    EntryField("volume", "5. volume", _INTEGER, "volume", "BIGINT"),
 )
-_ENTRY_TYPE = "MAP<STRING, STRING>"
+_ENTRY_TYPE = f"STRUCT<{', '.join(f'`{f.member}`: STRING' for f in ENTRY_FIELDS if f.member)}>"
 
 
 def _decode(entry_type: str) -> str:
@@ -112,22 +124,21 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     The status is 'missing_series', 'empty_series', 'bad_value' or, for a sound payload, 'ok'.
     Both arrays are null without a series. Every body is parsed once, where it is read.
     """
-    # One match over the whole entry costs less than one per value.
-    entry_text = f"concat_ws(';', {', '.join(field.text('entry') for field in ENTRY_FIELDS)})"
-    entry_pattern = ";".join(field.pattern for field in ENTRY_FIELDS)
-    typed = ", ".join(f"{field.cast('entry')} AS {field.column}" for field in ENTRY_FIELDS)
-    bar = rf"IF({entry_text} RLIKE r'^{entry_pattern}\z', struct({typed}), NULL)"
-    usable = " AND ".join(field.usable(f"bars[i].{field.column}") for field in ENTRY_FIELDS)
-    invalid = f"filter(map_entries(series), (entry, i) -> ({usable}) IS NOT TRUE)"
-    status = """CASE WHEN bars IS NULL THEN 'missing_series'
-                     WHEN array_size(bars) = 0 THEN 'empty_series'
-                     WHEN array_size(invalid_entries) > 0 THEN 'bad_value'
+    # Whole arrays are cast and checked at once, which halves the cost of a sound payload. Only
+    # the others are gone through entry by entry.
+    all_valid = " AND ".join(field.all_valid("series", field.column) for field in ENTRY_FIELDS)
+    valid = " AND ".join(field.valid("entry") for field in ENTRY_FIELDS)
+    invalid = f"filter(map_entries(series), entry -> ({valid}) IS NOT TRUE)"
+    bars = f"arrays_zip({', '.join(field.column for field in ENTRY_FIELDS)}) AS bars"
+    status = """CASE WHEN series IS NULL THEN 'missing_series'
+                     WHEN cardinality(series) = 0 THEN 'empty_series'
+                     WHEN cardinality(invalid_entries) > 0 THEN 'bad_value'
                      ELSE 'ok' END AS status"""
     return (
         with_series(payloads)
-        .selectExpr("*", f"transform(map_entries(series), entry -> {bar}) AS bars")
-        .selectExpr("*", f"{invalid} AS invalid_entries")
-        .selectExpr(*payloads.columns, _computed_once(status, "bars", "invalid_entries"))
+        .selectExpr("*", *(f"{field.values('series')} AS {field.column}" for field in ENTRY_FIELDS))
+        .selectExpr("*", f"IF({all_valid}, array(), {invalid}) AS invalid_entries")
+        .selectExpr(*payloads.columns, _computed_once(status, bars, "invalid_entries"))
     )
 
 

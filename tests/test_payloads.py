@@ -1,13 +1,14 @@
 """Reading the source's JSON. All bodies here, the corrupted ones too, are made up for the test."""
 
 import json
+from datetime import timedelta
 
 import pytest
 
 from barmart.operators import payloads as intake
 from barmart.quality import responses
 from tests.compare import assert_rows, rows_of
-from tests.samples import MEMBERS, SERIES, bar, body, frame, on
+from tests.samples import MEMBERS, SERIES, at, bar, body, frame, on
 
 RUN = on("2024-01-05")
 TIME = "2024-01-04 09:30:00"
@@ -115,6 +116,13 @@ def test_bars_survive_the_trip_through_json(spark, quoted):
     assert rows_of(found) == rows_of(delivery[:-1] for delivery in bars)
 
 
+def test_one_bad_value_at_the_end_of_a_month_of_minutes_is_found(spark, warehouse):
+    month = [bar("AAA", at("2024-01-01") + timedelta(minutes=n)) for n in range(45_000)]
+    bodies = [body(month), body([*month, bar("AAA", "2024-03-01", volume=1.5)])]
+    report = responses.classify(warehouse, payloads_of(spark, bodies))
+    assert_rows(report.select("entries", "bad_entries"), [(45_000, 0), (45_001, 1)])
+
+
 def test_a_later_unsound_fetch_does_not_hide_a_sound_one(spark):
     screened = intake.screen_payloads(payloads_of(spark, [series(), series(), "<html>"]))
     assert rows_of(intake.snapshots(screened).select("payload_id")) == [(1,)]
