@@ -76,7 +76,10 @@ def _correlate(vectors: DataFrame, watchlists: DataFrame, min_days: int) -> Data
     vectors = vectors.where(f"return_count >= {min_days}")
     eligible = vectors.select("ticker")
     entries = salted_join(members(watchlists), eligible, ["ticker"], ["watchlist_id"])
-    pairs = materialize(listed_together(materialize(entries)))
+    # Pairs take little space but much work, so they are dealt out to all tasks.
+    pairs = materialize(listed_together(materialize(entries))).repartition(
+        shuffle_width(vectors.sparkSession), "ticker_a", "ticker_b"
+    )
     for side, other in (("a", "b"), ("b", "a")):
         series = vectors.selectExpr(f"ticker AS ticker_{side}", f"returns AS returns_{side}")
         pairs = salted_join(

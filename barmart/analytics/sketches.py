@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmart.functions.times import day_of, periods_of
-from barmart.operators.bars import distinct_bars
+from barmart.operators.bars import without_repeats
+from barmart.operators.ticker_days import by_ticker_day
+from barmart.runtime import materialize
 
-# The quantile summary guarantees a rank error of at most 1 / accuracy.
-QUANTILE_ACCURACY = 5_000
+# A KLL sketch of this size has a rank error under 0.0004, with 99% confidence.
+QUANTILE_SKETCH_SIZE = 8192
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
@@ -15,18 +17,28 @@ DISTINCT_PRECISION = 14
 
 
 def volume_quantiles(bars: DataFrame) -> DataFrame:
-    """`QUANTILES` of the bar volume for each ticker (``scope`` 'ticker') and for the 'market'."""
-    levels = ", ".join(f"{level}D" for level in QUANTILES.values())
-    figures = [
-        F.expr("count(*) AS bar_count"),
-        F.expr(f"percentile_approx(volume, array({levels}), {QUANTILE_ACCURACY}) AS quantiles"),
-    ]
-    distinct = distinct_bars(bars)
-    tickers = distinct.groupBy("ticker").agg(*figures).selectExpr("'ticker' AS scope", "*")
-    market = distinct.agg(*figures).selectExpr("'market' AS scope", "'' AS ticker", "*")
-    return tickers.union(market).selectExpr(
-        "* EXCEPT (quantiles)", *(f"quantiles[{i}] AS {name}" for i, name in enumerate(QUANTILES))
+    """`QUANTILES` of the bar volume for each ticker (``scope`` 'ticker') and for the 'market'.
+
+    The market's sketch is merged from the tickers' sketches, so the bars are gone through once.
+    """
+    tickers = materialize(by_ticker_day(bars, _volume_sketches))
+    market = tickers.selectExpr(
+        "'market' AS scope",
+        "'' AS ticker",
+        "coalesce(sum(bar_count), 0) AS bar_count",
+        f"kll_merge_agg_bigint(sketch, {QUANTILE_SKETCH_SIZE}) AS sketch",
+    )
+    quantiles = (
+        f"IF(bar_count > 0, kll_sketch_get_quantile_bigint(sketch, {level}D), NULL) AS {name}"
+        for name, level in QUANTILES.items()
     )
+    scopes = tickers.selectExpr("'ticker' AS scope", "*").unionByName(market)
+    return scopes.selectExpr("scope", "ticker", "bar_count", *quantiles)
+
+
+def _volume_sketches(complete: DataFrame) -> DataFrame:
+    sketch = F.expr(f"kll_sketch_agg_bigint(volume, {QUANTILE_SKETCH_SIZE}) AS sketch")
+    return without_repeats(complete).groupBy("ticker").agg(F.expr("count(*) AS bar_count"), sketch)
 
 
 def daily_sketches(bars: DataFrame) -> DataFrame:

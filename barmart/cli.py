@@ -15,9 +15,10 @@ from barmart.operators.daily import Ties
 from barmart.operators.watchlists import watched_tickers
 from barmart.plans import loads, publish, repairs
 from barmart.plans.fetch import LandingArea, fetch_snapshots
+from barmart.plans.layers import migrate_ticker_tables
 from barmart.runtime import build_session
 from barmart.sources.database import Database
-from barmart.sources.inputs import read_companies, read_payloads, read_watchlists
+from barmart.sources.inputs import read_bars, read_companies, read_payloads, read_watchlists
 from barmart.sources.price_feed import HttpPriceSource
 from barmart.sources.tables import store
 from barmart.sources.warehouse import Warehouse
@@ -114,6 +115,19 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     log.info("Compacted %d ticker-days.", compacted.count())
 
 
+def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Summarise again the ticker-days for which the archive holds late bars."""
+    bars = read_bars(spark, args.input)
+    restated = repairs.restate_late_days(Warehouse(spark, args.warehouse), bars)
+    log.info("Restated %d ticker-days.", restated.count())
+
+
+def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace raw with the rows of an old layer that has one CSV table per ticker."""
+    warehouse = Warehouse(spark, args.warehouse)
+    warehouse.report("migration", migrate_ticker_tables(warehouse, args.tables)).show()
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy core to a table in a relational database."""
     login = {key: os.environ[name] for key, name in LOGIN_VARIABLES.items() if name in os.environ}
@@ -172,6 +186,8 @@ def _parser() -> argparse.ArgumentParser:
     command("daily-load", _daily_load, "--input", "--warehouse", "--run-date", "--strict", "--ties")
     command("catch-up", _catch_up, "--input", "--warehouse", "--strict")
     command("backfill", _backfill, "--input", "--warehouse")
+    command("restate", _restate, "--input", "--warehouse")
+    command("migrate", _migrate, "--warehouse").add_argument("--tables", required=True)
     command("compact", _compact, "--warehouse")
     to_database = command("publish", _publish, "--warehouse")
     to_database.add_argument("--url", required=True, help="JDBC URL, without credentials")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 def is_finite(*values: str) -> Column:
     """Whether all values are real numbers: not null, NaN or infinite. Never null."""
     # Spark orders NaN above infinity, so one comparison rules out both.
-    return F.expr(" AND ".join(f"{v} IS NOT NULL AND abs({v}) < double('inf')" for v in values))
+    tests = (f"{value} IS NOT NULL AND abs(double({value})) < double('inf')" for value in values)
+    return F.expr(" AND ".join(tests))
 
 
 def is_positive(*values: str) -> Column:

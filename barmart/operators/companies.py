@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from barmart.functions.times import day_of
 from barmart.operators.ordering import first_row, in_sequence
-from barmart.operators.skew import salted_join
 
 _USABLE_EDIT = "company IS NOT NULL AND changed_at IS NOT NULL"
 
@@ -21,22 +20,19 @@ def unknown_tickers(rows: DataFrame, companies: DataFrame) -> DataFrame:
     return unknown.selectExpr("ticker", "'unknown_ticker' AS reason")
 
 
-def relabel(core: DataFrame, companies: DataFrame, one_row_per_ticker: bool = False) -> DataFrame:
+def relabel(core: DataFrame, companies: DataFrame) -> DataFrame:
     """Give every row its ticker's current name; unknown tickers keep the stored one.
 
     ``label_status`` says whether the stored name was the 'same', has 'changed' or is 'unknown'.
+    Only exact copies can make a ticker large here. A salt cannot tell them apart, but adaptive
+    execution splits such a partition, since nothing after the join depends on its partitioning.
     """
     names = companies.selectExpr("ticker", "company AS current_name", "true AS known")
-    if one_row_per_ticker:
-        joined = core.join(names, "ticker", "left")
-    else:
-        joined = salted_join(core, names, ["ticker"], spread_by=core.columns, how="left")
     status = """CASE WHEN known IS NULL THEN 'unknown'
                      WHEN company <=> current_name THEN 'same'
                      ELSE 'changed' END"""
-    return joined.withColumns(
-        {"company": F.expr("IF(known, current_name, company)"), "label_status": F.expr(status)}
-    ).drop("current_name", "known")
+    labels = {"company": F.expr("IF(known, current_name, company)"), "label_status": F.expr(status)}
+    return core.join(names, "ticker", "left").withColumns(labels).drop("current_name", "known")
 
 
 def unusable_edits(renames: DataFrame) -> DataFrame:

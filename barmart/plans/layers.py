@@ -12,7 +12,7 @@ from barmart.operators.daily import Ties, summarise_archive
 from barmart.operators.mart import check_ticker_keys, summarise_latest_days, with_ticker_key
 from barmart.operators.ticker_days import by_ticker_day
 from barmart.runtime import cached, distinct_dates
-from barmart.schemas import BAR, BAR_DELIVERIES, DATE, KEYED_MART, LONG, schema
+from barmart.schemas import BAR, BAR_DELIVERIES, DATE, KEYED_MART, LONG, TICKER_DAY, schema
 from barmart.sources.csv_files import read_ticker_tables
 from barmart.sources.tables import Table
 from barmart.sources.warehouse import Warehouse
@@ -68,8 +68,9 @@ def merge_deliveries(warehouse: Warehouse, batch: DataFrame) -> None:
     log = warehouse.daily_table("bar_versions", BAR_DELIVERIES)
     skipped = incomplete_bars(batch)
     warehouse.rejected_bars.append(skipped.exceptAll(warehouse.rejected_bars.read()))
-    days = log.append_unseen(_last_deliveries(complete_bars(batch)), log.schema.names)
-    newest = by_ticker_day(log.read(days), lambda bars: newest_bars(_last_deliveries(bars)))
+    with log.extended(_last_deliveries(complete_bars(batch)), TICKER_DAY) as touched:
+        versions = log.read(touched.dates)
+    newest = by_ticker_day(versions, lambda bars: newest_bars(_last_deliveries(bars)))
     current_bars_table(warehouse).replace_partitions(newest)
 
 

@@ -4,10 +4,12 @@ A table has one writer at a time. Except for `Table.append`, every write can be
 failure and then leaves the rows that a single run would have left.
 """
 
-import dataclasses
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,7 +18,14 @@ from barmart.runtime import cached, distinct_dates, small_frame
 from barmart.sources.folders import Folder
 
 
-@dataclasses.dataclass(frozen=True)
+class Touched(NamedTuple):
+    """The part of a table that a batch concerns."""
+
+    dates: list[date]
+    rows: DataFrame
+
+
+@dataclass(frozen=True)
 class Table:
     """A Parquet table at ``path``.
 
@@ -95,6 +104,21 @@ class Table:
                 self.append(rows.join(self.read(dates), list(keys), "left_anti"))
         return dates
 
+    @contextmanager
+    def extended(self, rows: DataFrame, group: Sequence[str]) -> Iterator[Touched]:
+        """Add those of the distinct ``rows`` that are not stored yet, and yield what they touch.
+
+        Meant for large partitions, of which a few late rows concern only a few groups. ``group``
+        includes the partition column. The list of groups is cached first, so Spark knows its size
+        and, if it is small, drops all other stored rows as it reads them.
+        """
+        with cached(rows), cached(rows.select(*group).distinct()) as groups:
+            dates = self._dates_of(groups)
+            if dates:
+                seen = self.read(dates).join(groups, list(group), "semi")
+                self.append(rows.join(seen, self.schema.names, "left_anti"))
+            yield Touched(dates, self.read(dates).join(groups, list(group), "semi"))
+
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], retract: DataFrame | None = None
     ) -> None:

@@ -78,5 +78,4 @@ class Warehouse:
 
     def rebuild_mart(self) -> None:
         """Replace the mart from the stored core, under the current names."""
-        mart = build_mart(self.core.read())
-        self.mart.replace(relabel(mart, self.companies.read(), one_row_per_ticker=True))
+        self.mart.replace(relabel(build_mart(self.core.read()), self.companies.read()))

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from barmart.functions.times import day_of, floor_time
 from barmart.operators.bars import distinct_bars
 from barmart.runtime import cached
-from barmart.schemas import BAR, BAR_DELIVERIES, DOUBLE, LONG, TEXT, TIME, schema
+from barmart.schemas import BAR, BAR_DELIVERIES, DOUBLE, LONG, TEXT, TICKER_DAY, TIME, schema
 from barmart.sources.tables import Table
 from barmart.sources.warehouse import Warehouse
 from barmart.streaming.runner import Inbox
@@ -79,28 +79,30 @@ def update_bursts(warehouse: Warehouse, batch: DataFrame) -> None:
     """Replace the stored bursts within reach of the batch's bars by those that now exist there."""
     bursts, archive = bursts_table(warehouse), warehouse.daily_table("burst_bars", BAR)
     bursts.recover()
-    with cached(distinct_bars(batch.where("volume > 0"))) as bars:
-        days = archive.append_unseen(bars, BAR.names)
-        if not days:
+    bars = distinct_bars(batch.where("volume > 0"))
+    with archive.extended(bars, TICKER_DAY) as touched:
+        if not touched.dates:
             return
         reach = bars.groupBy("ticker").agg(
             F.expr(f"timestampadd(MINUTE, -{MAX_SILENCE_MINUTES}, min(ts)) AS since"),
             F.expr(f"timestampadd(MINUTE, {MAX_SILENCE_MINUTES}, max(ts)) AS until"),
         )
-        recent = bursts.read(day for day in bursts.dates() if day >= days[0] - timedelta(days=1))
-        in_reach = "burst_end >= since AND burst_start <= until"
-        superseded = recent.join(reach, "ticker").where(in_reach)
-        spans = (
-            reach.union(superseded.select("ticker", "burst_start", "burst_end"))
-            .groupBy("ticker")
-            .agg(F.expr("min(since) AS since"), F.expr("max(until) AS until"))
-        )
-        with cached(superseded), cached(spans):
-            first, last = spans.select(day_of("min(since)"), day_of("max(until)")).first()
-            spanned = [day for day in archive.dates() if first <= day <= last]
-            parts = burst_parts(archive.read(spanned))
-            affected = parts.join(spans, "ticker").where("burst_start BETWEEN since AND until")
-            bursts.upsert(join_parts(affected), ["ticker", "burst_start"], retract=superseded)
+        eve = touched.dates[0] - timedelta(days=1)
+        recent = bursts.read(day for day in bursts.dates() if day >= eve)
+        in_reach = recent.join(reach, "ticker").where("burst_end >= since AND burst_start <= until")
+        with cached(in_reach) as superseded:
+            extents = reach.union(superseded.select("ticker", "burst_start", "burst_end"))
+            found = _bursts_within(archive, extents)
+            bursts.upsert(found, ["ticker", "burst_start"], retract=superseded)
+
+
+def _bursts_within(archive: Table, extents: DataFrame) -> DataFrame:
+    """The bursts of the archived bars from each ticker's first ``since`` to its last ``until``."""
+    bounds = [F.expr("min(since) AS since"), F.expr("max(until) AS until")]
+    since, until = extents.agg(*bounds).first()
+    bars = archive.read(day for day in archive.dates() if since.date() <= day <= until.date())
+    parts = burst_parts(bars).join(extents.groupBy("ticker").agg(*bounds), "ticker")
+    return join_parts(parts.where("burst_start BETWEEN since AND until"))
 
 
 def start_bursts(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barmart.functions.times import as_instant, floor_time
 from barmart.operators.bars import candle_figures, complete_bars
-from barmart.runtime import materialized
+from barmart.runtime import is_local, materialized
 from barmart.schemas import BAR, BAR_DELIVERIES, DOUBLE, LONG, PRICES, TEXT, TIME, schema
 from barmart.sources.tables import Table
 from barmart.sources.warehouse import Warehouse
@@ -33,6 +33,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
@@ -84,9 +85,14 @@ def start_candles(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
         with materialized(changed) as rows:
             candles_table(warehouse).upsert(rows, ["ticker", "bucket_start"])
 
-    candles = running_candles(inbox.read(warehouse.spark, BAR_DELIVERIES))
+    spark = warehouse.spark
+    candles = running_candles(inbox.read(spark, BAR_DELIVERIES))
     writer = inbox.writer(candles, warehouse, "candles").outputMode("update").foreachBatch(upsert)
-    with _defaults(warehouse.spark, _STATE_DEFAULTS):
+    settings = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # Every shuffle partition is a store of its own; one machine does not need the default 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _defaults(spark, settings):
         return writer.start()
 
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barmart.operators.bars import distinct_bars
+from barmart.operators.bars import complete_bars, distinct_bars
 from barmart.operators.companies import unknown_tickers, with_company
 from barmart.operators.daily import summarise_days
-from barmart.runtime import cached
+from barmart.runtime import materialized
 from barmart.schemas import BAR, BAR_DELIVERIES, TICKER_DAY
 from barmart.sources.warehouse import Warehouse
 from barmart.streaming.runner import Inbox
@@ -15,11 +15,8 @@ from barmart.streaming.runner import Inbox
 
 def update_core(warehouse: Warehouse, batch: DataFrame) -> None:
     """Archive the batch's unseen bars and summarise again the ticker-days that it touches."""
-    with cached(distinct_bars(batch)) as bars:
-        days = warehouse.archive.append_unseen(bars, BAR.names)
-        touched = bars.select(*TICKER_DAY).distinct()
-        summaries = summarise_days(warehouse.archive.read(days).join(touched, TICKER_DAY, "semi"))
-        named = summaries.join(warehouse.companies.read(), "ticker", "left")
+    with warehouse.archive.extended(distinct_bars(batch), TICKER_DAY) as touched:
+        named = summarise_days(touched.rows).join(warehouse.companies.read(), "ticker", "left")
         warehouse.core.upsert(named, ["ticker"])
 
 
@@ -37,14 +34,13 @@ def update_mart(warehouse: Warehouse, batch: DataFrame, companies: DataFrame) ->
     kept = warehouse.daily_table("mart_bars", BAR)
     warehouse.mart.recover()
     shown = warehouse.mart.read().selectExpr("ticker", "CAST(date AS DATE) AS shown_day")
-    with cached(distinct_bars(batch)) as bars:
-        newest = bars.groupBy("ticker").agg(F.expr("max(day) AS day"))
-        warehouse.unknown_tickers.append_unseen(unknown_tickers(newest, companies), ["ticker"])
-        due = newest.join(shown, "ticker", "left").where("shown_day IS NULL OR day >= shown_day")
-        with cached(due):
-            days = kept.append_unseen(bars.join(due, TICKER_DAY, "semi"), BAR.names)
-            summaries = summarise_days(kept.read(days).join(due, TICKER_DAY, "semi"))
-            warehouse.mart.upsert(with_company(summaries, companies), ["ticker"])
+    newest = complete_bars(batch).groupBy("ticker").agg(F.expr("max(day) AS day"))
+    due = newest.join(shown, "ticker", "left").where("shown_day IS NULL OR day >= shown_day")
+    with materialized(due.select(*TICKER_DAY)) as days:
+        warehouse.unknown_tickers.append_unseen(unknown_tickers(days, companies), ["ticker"])
+        bars = distinct_bars(batch).join(days, TICKER_DAY, "semi")
+        with kept.extended(bars, TICKER_DAY) as touched:
+            warehouse.mart.upsert(with_company(summarise_days(touched.rows), companies), ["ticker"])
 
 
 def start_live_mart(inbox: Inbox, warehouse: Warehouse, companies: DataFrame) -> StreamingQuery:

@@ -3,7 +3,6 @@
 Each writes under ``out_dir``, by default a new scratch folder, and returns its final table.
 """
 
-import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,17 +85,18 @@ def stream_watchlist_alerts(
     return alerts.alert_log(_replay_bars(spark, data_dir, out_dir, job)).read().drop("day")
 
 
-def stream_live_source(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_live_source(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, quota: int = 5_000
+) -> DataFrame:
     """Rehearse the endless poller for one day, against the latest recorded run.
 
-    The quota admits two thirds of the watched tickers per tick. Returns the day's fetch report.
+    Ticks of ``quota`` calls follow each other without a pause until no watched ticker is due.
+    Returns the day's fetch report.
     """
     landing = LandingArea(spark, output_folder(spark, out_dir))
     source = RecordedPriceSource.latest_run(read_payloads(spark, data_dir))
     watchlists = partial(read_watchlists, spark, data_dir)
-    tickers = watched_tickers(watchlists())
-    quota = math.ceil(tickers.count() * 2 / 3)
     poller = Poller(landing, source, watchlists, quota, today=lambda: source.run_date)
     while not poller.due(source.run_date).isEmpty():
         poller.start(interval=None).awaitTermination()
-    return landing.report(tickers, source.run_date)
+    return landing.report(watched_tickers(watchlists()), source.run_date)

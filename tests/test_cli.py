@@ -4,6 +4,7 @@ import pytest
 
 from barmart import cli
 from barmart.catalog import QUERIES
+from barmart.sources.csv_files import TICKER_TABLE_COLUMNS
 from barmart.sources.database import Database
 from tests.compare import rows_of
 from tests.samples import GOLDEN_BARS, at, body, on, write_file, write_tables
@@ -33,6 +34,7 @@ def test_a_warehouse_can_be_run_from_the_command_line(spark, warehouse, input_di
         ["catch-up", *folders],
         ["catch-up", *folders, "--strict"],
         ["backfill", *folders],
+        ["restate", *folders],
         ["export", *root, "--output", str(tmp_path)],
         ["publish", *root, "--url", database.url, "--table", "history"],
     ):
@@ -56,6 +58,15 @@ def test_stream_catches_up_and_ends(warehouse, input_dir, tmp_path):
     assert rows_of(warehouse.mart.read().select("ticker", "day_volume")) == [("AAA", 2900)]
 
 
+def test_migrate_fills_the_raw_layer(warehouse, tmp_path):
+    table = tmp_path / "old" / "table=row_AAA"
+    table.mkdir(parents=True)
+    header = ",".join(TICKER_TABLE_COLUMNS)
+    (table / "rows.csv").write_text(f"{header}\n2024-01-04 09:30:00,1,2,1,2,7\n")
+    assert cli.main(["migrate", "--warehouse", warehouse.root, "--tables", str(table.parent)]) == 0
+    assert rows_of(warehouse.raw.read().select("ticker", "day")) == [("AAA", on("2024-01-04"))]
+
+
 def test_fetch_needs_an_access_key(spark, input_dir, monkeypatch):
     monkeypatch.delenv(cli.ACCESS_KEY_VARIABLE, raising=False)
     with pytest.raises(SystemExit, match=cli.ACCESS_KEY_VARIABLE):
