@@ -22,6 +22,7 @@ from barmart.operators.bars import (
     without_repeats,
 )
 from barmart.operators.ordering import top_rows
+from barmart.operators.ticker_days import narrow_to
 from barmart.schemas import PRICES, TICKER_DAY
 
 # The coarser intervals that the price source offers, in minutes.
@@ -54,8 +55,17 @@ def resample(bars: DataFrame, intervals: Sequence[int] = INTERVALS) -> DataFrame
 
 
 def latest_bars(bars: DataFrame, count: int) -> DataFrame:
-    """Each ticker's newest ``count`` minutes, corrections applied; ``recency`` 1 is the newest."""
-    newest = top_rows(newest_bars(bars), ["ticker"], "ts DESC", count, "recency")
+    """Each ticker's newest ``count`` minutes, corrections applied; ``recency`` 1 is the newest.
+
+    A first pass finds the few days that can hold them. It folds each day's minutes into 64 bits,
+    whose count is a lower bound on the day's distinct times that no repeat can inflate.
+    """
+    at_least = F.expr("bit_count(bit_or(shiftleft(1L, int(minute % 64)))) AS times")
+    newer = F.expr("sum(times) OVER (PARTITION BY ticker ORDER BY day DESC) - times")
+    days = bars.withColumn("minute", minute_of_day("ts")).groupBy(*TICKER_DAY).agg(at_least)
+    needed = days.withColumn("newer", newer).where(f"newer < {count}").select(*TICKER_DAY)
+    minutes = newest_bars(narrow_to(bars, needed))
+    newest = top_rows(minutes, ["ticker"], "ts DESC", count, "recency")
     return newest.select("ticker", "ts", "recency", *PRICES, "volume")
 
 

@@ -4,6 +4,9 @@
 go wrong around daylight-saving changes. These expressions never do.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +16,13 @@ def day_of(time: str) -> Column:
     return F.expr(f"CAST({time} AS DATE)")
 
 
+def on_days(time: str, days: Sequence[date]) -> Column:
+    """Whether a time lies on one of ``days``. Their range is stated too, as that reaches a scan."""
+    if not days:
+        return F.lit(False)
+    return day_of(time).between(min(days), max(days)) & day_of(time).isin(list(days))
+
+
 def midnight(day: str) -> Column:
     """The start of a date."""
     return F.expr(f"CAST({day} AS TIMESTAMP_NTZ)")

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
-from barmart.operators.bars import distinct_bars
+from barmart.operators.bars import without_repeats
+from barmart.operators.ticker_days import by_ticker_day
 from barmart.runtime import materialize
 
 SESSION_HOURS = range(4, 20)
@@ -25,16 +26,20 @@ class Clustering(NamedTuple):
     """The profiles with their ``cluster``."""
 
 
-def hourly_profiles(bars: DataFrame) -> DataFrame:
+def hourly_profiles(archive: DataFrame) -> DataFrame:
     """Each ticker's total ``volume`` in `SESSION_HOURS`, and its ``profile`` of hourly shares."""
     in_session = f"hour(ts) BETWEEN {SESSION_HOURS[0]} AND {SESSION_HOURS[-1]}"
     shares = ", ".join(f"sum(IF(hour = {h}, volume, 0)) / sum(volume)" for h in SESSION_HOURS)
-    return (
-        distinct_bars(bars.where(f"volume > 0 AND {in_session}"))
-        .withColumn("hour", F.hour("ts"))
-        .groupBy("ticker")
-        .agg(F.expr("sum(volume) AS volume"), F.expr(f"array({shares}) AS profile"))
-    )
+
+    def profiles_of(bars: DataFrame) -> DataFrame:
+        return (
+            without_repeats(bars.where(f"volume > 0 AND {in_session}"))
+            .withColumn("hour", F.hour("ts"))
+            .groupBy("ticker")
+            .agg(F.expr("sum(volume) AS volume"), F.expr(f"array({shares}) AS profile"))
+        )
+
+    return by_ticker_day(archive, profiles_of)
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 12) -> Clustering:

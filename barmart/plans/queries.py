@@ -51,7 +51,7 @@ def incremental_load(
     if run_date := run_date or max(distinct_dates(payloads, "run_date"), default=None):
         loads.daily_load(warehouse, payloads, companies, run_date)
     else:
-        warehouse.companies.replace(companies)
+        warehouse.use_names(companies)
         warehouse.rebuild_mart()
     return warehouse.mart.read()
 

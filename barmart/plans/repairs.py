@@ -94,7 +94,7 @@ def compact_core(warehouse: Warehouse) -> DataFrame:
 
 def publish_names(warehouse: Warehouse, companies: DataFrame) -> None:
     """Make ``companies`` the names under which core is read, and report the tickers it lacks."""
-    warehouse.companies.replace(companies)
+    warehouse.use_names(companies)
     warehouse.unknown_tickers.replace(unknown_tickers(warehouse.core.read(), companies))
 
 

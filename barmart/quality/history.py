@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmart.functions.prices import is_finite
-from barmart.functions.times import day_of
+from barmart.functions.times import on_days
 from barmart.operators.core import count_versions, one_row_per_day
 from barmart.operators.daily import summarise_archive
 from barmart.runtime import distinct_dates
@@ -70,7 +70,7 @@ def drift(core: DataFrame, archive: DataFrame) -> DataFrame:
 
     Only ticker-days that both hold are compared, and only the days in core are summarised.
     """
-    rebuilt = summarise_archive(archive.where(day_of("ts").isin(distinct_dates(core, "day"))))
+    rebuilt = summarise_archive(archive.where(on_days("ts", distinct_dates(core, "day"))))
     names = ", ".join(f"IF(stored.{n} <=> rebuilt.{n}, NULL, '{n}')" for n in DAY_FIGURES.names)
     return (
         one_row_per_day(core)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barmart.functions.times import on_days
 from barmart.operators import payloads as intake
-from barmart.operators.bars import complete_bars
+from barmart.operators.ticker_days import by_ticker_day
 from barmart.operators.watchlists import watched_tickers
 from barmart.runtime import cached, distinct_dates, materialize
 from barmart.schemas import BAR, PRICES, TICKER_DAY
@@ -142,16 +143,20 @@ def revisions(payloads: DataFrame) -> DataFrame:
 def reconcile(payloads: DataFrame, bars: DataFrame) -> DataFrame:
     """Compare the archive with each ticker's newest sound payload, on the days that it covers.
 
-    The two sides are stacked and reduced step by step instead of joined, so any number of copies
-    of a bar collapse before the first shuffle.
+    The two sides are stacked and reduced step by step instead of joined, so copies of a bar never
+    multiply.
     """
     newest = intake.last_fetch(intake.sound(intake.screen_payloads(payloads)), per=["ticker"])
-    source = materialize(intake.payload_bars(newest).selectExpr(*BAR.names, "day"))
-    archive = complete_bars(bars).where(F.col("day").isin(distinct_dates(source, "day")))
-    stacked = source.selectExpr("*", "true AS sent").union(
-        archive.selectExpr(*source.columns, "false AS sent")
+    source = materialize(intake.payload_bars(newest))
+    archive = bars.where(on_days("ts", distinct_dates(source, "day")))
+    stacked = source.selectExpr(*BAR.names, "true AS sent").union(
+        archive.selectExpr(*BAR.names, "false AS sent")
     )
-    per_bar = stacked.groupBy(*source.columns).agg(
+    return by_ticker_day(stacked, _count_agreement)
+
+
+def _count_agreement(stacked: DataFrame) -> DataFrame:
+    per_bar = stacked.groupBy(*BAR.names, "day").agg(
         F.expr("any(sent) AS sent"), F.expr("any(NOT sent) AS stored")
     )
     per_time = per_bar.groupBy(*TICKER_DAY, "ts").agg(

@@ -74,7 +74,7 @@ class Table:
             self._staging.mark("seeded")
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content."""
+        """Make ``rows``, which must not be read from this table, its whole content."""
         self.recover()
         self._write(self._arranged(rows), "overwrite")
 

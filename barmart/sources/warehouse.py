@@ -69,6 +69,11 @@ class Warehouse:
         """Replace a job's report and return it as stored, safe from later changes to the layers."""
         return store(rows, f"{self.root}/reports/{name}")
 
+    def use_names(self, companies: DataFrame) -> None:
+        """Make ``companies`` the stored lookup, unless it is that lookup itself."""
+        if not companies.sameSemantics(self.companies.read()):
+            self.companies.replace(companies)
+
     def labelled_core(self) -> DataFrame:
         """The core as readers see it: all history under the stored lookup's current names.
 

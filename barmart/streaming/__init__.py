@@ -4,4 +4,6 @@ Each ``start_*`` function returns a running query. Most may never drop a late ro
 could ever expire their state. They keep it in day-partitioned tables instead of the state store,
 and a batch reads only the days that it touches. Every batch can be applied twice, which together
 with the checkpoint gives exactly-once results.
+
+Static tables (companies, watchlists) are taken as they are when a job starts.
 """
