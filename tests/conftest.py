@@ -31,13 +31,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def market_dir():
     """A realistic market of about fifty tickers."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(Path(os.environ["TEST_DATA_DIR"]).resolve() / "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_market_dir():
     """About five hundred tickers, for tests of accuracy."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return str(Path(os.environ["TEST_DATA_DIR"]).resolve() / "sf0.1")
 
 
 @pytest.fixture(scope="session")

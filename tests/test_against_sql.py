@@ -1,5 +1,7 @@
 """Every query that SQL can state, against DuckDB, on realistic, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from barmart.catalog import QUERIES
@@ -7,13 +9,35 @@ from barmart.crosscheck import has_sql, sql_for
 from tests.compare import assert_matches_sql, rows_of
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, tmp_path_factory):
+    """A future for every selected case. Small jobs mostly wait, so they run side by side."""
+
+    def run(name, folder):
+        return QUERIES[name](spark.newSession(), str(folder)).toArrow()
+
+    pool, futures = ThreadPoolExecutor(max_workers=6), {}
+    for item in request.session.items:
+        if item.module is request.module:
+            name, tables = item.callspec.params["name"], item.callspec.params["tables"]
+            # Under a path of its own, a case cannot share cached plans with another.
+            folder = tmp_path_factory.mktemp(name) / "tables"
+            folder.symlink_to(request.getfixturevalue(tables))
+            futures[name, tables] = pool.submit(run, name, folder)
+    yield futures
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["market_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), sql_for(name), data_dir)
+def test_query_matches_its_sql(request, results, name, tables):
+    found = results[name, tables].result()
+    assert_matches_sql(found, sql_for(name), request.getfixturevalue(tables))
 
 
+@pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
+def test_query_copes_with_empty_tables(results, name, tables):
     whole_market = [("market", "", 0, None, None, None)]
     expected = whole_market if name == "approx_volume_quantiles" else []
-    assert rows_of(QUERIES[name](spark, empty_dir)) == expected
+    assert rows_of(results[name, tables].result()) == expected
