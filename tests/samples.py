@@ -113,9 +113,9 @@ ODD_TICKERS = ["AAA", "aaa", "AAA ", "", "B/=%+.1", "É", "É", "Ａ", "\U0001d
 ODD_NAMES = [None, "", " pad ", "O'Neil", 'A, "B"', "two\r\nlines", "back\\", "Жук", "x" * 40_000]
 
 
-def awkward_tables() -> dict[str, list[tuple]]:
+def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     """Every input table, small but dense with ties, gaps, nulls and boundary values."""
-    chance = random.Random(7)
+    chance = random.Random(seed)
     days = [on("2024-10-01") + timedelta(n) for n in range(164)]
     trading = [day for day in days if day.weekday() < 5 and day != on("2025-01-01")]
     bars = _awkward_bars(chance)
