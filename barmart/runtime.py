@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import date
 
 import pyarrow as pa
@@ -40,6 +40,25 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the block, those of ``settings`` that the session has not chosen itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let readers opened in the block list many folders per task, instead of one."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return default_settings(spark, {setting: str(2 * spark.sparkContext.defaultParallelism)})
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """The application's folder under ``spark.checkpoint.dir``, which all executors share.
 

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from barmart.runtime import cached, distinct_dates, small_frame
+from barmart.runtime import batched_listing, cached, distinct_dates, small_frame
 from barmart.sources.folders import Folder
 
 
@@ -59,7 +59,8 @@ class Table:
         if not paths:
             return small_frame(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).selectExpr(*self.schema.names)
+        with batched_listing(self.spark):
+            return reader.parquet(*paths).selectExpr(*self.schema.names)
 
     def reset(self) -> None:
         """Leave the table existing and empty."""

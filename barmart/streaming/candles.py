@@ -4,16 +4,13 @@ Lateness is bounded here, so the open candles and the bars seen live in the stat
 watermark expires them.
 """
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barmart.functions.times import as_instant, floor_time
 from barmart.operators.bars import candle_figures, complete_bars
-from barmart.runtime import is_local, materialized
+from barmart.runtime import default_settings, is_local, materialized
 from barmart.schemas import BAR, BAR_DELIVERIES, DOUBLE, LONG, PRICES, TEXT, TIME, schema
 from barmart.sources.tables import Table
 from barmart.sources.warehouse import Warehouse
@@ -38,19 +35,6 @@ _STATE_DEFAULTS = {
 }
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the block, the settings that the session has not chosen itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, settings[name])
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def candles_table(warehouse: Warehouse) -> Table:
     """The table that `start_candles` maintains."""
     return warehouse.daily_table("candles", CANDLES)
@@ -92,7 +76,7 @@ def start_candles(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
     if is_local(spark):
         # Every shuffle partition is a store of its own; one machine does not need the default 200.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _defaults(spark, settings):
+    with default_settings(spark, settings):
         return writer.start()
 
 

@@ -79,6 +79,12 @@ def test_components_of_long_chains_hubs_and_cycles(spark):
     assert_rows(found, [(node, min(group)) for group in (chain, spokes, ring) for node in group])
 
 
+@pytest.mark.parametrize("name", ["raw_bar_upsert", "stream_live_mart", "stream_trading_bursts"])
+def test_results_survive_the_loss_of_every_cached_block(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda rows: rows)
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), sql_for(name), awkward_dir)
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -146,6 +146,14 @@ def test_migration_keeps_every_row_of_the_ticker_tables(warehouse, tmp_path):
     )
 
 
+def test_default_settings_yield_to_the_session_and_are_undone(spark):
+    chosen, open_ = "spark.sql.session.timeZone", "spark.sql.files.maxRecordsPerFile"
+    before = spark.conf.getAll
+    with runtime.default_settings(spark, {chosen: "Asia/Tokyo", open_: "7"}):
+        assert (spark.conf.get(chosen), spark.conf.get(open_)) == (before[chosen], "7")
+    assert spark.conf.getAll == before
+
+
 def test_scratch_space_lies_under_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in runtime.scratch_folder(spark, "test")
 
