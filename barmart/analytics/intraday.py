@@ -1,6 +1,6 @@
 """What each ticker did within its days.
 
-All functions take complete bars, repeats included, and are safe on their own for any skew.
+All functions take complete bars, repeats included, and merge the repeats before any window.
 Those that group by ticker and day need only one shuffle when they are applied with
 `barmart.operators.ticker_days.by_ticker_day`.
 """

@@ -11,6 +11,8 @@ from barmart.runtime import cached, distinct_dates, materialize
 from barmart.schemas import BAR, PRICES, TICKER_DAY
 from barmart.sources.warehouse import Warehouse
 
+_SNAPSHOT_PAIR = ["ticker", "run_date", "previous_run_date"]
+
 
 def classify(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
     """Quarantine the unsound payloads, and store and return the status of all."""
@@ -97,30 +99,9 @@ def revisions(payloads: DataFrame) -> DataFrame:
     Only the time span that both snapshots cover is compared. A ticker has at most one snapshot
     per run, and each pair is compared in the task that holds it, so single bars are not shuffled.
     """
-    by_run = "(PARTITION BY ticker ORDER BY run_date)"
-    pairs = intake.snapshots(intake.screen_payloads(payloads)).selectExpr(
-        "ticker",
-        "run_date",
-        "bars AS newer",
-        f"lag(run_date) OVER {by_run} AS previous_run_date",
-        f"lag(bars) OVER {by_run} AS older",
-    )
-    keys = ["ticker", "run_date", "previous_run_date"]
-    overlapping = (
-        pairs.where("older IS NOT NULL")
-        .selectExpr(
-            *keys,
-            "greatest(array_min(older.ts), array_min(newer.ts)) AS since",
-            "least(array_max(older.ts), array_max(newer.ts)) AS until",
-            "array_size(older) AS older_count",
-            "concat(older, newer) AS bars",
-        )
-        .selectExpr("* EXCEPT (bars)", "posexplode(bars) AS (offset, bar)")
-        .where("bar.ts BETWEEN since AND until")
-        .selectExpr(*keys, "offset < older_count AS is_old", "bar.*")
-    )
+    overlapping = _overlapping_bars(intake.snapshots(intake.screen_payloads(payloads)))
     values = [*PRICES, "volume"]
-    sides = overlapping.groupBy(*keys, "ts").agg(
+    sides = overlapping.groupBy(*_SNAPSHOT_PAIR, "ts").agg(
         *(F.expr(f"max(IF(is_old, {value}, NULL)) AS old_{value}") for value in values),
         *(F.expr(f"max(IF(is_old, NULL, {value})) AS new_{value}") for value in values),
     )
@@ -140,6 +121,31 @@ def revisions(payloads: DataFrame) -> DataFrame:
     )
 
 
+def _overlapping_bars(snapshots: DataFrame) -> DataFrame:
+    """The bars of each snapshot and of the one before (``is_old``), where both have coverage."""
+    by_run = "(PARTITION BY ticker ORDER BY run_date)"
+    pairs = snapshots.selectExpr(
+        "ticker",
+        "run_date",
+        "bars AS newer",
+        f"lag(run_date) OVER {by_run} AS previous_run_date",
+        f"lag(bars) OVER {by_run} AS older",
+    )
+    return (
+        pairs.where("older IS NOT NULL")
+        .selectExpr(
+            *_SNAPSHOT_PAIR,
+            "greatest(array_min(older.ts), array_min(newer.ts)) AS since",
+            "least(array_max(older.ts), array_max(newer.ts)) AS until",
+            "array_size(older) AS older_count",
+            "concat(older, newer) AS bars",
+        )
+        .selectExpr("* EXCEPT (bars)", "posexplode(bars) AS (offset, bar)")
+        .where("bar.ts BETWEEN since AND until")
+        .selectExpr(*_SNAPSHOT_PAIR, "offset < older_count AS is_old", "bar.*")
+    )
+
+
 def reconcile(payloads: DataFrame, bars: DataFrame) -> DataFrame:
     """Compare the archive with each ticker's newest sound payload, on the days that it covers.
 

@@ -1,6 +1,9 @@
 """Reading the source's JSON. All bodies here, the corrupted ones too, are made up for the test."""
 
 import json
+import math
+import random
+import re
 from datetime import timedelta
 
 import pytest
@@ -93,6 +96,49 @@ def test_classification(spark, warehouse, bodies, verdict):
     assert_rows(warehouse.rejected_payloads.read().select("body", "reason"), quarantined)
 
 
+def plain_verdict(text: str) -> tuple:
+    """Status, entries and bad entries, by the standard library's JSON reader."""
+    try:
+        document = json.loads(text, parse_float=str, parse_int=str, parse_constant=int)
+    except ValueError:
+        document = None
+    entries = document.get(SERIES) if isinstance(document, dict) else None
+    if not isinstance(entries, dict):
+        return "missing_series", None, None
+    bad = sum(not is_valid_entry(name, entry) for name, entry in entries.items())
+    return "bad_value" if bad else "ok" if entries else "empty_series", len(entries), bad
+
+
+def is_valid_entry(name: str, entry) -> bool:
+    decimal = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?")
+    try:
+        *prices, volume = (entry[member] for member in MEMBERS)
+        return bool(
+            f"{at(name):%Y-%m-%d %H:%M:%S}".zfill(len(TIME)) == name
+            and all(decimal.fullmatch(price) and math.isfinite(float(price)) for price in prices)
+            and re.fullmatch(r"[+-]?\d+", volume)
+            and -(2**63) <= int(volume) < 2**63
+        )
+    except (KeyError, TypeError, ValueError):
+        return False
+
+
+def test_randomly_damaged_bodies_are_judged_as_a_strict_json_reader_would(spark, warehouse):
+    chance = random.Random(6)
+    bars = [bar("", "2024-01-04 09:30", 10.5), bar("", "2025-12-31 23:59", volume=2**63 - 1)]
+    bodies = []
+    for _ in range(5000):
+        text = body(bars, quoted=chance.random() < 0.6)
+        for _ in range(chance.choice([1, 1, 2])):
+            start = chance.randrange(len(text) + 1)
+            end = start + chance.choice([0, 1, 1, 1, 20, 100])
+            text = text[:start] + chance.choice(["", *'{}[]":,\\ 019.-e']) + text[end:]
+        bodies.append(text)
+    report = responses.classify(warehouse, payloads_of(spark, bodies))
+    for payload_id, _, _, *verdict in report.collect():
+        assert tuple(verdict) == plain_verdict(bodies[payload_id]), bodies[payload_id]
+
+
 def test_bad_values_name_exactly_the_faulty_field(spark):
     found = responses.bad_values(payloads_of(spark, ONE_BAD_VALUE + SOUND + WITHOUT_SERIES))
     fields = ["ts"] * len(BAD_TIMES) + ["open"] * len(BAD_PRICES) + ["volume"] * len(BAD_VOLUMES)
