@@ -18,7 +18,13 @@ from barmart.plans.fetch import LandingArea, fetch_snapshots
 from barmart.plans.layers import migrate_ticker_tables
 from barmart.runtime import build_session
 from barmart.sources.database import Database
-from barmart.sources.inputs import read_bars, read_companies, read_payloads, read_watchlists
+from barmart.sources.inputs import (
+    read_bars,
+    read_companies,
+    read_core_history,
+    read_payloads,
+    read_watchlists,
+)
 from barmart.sources.price_feed import HttpPriceSource
 from barmart.sources.tables import store
 from barmart.sources.warehouse import Warehouse
@@ -60,6 +66,14 @@ def _live_source(args: argparse.Namespace) -> HttpPriceSource:
     return HttpPriceSource(args.endpoint, os.environ[ACCESS_KEY_VARIABLE], args.calls_per_minute)
 
 
+def _existing(spark: SparkSession, root: str, layer: str = "core") -> Warehouse:
+    """The warehouse at ``root``. A mistyped path must not pass for an empty ``layer``."""
+    warehouse = Warehouse(spark, root)
+    if not getattr(warehouse, layer).exists():
+        raise SystemExit(f"There is no {layer} under {root}.")
+    return warehouse
+
+
 def _load_inputs(spark: SparkSession, args: argparse.Namespace) -> tuple:
     warehouse = Warehouse(spark, args.warehouse)
     return warehouse, read_payloads(spark, args.input), read_companies(spark, args.input)
@@ -102,23 +116,31 @@ def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
         raise loads.LoadRefusedError(f"{failed} runs failed; see the quarantine.")
 
 
+def _import_history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start a new warehouse from an earlier loader's core history instead of a full load."""
+    warehouse = Warehouse(spark, args.warehouse)
+    warehouse.core.seed(read_core_history(spark, args.input))
+    repairs.publish_names(warehouse, read_companies(spark, args.input))
+    warehouse.rebuild_mart()
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge missed days and corrections from all landed runs into core."""
     payloads = read_payloads(spark, args.input)
-    merged = repairs.backfill_core(Warehouse(spark, args.warehouse), payloads)
+    merged = repairs.backfill_core(_existing(spark, args.warehouse), payloads)
     merged.groupBy("origin").count().show()
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Leave one core row per ticker and day."""
-    compacted = repairs.compact_core(Warehouse(spark, args.warehouse))
+    compacted = repairs.compact_core(_existing(spark, args.warehouse))
     log.info("Compacted %d ticker-days.", compacted.count())
 
 
 def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Summarise again the ticker-days for which the archive holds late bars."""
     bars = read_bars(spark, args.input)
-    restated = repairs.restate_late_days(Warehouse(spark, args.warehouse), bars)
+    restated = repairs.restate_late_days(_existing(spark, args.warehouse), bars)
     log.info("Restated %d ticker-days.", restated.count())
 
 
@@ -129,16 +151,19 @@ def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Copy core to a table in a relational database."""
+    """Copy core or the mart to a table in a relational database."""
     login = {key: os.environ[name] for key, name in LOGIN_VARIABLES.items() if name in os.environ}
-    core = Warehouse(spark, args.warehouse).labelled_core()
-    published = publish.publish_core(core, Database(args.url, login), args.table)
+    warehouse, database = _existing(spark, args.warehouse, args.layer), Database(args.url, login)
+    if args.layer == "mart":
+        published = publish.publish_mart(warehouse.mart.read(), database, args.table)
+    else:
+        published = publish.publish_core(warehouse.labelled_core(), database, args.table)
     log.info("Table %s holds %d rows.", args.table, published.count())
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write core as CSV files in ticker and date order."""
-    exported = publish.export_core(Warehouse(spark, args.warehouse).labelled_core(), args.output)
+    exported = publish.export_core(_existing(spark, args.warehouse).labelled_core(), args.output)
     log.info("Exported %d rows.", exported.count())
 
 
@@ -185,6 +210,7 @@ def _parser() -> argparse.ArgumentParser:
     command("full-load", _full_load, "--input", "--warehouse", "--run-date", "--strict", "--ties")
     command("daily-load", _daily_load, "--input", "--warehouse", "--run-date", "--strict", "--ties")
     command("catch-up", _catch_up, "--input", "--warehouse", "--strict")
+    command("import-history", _import_history, "--input", "--warehouse")
     command("backfill", _backfill, "--input", "--warehouse")
     command("restate", _restate, "--input", "--warehouse")
     command("migrate", _migrate, "--warehouse").add_argument("--tables", required=True)
@@ -192,6 +218,7 @@ def _parser() -> argparse.ArgumentParser:
     to_database = command("publish", _publish, "--warehouse")
     to_database.add_argument("--url", required=True, help="JDBC URL, without credentials")
     to_database.add_argument("--table", required=True)
+    to_database.add_argument("--layer", choices=["core", "mart"], default="core")
     command("export", _export, "--warehouse").add_argument("--output", required=True)
     stream = command("stream", _stream, "--warehouse")
     stream.add_argument("job", choices=_STREAMS)

@@ -7,7 +7,7 @@ from barmart.catalog import QUERIES
 from barmart.sources.csv_files import TICKER_TABLE_COLUMNS
 from barmart.sources.database import Database
 from tests.compare import rows_of
-from tests.samples import GOLDEN_BARS, at, body, on, write_file, write_tables
+from tests.samples import GOLDEN_BARS, at, body, history_row, on, write_file, write_tables
 
 
 @pytest.fixture
@@ -37,12 +37,27 @@ def test_a_warehouse_can_be_run_from_the_command_line(spark, warehouse, input_di
         ["restate", *folders],
         ["export", *root, "--output", str(tmp_path)],
         ["publish", *root, "--url", database.url, "--table", "history"],
+        ["publish", *root, "--url", database.url, "--table", "mart", "--layer", "mart"],
     ):
         assert cli.main(command) == 0
     mart = warehouse.mart.read()
     assert rows_of(mart.select("date", "company")) == [(at("2024-01-05"), "A Corp")]
     assert spark.read.csv(str(tmp_path / "core_csv"), header=True).count() == 2
     assert database.read_table(spark, "history", "date").count() == 2
+    assert rows_of(database.read_table(spark, "mart", "date")) == rows_of(mart)
+
+
+def test_imported_history_stands_in_for_a_full_load(warehouse, tmp_path):
+    tables = {"core_history": [history_row("AAA", "2024-01-03")], "companies": [("AAA", "A Corp")]}
+    folders = ["--input", write_tables(tmp_path / "old", **tables), "--warehouse", warehouse.root]
+    assert cli.main(["import-history", *folders]) == 0
+    mart = warehouse.mart.read()
+    assert rows_of(mart.select("date", "company")) == [(at("2024-01-03"), "A Corp")]
+
+
+def test_a_mistyped_warehouse_is_not_published_as_empty(warehouse):
+    with pytest.raises(SystemExit, match="no core"):
+        cli.main(["publish", "--warehouse", warehouse.root, "--url", "none:", "--table", "core"])
 
 
 def test_run_stores_the_result(spark, input_dir, tmp_path):
