@@ -5,9 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barmart.runtime import shuffle_width
+
 # At most this many keys are split, which bounds the broadcast list of them. Any other key holds
 # under a thousandth of the rows and is joined in the ordinary way.
 MAX_HOT_KEYS = 1000
+# More shards than this per shuffle partition would copy partners without evening out the tasks.
+_SHARDS_PER_PARTITION = 4
 
 
 def salted_join(
@@ -17,16 +21,20 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
     rows_per_shard: int = 100_000,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner or left equi-join in which the busy keys of ``many`` are split over several tasks.
+    """An inner, left, semi or anti join that splits the busy keys of ``many`` over several tasks.
 
     Their rows go to shards by a hash of ``spread_by``, and their partners in ``few`` are copied to
-    each shard. Lower ``rows_per_shard`` if the join makes rows much wider or more numerous.
+    each shard. Lower ``rows_per_shard`` if the join makes rows much wider or more numerous. A
+    caller who already has each key's ``count`` in ``many`` saves a scan by passing ``counts``.
     """
     keys = list(keys)
+    if counts is None:
+        counts = many.groupBy(*keys).count()
+    most = _SHARDS_PER_PARTITION * shuffle_width(many.sparkSession)
     hot = F.broadcast(
-        many.groupBy(*keys)
-        .agg(F.expr(f"ceil(count(*) / {rows_per_shard}) AS _shards"))
+        counts.selectExpr(*keys, f"least(ceil(count / {rows_per_shard}), {most}) AS _shards")
         .where("_shards > 1")
         .orderBy(F.desc("_shards"), *keys)
         .limit(MAX_HOT_KEYS)
