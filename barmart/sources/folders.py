@@ -19,6 +19,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The absolute address, with its file system, which means the same on every machine."""
+        return self._files.makeQualified(self._location).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether the folder has been made."""
         return self._files.exists(self._location)
@@ -40,6 +45,14 @@ class Folder:
         yield area
         self._files.delete(area._location, True)
 
+    @contextmanager
+    def staged(self, name: str) -> Iterator["Folder"]:
+        """A new hidden path that takes the unused ``name`` once the block has filled it."""
+        draft, final = self / f"_draft-{uuid.uuid4().hex}", self / name
+        yield draft
+        if final.exists() or not self._files.rename(draft._location, final._location):
+            raise FileExistsError(f"Could not commit {draft.path} as {final.path}.")
+
     @contextmanager
     def flagged(self, name: str) -> Iterator[None]:
         """A new marker that is removed when the block succeeds and left when it fails."""
