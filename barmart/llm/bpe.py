@@ -72,7 +72,7 @@ class BacktrackingEncoder:
             self._automaton.add_word(token)
         self._automaton.make_automaton()
         self._longest_token = max(map(len, self._ranks))
-        self._compatible = _Memo(lambda pair: self._merge("".join(pair)) == list(pair))
+        self._compatible = _Memo(lambda pair: self._merge("".join(pair)) == [*filter(None, pair)])
         self._pieces = _Memo(self._encode_piece)
 
     def encode(self, text: str) -> bytes:
@@ -90,14 +90,15 @@ class BacktrackingEncoder:
         # The longest length not yet tried at each position. A prefix has only one compatible
         # sequence, so a token that has failed at a position can never work there.
         untried = [None] * len(piece)
-        tokens, position = [], 0
+        # The empty first token is compatible with just those tokens that merging can produce.
+        tokens, position = [""], 0
         while position < len(piece):
             size = untried[position]
             if size is None:
                 size = longest_match(piece[position : position + window])
             while size:
                 token = piece[position : position + size]
-                if token in ranks and (not tokens or compatible[tokens[-1], token]):
+                if token in ranks and compatible[tokens[-1], token]:
                     untried[position] = size - 1
                     tokens.append(token)
                     position += size
@@ -106,7 +107,7 @@ class BacktrackingEncoder:
             else:
                 untried[position] = 0
                 position -= len(tokens.pop())
-        return tokens
+        return tokens[1:]
 
     def _merge(self, piece: str) -> list[str]:
         """Plain BPE, which only ever sees the bytes of two tokens."""
