@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from barmart.functions.prices import diff_exchange
 from barmart.functions.times import midnight
-from barmart.operators.bars import complete_bars, one_bar_per_time, without_repeats
+from barmart.operators.bars import one_bar_per_time, without_repeats
 from barmart.operators.skew import salted_join
-from barmart.operators.ticker_days import by_ticker_day
+from barmart.operators.ticker_days import Routes, by_ticker_day
 from barmart.runtime import materialize, shuffle_width
 from barmart.schemas import BAR, SUMMARY, TICKER_DAY
 
@@ -97,8 +97,9 @@ def summarise(bars: DataFrame, ties: Ties = Ties.EARLIEST, day: date | None = No
 def summarise_archive(archive: DataFrame, ties: Ties = Ties.EARLIEST) -> DataFrame:
     """Like `summarise`, for bars as delivered: repeated, corrected and incomplete."""
     per_day = summarise_days if ties == Ties.EARLIEST else _tied_times
-    days = by_ticker_day(archive, lambda bars: per_day(without_repeats(bars)))
-    return days if ties == Ties.EARLIEST else _combine_ties(days, complete_bars(archive), ties)
+    routes = Routes.of(archive)
+    days = routes.by_ticker_day(lambda bars: per_day(without_repeats(bars)))
+    return days if ties == Ties.EARLIEST else _combine_ties(days, routes.thinned(), ties)
 
 
 def with_day_statistics(archive: DataFrame) -> DataFrame:
@@ -150,9 +151,9 @@ def extreme_times(bars: DataFrame) -> DataFrame:
 
 def peak_volume_matches(bars: DataFrame, days: DataFrame) -> DataFrame:
     """The times and volumes, each once, that equal the ``max_volume`` of any of a ticker's days."""
-    volumes = bars.select(*TICKER_DAY, "ts", "volume").distinct()
+    volumes = bars.select(*TICKER_DAY, "ts", "volume")
     peaks = days.selectExpr("ticker", "max_volume AS volume")
-    return volumes.join(peaks, ["ticker", "volume"], "semi")
+    return volumes.join(peaks, ["ticker", "volume"], "semi").distinct()
 
 
 def _tied_times(bars: DataFrame) -> DataFrame:

@@ -20,14 +20,19 @@ def build_mart(core: DataFrame) -> DataFrame:
     return latest_day(core).selectExpr(*MART.names)
 
 
-def summarise_latest_days(archive: DataFrame) -> DataFrame:
-    """The summary of each ticker's latest day, straight from the raw archive.
+def last_days(rows: DataFrame) -> DataFrame:
+    """Each ``ticker`` with its latest ``day``, from these two columns alone."""
+    return rows.groupBy("ticker").agg(F.expr("max(day) AS day"))
+
+
+def summarise_latest_days(archive: DataFrame, tickers: DataFrame | None = None) -> DataFrame:
+    """The summary of the latest day of all or some ``tickers``, straight from the raw archive.
 
     A first pass finds these days, so that the bars of all other days need not be shuffled.
     """
     bars = complete_bars(archive)
-    last_days = bars.groupBy("ticker").agg(F.expr("max(day) AS day"))
-    return latest_day(summarise_days(without_repeats(narrow_to(bars, last_days))))
+    wanted = last_days(bars) if tickers is None else last_days(bars).join(tickers, "ticker")
+    return summarise_days(without_repeats(narrow_to(bars, wanted)))
 
 
 def as_of_each_day(core: DataFrame, trading_days: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from barmart.operators import daily
 from barmart.operators.bars import complete_bars, count_deliveries, distinct_bars, without_repeats
 from barmart.operators.mart import as_of_each_day, summarise_latest_days
-from barmart.operators.ticker_days import by_ticker_day
-from barmart.operators.watchlists import for_each_list, only_watched
+from barmart.operators.ticker_days import Routes, by_ticker_day
+from barmart.operators.watchlists import for_each_list, only_watched, watched_tickers
 from barmart.runtime import materialize
 from barmart.schemas import MART, SUMMARY, TICKER_DAY
 from barmart.sources.inputs import read_bars, read_core_history, read_trading_days, read_watchlists
@@ -44,10 +44,10 @@ def daily_summary_compat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watchlist_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest trading day of every member of every watchlist."""
-    latest = summarise_latest_days(read_bars(spark, data_dir))
+    watchlists = read_watchlists(spark, data_dir)
+    latest = summarise_latest_days(read_bars(spark, data_dir), watched_tickers(watchlists))
     figures = [name for name in MART.names if name not in ("ticker", "company")]
-    listed = for_each_list(latest, read_watchlists(spark, data_dir))
-    return listed.selectExpr("watchlist_id", "ticker", *figures)
+    return for_each_list(latest, watchlists).selectExpr("watchlist_id", "ticker", *figures)
 
 
 def mart_as_of_each_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +60,8 @@ def mart_as_of_each_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean bars of all watched tickers: the part of the archive that users follow."""
-    bars = distinct_bars(read_bars(spark, data_dir)).drop("day")
-    return only_watched(bars, read_watchlists(spark, data_dir))
+    watched = only_watched(read_bars(spark, data_dir), read_watchlists(spark, data_dir))
+    return distinct_bars(watched).drop("day")
 
 
 def filter_previous_day(
@@ -75,7 +75,8 @@ def filter_previous_day(
 
 def join_peak_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes that older loaders report as volume peaks, and whether each really is one."""
-    bars = complete_bars(read_bars(spark, data_dir))
-    days = materialize(bars.groupBy(*TICKER_DAY).agg(F.expr("max(volume) AS max_volume")))
-    matches = daily.peak_volume_matches(bars, days).join(days, TICKER_DAY)
+    archive = read_bars(spark, data_dir)
+    peaks = complete_bars(archive).groupBy(*TICKER_DAY).agg(F.expr("max(volume) AS max_volume"))
+    days = materialize(peaks)
+    matches = daily.peak_volume_matches(Routes.of(archive).thinned(), days).join(days, TICKER_DAY)
     return matches.selectExpr(*TICKER_DAY, "ts", "volume", "volume = max_volume AS own_peak")

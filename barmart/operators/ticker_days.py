@@ -1,15 +1,18 @@
 """Moving as few bars as possible, as seldom as possible, for work that is done per ticker-day."""
 
 from collections.abc import Callable
+from functools import reduce
+from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barmart.functions.times import day_of
-from barmart.operators.bars import complete_bars
-from barmart.operators.skew import MAX_HOT_KEYS
+from barmart.functions.times import day_of, on_days
+from barmart.operators.bars import complete_bars, without_repeats
+from barmart.operators.skew import MAX_HOT_KEYS, salted_join
 from barmart.runtime import materialize
-from barmart.schemas import TICKER_DAY
+from barmart.schemas import BAR, TICKER_DAY
 
 # A day has 1,440 minutes. A ticker with this many rows on one day counts as busy.
 BUSY_ROWS_PER_DAY = 20_000
@@ -18,6 +21,43 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 Transform = Callable[[DataFrame], DataFrame]
 
 
+class Routes(NamedTuple):
+    """The complete bars of an archive's ordinary and busy tickers; None for an unused route."""
+
+    ordinary: DataFrame | None
+    busy: DataFrame | None
+
+    @classmethod
+    def of(cls, bars: DataFrame) -> "Routes":
+        """Find the busy tickers by a count over two columns. If too many to list, all are busy."""
+        sizes = bars.groupBy("ticker", day_of("ts")).count()
+        found = sizes.where(f"count > {BUSY_ROWS_PER_DAY}").select("ticker").distinct()
+        busy = [ticker for (ticker,) in found.take(MAX_HOT_KEYS + 1)]
+        complete = complete_bars(bars)
+        if len(busy) > MAX_HOT_KEYS:
+            return cls(None, complete)
+        is_busy = F.col("ticker").isin(busy)
+        return cls(complete.where(~is_busy), complete.where(is_busy) if busy else None)
+
+    def by_ticker_day(self, transform: Transform, for_busy: Transform | None = None) -> DataFrame:
+        """See the function `by_ticker_day`."""
+        return self._apply(
+            lambda bars: transform(bars.repartition(*TICKER_DAY)), for_busy or transform
+        )
+
+    def thinned(self) -> DataFrame:
+        """The bars without the busy tickers' repeats, so that no value of a ticker is a hot key."""
+        return self._apply(lambda bars: bars.select(*BAR.names, "day"), without_repeats)
+
+    def _apply(self, *transforms: Transform) -> DataFrame:
+        routes = zip(transforms, self, strict=True)
+        return _union([transform(bars) for transform, bars in routes if bars is not None])
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    return reduce(lambda one, other: one.unionByName(other), parts)
+
+
 def by_ticker_day(
     bars: DataFrame, transform: Transform, busy_transform: Transform | None = None
 ) -> DataFrame:
@@ -26,30 +66,40 @@ def by_ticker_day(
     Ordinary tickers are shuffled once, by ticker and day. Every deduplication, grouping and
     window whose keys include these two then runs in place.
 
-    Busy tickers would overload a task that way. A count over two columns finds them, and they go
-    through ``transform`` (or ``busy_transform``) unshuffled: its own aggregations merge their
-    repeats in the reading tasks and spread the rest by finer keys. If there are too many busy
-    tickers to list, all bars take that route.
+    Busy tickers would overload a task that way. They go through ``transform`` (or
+    ``busy_transform``) unshuffled: its own aggregations merge their repeats in the reading tasks
+    and spread the rest by finer keys.
     """
-    sizes = bars.groupBy("ticker", day_of("ts")).count()
-    found = sizes.where(f"count > {BUSY_ROWS_PER_DAY}").select("ticker").distinct()
-    busy = [ticker for (ticker,) in found.take(MAX_HOT_KEYS + 1)]
-    complete, spread = complete_bars(bars), busy_transform or transform
-    if len(busy) > MAX_HOT_KEYS:
-        return spread(complete)
-    is_busy = F.col("ticker").isin(busy)
-    result = transform(complete.where(~is_busy).repartition(*TICKER_DAY))
-    return result.unionByName(spread(complete.where(is_busy))) if busy else result
+    return Routes.of(bars).by_ticker_day(transform, busy_transform)
+
+
+def _broadcast_bytes() -> Column:
+    return F.expr("coalesce(sum(octet_length(ticker) + 64), 0)")
 
 
 def narrow_to(bars: DataFrame, ticker_days: DataFrame) -> DataFrame:
-    """At least the bars of ``ticker_days``; the caller still has to discard the others' results.
+    """Exactly the bars of ``ticker_days``. Dates without any of them are skipped by the scan.
 
-    If the list of days measures at most `MAX_BROADCAST_BYTES`, it is broadcast, and all other bars
-    are dropped where they are read. A longer list leaves the bars as they are.
+    The dates with the fewest tickers are matched where they are read, against a broadcast list of
+    at most `MAX_BROADCAST_BYTES`. Only the fullest dates, if any are left, are shuffled to match.
     """
     wanted = materialize(ticker_days)
-    (size,) = wanted.selectExpr("coalesce(sum(octet_length(ticker) + 64), 0)").first()
-    if size > MAX_BROADCAST_BYTES:
-        return bars
-    return bars.join(F.broadcast(wanted), TICKER_DAY, "semi")
+    per_day = wanted.groupBy("day").agg(_broadcast_bytes()).collect()
+    sizes = sorted((size, day) for day, size in per_day)
+    fitting = sum(total <= MAX_BROADCAST_BYTES for total in accumulate(size for size, _ in sizes))
+    days = [day for _, day in sizes]
+    sparse, full = days[:fitting], days[fitting:]
+    few = F.broadcast(wanted.where(on_days("day", sparse)))
+    parts = [bars.where(on_days("ts", sparse)).join(few, TICKER_DAY, "semi")]
+    if full:
+        many = wanted.where(on_days("day", full))
+        parts.append(salted_join(bars.where(on_days("ts", full)), many, TICKER_DAY, ["ts"], "semi"))
+    return _union(parts)
+
+
+def only_tickers(bars: DataFrame, tickers: DataFrame) -> DataFrame:
+    """The bars of ``tickers``, matched without a shuffle if that list can be broadcast."""
+    wanted = materialize(tickers)
+    if wanted.select(_broadcast_bytes()).first()[0] <= MAX_BROADCAST_BYTES:
+        return bars.join(F.broadcast(wanted), "ticker", "semi")
+    return salted_join(bars, wanted, ["ticker"], bars.columns, "semi")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from barmart.operators.skew import salted_join
+from barmart.operators.ticker_days import only_tickers
 
 # Each list entry is multiplied by its ticker's rows, so popular tickers are split early.
 _LISTS_PER_SHARD = 2_000
@@ -18,9 +19,9 @@ def watched_tickers(watchlists: DataFrame) -> DataFrame:
     return watchlists.where("ticker IS NOT NULL").select("ticker").distinct()
 
 
-def only_watched(rows: DataFrame, watchlists: DataFrame) -> DataFrame:
-    """The rows whose ticker is on any list, however many of them one ticker has."""
-    return salted_join(rows, watched_tickers(watchlists), ["ticker"], spread_by=rows.columns)
+def only_watched(bars: DataFrame, watchlists: DataFrame) -> DataFrame:
+    """The bars whose ticker is on any list, however many of them one ticker has."""
+    return only_tickers(bars, watched_tickers(watchlists))
 
 
 def for_each_list(rows: DataFrame, watchlists: DataFrame) -> DataFrame:

@@ -6,9 +6,6 @@ from pyspark.sql.types import StructType
 from barmart import schemas
 from barmart.functions.times import midnight
 
-# With fewer input splits than this per core, one run's payloads cannot keep all cores busy.
-_AMPLE_SPLITS_PER_CORE = 8
-
 
 def _read(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{folder}/{name}.parquet")
@@ -20,21 +17,20 @@ def read_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """The price source's landed responses.
+    """The price source's landed responses, in a flat table or one partitioned by ``run_date``.
 
-    JSON compresses about twentyfold and is costly to parse, so a table with few splits is spread
-    over all cores. A large table is read as it lies, without a shuffle.
+    Files are parsed where they lie; lower ``spark.sql.files.maxPartitionBytes`` for more tasks.
+    Only a table of a single split, which would leave all other cores idle, is dealt out.
     """
-    payloads = _read(spark, folder, "payloads", schemas.PAYLOADS)
-    cores = spark.sparkContext.defaultParallelism
-    if payloads.rdd.getNumPartitions() >= _AMPLE_SPLITS_PER_CORE * cores:
+    payloads = _read(spark, folder, "payloads", schemas.PAYLOADS).select(*schemas.PAYLOADS.names)
+    if payloads.rdd.getNumPartitions() > 1:
         return payloads
-    return payloads.repartition(cores, "payload_id")
+    return payloads.repartition(spark.sparkContext.defaultParallelism, "payload_id")
 
 
-def read_core_history(spark: SparkSession, folder: str) -> DataFrame:
+def read_core_history(spark: SparkSession, folder: str, name: str = "core_history") -> DataFrame:
     """Daily summaries left by an earlier loader, with the core layer's ``day`` and ``date``."""
-    history = _read(spark, folder, "core_history", schemas.CORE_HISTORY)
+    history = _read(spark, folder, name, schemas.CORE_HISTORY)
     return history.withColumnRenamed("trade_date", "day").withColumn("date", midnight("day"))
 
 

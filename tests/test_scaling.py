@@ -13,17 +13,17 @@ from barmart.catalog import QUERIES
 from barmart.crosscheck import sql_for
 from barmart.operators import payloads as intake
 from barmart.operators import ticker_days
-from barmart.operators.bars import distinct_bars
+from barmart.operators.bars import complete_bars, distinct_bars
 from barmart.operators.components import connected_components
 from barmart.operators.core import latest_day
 from barmart.operators.daily import summarise, summarise_archive
 from barmart.operators.ordering import in_sequence, number_rows
 from barmart.operators.skew import salted_join
 from barmart.runtime import small_frame
-from barmart.schemas import LONG, SUMMARY, schema
+from barmart.schemas import DATE, LONG, SUMMARY, TEXT, schema
 from barmart.sources.inputs import read_bars, read_core_history, read_payloads
 from tests.compare import assert_matches_sql, assert_rows, plan_of, session_settings
-from tests.samples import GOLDEN_BARS, frame, on
+from tests.samples import GOLDEN_BARS, bar, frame, on, write_file
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -115,6 +115,50 @@ def test_a_busy_ticker_is_aggregated_before_any_shuffle(
     assert_matches_sql(summaries, sql_for("bar_summaries"), awkward_dir)
 
 
+def test_payloads_of_several_splits_are_not_shuffled(spark, tmp_path):
+    for n in range(3):
+        write_file(tmp_path / f"payloads.parquet/{n}.parquet", "payloads", [(n, "A", None, "")])
+    payloads = read_payloads(spark, str(tmp_path))
+    assert payloads.rdd.getNumPartitions() > 1 and "Exchange" not in plan_of(payloads)
+
+
+@pytest.mark.parametrize(("limit", "shuffled"), [(1000, False), (100, True), (0, True)])
+def test_narrowing_is_exact_and_reaches_the_scan_at_any_size(
+    spark, tmp_path, monkeypatch, limit, shuffled
+):
+    monkeypatch.setattr(ticker_days, "MAX_BROADCAST_BYTES", limit)
+    days = [on(f"2024-01-0{n}") for n in (3, 4, 5)]
+    write_file(tmp_path / "bars.parquet", "bars", [bar(t, str(day)) for t in "ABC" for day in days])
+    wanted = [("A", days[1]), ("B", days[2]), ("C", days[2])]
+    narrowed = ticker_days.narrow_to(
+        complete_bars(read_bars(spark, str(tmp_path))),
+        small_frame(spark, wanted, schema(ticker=TEXT, day=DATE)),
+    )
+    plan = plan_of(narrowed)
+    scans = re.findall(r"bars\.parquet.*", plan)
+    assert scans and all("GreaterThanOrEqual(ts,2024-01-0" in scan for scan in scans)
+    assert ("SortMergeJoin" in plan) == shuffled
+    assert_rows(narrowed.select("ticker", "day"), wanted)
+
+
+def test_peak_volumes_are_matched_before_anything_is_made_distinct(spark, market_dir):
+    plan = plan_of(QUERIES["join_peak_volume"](spark, market_dir))
+    below_the_match = plan[plan.index("LeftSemi") : plan.index("bars.parquet")]
+    assert below_the_match.count("Exchange") == plan.count("bars.parquet") == 1
+
+
+def test_unwatched_tickers_go_before_the_one_deduplication(spark, market_dir):
+    plan = plan_of(QUERIES["filter_watchlist"](spark, market_dir))
+    assert plan.count("Exchange hashpartitioning") == plan.count("bars.parquet") == 1
+    assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
+
+
+@pytest.mark.parametrize("name", ["filter_watchlist", "watchlist_marts", "latest_100_bars"])
+def test_lists_too_long_to_broadcast_give_the_same_rows(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(ticker_days, "MAX_BROADCAST_BYTES", 0)
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), sql_for(name), awkward_dir)
+
+
 def test_a_daily_load_reads_one_day_of_raw(spark, warehouse):
     warehouse.raw.replace(distinct_bars(frame(spark, "bars", GOLDEN_BARS)))
     plan = plan_of(summarise(warehouse.raw.read(), day=on("2024-01-05")))
