@@ -9,10 +9,9 @@ from barmart.operators import payloads as intake
 from barmart.operators.bars import complete_bars, incomplete_bars, is_complete, newest_bars
 from barmart.operators.companies import unknown_tickers, with_company
 from barmart.operators.daily import Ties, summarise_archive
-from barmart.operators.mart import check_ticker_keys, summarise_latest_days, with_ticker_key
-from barmart.operators.ticker_days import by_ticker_day
+from barmart.operators.mart import summarise_latest_days
 from barmart.runtime import cached, distinct_dates
-from barmart.schemas import BAR, BAR_DELIVERIES, DATE, KEYED_MART, LONG, TICKER_DAY, schema
+from barmart.schemas import BAR, BAR_DELIVERIES, DATE, LONG, TEXT, TICKER_DAY, schema
 from barmart.sources.csv_files import read_ticker_tables
 from barmart.sources.tables import Table
 from barmart.sources.warehouse import Warehouse
@@ -28,7 +27,7 @@ def store_snapshots(warehouse: Warehouse, payloads: DataFrame) -> Table:
     )
     run_dates = distinct_dates(payloads, "run_date")
     with cached(intake.screen_payloads(payloads)) as screened:
-        warehouse.rejected_payloads.replace_dates(run_dates, intake.unsound(screened))
+        warehouse.quarantine(intake.unsound(screened), run_dates)
         stored.replace_dates(run_dates, intake.payload_bars(intake.snapshots(screened)))
     return stored
 
@@ -45,13 +44,11 @@ def rebuild_core(
 
 def build_keyed_mart(warehouse: Warehouse, bars: DataFrame, companies: DataFrame) -> Table:
     """Replace the mart straight from a bar archive, adding a surrogate key for each ticker."""
-    stored = warehouse.table("mart", KEYED_MART)
+    warehouse.use_ticker_keys()
     with cached(summarise_latest_days(bars)) as latest:
         warehouse.unknown_tickers.replace(unknown_tickers(latest, companies))
-        mart = with_ticker_key(with_company(latest, companies))
-        check_ticker_keys(mart)
-        stored.replace(mart)
-    return stored
+        warehouse.replace_mart(with_company(latest, companies))
+    return warehouse.mart
 
 
 def current_bars_table(warehouse: Warehouse) -> Table:
@@ -59,19 +56,24 @@ def current_bars_table(warehouse: Warehouse) -> Table:
     return warehouse.daily_table("current_bars", schema(BAR_DELIVERIES, versions=LONG))
 
 
+def skipped_deliveries_table(warehouse: Warehouse) -> Table:
+    """The bars that `merge_deliveries` has set aside, by the ``day`` of their arrival."""
+    return warehouse.daily_table("quarantine/deliveries", schema(BAR_DELIVERIES, reason=TEXT))
+
+
 def merge_deliveries(warehouse: Warehouse, batch: DataFrame) -> None:
     """Merge a batch of deliveries into the current bars, where corrections replace older versions.
 
-    Every version is logged and the touched days are derived from the log again. So batches may
-    come in any order, or twice, and versions are still counted exactly.
+    Every version is logged and the touched ticker-days are derived from the log again. So batches
+    may come in any order, or twice, and versions are still counted exactly.
     """
+    aside = skipped_deliveries_table(warehouse)
+    with cached(incomplete_bars(batch).withColumn("day", day_of("loaded_at"))) as skipped:
+        aside.append(skipped.exceptAll(aside.read(distinct_dates(skipped, "day"))))
     log = warehouse.daily_table("bar_versions", BAR_DELIVERIES)
-    skipped = incomplete_bars(batch)
-    warehouse.rejected_bars.append(skipped.exceptAll(warehouse.rejected_bars.read()))
     with log.extended(_last_deliveries(complete_bars(batch)), TICKER_DAY) as touched:
-        versions = log.read(touched.dates)
-    newest = by_ticker_day(versions, lambda bars: newest_bars(_last_deliveries(bars)))
-    current_bars_table(warehouse).replace_partitions(newest)
+        newest = newest_bars(_last_deliveries(touched.rows))
+        current_bars_table(warehouse).replace_groups(newest, touched)
 
 
 def _last_deliveries(deliveries: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs that mend a stored core: backfills, restatements, compaction and renamed companies.
 
 Each stores a report of what it is about to change before changing it, and returns that report.
+A stored mart is brought in step afterwards.
 """
 
 from pyspark.sql import DataFrame
@@ -28,8 +29,7 @@ def backfill_core(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
     the merged ticker-days with their ``origin``, 'inserted' or 'replaced'.
     """
     with cached(intake.screen_payloads(payloads)) as screened:
-        run_dates = distinct_dates(payloads, "run_date")
-        warehouse.rejected_payloads.replace_dates(run_dates, intake.unsound(screened))
+        warehouse.quarantine(intake.unsound(screened))
         finished = intake.payload_bars(intake.sound(screened)).where("day < run_date")
         offers = summarise_days(finished, keys=["payload_id", "ticker", "run_date"])
         winners = intake.last_fetch(offers, per=TICKER_DAY)
@@ -76,6 +76,7 @@ def _merge(warehouse: Warehouse, job: str, summaries: DataFrame, before: list[st
         compared = new.join(stored.selectExpr(*TICKER_DAY, "company", *before), TICKER_DAY, "left")
         report = warehouse.report(job, compared)
     warehouse.core.upsert(report, ["ticker"])
+    warehouse.refresh_mart()
     return report
 
 
@@ -96,6 +97,7 @@ def publish_names(warehouse: Warehouse, companies: DataFrame) -> None:
     """Make ``companies`` the names under which core is read, and report the tickers it lacks."""
     warehouse.use_names(companies)
     warehouse.unknown_tickers.replace(unknown_tickers(warehouse.core.read(), companies))
+    warehouse.refresh_mart()
 
 
 def import_renames(warehouse: Warehouse, renames: DataFrame) -> DataFrame:
@@ -104,4 +106,5 @@ def import_renames(warehouse: Warehouse, renames: DataFrame) -> DataFrame:
     warehouse.companies.recover()
     report = warehouse.report("renames", lookup_changes(warehouse.companies.read(), renames))
     warehouse.companies.upsert(report.where("action != 'unchanged'"), ["ticker"])
+    warehouse.refresh_mart()
     return report

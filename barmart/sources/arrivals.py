@@ -1,5 +1,6 @@
 """Cutting an archive back into the batches in which it arrived."""
 
+from datetime import date
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -9,16 +10,16 @@ from barmart.functions.times import day_of
 from barmart.runtime import distinct_dates
 
 
-def in_arrival_order(rows: DataFrame, arrived_at: str, batches: int) -> list[DataFrame]:
+def in_arrival_order(rows: DataFrame, arrived_at: str, batches: int) -> dict[date, DataFrame]:
     """All ``rows`` in at most ``batches`` consecutive runs of arrival days, oldest first.
 
-    ``arrived_at`` is a date or time that is never null. Each batch is a range filter on it that
-    reaches the scan.
+    ``arrived_at`` is a date or time that is never null. Each batch, given under its last day, is a
+    range filter on it that reaches the scan.
     """
     arrival_day = day_of(arrived_at)
     days = distinct_dates(rows.select(arrival_day.alias("day")), "day")
     cuts = sorted({len(days) * index // batches for index in range(batches + 1)})
-    return [
-        rows.where(arrival_day.between(F.lit(days[start]), F.lit(days[end - 1])))
+    return {
+        days[end - 1]: rows.where(arrival_day.between(F.lit(days[start]), F.lit(days[end - 1])))
         for start, end in pairwise(cuts)
-    ]
+    }

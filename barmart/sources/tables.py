@@ -6,7 +6,7 @@ failure and then leaves the rows that a single run would have left.
 
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
@@ -19,9 +19,10 @@ from barmart.sources.folders import Folder
 
 
 class Touched(NamedTuple):
-    """The part of a table that a batch concerns."""
+    """The part of a table that a batch concerns: its dates, its groups' keys, and their rows."""
 
     dates: list[date]
+    groups: DataFrame
     rows: DataFrame
 
 
@@ -74,6 +75,10 @@ class Table:
             self.replace(rows)
             self._staging.mark("seeded")
 
+    def was_seeded(self) -> bool:
+        """Whether `seed` gave the table its first rows, if only none."""
+        return "seeded" in self._staging.names()
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which must not be read from this table, its whole content."""
         self.recover()
@@ -86,21 +91,28 @@ class Table:
 
     def replace_dates(self, dates: Iterable[date], rows: DataFrame) -> None:
         """Make ``rows`` the content of ``dates``, emptying those for which there are none."""
+        self.empty_dates(dates)
+        self.append(rows)
+
+    def empty_dates(self, dates: Iterable[date]) -> None:
+        """Overwrite the partitions of ``dates`` with no rows."""
         self.recover()
         self._clear(dates)
-        self.append(rows)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``."""
         self._write(self._arranged(rows), "append")
 
-    def append_unseen(self, rows: DataFrame, keys: Sequence[str]) -> list[date] | None:
+    def append_unseen(
+        self, rows: DataFrame, keys: Sequence[str], dates: list[date] | None = None
+    ) -> list[date] | None:
         """Add those of ``rows``, which are unique by ``keys``, whose keys are not stored yet.
 
-        Only the partitions in which the rows fall are searched. Returns their dates.
+        Only the partitions in which the rows fall are searched, and their dates are returned.
+        Giving ``dates`` that cover these saves a pass over the rows.
         """
-        with cached(rows):
-            dates = self._dates_of(rows)
+        with cached(rows) if dates is None else nullcontext():
+            dates = self._dates_of(rows) if dates is None else dates
             if dates != []:
                 self.append(rows.join(self.read(dates), list(keys), "left_anti"))
         return dates
@@ -118,32 +130,38 @@ class Table:
             if dates:
                 seen = self.read(dates).join(groups, list(group), "semi")
                 self.append(rows.join(seen, self.schema.names, "left_anti"))
-            yield Touched(dates, self.read(dates).join(groups, list(group), "semi"))
+            yield Touched(dates, groups, self.read(dates).join(groups, list(group), "semi"))
 
     def upsert(
-        self, rows: DataFrame, keys: Sequence[str], retract: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        retract: DataFrame | None = None,
+        dates: list[date] | None = None,
     ) -> None:
         """Let ``rows`` replace the stored rows with their ``keys``, and drop those in ``retract``.
 
-        Only the partitions concerned are read and rewritten. Their new content is staged beside
-        the table first, so that a stop while they are being swapped loses nothing: `recover`
-        finishes the swap.
+        Only the partitions concerned are read and rewritten; giving ``dates`` that cover them saves
+        a pass over the rows. Their new content is staged beside the table first, so that a stop
+        while they are being swapped loses nothing: `recover` finishes the swap.
         """
         self.recover()
         keys = list(dict.fromkeys([*self.partition_by, *keys]))
-        with cached(rows):
+        with cached(rows) if dates is None else nullcontext():
             outgoing = rows.select(*keys)
             if retract is not None:
                 outgoing = outgoing.union(retract.select(*keys))
-            dates = self._dates_of(outgoing)
-            if dates == []:
-                return
-            if not (self.exists() if dates is None else self._stored_among(dates)):
-                self.replace_partitions(rows)
-                return
-            kept = self.read(dates).join(outgoing, keys, "left_anti")
-            merged = kept.unionByName(rows.selectExpr(*self.schema.names))
-            self._rewrite(merged, may_empty=dates if retract is not None else None)
+            dates = self._dates_of(outgoing) if dates is None else dates
+            self._merge(rows, outgoing, dates, may_empty=retract is not None)
+
+    def replace_groups(self, rows: DataFrame, touched: Touched) -> None:
+        """Like `upsert`, for ``rows`` derived from all that a batch has ``touched`` elsewhere."""
+        self.recover()
+        self._merge(rows, touched.groups, touched.dates, may_empty=False)
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Like `replace_partitions`, for ``rows`` read from this table after `recover`."""
+        self._rewrite(rows, may_empty=None)
 
     def recover(self) -> None:
         """Finish an upsert that stopped while swapping partitions, if there is one."""
@@ -161,6 +179,18 @@ class Table:
     def _staged(self, area: Folder) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{area.path}/rows")
 
+    def _merge(
+        self, rows: DataFrame, outgoing: DataFrame, dates: list[date] | None, may_empty: bool
+    ) -> None:
+        if dates == []:
+            return
+        if not (self.exists() if dates is None else self._stored_among(dates)):
+            self.replace_partitions(rows)
+            return
+        kept = self.read(dates).join(outgoing, outgoing.columns, "left_anti")
+        merged = kept.unionByName(rows.selectExpr(*self.schema.names))
+        self._rewrite(merged, may_empty=dates if may_empty else None)
+
     def _rewrite(self, merged: DataFrame, may_empty: list[date] | None) -> None:
         with self._staging.work_area() as area:
             self._arranged(merged).write.parquet(f"{area.path}/rows")

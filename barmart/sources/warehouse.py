@@ -6,26 +6,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from barmart import schemas
+from barmart.functions.times import day_of, on_days
 from barmart.operators.companies import relabel
-from barmart.operators.mart import build_mart
-from barmart.schemas import DATE, TEXT, schema
+from barmart.operators.mart import build_mart, check_ticker_keys, last_days, with_ticker_key
+from barmart.runtime import cached, distinct_dates
+from barmart.schemas import DATE, TEXT, TICKER_DAY, schema
 from barmart.sources.folders import Folder
 from barmart.sources.tables import Table, store
 
+_KEYED_MART = "keyed_mart"
+
 
 class RunLedger:
-    """Which loads have got how far. One marker file per event, so recording is atomic."""
+    """Which loads have got how far. One marker file per event, so recording is atomic.
+
+    Every full load opens a new generation, in which no earlier run counts as completed.
+    """
 
     def __init__(self, folder: Folder):
         self._folder = folder
+        self._generations = folder / "generations"
+
+    def begin_full_load(self, run_date: date) -> None:
+        """Open a generation. This must precede the load's first write to a layer."""
+        self._generations.mark(f"{len(self._generations.names()) + 1:06d}_{run_date.isoformat()}")
+
+    def complete(self, run_date: date) -> None:
+        """Note that all layers of a run are stored."""
+        self._completions().mark(run_date.isoformat())
 
-    def record(self, run_date: date, event: str) -> None:
-        """Note that ``event`` has happened to a run."""
-        (self._folder / event).mark(run_date.isoformat())
+    def completed(self) -> list[date]:
+        """The completed runs of the current generation, oldest first."""
+        return [date.fromisoformat(name) for name in self._completions().names()]
 
-    def runs(self, event: str) -> list[date]:
-        """The runs to which ``event`` has happened, oldest first."""
-        return [date.fromisoformat(name) for name in (self._folder / event).names()]
+    def interrupted_full_load(self) -> date | None:
+        """The run that opened the current generation, unless it has been completed."""
+        for name in self._generations.names()[-1:]:
+            if (run_date := date.fromisoformat(name.partition("_")[2])) not in self.completed():
+                return run_date
+        return None
+
+    def _completions(self) -> Folder:
+        return self._folder / "_".join(["completed", *self._generations.names()[-1:]])
 
 
 class Warehouse:
@@ -41,7 +63,6 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.raw = self.table("raw", schema(schemas.BAR, day=DATE), partition_by=["day"])
         self.core = self.daily_table("core", schemas.CORE)
-        self.mart = self.table("mart", schemas.MART)
         self.archive = self.daily_table("archive", schemas.BAR)
         self.companies = self.table("companies", schemas.COMPANIES)
         self.rejected_payloads = self.table(
@@ -55,6 +76,13 @@ class Warehouse:
         )
         self.unknown_tickers = self.table("quarantine/tickers", schema(ticker=TEXT, reason=TEXT))
         self.ledger = RunLedger(Folder(spark, f"{self.root}/runs"))
+        self._options = Folder(spark, f"{self.root}/options")
+
+    @property
+    def mart(self) -> Table:
+        """Each ticker's latest day; with a ``ticker_key`` after `use_ticker_keys`."""
+        keyed = _KEYED_MART in self._options.names()
+        return self.table("mart", schemas.KEYED_MART if keyed else schemas.MART)
 
     def table(self, name: str, columns: StructType, **layout: list[str]) -> Table:
         """A table under the root."""
@@ -69,6 +97,24 @@ class Warehouse:
         """Replace a job's report and return it as stored, safe from later changes to the layers."""
         return store(rows, f"{self.root}/reports/{name}")
 
+    def quarantine(self, rejected: DataFrame, run_dates: list[date] | None = None) -> None:
+        """Set payloads aside, each once, beside whatever other jobs have rejected."""
+        self.rejected_payloads.append_unseen(rejected, ["payload_id"], run_dates)
+
+    def use_ticker_keys(self) -> None:
+        """Give the mart a surrogate key, which every later job keeps."""
+        plain = self.mart
+        if "ticker_key" not in plain.schema.names:
+            plain.recover()
+            if plain.exists():
+                self.table("mart", schemas.KEYED_MART).rewrite(with_ticker_key(plain.read()))
+            self._options.mark(_KEYED_MART)
+
+    def has_names(self, companies: DataFrame) -> bool:
+        """Whether the stored lookup equals ``companies``."""
+        both = self.companies.read().unionByName(companies).groupBy("ticker", "company").count()
+        return self.companies.exists() and both.where("count = 1").isEmpty()
+
     def use_names(self, companies: DataFrame) -> None:
         """Make ``companies`` the stored lookup, unless it is that lookup itself."""
         if not companies.sameSemantics(self.companies.read()):
@@ -81,6 +127,52 @@ class Warehouse:
         """
         return relabel(self.core.read(), self.companies.read())
 
+    def replace_mart(self, rows: DataFrame, from_itself: bool = False) -> None:
+        """Store ``rows`` as the mart. If it has keys, they are checked for collisions first."""
+        mart, keyed = self.mart, with_ticker_key(rows)
+        write = mart.rewrite if from_itself else mart.replace
+        if "ticker_key" not in mart.schema.names:
+            write(rows)
+            return
+        with cached(keyed):
+            check_ticker_keys(keyed)
+            write(keyed)
+
+    def labelled_mart(self, core: DataFrame) -> DataFrame:
+        """The mart that the rows ``core`` give, under the current names."""
+        return relabel(build_mart(core), self.companies.read())
+
     def rebuild_mart(self) -> None:
-        """Replace the mart from the stored core, under the current names."""
-        self.mart.replace(relabel(build_mart(self.core.read()), self.companies.read()))
+        """Replace the mart from the stored core.
+
+        Of the history only the ticker column is read; all else comes from the latest days.
+        """
+        self.core.recover()
+        with cached(last_days(self.core.read())) as latest:
+            self.replace_mart(self.labelled_mart(self._core_rows(latest)))
+
+    def refresh_mart(self) -> None:
+        """Rebuild the mart after a change to core or to the names, if the warehouse has a mart."""
+        if self.mart.exists() and self.core.exists():
+            self.rebuild_mart()
+
+    def advance_mart(self, days: list[date]) -> None:
+        """Bring the mart in step with a core in which nothing but ``days`` has changed.
+
+        Other partitions are read only if a row that the mart showed has been withdrawn.
+        """
+        self.mart.recover()
+        shown, changed = self.mart.read().withColumn("day", day_of("date")), self.core.read(days)
+        candidates = changed.unionByName(shown.where(~on_days("day", days)), True)
+        withdrawn = shown.where(on_days("day", days)).join(changed, TICKER_DAY, "left_anti")
+        if withdrawn.isEmpty():
+            self.replace_mart(self.labelled_mart(candidates), from_itself=True)
+            return
+        with cached(last_days(self.core.read()).join(withdrawn, "ticker", "semi")) as latest:
+            candidates = candidates.unionByName(self._core_rows(latest))
+            self.replace_mart(self.labelled_mart(candidates), from_itself=True)
+
+    def _core_rows(self, ticker_days: DataFrame) -> DataFrame:
+        return self.core.read(distinct_dates(ticker_days, "day")).join(
+            ticker_days, TICKER_DAY, "semi"
+        )

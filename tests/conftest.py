@@ -27,16 +27,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _data_folder(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]).resolve() / name)
+
+
 @pytest.fixture(scope="session")
 def market_dir():
     """A realistic market of about fifty tickers."""
-    return str(Path(os.environ["TEST_DATA_DIR"]).resolve() / "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_market_dir():
     """About five hundred tickers, for tests of accuracy."""
-    return str(Path(os.environ["TEST_DATA_DIR"]).resolve() / "sf0.1")
+    return _data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -1,7 +1,8 @@
-"""Stopping a job at a chosen write, as a lost machine would."""
+"""Stopping a job at a chosen write, as a lost machine would, and barring it from some files."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -30,3 +31,15 @@ def stopping_at(table_name: str, after_clearing: bool = False) -> Iterator[None]
     with mock.patch.object(Table, "_write", failing_write):
         with pytest.raises(Exception, match="simulated stop"):
             yield
+
+
+@contextmanager
+def unreadable(folder: str) -> Iterator[None]:
+    """Make any read of the Parquet files under ``folder`` fail for the block."""
+    contents = {path: path.read_bytes() for path in Path(folder).rglob("*.parquet")}
+    assert contents
+    for path in contents:
+        path.write_bytes(b"deliberately corrupted for the test")
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)

@@ -23,6 +23,7 @@ TABLES = {
     "bars": schemas.BAR_DELIVERIES,
     "payloads": schemas.PAYLOADS,
     "core_history": schemas.CORE_HISTORY,
+    "core_recent": schemas.CORE_HISTORY,
     "companies": schemas.COMPANIES,
     "company_renames": schemas.COMPANY_RENAMES,
     "watchlists": schemas.WATCHLISTS,
