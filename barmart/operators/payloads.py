@@ -4,6 +4,7 @@ A response holds a *series*: an object with one entry per minute. A payload is *
 is complete JSON with a non-empty series whose entries are all valid.
 """
 
+import secrets
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -70,24 +71,28 @@ ENTRY_FIELDS = (
 )
 _ENTRY_TYPE = f"STRUCT<{', '.join(f'`{f.member}`: STRING' for f in ENTRY_FIELDS if f.member)}>"
 
+# A name that no response can know, and so cannot use to close or reopen its envelope.
+_SEAL = f"seal_{secrets.token_hex(16)}"
+
 
 def _decode(entry_type: str) -> str:
     """SQL that reads ``body`` as strict JSON.
 
-    ``from_json`` stops at the end of the first value. Wrapping the body in an envelope that must
-    be read to its end turns any text after that value into an error.
+    ``from_json`` stops at the end of the first value. So the body is put into an array that must
+    turn out to hold just that value and then a seal; any text after the value breaks this.
     """
-    document = f"STRUCT<`{SERIES_MEMBER}`: MAP<STRING, {entry_type}>>"
+    document = f"STRUCT<`{SERIES_MEMBER}`: MAP<STRING, {entry_type}>, {_SEAL}: BOOLEAN>"
     return f"""from_json(
-        concat('{{"documents": [', body, '], "ended": true}}'),
-        'documents ARRAY<{document}>, ended BOOLEAN, error STRING',
+        concat('{{"{_SEAL}": [', body, ', {{"{_SEAL}": true}}]}}'),
+        '{_SEAL} ARRAY<{document}>, error STRING',
         map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
             'columnNameOfCorruptRecord', 'error'))"""
 
 
 def _series_in(envelope: str) -> str:
-    intact = f"{envelope}.error IS NULL AND {envelope}.ended AND size({envelope}.documents) = 1"
-    return f"CASE WHEN {intact} THEN {envelope}.documents[0].`{SERIES_MEMBER}` END"
+    documents = f"{envelope}.{_SEAL}"
+    intact = f"{envelope}.error IS NULL AND size({documents}) = 2 AND get({documents}, 1).{_SEAL}"
+    return f"CASE WHEN {intact} THEN {documents}[0].`{SERIES_MEMBER}` END"
 
 
 def _computed_once(*columns: str) -> str:
@@ -142,6 +147,13 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     )
 
 
+def with_quoted_numbers(payloads: DataFrame) -> DataFrame:
+    """Quote the bare numbers in the entries of valid JSON, which a reader would rewrite."""
+    members = "|".join(rf"\Q{field.member}\E" for field in ENTRY_FIELDS if field.member)
+    bare_number = rf'("(?:{members})"\s*:\s*)(-?\d[0-9.eE+-]*)'
+    return payloads.withColumn("body", F.regexp_replace("body", bare_number, '$1"$2"'))
+
+
 def screen_payloads(payloads: DataFrame) -> DataFrame:
     """What a load needs of each payload: the ``bars`` if it is sound, the ``body`` if it is not."""
     return parse_payloads(payloads).selectExpr(

@@ -26,20 +26,23 @@ def classify(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
         "IF(status = 'ok', NULL, body) AS body",
     )
     with cached(verdicts):
-        run_dates = distinct_dates(payloads, "run_date")
-        warehouse.rejected_payloads.replace_dates(run_dates, intake.unsound(verdicts))
+        warehouse.quarantine(intake.unsound(verdicts))
         return warehouse.report("payload_status", verdicts.drop("body"))
 
 
 def bad_values(payloads: DataFrame) -> DataFrame:
-    """One row for each value that is 'missing' or 'invalid' in an entry of a payload."""
+    """One row for each value that is 'missing' or 'invalid' in an entry of a payload.
+
+    The faulty payloads are read a second time, so that their numbers come out as written.
+    """
+    faulty = intake.parse_payloads(payloads).where("status = 'bad_value'").select(*payloads.columns)
     fields = ", ".join(
         f"'{field.label}', {field.text('entry')}, {field.valid('entry')}"
         for field in intake.ENTRY_FIELDS
     )
     per_field = f"stack({len(intake.ENTRY_FIELDS)}, {fields})"
     return (
-        intake.parse_payloads(payloads)
+        intake.parse_payloads(intake.with_quoted_numbers(faulty))
         .selectExpr("payload_id", "ticker", "explode(invalid_entries) AS entry")
         .selectExpr("*", f"{per_field} AS (field, raw_value, valid)")
         .where("valid IS NOT TRUE")

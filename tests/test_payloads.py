@@ -50,6 +50,7 @@ WITHOUT_SERIES = [
     series()[:-1],
     series()[:-1] + ', "Header": {"sym',
     *(series() + tail for tail in (" x", "}", "]", "]}", ",", series(), "," + series())),
+    *(series() + tail for tail in ('], "ended": true} junk', '], "x": [1', ", {}]}")),
     f"[{series()}]",
     series().replace('"', "'"),
     series(more=","),
@@ -151,6 +152,13 @@ def test_bad_values_tell_missing_from_invalid(spark):
     assert_rows(found.select("problem", "raw_value"), expected)
 
 
+def test_faulty_numbers_are_reported_as_written(spark):
+    volumes = ["1.50", "1e3", "12345678.5", "-0.0"]
+    bodies = [*map(with_volume, volumes), with_open("1e999").replace(": ", "\n:\t")]
+    found = responses.bad_values(payloads_of(spark, bodies))
+    assert_rows(found.select("payload_id", "raw_value"), enumerate([*volumes, "1e999"]))
+
+
 @pytest.mark.parametrize("quoted", [True, False])
 def test_bars_survive_the_trip_through_json(spark, quoted):
     bars = [
