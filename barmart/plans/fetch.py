@@ -17,16 +17,16 @@ OUTPUT_SIZE = "full"
 
 
 class LandingArea:
-    """A folder of fetched responses. The loads and streams read it as their ``payloads`` table."""
+    """Fetched responses, by run. The loads and streams read them as their ``payloads`` table."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
         columns = schema(PAYLOADS, attempt=INT, entries=LONG, body_bytes=LONG)
-        self.payloads = Table(spark, f"{folder}/payloads.parquet", columns)
+        self.payloads = Table(spark, f"{folder}/payloads.parquet", columns, ["run_date"])
 
     def landed(self, run_date: date) -> DataFrame:
-        """The responses of one run."""
-        return self.payloads.read().where(F.col("run_date") == run_date)
+        """The responses of one run. No other run's files are listed."""
+        return self.payloads.read([run_date])
 
     def fetch(self, source: PriceSource, calls: DataFrame, run_date: date) -> None:
         """Make ``calls`` (``ticker``, ``attempt``) and land, unchanged, the answers with a series.

@@ -76,13 +76,19 @@ def join_parts(parts: DataFrame) -> DataFrame:
 
 
 def update_bursts(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Replace the stored bursts within reach of the batch's bars by those that now exist there."""
+    """Replace the stored bursts within reach of the batch's bars by those that now exist there.
+
+    Bars are regrouped only for the batch's own ticker-days; all else comes from stored parts.
+    """
+    parts = warehouse.daily_table("burst_parts", BURSTS)
     bursts, archive = bursts_table(warehouse), warehouse.daily_table("burst_bars", BAR)
     bursts.recover()
     bars = distinct_bars(batch.where("volume > 0"))
     with archive.extended(bars, TICKER_DAY) as touched:
         if not touched.dates:
             return
+        regrouped = burst_parts(touched.rows).withColumn("day", day_of("burst_start"))
+        parts.replace_groups(regrouped, touched)
         reach = bars.groupBy("ticker").agg(
             F.expr(f"timestampadd(MINUTE, -{MAX_SILENCE_MINUTES}, min(ts)) AS since"),
             F.expr(f"timestampadd(MINUTE, {MAX_SILENCE_MINUTES}, max(ts)) AS until"),
@@ -92,17 +98,17 @@ def update_bursts(warehouse: Warehouse, batch: DataFrame) -> None:
         in_reach = recent.join(reach, "ticker").where("burst_end >= since AND burst_start <= until")
         with cached(in_reach) as superseded:
             extents = reach.union(superseded.select("ticker", "burst_start", "burst_end"))
-            found = _bursts_within(archive, extents)
+            found = _bursts_within(parts, extents)
             bursts.upsert(found, ["ticker", "burst_start"], retract=superseded)
 
 
-def _bursts_within(archive: Table, extents: DataFrame) -> DataFrame:
-    """The bursts of the archived bars from each ticker's first ``since`` to its last ``until``."""
+def _bursts_within(parts: Table, extents: DataFrame) -> DataFrame:
+    """The bursts of the stored parts from each ticker's first ``since`` to its last ``until``."""
     bounds = [F.expr("min(since) AS since"), F.expr("max(until) AS until")]
     since, until = extents.agg(*bounds).first()
-    bars = archive.read(day for day in archive.dates() if since.date() <= day <= until.date())
-    parts = burst_parts(bars).join(extents.groupBy("ticker").agg(*bounds), "ticker")
-    return join_parts(parts.where("burst_start BETWEEN since AND until"))
+    nearby = parts.read(day for day in parts.dates() if since.date() <= day <= until.date())
+    own = nearby.join(extents.groupBy("ticker").agg(*bounds), "ticker")
+    return join_parts(own.where("burst_start BETWEEN since AND until"))
 
 
 def start_bursts(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:

@@ -1,9 +1,11 @@
 """Quarter-hour candles from a stream of bars that arrive in ``loaded_at`` order.
 
 Lateness is bounded here, so the open candles and the bars seen live in the state store, and a
-watermark expires them.
+watermark expires them. Every complete bar ends up in a candle or in a side output.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +16,7 @@ from barmart.runtime import default_settings, is_local, materialized
 from barmart.schemas import BAR, BAR_DELIVERIES, DOUBLE, LONG, PRICES, TEXT, TIME, schema
 from barmart.sources.tables import Table
 from barmart.sources.warehouse import Warehouse
-from barmart.streaming.runner import Inbox
+from barmart.streaming.runner import Inbox, checkpoint_of
 
 CANDLE_MINUTES = 15
 MAX_DELAY_HOURS = 48
@@ -61,31 +63,52 @@ def running_candles(bars: DataFrame) -> DataFrame:
     )
 
 
-def start_candles(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
-    """Upsert every candle that changes, so the table shows the newest, unfinished ones too."""
+def untimely_bars_table(warehouse: Warehouse) -> Table:
+    """The bars that `start_candles` sets aside as 'too_early', 'too_late' or 'out_of_order'."""
+    columns = schema(BAR_DELIVERIES, reason=TEXT, batch=LONG)
+    return warehouse.table("quarantine/untimely_bars", columns, partition_by=["batch"])
 
-    def upsert(changed: DataFrame, _batch_id: int) -> None:
-        # The upsert reads its rows several times; the stateful plan must run only once.
-        with materialized(changed) as rows:
-            candles_table(warehouse).upsert(rows, ["ticker", "bucket_start"])
 
+def start_candles(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
+    """Upsert every candle that changes, so the table shows the newest, unfinished ones too."""
     spark = warehouse.spark
-    candles = running_candles(inbox.read(spark, BAR_DELIVERIES))
-    writer = inbox.writer(candles, warehouse, "candles").outputMode("update").foreachBatch(upsert)
+    bars = inbox.read(spark, BAR_DELIVERIES)
+    # The bars pass by the aggregation too, so that both outputs are cut from the same batches.
+    both = running_candles(bars).unionByName(complete_bars(bars), allowMissingColumns=True)
+    writer = inbox.writer(both, warehouse, "candles").outputMode("update")
     settings = dict(_STATE_DEFAULTS)
     if is_local(spark):
         # Every shuffle partition is a store of its own; one machine does not need the default 200.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with default_settings(spark, settings):
-        return writer.start()
-
-
-def start_untimely_bars(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
-    """Write the bars that `start_candles` leaves out for their arrival time to a side output."""
-    untimely = (
-        complete_bars(inbox.read(warehouse.spark, BAR_DELIVERIES))
-        .where(f"NOT ({_ON_TIME})")
-        .selectExpr(*BAR_DELIVERIES.names, "IF(loaded_at < ts, 'too_early', 'too_late') AS reason")
+        return writer.foreachBatch(partial(_store_batch, warehouse)).start()
+
+
+def _store_batch(warehouse: Warehouse, both: DataFrame, batch_id: int) -> None:
+    """Store the changed candles that are still open, and set aside the bars that are in none.
+
+    A candle closes once an earlier batch has had one more than `MAX_DELAY_HOURS` newer. The
+    watermark lags behind that, so whatever it drops belongs to a closed candle and is set aside.
+    """
+    newest_by_batch = checkpoint_of(warehouse, "candles") / "newest"
+    marks = (newest_by_batch / str(batch_id - 1)).names()
+    newest = max(map(int, marks), default=None)
+    bucket = as_instant("coalesce(bucket_start, ts)").cast("long")
+    closed = F.lit(False) if newest is None else bucket < newest - MAX_DELAY_HOURS * 3600
+    reason = (
+        F.when(F.expr("loaded_at < ts"), "too_early")
+        .when(F.expr(f"NOT ({_ON_TIME})"), "too_late")
+        .when(closed, "out_of_order")
     )
-    writer = inbox.writer(untimely, warehouse, "untimely_bars").format("parquet")
-    return writer.start(f"{warehouse.root}/quarantine/untimely_bars")
+    is_candle = F.col("bucket_start").isNotNull()
+    outputs = both.withColumn("reason", reason).where(is_candle == F.isnull("reason"))
+    # The rows are read several times; the stateful plan must run only once.
+    with materialized(outputs) as rows:
+        aside = rows.where(~is_candle).withColumn("batch", F.lit(batch_id).cast("long"))
+        untimely_bars_table(warehouse).replace_partitions(aside)
+        changed = rows.where(is_candle)
+        latest_by_day = dict(changed.groupBy("day").agg(F.max(bucket)).collect())
+        candles = candles_table(warehouse)
+        candles.upsert(changed, ["ticker", "bucket_start"], dates=sorted(latest_by_day))
+    if seen := [*map(int, marks), *latest_by_day.values()]:
+        (newest_by_batch / str(batch_id)).mark(str(max(seen)))

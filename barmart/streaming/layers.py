@@ -1,12 +1,12 @@
 """Keeping core and the mart current from a stream of bars."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barmart.operators.bars import complete_bars, distinct_bars
 from barmart.operators.companies import unknown_tickers, with_company
 from barmart.operators.daily import summarise_days
+from barmart.operators.mart import last_days, with_ticker_key
 from barmart.runtime import materialized
 from barmart.schemas import BAR, BAR_DELIVERIES, TICKER_DAY
 from barmart.sources.warehouse import Warehouse
@@ -17,7 +17,7 @@ def update_core(warehouse: Warehouse, batch: DataFrame) -> None:
     """Archive the batch's unseen bars and summarise again the ticker-days that it touches."""
     with warehouse.archive.extended(distinct_bars(batch), TICKER_DAY) as touched:
         named = summarise_days(touched.rows).join(warehouse.companies.read(), "ticker", "left")
-        warehouse.core.upsert(named, ["ticker"])
+        warehouse.core.replace_groups(named, touched)
 
 
 def start_daily_summaries(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
@@ -34,13 +34,14 @@ def update_mart(warehouse: Warehouse, batch: DataFrame, companies: DataFrame) ->
     kept = warehouse.daily_table("mart_bars", BAR)
     warehouse.mart.recover()
     shown = warehouse.mart.read().selectExpr("ticker", "CAST(date AS DATE) AS shown_day")
-    newest = complete_bars(batch).groupBy("ticker").agg(F.expr("max(day) AS day"))
+    newest = last_days(complete_bars(batch))
     due = newest.join(shown, "ticker", "left").where("shown_day IS NULL OR day >= shown_day")
     with materialized(due.select(*TICKER_DAY)) as days:
         warehouse.unknown_tickers.append_unseen(unknown_tickers(days, companies), ["ticker"])
         bars = distinct_bars(batch).join(days, TICKER_DAY, "semi")
         with kept.extended(bars, TICKER_DAY) as touched:
-            warehouse.mart.upsert(with_company(summarise_days(touched.rows), companies), ["ticker"])
+            latest = with_company(summarise_days(touched.rows), companies)
+            warehouse.mart.upsert(with_ticker_key(latest), ["ticker"])
 
 
 def start_live_mart(inbox: Inbox, warehouse: Warehouse, companies: DataFrame) -> StreamingQuery:

@@ -2,28 +2,32 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
+from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from barmart.operators.ordering import number_rows
 from barmart.operators.watchlists import watched_tickers
 from barmart.plans.fetch import LandingArea
+from barmart.runtime import cached
 from barmart.schemas import DATE, INT, LONG, TEXT, schema
+from barmart.sources.folders import Folder
 from barmart.sources.price_feed import MAX_ATTEMPTS, PriceSource
 from barmart.sources.tables import Table
 
-# How many days of the call log decide whose turn it is.
-MEMORY_DAYS = 7
+_CALLS = schema(tick=LONG, ticker=TEXT, attempt=INT)
 
 
 @dataclass(frozen=True)
 class Poller:
     """Fetches every watched ticker once per day, making at most ``quota`` calls per tick.
 
-    ``watchlists`` and ``today`` are asked anew on every tick, so edited lists and a new day are
-    noticed without a restart.
+    All due tickers are queued at once, longest wait first, and each tick reads only its slice. If a
+    day is too short for the queue, the next day starts with those left out. ``watchlists`` is asked
+    anew whenever the queue is empty, and ``today`` on every tick, so neither needs a restart.
     """
 
     landing: LandingArea
@@ -32,62 +36,115 @@ class Poller:
     quota: int
     today: Callable[[], date] = date.today
 
+    @property
+    def _root(self) -> Folder:
+        return Folder(self.landing.payloads.spark, self.landing.folder)
+
     @property
     def calls(self) -> Table:
         """The log of the calls made, with the ``tick`` of each."""
-        columns = schema(tick=LONG, ticker=TEXT, attempt=INT, run_date=DATE)
-        spark = self.landing.payloads.spark
-        return Table(spark, f"{self.landing.folder}/calls", columns, partition_by=["run_date"])
+        log = self._root / "calls"
+        return Table(log.spark, log.path, schema(_CALLS, run_date=DATE), partition_by=["run_date"])
 
     def due(self, run_date: date) -> DataFrame:
         """The watched tickers that have not landed and have an ``attempt`` left.
 
-        ``last_tick`` says when each was last asked for, today or on the days before.
+        ``last_tick`` says when each was last asked for, however long ago; null if never.
         """
-        history = (
-            self.calls.read(run_date - timedelta(days) for days in range(MEMORY_DAYS))
-            .groupBy("ticker")
-            .agg(
-                F.count_if(F.col("run_date") == run_date).alias("tries"),
-                F.expr("max(tick) AS last_tick"),
-            )
-        )
+        tries = self.calls.read([run_date]).groupBy("ticker")
+        tries = tries.agg(F.expr("count(*) AS tries"), F.expr("max(tick) AS latest"))
         return (
             watched_tickers(self.watchlists())
-            .join(history, "ticker", "left")
-            .join(self.landing.landed(run_date).select("ticker", "payload_id"), "ticker", "left")
-            .where(f"payload_id IS NULL AND coalesce(tries, 0) < {MAX_ATTEMPTS}")
-            .selectExpr("ticker", "int(coalesce(tries, 0) + 1) AS attempt", "last_tick")
+            .join(self.landing.landed(run_date), "ticker", "left_anti")
+            .join(tries, "ticker", "left")
+            .join(self._last_ticks_before(run_date), "ticker", "left")
+            .selectExpr(
+                "ticker",
+                "int(coalesce(tries, 0) + 1) AS attempt",
+                "coalesce(latest, last_tick) AS last_tick",
+            )
+            .where(f"attempt <= {MAX_ATTEMPTS}")
         )
 
-    def poll(self, tick: int) -> None:
-        """Make one tick's calls, for the tickers that have waited longest.
+    def poll(self, tick: int) -> bool:
+        """Make one tick's calls, and say whether it had any.
 
         The calls are logged before they are made. A tick that is repeated after a failure makes
         those of its logged calls that have not landed, and no others.
         """
         run_date = self.today()
         if self._calls_of(tick, run_date).isEmpty():
-            chosen = self.due(run_date).orderBy("last_tick", "ticker").limit(self.quota)
-            self.calls.append(
-                chosen.withColumns({"tick": F.lit(tick).cast(LONG), "run_date": F.lit(run_date)})
-            )
+            if self._queued(tick, run_date).isEmpty() and not self._enqueue(tick, run_date):
+                return False
+            self.calls.append(self._queued(tick, run_date).withColumn("run_date", F.lit(run_date)))
         landed = self.landing.landed(run_date)
         calls = self._calls_of(tick, run_date).join(landed, "ticker", "left_anti")
         if not calls.isEmpty():
             self.landing.fetch(self.source, calls, run_date)
+        return True
 
     def start(self, interval: str | None = "1 minute") -> StreamingQuery:
         """Poll once per ``interval`` until stopped, or just once if it is None."""
-        clock = self.landing.payloads.spark.readStream.format("rate-micro-batch")
+        return self._start_clock(interval, self.poll)
+
+    def drain(self) -> None:
+        """Tick without a pause until nothing is due. This suits only a recorded source."""
+        idle = Event()
+
+        def poll_until_idle(tick: int) -> None:
+            if not (idle.is_set() or self.poll(tick)):
+                idle.set()
+
+        clock = self._start_clock("0 seconds", poll_until_idle)
+        try:
+            while not (idle.is_set() or clock.awaitTermination(timeout=0.1)):
+                pass
+        finally:
+            clock.stop()
+
+    def _start_clock(self, interval: str | None, on_tick: Callable) -> StreamingQuery:
+        clock = self._root.spark.readStream.format("rate-micro-batch")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             clock.load(rowsPerBatch=1, numPartitions=1, advanceMillisPerBatch=0)
             .writeStream.trigger(**trigger)
             .option("checkpointLocation", f"{self.landing.folder}/checkpoints/poller")
-            .foreachBatch(lambda _, tick: self.poll(tick))
+            .foreachBatch(lambda _, tick: on_tick(tick))
             .start()
         )
 
     def _calls_of(self, tick: int, run_date: date) -> DataFrame:
         return self.calls.read([run_date]).where(f"tick = {tick}").select("ticker", "attempt")
+
+    def _queues(self, run_date: date) -> Folder:
+        # A queue that was cut for another quota must not be followed.
+        return self._root / f"queues/{run_date.isoformat()}_by_{self.quota}"
+
+    def _queued(self, tick: int, run_date: date) -> DataFrame:
+        """The slice for ``tick`` of the day's newest queue."""
+        queues = self._queues(run_date)
+        newest = queues / max(filter(str.isdigit, queues.names()), key=int, default="none")
+        return Table(newest.spark, newest.path, _CALLS).read().where(f"tick = {tick}")
+
+    def _enqueue(self, tick: int, run_date: date) -> bool:
+        """Give every due ticker a tick from ``tick`` on, and say whether there was any."""
+        with cached(self.due(run_date)) as due:
+            if due.isEmpty():
+                return False
+            queue = number_rows(due, ["last_tick", "ticker"], "place")
+        turn = f"{tick} + (place - 1) DIV {self.quota} AS tick"
+        with self._queues(run_date).staged(str(tick)) as draft:
+            queue.selectExpr(turn, "ticker", "attempt").write.parquet(draft.path)
+        return True
+
+    def _last_ticks_before(self, run_date: date) -> DataFrame:
+        """Each ticker's ``last_tick`` on any earlier day. Each day's log is folded in once."""
+        stored, folded = self._root / "last_calls", self._root / "last_calls.days"
+        table = Table(stored.spark, stored.path, schema(ticker=TEXT, last_tick=LONG))
+        done = set(folded.names())
+        for day in self.calls.dates():
+            if day < run_date and day.isoformat() not in done:
+                calls = self.calls.read([day]).groupBy("ticker")
+                table.upsert(calls.agg(F.expr("max(tick) AS last_tick")), ["ticker"])
+                folded.mark(day.isoformat())
+        return table.read()

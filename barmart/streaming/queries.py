@@ -1,6 +1,7 @@
 """The streaming jobs, fed by replaying a folder of input tables in order of arrival.
 
 Each writes under ``out_dir``, by default a new scratch folder, and returns its final table.
+Called again on the same folder, it resumes where it stopped.
 """
 
 from functools import partial
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barmart.operators.watchlists import watched_tickers
 from barmart.plans.fetch import LandingArea
 from barmart.runtime import output_folder
-from barmart.schemas import SUMMARY
+from barmart.schemas import CORE, SUMMARY
 from barmart.sources.inputs import read_bars, read_companies, read_payloads, read_watchlists
 from barmart.sources.price_feed import RecordedPriceSource
 from barmart.sources.warehouse import Warehouse
@@ -38,7 +39,7 @@ def _replay_payloads(
 def stream_incremental(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply each snapshot to core and mart as it lands, and return the final core."""
     job = partial(snapshots.start_incremental_load, companies=read_companies(spark, data_dir))
-    return _replay_payloads(spark, data_dir, out_dir, job).core.read().drop("day")
+    return _replay_payloads(spark, data_dir, out_dir, job).labelled_core().select(*CORE.names)
 
 
 def stream_payload_ingest(
@@ -65,8 +66,8 @@ def stream_live_mart(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def stream_candles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build 15-minute candles from arriving bars, setting aside those over 48 hours late."""
-    jobs = (candles.start_candles, candles.start_untimely_bars)
-    return candles.candles_table(_replay_bars(spark, data_dir, out_dir, *jobs)).read().drop("day")
+    warehouse = _replay_bars(spark, data_dir, out_dir, candles.start_candles)
+    return candles.candles_table(warehouse).read().drop("day")
 
 
 def stream_trading_bursts(
@@ -97,6 +98,5 @@ def stream_live_source(
     source = RecordedPriceSource.latest_run(read_payloads(spark, data_dir))
     watchlists = partial(read_watchlists, spark, data_dir)
     poller = Poller(landing, source, watchlists, quota, today=lambda: source.run_date)
-    while not poller.due(source.run_date).isEmpty():
-        poller.start(interval=None).awaitTermination()
+    poller.drain()
     return landing.report(watched_tickers(watchlists()), source.run_date)

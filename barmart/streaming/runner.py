@@ -3,14 +3,24 @@
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from barmart.functions.times import day_of
 from barmart.sources.arrivals import in_arrival_order
+from barmart.sources.folders import Folder
 from barmart.sources.warehouse import Warehouse
 
+_DELIVERY = "through-"
+
+
+def checkpoint_of(warehouse: Warehouse, job: str) -> Folder:
+    """Where a streaming ``job`` keeps its progress."""
+    return Folder(warehouse.spark, f"{warehouse.root}/checkpoints/{job}")
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -34,17 +44,13 @@ class Inbox:
     def writer(self, rows: DataFrame, warehouse: Warehouse, job: str) -> DataStreamWriter:
         """A writer of ``rows`` that resumes from the warehouse's checkpoint of ``job``."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        checkpoint = f"{warehouse.root}/checkpoints/{job}"
+        checkpoint = checkpoint_of(warehouse, job).path
         return rows.writeStream.trigger(**trigger).option("checkpointLocation", checkpoint)
 
 
 StreamJob = Callable[[Inbox, Warehouse], StreamingQuery]
 
 
-class RowsDroppedError(RuntimeError):
-    """Files arrived so far out of order that a job's watermark discarded rows."""
-
-
 def run_jobs(inbox: Inbox, warehouse: Warehouse, jobs: Sequence[StreamJob]) -> None:
     """Run ``jobs`` side by side until all have ended. If one fails, the others are stopped."""
     with ExitStack() as cleanup:
@@ -53,15 +59,7 @@ def run_jobs(inbox: Inbox, warehouse: Warehouse, jobs: Sequence[StreamJob]) -> N
             running.append(start(inbox, warehouse))
             cleanup.callback(running[-1].stop)
         while running:
-            running = [query for query in running if not _has_ended(query)]
-
-
-def _has_ended(query: StreamingQuery) -> bool:
-    ended = query.awaitTermination(timeout=1)
-    for progress in query.recentProgress:
-        if dropped := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-            raise RowsDroppedError(f"Batch {progress.batchId} dropped {dropped} rows as too old.")
-    return ended
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
 
 
 def replay(
@@ -75,9 +73,19 @@ def replay(
     """Feed a whole archive to streaming ``jobs``, to rebuild their tables or to try them out.
 
     The rows land unchanged in the warehouse's inbox ``name``, in the order of the column
-    ``arrived_at``. The jobs stop after each delivery and resume from their checkpoints.
+    ``arrived_at``. The jobs stop after each delivery and resume from their checkpoints. A delivery
+    lands in one step, named after its last arrival day, so a later call finishes what was
+    interrupted and lands only the days after that.
     """
-    inbox = Inbox(f"{warehouse.root}/inbox/{name}")
-    for delivery in in_arrival_order(archive, arrived_at, deliveries):
-        delivery.write.mode("append").parquet(inbox.path)
+    folder = Folder(warehouse.spark, f"{warehouse.root}/inbox/{name}")
+    inbox = Inbox(f"{folder.path}/{_DELIVERY}*")
+    landed = [entry for entry in folder.names() if entry.startswith(_DELIVERY)]
+    if landed:
+        run_jobs(inbox, warehouse, jobs)
+        last_day = date.fromisoformat(landed[-1].removeprefix(_DELIVERY))
+        archive = archive.where(day_of(arrived_at) > last_day)
+    batches = max(deliveries - len(landed), 1)
+    for last_day, delivery in in_arrival_order(archive, arrived_at, batches).items():
+        with folder.staged(f"{_DELIVERY}{last_day.isoformat()}") as draft:
+            delivery.write.parquet(draft.path)
         run_jobs(inbox, warehouse, jobs)

@@ -1,61 +1,92 @@
 """Jobs on a stream of landed payloads."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barmart.functions.times import day_before
 from barmart.operators import payloads as intake
-from barmart.operators.companies import with_company
 from barmart.operators.daily import summarise_days
-from barmart.runtime import cached
-from barmart.schemas import BAR, CORE, DATE, LONG, PAYLOADS, TICKER_DAY, schema
+from barmart.runtime import cached, distinct_dates
+from barmart.schemas import BAR, DATE, LONG, TEXT, TICKER_DAY, schema
 from barmart.sources.warehouse import Warehouse
 from barmart.streaming.runner import Inbox
 
+# Where files are partitioned by run, Spark gives that column last, whatever the declared order.
+_ARRIVING = schema(payload_id=LONG, ticker=TEXT, body=TEXT, run_date=DATE)
+
 
-def apply_snapshots(warehouse: Warehouse, payloads: DataFrame, companies: DataFrame) -> None:
-    """Merge the day before each payload's run into core, and bring the mart in step.
+def apply_snapshots(warehouse: Warehouse, payloads: DataFrame) -> list[date]:
+    """Merge the day before each payload's run into core, and return those days.
 
-    What each snapshot offers for its day, a summary or nothing, is logged. Core follows the
-    last fetch in that log, so an older snapshot that arrives late overwrites nothing, and a
-    newer one without bars for the day withdraws the row.
+    The id of every applied snapshot is logged. So an older snapshot that arrives late overwrites
+    nothing, while a newer one without bars for the day withdraws the row.
     """
-    offers = warehouse.daily_table("offers", schema(CORE, payload_id=LONG, run_date=DATE))
-    keys = ["payload_id", "ticker", "run_date"]
-    with cached(intake.screen_payloads(payloads)) as screened:
-        rejected = intake.rejections(screened, companies)
-        warehouse.rejected_payloads.append_unseen(rejected, ["payload_id"])
-        snapshots = intake.snapshots(screened).select(*keys, day_before("run_date").alias("day"))
-        bars = intake.payload_bars(intake.sound(screened))
-        summaries = summarise_days(bars.where(F.col("day") == day_before("run_date")), keys)
-        offered = with_company(snapshots, companies).join(summaries, [*keys, "day"], "left")
-        days = offers.append_unseen(offered, ["payload_id"])
-    current = intake.last_fetch(offers.read(days), per=TICKER_DAY)
-    warehouse.core.upsert(
-        current.where("date IS NOT NULL"), ["ticker"], retract=current.where("date IS NULL")
+    applied = warehouse.table(
+        "offers", schema(ticker=TEXT, payload_id=LONG, day=DATE), partition_by=["day"]
+    )
+    run_dates = distinct_dates(payloads, "run_date")
+    days = [run_date - timedelta(days=1) for run_date in run_dates]
+    with (
+        cached(intake.screen_payloads(payloads)) as screened,
+        cached(_offers(screened, warehouse.companies.read())) as offers,
+    ):
+        unknown = offers.where("known IS NULL").withColumn("reason", F.lit("unknown_ticker"))
+        warehouse.quarantine(intake.unsound(screened).unionByName(unknown, True), run_dates)
+        earlier = applied.read(days).toDF("old_ticker", "old_id", "old_day")
+        outdone = F.expr("ticker = old_ticker AND day = old_day AND payload_id < old_id")
+        current = offers.where("known").join(earlier, outdone, "left_anti")
+        no_bars = F.isnull("day_volume")
+        warehouse.core.upsert(current.where(~no_bars), ["ticker"], current.where(no_bars), days)
+        applied.append(offers.where("known"))
+    return days
+
+
+def _offers(screened: DataFrame, companies: DataFrame) -> DataFrame:
+    """Each snapshot's summary of the day before its run, null figures if it has no bars."""
+    bars = (
+        intake.sound(screened)
+        .withColumn("day", day_before("run_date"))
+        .selectExpr("* EXCEPT (bars)", "inline_outer(filter(bars, bar -> date(bar.ts) = day))")
     )
-    warehouse.rebuild_mart()
+    summaries = summarise_days(bars, keys=["payload_id", "ticker", "run_date"])
+    names = companies.withColumn("known", F.lit(True))
+    return intake.last_fetch(summaries, per=TICKER_DAY).join(names, "ticker", "left")
 
 
 def start_incremental_load(
     inbox: Inbox, warehouse: Warehouse, companies: DataFrame
 ) -> StreamingQuery:
-    """Apply snapshots to core and mart as they land, in place of the nightly schedule."""
-    writer = inbox.writer(inbox.read(warehouse.spark, PAYLOADS), warehouse, "incremental_load")
-    writer = writer.foreachBatch(lambda batch, _: apply_snapshots(warehouse, batch, companies))
-    return writer.start()
+    """Apply snapshots to core and mart as they land, in place of the nightly schedule.
+
+    The first batch rebuilds the mart, which may not match core yet. Later ones merge their days.
+    """
+    if not warehouse.has_names(companies):
+        warehouse.use_names(companies)
+        warehouse.refresh_mart()
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        days = apply_snapshots(warehouse, batch)
+        if batch_id and warehouse.mart.exists():
+            warehouse.advance_mart(days)
+        else:
+            warehouse.rebuild_mart()
+
+    writer = inbox.writer(inbox.read(warehouse.spark, _ARRIVING), warehouse, "incremental_load")
+    return writer.foreachBatch(load).start()
 
 
 def archive_payloads(warehouse: Warehouse, payloads: DataFrame) -> None:
     """Add the unseen bars of all sound payloads to the archive, and quarantine the others once."""
     with cached(intake.screen_payloads(payloads)) as screened:
-        warehouse.rejected_payloads.append_unseen(intake.unsound(screened), ["payload_id"])
+        warehouse.quarantine(intake.unsound(screened))
         bars = intake.payload_bars(intake.sound(screened)).selectExpr(*BAR.names, "day")
         warehouse.archive.append_unseen(bars.distinct(), BAR.names)
 
 
 def start_payload_ingest(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
     """Turn overlapping snapshots into an archive that holds each version of a bar once."""
-    writer = inbox.writer(inbox.read(warehouse.spark, PAYLOADS), warehouse, "payload_ingest")
+    writer = inbox.writer(inbox.read(warehouse.spark, _ARRIVING), warehouse, "payload_ingest")
     return writer.foreachBatch(lambda batch, _: archive_payloads(warehouse, batch)).start()

@@ -5,14 +5,16 @@ from pathlib import Path
 
 import pytest
 
-from barmart.plans.fetch import LandingArea
+from barmart.crosscheck import sql_for
+from barmart.plans import loads
+from barmart.plans.fetch import LandingArea, fetch_snapshots
 from barmart.sources.price_feed import RecordedPriceSource
-from barmart.streaming import alerts, bursts, candles, layers, snapshots
+from barmart.streaming import alerts, bursts, candles, layers, queries, snapshots
 from barmart.streaming.poller import Poller
-from barmart.streaming.runner import Inbox, RowsDroppedError, run_jobs
-from tests.compare import assert_rows, rows_of, stored_files
-from tests.faults import stopping_at
-from tests.samples import at, bar, body, frame, on, write_file
+from barmart.streaming.runner import Inbox, run_jobs
+from tests.compare import assert_matches_sql, assert_rows, rows_of, stored_files
+from tests.faults import stopping_at, unreadable
+from tests.samples import at, bar, body, frame, on, write_file, write_tables
 
 THU, FRI, SAT = "2024-01-04", "2024-01-05", "2024-01-06"
 # An error page made up for the test.
@@ -63,6 +65,57 @@ def test_the_last_fetch_decides_whenever_it_arrives(warehouse, feed, companies):
     assert stored_files(warehouse.root) == before
 
 
+def test_the_stream_shows_current_names_and_reads_only_its_days(spark, warehouse, feed, companies):
+    first = frame(spark, "payloads", [payload(1, THU, bar("AAA", "2024-01-03 10:00"))])
+    loads.full_load(warehouse, first, frame(spark, "companies", [("AAA", "Old")]), on(THU))
+    job = partial(snapshots.start_incremental_load, companies=companies)
+    feed([job], "payloads", [payload(2, FRI, bar("BBB", f"{THU} 10:00"), ticker="BBB")])
+    with unreadable(warehouse.core.path):
+        feed([job], "payloads", [payload(3, SAT, bar("BBB", f"{FRI} 10:00"), ticker="BBB")])
+    shown = warehouse.mart.read().select("company", "date")
+    assert_rows(shown, [("A Corp", at("2024-01-03")), ("B Corp", at(FRI))])
+    assert_rows(warehouse.labelled_core().select("ticker", "company").distinct(), companies)
+
+
+def test_the_stream_reads_a_landing_area(spark, warehouse, companies, tmp_path):
+    recorded = frame(spark, "payloads", [payload(1, FRI, bar("AAA", f"{THU} 10:00"))])
+    landing, source = LandingArea(spark, str(tmp_path)), RecordedPriceSource(recorded, on(FRI))
+    fetch_snapshots(landing, source, companies.select("ticker"), on(FRI))
+    job = partial(snapshots.start_incremental_load, companies=companies)
+    run_jobs(Inbox(landing.payloads.path), warehouse, [job])
+    assert_rows(warehouse.mart.read().select("ticker", "date"), [("AAA", at(THU))])
+
+
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [
+        (queries.stream_incremental, "mart"),
+        (queries.stream_payload_ingest, "archive"),
+        (queries.stream_daily_summary, "core"),
+        (queries.stream_live_mart, "mart"),
+        (queries.stream_candles, "candles"),
+        (queries.stream_trading_bursts, "bursts"),
+        (queries.stream_watchlist_alerts, "alerts"),
+    ],
+)
+def test_a_replay_resumes_after_a_stop_and_lands_nothing_twice(spark, tmp_path, query, table):
+    timely = bar("AAA", f"{THU} 10:00", 10, close=11)
+    bars = [timely, bar("AAA", "2023-12-01", loaded_at=FRI), bar("AAA", f"{FRI} 10:00")]
+    payloads = [payload(1, FRI, timely), payload(2, FRI), payload(3, SAT, *bars)]
+    static = {"companies": [("AAA", "A Corp")], "watchlists": [(1, "AAA")]}
+    folder = write_tables(tmp_path / "in", bars=bars, payloads=payloads, **static)
+    out = tmp_path / "out"
+    with stopping_at(table):
+        query(spark, folder, str(out))
+    query(spark, folder, str(out))
+    before = stored_files(str(out))
+    assert_matches_sql(query(spark, folder, str(out)), sql_for(query.__name__), folder)
+    assert stored_files(str(out)) == before
+    assert spark.read.parquet(f"{out}/inbox/*/*").count() == 3
+    for side_output in [*out.glob("quarantine/payloads"), *out.glob("quarantine/untimely_bars")]:
+        assert spark.read.parquet(str(side_output)).count() == 1
+
+
 def test_the_archive_holds_each_version_of_a_bar_once(warehouse, feed):
     deliver = partial(feed, [snapshots.start_payload_ingest], "payloads")
     first, corrected = bar("AAA", f"{THU} 10:00", 10), bar("AAA", f"{THU} 10:00", 11)
@@ -101,7 +154,7 @@ def test_the_live_mart_revises_its_day_but_never_moves_back(warehouse, feed, com
 
 
 def test_candles_keep_bars_that_are_exactly_48_hours_late(spark, warehouse, feed):
-    deliver = partial(feed, [candles.start_candles, candles.start_untimely_bars], "bars")
+    deliver = partial(feed, [candles.start_candles], "bars")
     now = f"{SAT} 10:00"
     deliver([bar("AAA", f"{THU} 10:14"), bar("AAA", now, loaded_at=now)])
     deliver([bar("AAA", f"{THU} 10:14", loaded_at=now), bar("AAA", f"{SAT} 10:01", loaded_at=now)])
@@ -114,11 +167,19 @@ def test_candles_keep_bars_that_are_exactly_48_hours_late(spark, warehouse, feed
     assert_rows(aside, [(at(f"{THU} 09:59"), "too_late"), (at(f"{SAT} 10:01"), "too_early")])
 
 
-def test_candles_do_not_lose_a_misordered_file_silently(feed):
+def test_bars_of_a_misordered_file_reach_an_open_candle_or_the_side_output(warehouse, feed):
     deliver = partial(feed, [candles.start_candles], "bars")
-    deliver([bar("AAA", "2024-02-01 10:00")], [bar("AAA", "2024-02-02 10:00")])
-    with pytest.raises(RowsDroppedError, match="dropped 1 rows"):
-        deliver([bar("AAA", f"{THU} 10:00")])
+    closed, still_open = f"{THU} 09:59", f"{THU} 10:00"
+    deliver([bar("AAA", closed), bar("AAA", f"{SAT} 10:14")], [bar("AAA", closed, 11)])
+    with stopping_at("candles"):
+        deliver([bar("AAA", ts, 12) for ts in ("2023-12-01", closed, still_open)])
+    deliver()
+    assert_rows(
+        candles.candles_table(warehouse).read().select("bucket_start", "bar_count"),
+        [(at(f"{THU} 09:45"), 1), (at(still_open), 1), (at(f"{SAT} 10:00"), 1)],
+    )
+    aside = candles.untimely_bars_table(warehouse).read().select("ts", "reason")
+    assert_rows(aside, [(at(ts), "out_of_order") for ts in (closed, closed, "2023-12-01")])
 
 
 def test_a_late_bar_joins_two_bursts_across_midnight(warehouse, feed):
@@ -135,6 +196,19 @@ def test_a_late_bar_joins_two_bursts_across_midnight(warehouse, feed):
     )
 
 
+def test_a_late_bar_regroups_only_its_own_ticker_and_day(warehouse, feed):
+    deliver = partial(feed, [bursts.start_bursts], "bars")
+    deliver([bar(ticker, ts) for ticker in "AB" for ts in (f"{THU} 23:50", f"{FRI} 00:05")])
+    parts = warehouse.daily_table("burst_parts", bursts.BURSTS)
+    # A part that is regrouped loses this mark.
+    parts.rewrite(parts.read().selectExpr("* EXCEPT (volume)", "1L AS volume"))
+    with unreadable(f"{warehouse.root}/burst_bars/day={FRI}"):
+        deliver([bar("A", f"{THU} 23:51")])
+    assert_rows(parts.read().select("ticker", "volume"), [("A", 200), ("A", 1), ("B", 1), ("B", 1)])
+    stored = bursts.bursts_table(warehouse).read()
+    assert_rows(stored.select("ticker", "volume"), [("A", 201), ("B", 200)])
+
+
 def test_only_a_changed_open_or_close_alerts_again(spark, warehouse, feed):
     watchlists = frame(spark, "watchlists", [(1, "AAA"), (1, "AAA"), (2, "AAA"), (3, "aaa")])
     deliver = partial(feed, [partial(alerts.start_alerts, watchlists=watchlists)], "bars")
@@ -163,3 +237,17 @@ def test_the_poller_keeps_its_quota_and_starves_no_ticker(spark, tmp_path):
     poller.poll(4)
     assert poller.calls.read().count() == 8
     assert landing.landed(on(SAT)).count() == 2
+
+
+def test_eight_tickers_at_one_call_a_day_are_all_fetched_in_eight_days(spark, tmp_path):
+    tickers, quote = "ABCDEFGH", bar("", f"{THU} 10:00")
+    recorded = [payload(n, FRI, quote, ticker=ticker) for n, ticker in enumerate(tickers)]
+    source = RecordedPriceSource(frame(spark, "payloads", recorded), on(FRI))
+    watchlists = frame(spark, "watchlists", [(1, ticker) for ticker in tickers])
+    days = (on(f"2024-02-0{n}") for n in range(1, 9))
+    poller = Poller(LandingArea(spark, str(tmp_path)), source, lambda: watchlists, 1, days.__next__)
+    for tick in range(7):
+        poller.poll(tick)
+    with unreadable(poller.landing.payloads.path):
+        poller.poll(7)
+    assert_rows(poller.calls.read().select("tick", "ticker"), enumerate(tickers))
