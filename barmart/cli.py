@@ -44,6 +44,7 @@ _OPTIONS = {
     "--run-date": {"required": True, "type": date.fromisoformat, "help": "YYYY-MM-DD"},
     "--strict": {"action": "store_true", "help": "fail on any bad payload or unknown ticker"},
     "--ties": {"type": Ties, "choices": list(Ties), "default": Ties.EARLIEST},
+    "--ticker-key": {"action": "store_true", "help": "from now on, give the mart a surrogate key"},
     "--endpoint": {"required": True, "help": f"source URL; the key is in ${ACCESS_KEY_VARIABLE}"},
     "--calls-per-minute": {"type": int, "default": 60, "help": "the source's call quota"},
 }
@@ -54,7 +55,7 @@ _STREAMS = {
     "payload-ingest": ([snapshots.start_payload_ingest], {}),
     "daily-summary": ([layers.start_daily_summaries], {}),
     "live-mart": ([layers.start_live_mart], {"companies": read_companies}),
-    "candles": ([candles.start_candles, candles.start_untimely_bars], {}),
+    "candles": ([candles.start_candles], {}),
     "bursts": ([bursts.start_bursts], {}),
     "alerts": ([alerts.start_alerts], {"watchlists": read_watchlists}),
 }
@@ -76,6 +77,8 @@ def _existing(spark: SparkSession, root: str, layer: str = "core") -> Warehouse:
 
 def _load_inputs(spark: SparkSession, args: argparse.Namespace) -> tuple:
     warehouse = Warehouse(spark, args.warehouse)
+    if args.ticker_key:
+        warehouse.use_ticker_keys()
     return warehouse, read_payloads(spark, args.input), read_companies(spark, args.input)
 
 
@@ -106,7 +109,7 @@ def _daily_load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load every landed run that is not complete yet."""
+    """Load every landed run after the last completed one."""
     if not args.strict:
         loads.catch_up(*_load_inputs(spark, args))
         return
@@ -151,11 +154,16 @@ def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Copy core or the mart to a table in a relational database."""
+    """Copy a layer, or one day of core, to a table in a relational database."""
     login = {key: os.environ[name] for key, name in LOGIN_VARIABLES.items() if name in os.environ}
     warehouse, database = _existing(spark, args.warehouse, args.layer), Database(args.url, login)
+    if args.day:
+        publish.publish_day(warehouse, args.day, database, args.table)
+        return
     if args.layer == "mart":
         published = publish.publish_mart(warehouse.mart.read(), database, args.table)
+    elif args.layer == "raw":
+        published = publish.publish_raw(warehouse.raw.read(), database, args.table)
     else:
         published = publish.publish_core(warehouse.labelled_core(), database, args.table)
     log.info("Table %s holds %d rows.", args.table, published.count())
@@ -207,9 +215,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="folder for the job's tables and its result")
     command("fetch", _fetch, "--input", "--run-date", "--endpoint", "--calls-per-minute")
     command("poll", _poll, "--input", "--endpoint", "--calls-per-minute")
-    command("full-load", _full_load, "--input", "--warehouse", "--run-date", "--strict", "--ties")
-    command("daily-load", _daily_load, "--input", "--warehouse", "--run-date", "--strict", "--ties")
-    command("catch-up", _catch_up, "--input", "--warehouse", "--strict")
+    of_loads = ["--input", "--warehouse", "--strict", "--ticker-key"]
+    command("full-load", _full_load, *of_loads, "--run-date", "--ties")
+    command("daily-load", _daily_load, *of_loads, "--run-date", "--ties")
+    command("catch-up", _catch_up, *of_loads)
     command("import-history", _import_history, "--input", "--warehouse")
     command("backfill", _backfill, "--input", "--warehouse")
     command("restate", _restate, "--input", "--warehouse")
@@ -218,7 +227,9 @@ def _parser() -> argparse.ArgumentParser:
     to_database = command("publish", _publish, "--warehouse")
     to_database.add_argument("--url", required=True, help="JDBC URL, without credentials")
     to_database.add_argument("--table", required=True)
-    to_database.add_argument("--layer", choices=["core", "mart"], default="core")
+    part = to_database.add_mutually_exclusive_group()
+    part.add_argument("--layer", choices=["raw", "core", "mart"], default="core")
+    part.add_argument("--day", type=date.fromisoformat, help="upsert just this day of core")
     command("export", _export, "--warehouse").add_argument("--output", required=True)
     stream = command("stream", _stream, "--warehouse")
     stream.add_argument("job", choices=_STREAMS)

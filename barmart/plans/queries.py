@@ -4,17 +4,18 @@ Each writes under ``out_dir``, by default a new scratch folder, and returns rows
 what it stored.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barmart.operators.companies import name_history
 from barmart.operators.mart import build_mart, check_ticker_keys, describe_tickers
 from barmart.operators.watchlists import watched_tickers
-from barmart.plans import layers, loads, publish, repairs
+from barmart.plans import layers, loads, publish, repairs, retention
 from barmart.plans.fetch import LandingArea, fetch_snapshots
-from barmart.runtime import cached, distinct_dates, output_folder
-from barmart.schemas import BAR, CORE, SUMMARY, TICKER_DAY
+from barmart.runtime import cached, distinct_dates, output_folder, small_frame
+from barmart.schemas import BAR, CORE, DATE, KEYED_MART, SUMMARY, TICKER_DAY, schema
 from barmart.sources import inputs
 from barmart.sources.arrivals import in_arrival_order
 from barmart.sources.database import Database
@@ -107,7 +108,7 @@ def daily_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def latest_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the mart with each ticker's latest day in the core history."""
     warehouse = Warehouse(spark, output_folder(spark, out_dir))
-    warehouse.mart.replace(build_mart(inputs.read_core_history(spark, data_dir)))
+    warehouse.replace_mart(build_mart(inputs.read_core_history(spark, data_dir)))
     return warehouse.mart.read()
 
 
@@ -142,6 +143,92 @@ def warehouse_publish(
     return publish.publish_core(inputs.read_core_history(spark, data_dir), database, table)
 
 
+def database_daily_delta(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    database: Database | None = None,
+    table: str = "core",
+) -> DataFrame:
+    """Publish the history once, then only each daily load's day, and read the table back."""
+    warehouse = _with_history(spark, data_dir, out_dir)
+    database = database or Database.embedded(spark, f"{warehouse.root}/database")
+    companies = inputs.read_companies(spark, data_dir)
+    if not database.has_table(spark, table):
+        warehouse.use_names(companies)
+        publish.publish_core(warehouse.labelled_core(), database, table)
+
+    def send_day(run_date: date) -> None:
+        publish.publish_day(warehouse, run_date - timedelta(days=1), database, table)
+
+    loads.catch_up(warehouse, inputs.read_payloads(spark, data_dir), companies, publish=send_day)
+    return database.read_table(spark, table, split_by="date")
+
+
+def database_keyed_mart(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    database: Database | None = None,
+    table: str = "mart",
+) -> DataFrame:
+    """Publish the mart with its surrogate key after every load, and return it as read back then."""
+    warehouse = Warehouse(spark, output_folder(spark, out_dir))
+    database = database or Database.embedded(spark, f"{warehouse.root}/database")
+    columns = schema(schema(run_date=DATE), KEYED_MART)
+    editions = warehouse.table("reports/published_marts", columns, partition_by=["run_date"])
+
+    def send_mart(run_date: date) -> None:
+        published = publish.publish_mart(warehouse.mart.read(), database, table)
+        editions.replace_dates([run_date], published.withColumn("run_date", F.lit(run_date)))
+
+    warehouse.use_ticker_keys()
+    payloads = inputs.read_payloads(spark, data_dir)
+    loads.catch_up(warehouse, payloads, inputs.read_companies(spark, data_dir), publish=send_mart)
+    return editions.read()
+
+
+def database_raw_layer(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    database: Database | None = None,
+    table: str = "raw_bars",
+    run_date: date | None = None,
+) -> DataFrame:
+    """Replace a database's raw table by a run's bars; by default the first, then the last."""
+    warehouse = Warehouse(spark, output_folder(spark, out_dir))
+    database = database or Database.embedded(spark, f"{warehouse.root}/database")
+    payloads = inputs.read_payloads(spark, data_dir)
+    runs = [run_date] if run_date else distinct_dates(payloads, "run_date")
+    for run in sorted({*runs[:1], *runs[-1:]}):
+        publish.publish_snapshot(warehouse, payloads, run, database, table)
+    if not database.has_table(spark, table):
+        publish.publish_raw(small_frame(spark, [], BAR), database, table)
+    return database.read_table(spark, table, split_by="row_date")
+
+
+def raw_archive_retention(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    today: date | None = None,
+    keep_days: int = retention.KEEP_DAYS,
+) -> DataFrame:
+    """Expire old days from a stored copy of the archive, after summarising what core lacks.
+
+    ``today`` defaults to the day of the last delivery.
+    """
+    warehouse = Warehouse(spark, output_folder(spark, out_dir))
+    bars = inputs.read_bars(spark, data_dir)
+    recent = inputs.read_core_history(spark, data_dir, "core_recent")
+    warehouse.core.seed(inputs.read_core_history(spark, data_dir).union(recent))
+    retention.deliveries_table(warehouse).seed(retention.with_archive_day(bars))
+    if today := today or bars.selectExpr("date(max(loaded_at))").first()[0]:
+        retention.expire_deliveries(warehouse, today, keep_days)
+    return warehouse.report("retention", retention.retention_report(warehouse, bars))
+
+
 def core_sorted_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the core history as CSV files in ticker and date order, and read them back."""
     core = inputs.read_core_history(spark, data_dir)
@@ -175,7 +262,8 @@ def late_bar_restatement(
 def raw_bar_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the archive, batch by batch, into a table with the newest bar of every minute."""
     warehouse = Warehouse(spark, output_folder(spark, out_dir))
-    for batch in in_arrival_order(inputs.read_bars(spark, data_dir), "loaded_at", batches=2):
+    bars = inputs.read_bars(spark, data_dir)
+    for batch in in_arrival_order(bars, "loaded_at", batches=2).values():
         layers.merge_deliveries(warehouse, batch)
     return layers.current_bars_table(warehouse).read().drop("day")
 

@@ -29,7 +29,7 @@ def test_a_warehouse_can_be_run_from_the_command_line(spark, warehouse, input_di
     assert cli.main(["daily-load", *folders, "--run-date", "2024-01-06"]) == 1
     for command in (
         ["full-load", *folders, "--run-date", "2024-01-05", "--strict"],
-        ["daily-load", *folders, "--run-date", "2024-01-06", "--ties", "all"],
+        ["daily-load", *folders, "--run-date", "2024-01-06", "--ties", "all", "--ticker-key"],
         ["compact", *root],
         ["catch-up", *folders],
         ["catch-up", *folders, "--strict"],
@@ -37,6 +37,8 @@ def test_a_warehouse_can_be_run_from_the_command_line(spark, warehouse, input_di
         ["restate", *folders],
         ["export", *root, "--output", str(tmp_path)],
         ["publish", *root, "--url", database.url, "--table", "history"],
+        ["publish", *root, "--url", database.url, "--table", "history", "--day", "2024-01-05"],
+        ["publish", *root, "--url", database.url, "--table", "bars", "--layer", "raw"],
         ["publish", *root, "--url", database.url, "--table", "mart", "--layer", "mart"],
     ):
         assert cli.main(command) == 0
@@ -44,6 +46,8 @@ def test_a_warehouse_can_be_run_from_the_command_line(spark, warehouse, input_di
     assert rows_of(mart.select("date", "company")) == [(at("2024-01-05"), "A Corp")]
     assert spark.read.csv(str(tmp_path / "core_csv"), header=True).count() == 2
     assert database.read_table(spark, "history", "date").count() == 2
+    assert database.read_table(spark, "bars", "row_date").count() == 6
+    assert mart.first().ticker_key is not None
     assert rows_of(database.read_table(spark, "mart", "date")) == rows_of(mart)
 
 

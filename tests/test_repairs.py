@@ -1,10 +1,13 @@
 """Jobs that mend stored tables: what they leave alone, and that they can be repeated."""
 
+import pytest
+
 from barmart.crosscheck import sql_for
-from barmart.plans import layers, queries, repairs
+from barmart.plans import layers, loads, queries, repairs, retention
+from barmart.quality import responses
 from barmart.schemas import SUMMARY
 from tests.compare import assert_matches_sql, assert_rows, rows_of, stored_files
-from tests.faults import stopping_at
+from tests.faults import stopping_at, unreadable
 from tests.samples import NAN, at, bar, body, core_frame, frame, history_row, on
 
 WED, THU, FRI, SAT = (on(f"2024-01-0{day}") for day in range(3, 7))
@@ -83,4 +86,64 @@ def test_an_older_or_repeated_batch_never_overwrites_a_correction(spark, warehou
         layers.merge_deliveries(warehouse, frame(spark, "bars", batch))
     current = layers.current_bars_table(warehouse).read().drop("day")
     assert rows_of(current) == [(*correction[0], 2)]
-    assert warehouse.rejected_bars.read().count() == 2
+    assert layers.skipped_deliveries_table(warehouse).read().count() == 2
+
+
+def test_a_late_delivery_is_merged_without_redoing_other_tickers(spark, warehouse):
+    first = [bar(ticker, f"{THU} 10:00") for ticker in ("AAA", "BBB")] + [bar("BBB", str(THU), NAN)]
+    layers.merge_deliveries(warehouse, frame(spark, "bars", first))
+    current = layers.current_bars_table(warehouse)
+    # A row that is derived again loses this mark.
+    current.rewrite(current.read().selectExpr("* EXCEPT (versions)", "-1L AS versions"))
+    late = bar("AAA", f"{THU} 09:00", loaded_at=f"{SAT} 01:00")
+    with unreadable(layers.skipped_deliveries_table(warehouse).path):
+        layers.merge_deliveries(warehouse, frame(spark, "bars", [late, (*late[:6], None, late[7])]))
+    assert_rows(current.read().select("ticker", "versions"), [("AAA", 1), ("AAA", 1), ("BBB", -1)])
+
+
+def test_repairs_keep_the_mart_current_and_the_quarantine_whole(spark, warehouse):
+    def mart():
+        return warehouse.mart.read().select("date", "day_close", "company")
+
+    runs = [(n, ticker, FRI, body([bar("", f"{THU} 10:00")])) for n, ticker in enumerate("AB")]
+    payloads = frame(spark, "payloads", [*runs, (2, "A", SAT, body([bar("", f"{FRI} 10:00", 20)]))])
+    loads.full_load(warehouse, payloads, frame(spark, "companies", [("A", "Old")]), FRI)
+    repairs.backfill_core(warehouse, payloads.where("ticker = 'A'"))
+    assert_rows(mart(), [(at(str(FRI)), 20.0, "Old")])
+    late = [bar("A", f"{FRI} 11:00", 30, loaded_at="2024-01-09")]
+    repairs.restate_late_days(warehouse, frame(spark, "bars", late))
+    assert_rows(mart(), [(at(str(FRI)), 30.0, "Old")])
+    renames = frame(spark, "company_renames", [(1, "A", "New", at(str(SAT)))])
+    repairs.import_renames(warehouse, renames)
+    assert_rows(mart(), [(at(str(FRI)), 30.0, "New")])
+
+    layers.store_snapshots(warehouse, payloads)
+    responses.classify(warehouse, payloads)
+    rejected = warehouse.rejected_payloads.read().select("ticker", "reason")
+    assert_rows(rejected, [("B", "unknown_ticker")])
+
+
+@pytest.mark.parametrize("stop", ["core", f"day={WED}"])
+def test_expired_days_are_summarised_before_they_go(spark, warehouse, stop):
+    timeless = ("CCC", None, None, None, None, None, None, at(f"{WED} 01:00"))
+    old = [*[bar("AAA", f"{WED} 10:00", 7)] * 2, bar("BBB", f"{WED} 10:00", 8), timeless]
+    bars = frame(spark, "bars", [*old, *[bar("AAA", f"{THU} 10:00", NAN)] * 2])
+    archive = retention.deliveries_table(warehouse)
+    archive.seed(retention.with_archive_day(bars))
+    warehouse.core.seed(core_frame(spark, [history_row("BBB", WED)] * 2))
+    untouched = stored_files(f"{archive.path}/day={THU}", warehouse.core.path)
+    with stopping_at(stop):
+        retention.expire_deliveries(warehouse, SAT, keep_days=2)
+    assert retention.expire_deliveries(warehouse, SAT, keep_days=2) == [WED]
+    assert retention.expire_deliveries(warehouse, SAT, keep_days=2) == []
+    assert_rows(closes(warehouse), [("AAA", WED, 7.0), *[("BBB", WED, 10.0)] * 2])
+    assert untouched.items() <= stored_files(warehouse.root).items()
+    assert_rows(
+        retention.retention_report(warehouse, bars).drop("day_open", "day_close", "high", "low"),
+        [
+            ("AAA", WED, "summarised", 2, 0, 100),
+            ("BBB", WED, "dropped", 1, 0, None),
+            ("CCC", WED, "dropped", 1, 0, None),
+            ("AAA", THU, "kept", 2, 2, None),
+        ],
+    )

@@ -4,18 +4,20 @@ import csv
 import time
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
 from barmart import runtime
-from barmart.plans import layers, publish
+from barmart.plans import layers, loads, publish
 from barmart.plans.fetch import LandingArea, fetch_snapshots
 from barmart.sources.database import Database
 from barmart.sources.inputs import read_core_history, read_payloads
 from barmart.sources.price_feed import HttpPriceSource, http_get
-from tests.compare import assert_rows, plan_of, session_settings
+from tests.compare import assert_rows, plan_of, rows_of, session_settings
 from tests.samples import NAN, at, bar, body, core_frame, frame, history_row, on
 
 # Credentials and an address made up for the test.
@@ -101,6 +103,35 @@ def test_publishing_replaces_the_table_and_hides_the_password(spark, tmp_path):
     assert PASSWORD not in plan_of(published) + repr(database)
 
 
+def test_publishing_a_day_upserts_it_and_applies_changed_names(spark, warehouse, tmp_path):
+    def published():
+        return database.read_table(spark, "core").select("ticker", "day_close", "company")
+
+    database = Database.embedded(spark, str(tmp_path / "database"))
+    with pytest.raises(loads.LoadRefusedError, match="no table core"):
+        publish.publish_day(warehouse, RUN, database, "core")
+    history = [history_row("A", "2024-01-04", 1.0), history_row("A", RUN), history_row("A ", RUN)]
+    publish.publish_core(core_frame(spark, history), database, "core")
+    before = rows_of(published())
+    changed = [history_row("A", "2024-01-04", 9.0), *(history_row(t, RUN, 2.0) for t in "Aa")]
+    warehouse.core.replace(core_frame(spark, changed))
+    warehouse.use_names(frame(spark, "companies", [("A", "Unpublished")]))
+
+    def failing_at_the_end(database, spark, statements):
+        execute(database, spark, [*statements, *["no such statement"] * (len(statements) > 3)])
+
+    execute = Database.execute
+    with mock.patch.object(Database, "execute", failing_at_the_end), pytest.raises(Py4JJavaError):
+        publish.publish_day(warehouse, RUN, database, "core")
+    assert_rows(published(), before)
+
+    for name in ("O'Neil", "O'Neil", None):
+        warehouse.use_names(frame(spark, "companies", [("A", name)]))
+        publish.publish_day(warehouse, RUN, database, "core")
+        others = [("A ", 10.0, "A  Ltd"), ("a", 2.0, "a Ltd")]
+        assert_rows(published(), [("A", 1.0, name), ("A", 2.0, name), *others])
+
+
 def test_rows_inserted_twice_by_a_lost_executor_are_written_afresh(spark, tmp_path, monkeypatch):
     write, extra_inserts = DataFrameWriter.jdbc, ["append"]
 
