@@ -35,17 +35,22 @@ def betas(core: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
     )
 
 
-def equal_weight_indexes(core: DataFrame, watchlists: DataFrame) -> DataFrame:
-    """Each list as an index that starts from 100 and earns its members' mean return every day."""
-    so_far = Window.partitionBy("watchlist_id").orderBy("trade_date")
+def list_returns(core: DataFrame, watchlists: DataFrame) -> DataFrame:
+    """For each list and date, how many ``members`` have a return, and their ``mean_return``."""
     return (
         for_each_list(close_returns(core), watchlists)
         .groupBy("watchlist_id", "trade_date")
         .agg(F.expr("count(*) AS members"), F.expr("avg(day_return) AS mean_return"))
-        .withColumn("index_level", 100 * F.product(F.expr("1 + mean_return")).over(so_far))
     )
 
 
+def equal_weight_indexes(core: DataFrame, watchlists: DataFrame) -> DataFrame:
+    """Each list as an index that starts from 100 and earns its members' mean return every day."""
+    so_far = Window.partitionBy("watchlist_id").orderBy("trade_date")
+    level = 100 * F.product(F.expr("1 + mean_return")).over(so_far)
+    return list_returns(core, watchlists).withColumn("index_level", level)
+
+
 def listed_together(entries: DataFrame, block_size: int = 256) -> DataFrame:
     """The pairs of tickers that share a list, with the number of ``shared_lists``.
 

@@ -2,10 +2,10 @@
 
 import math
 import sys
-from collections.abc import Iterable
-from itertools import accumulate
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,20 +21,26 @@ _MACD_LINES = ("ema_12", "ema_26", "macd", "signal_line")
 _DECAY_PER_BLOCK = 1e-40
 
 
-def exponential_average(values: Iterable[float], span: int) -> list[float]:
-    """The exponential average of a series, starting at its first value."""
-    weight = 2 / (span + 1)
-    return list(accumulate(values, lambda mean, value: weight * value + (1 - weight) * mean))
+def exponential_averages(values: np.ndarray, offsets: np.ndarray, span: int) -> np.ndarray:
+    """The exponential average of each series between two ``offsets``, from its first value on.
+
+    All series advance together, one day per step.
+    """
+    weight, means = 2 / (span + 1), values.copy()
+    starts, lengths = offsets[:-1], np.diff(offsets)
+    for day in range(1, lengths.max(initial=0)):
+        today = starts[lengths > day] + day
+        means[today] = weight * values[today] + (1 - weight) * means[today - 1]
+    return means
 
 
-def _macd_lines(histories: pd.Series) -> pd.DataFrame:
-    rows = []
-    for history in histories:
-        closes = history.tolist()
-        fast, slow = exponential_average(closes, 12), exponential_average(closes, 26)
-        macd = [a - b for a, b in zip(fast, slow, strict=True)]
-        rows.append((fast, slow, macd, exponential_average(macd, 9)))
-    return pd.DataFrame(rows, columns=_MACD_LINES)
+def _macd_lines(histories: pa.Array) -> pa.Array:
+    closes = histories.flatten().to_numpy()
+    offsets = np.append(0, np.cumsum(pc.list_value_length(histories))).astype(np.int32)
+    fast, slow = (exponential_averages(closes, offsets, span) for span in (12, 26))
+    lines = fast, slow, fast - slow, exponential_averages(fast - slow, offsets, 9)
+    arrays = [pa.ListArray.from_arrays(offsets, line) for line in lines]
+    return pa.StructArray.from_arrays(arrays, _MACD_LINES)
 
 
 def macd(core: DataFrame) -> DataFrame:
@@ -43,7 +49,7 @@ def macd(core: DataFrame) -> DataFrame:
     SQL has no running fold, so the recurrence itself is an Arrow-batched function, fed with many
     tickers' closes at a time.
     """
-    lines = F.pandas_udf(_macd_lines, ", ".join(f"{line} ARRAY<DOUBLE>" for line in _MACD_LINES))
+    lines = F.arrow_udf(_macd_lines, ", ".join(f"{line} ARRAY<DOUBLE>" for line in _MACD_LINES))
     return (
         as_arrays(closing_days(core), "trade_date", "day_close")
         .select("ticker", "days.trade_date", lines("days.day_close").alias("lines"))

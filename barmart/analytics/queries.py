@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barmart.analytics import comovement, indicators, intraday, market, similarity, sketches, trends
+from barmart.analytics import (
+    comovement,
+    indicators,
+    intraday,
+    market,
+    risk,
+    similarity,
+    sketches,
+    trends,
+)
 from barmart.operators.bars import complete_bars
 from barmart.operators.daily import summarise_days
 from barmart.operators.ticker_days import by_ticker_day
@@ -131,6 +140,16 @@ def watchlist_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return comovement.equal_weight_indexes(core, read_watchlists(spark, data_dir))
 
 
+def watchlist_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each watchlist's one-day 95% value at risk and expected shortfall, and the days beyond it."""
+    return risk.value_at_risk(read_core_history(spark, data_dir), read_watchlists(spark, data_dir))
+
+
+def strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How six trend-following rules would have done on each ticker, beside buying and holding."""
+    return risk.crossover_backtest(read_core_history(spark, data_dir))
+
+
 def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely tickers that are watched together also move together."""
     core = read_core_history(spark, data_dir)

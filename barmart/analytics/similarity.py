@@ -72,10 +72,11 @@ def similar_vectors(
     def compare(tile: pa.Table) -> pa.Table:
         return _close_pairs(tile, threshold)
 
-    bucketed = (
-        vectors.select("ticker", "returns")
-        .mapInArrow(add_buckets, "ticker STRING, returns ARRAY<DOUBLE>, buckets ARRAY<BIGINT>")
-        .selectExpr("ticker", "returns", "posexplode(buckets) AS (band, bucket)")
+    hashed = vectors.select("ticker", "returns").mapInArrow(
+        add_buckets, "ticker STRING, returns ARRAY<DOUBLE>, buckets ARRAY<BIGINT>"
+    )
+    bucketed = materialize(hashed).selectExpr(
+        "ticker", "returns", "posexplode(buckets) AS (band, bucket)"
     )
     tile = ["band", "bucket", "low_block", "high_block"]
     found = (

@@ -148,8 +148,13 @@ def arrival_delays(bars: DataFrame) -> DataFrame:
 
 
 def misspelled_tickers(bars: DataFrame, watchlists: DataFrame, companies: DataFrame) -> DataFrame:
-    """Tickers that miss the lookup only by case or padding, with the ``known_ticker`` meant."""
-    canonical = F.expr("upper(trim(ticker)) AS canonical")
+    """Tickers that miss the lookup only by case or padding, with the ``known_ticker`` meant.
+
+    Padding is any white space or invisible character at either end.
+    """
+    padding = r"[\p{Z}\p{Cc}\p{Cf}]+"
+    trimmed = F.regexp_replace("ticker", rf"^{padding}|{padding}\z", "")
+    canonical = F.upper(trimmed).alias("canonical")
     entries = watchlists.selectExpr("ticker", "false AS is_bar")
     uses = bars.selectExpr("ticker", "true AS is_bar").union(entries)
     known = companies.groupBy(canonical).agg(F.expr("min(ticker) AS known_ticker"))
