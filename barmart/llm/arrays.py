@@ -67,10 +67,10 @@ def list_array(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), values)
 
 
-def text_chunks(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
-    """Consecutive whole texts in chunks of bounded size, each with the index of its first text."""
+def text_chunks(texts: pa.Array, size: int = _CHUNK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+    """Consecutive whole texts in chunks of about ``size`` bytes, each with its first index."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + _TEXT_OVERHEAD)
-    for first, count in zip(*runs(ends // _CHUNK_BYTES), strict=True):
+    for first, count in zip(*runs(ends // size), strict=True):
         yield int(first), texts.slice(first, count).to_pylist()
 
 

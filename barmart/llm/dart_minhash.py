@@ -17,10 +17,8 @@ import numpy as np
 from barmart.llm.arrays import combine, expand, scramble
 
 # A cell has area 1. Its hash, compared with these bounds, draws a Poisson number of darts.
-_POISSON_BOUNDS = np.array(
-    [int(sum(1 / math.factorial(n) for n in range(most + 1)) / math.e * 2**64) for most in range(14)],
-    np.uint64,
-)
+_POISSON_CHANCES = [1 / math.e / math.factorial(darts) for darts in range(14)]
+_POISSON_BOUNDS = (np.cumsum(_POISSON_CHANCES) * 2.0**64).astype(np.uint64)
 
 
 class WeightedSets(NamedTuple):

@@ -46,12 +46,12 @@ def pack(rows: DataFrame, **working: Column) -> DataFrame:
     return rows.select(F.struct("*").alias("row"), *columns)
 
 
-def unpack(rows: DataFrame, **added: Column | str) -> DataFrame:
-    """Undo `pack` and append the ``added`` columns, which replace input columns of their names."""
+def unpack(rows: DataFrame, **added: str) -> DataFrame:
+    """Undo `pack` and append SQL expressions by name, replacing input columns of those names."""
     kept = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]
     return rows.select(
         *(F.col("row")[name].alias(name) for name in kept),
-        *((F.expr(new) if isinstance(new, str) else new).alias(name) for name, new in added.items()),
+        *(F.expr(sql).alias(name) for name, sql in added.items()),
     )
 
 
@@ -73,7 +73,7 @@ def split_by_key(
 
 
 def with_offset(rows: DataFrame, order: Sequence[str], amount: str) -> DataFrame:
-    """Add ``offset``: the total ``amount`` of all earlier rows by ``order``, which identifies a row.
+    """Add ``offset``: the total ``amount`` of the rows before, by the unique key ``order``.
 
     Each range of the sort is summed by its own task. Only one total per range is collected.
     """

@@ -1,9 +1,9 @@
 """Language identification by error-correcting output codes.
 
 Every language has a codeword of +1 and -1 bits. One logistic classifier over byte n-grams predicts
-each bit, and the nearest codeword wins, so a few wrong bits do no harm. Distances are loss-weighted:
-a bit counts by how well its classifier recognises that language; see Escalera et al., "On the
-Decoding Process in Ternary Error-Correcting Output Codes" (TPAMI 2010).
+each bit, and the nearest codeword wins, so a few wrong bits do no harm. Distances are
+loss-weighted: a bit counts by how well its classifier recognises that language; see Escalera et
+al., "On the Decoding Process in Ternary Error-Correcting Output Codes" (TPAMI 2010).
 """
 
 from collections.abc import Iterable, Sequence

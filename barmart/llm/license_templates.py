@@ -72,7 +72,8 @@ TEMPLATES = (
     ),
     (
         "mpl-2.0",
-        f"This Source Code Form is subject to the terms of the Mozilla Public License, {_version(2)}.0",
+        f"""This Source Code Form is subject to the terms of the Mozilla Public License,
+        {_version(2)}.0""",
     ),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
     ("cc-by-4.0", _creative_commons("BY", "Attribution")),

@@ -127,7 +127,7 @@ class LicenseScanner:
 def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES) -> DataFrame:
     """Match pairs of a label and a template against each whole ``text``, with no shuffle.
 
-    Adds ``n_words``, ``licensed_words`` (the words inside any match) and ``licenses``: every match's
+    Adds ``n_words``, ``licensed_words`` (those inside any match) and ``licenses``: every match's
     ``label``, the index of its ``template``, its ``start_word`` and its exclusive ``end_word``,
     counted from 0 and ordered by start, then template. A null or empty text has no words.
     """

@@ -102,7 +102,7 @@ class Curriculum:
         )
 
     def accounts(self) -> DataFrame:
-        """Every document with ``size``, ``source_size``, ``target``, ``taken`` and ``positions``."""
+        """Each row with ``size``, ``source_size``, ``target``, ``taken`` and ``positions``."""
         return unpack(
             self._planned(),
             size="size",
@@ -115,10 +115,10 @@ class Curriculum:
     def sequence(self, annotate: bool = True) -> DataFrame:
         """The training sequence: a row per use of a document, range-sorted by position.
 
-        With ``annotate``, adds the use's ``epoch`` from 0 and its ``position``: about how many words
-        of training precede the middle of the document.
+        With ``annotate``, adds the use's ``epoch`` from 0 and its ``position``: about how many
+        words of training precede the middle of the document.
         """
-        uses = self._planned().selectExpr("row", "key", "posexplode(positions) AS (epoch, position)")
+        uses = self._planned().selectExpr("*", "posexplode(positions) AS (epoch, position)")
         added = {"epoch": "epoch", "position": "position"} if annotate else {}
         return unpack(uses.orderBy("position", "key", "epoch"), **added)
 

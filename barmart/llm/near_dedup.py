@@ -5,8 +5,8 @@ count, reaches a threshold. Classes are the connected components of those links.
 propose links; every one is checked on the shingles themselves.
 
 No bucket is expanded into its pairs. Each member is compared with the bucket's most central member,
-which settles nearly all buckets in linear time. Members of a bucket that still spans several classes
-then go through a prefix-filter join, which finds every remaining link between them exactly.
+which settles nearly all buckets in linear time. Members of a bucket that still spans several
+classes then go through a prefix-filter join, which finds every remaining link between them exactly.
 
 Null and blank texts are copies of each other, and so are repeated rows. A class is named by its
 smallest ``doc_id``; null ids come last.
@@ -36,8 +36,8 @@ _TOLERANCE = 1e-12
 class Likeness:
     """What counts as a near copy, and how the signature is banded.
 
-    A pair of similarity ``s`` shares no band with probability ``(1 - s**band_rows)**bands``: with the
-    defaults 5e-5 at the threshold and 2e-10 at 0.9.
+    A pair of similarity ``s`` shares no band with probability ``(1 - s**band_rows)**bands``:
+    with the defaults 5e-5 at the threshold and 2e-10 at 0.9.
     """
 
     shingle_words: int = 5
@@ -72,7 +72,7 @@ DEFAULT_LIKENESS = Likeness()
 
 
 def near_copy_classes(docs: DataFrame, likeness: Likeness = DEFAULT_LIKENESS) -> DataFrame:
-    """For every row: ``doc_id``, ``class_id``, ``class_size``, and ``kept`` for one row per class."""
+    """Per row: ``doc_id``, ``class_id``, ``class_size``, and ``kept`` for one row per class."""
     return _classify(docs, likeness).drop(*ROW_KEY)
 
 
@@ -120,7 +120,7 @@ def _classify(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:
-    """Each ``band`` that several nodes share, per ``node``, with its ``count`` and one row's ``tag``."""
+    """Each ``node``, with one row's ``tag``, in each ``band`` that ``count`` nodes share."""
     nodes = sketches.groupBy("node").agg(F.min("tag").alias("tag"), F.first("bands").alias("bands"))
     banded = stored(nodes).select("node", "tag", F.explode("bands").alias("band"))
     shared = stored(banded.groupBy("band").count().where("count > 1"))
@@ -139,7 +139,7 @@ def _components(members: DataFrame, bags: DataFrame, threshold: float) -> DataFr
 
 
 def _pairs_with_centres(members: DataFrame) -> DataFrame:
-    """Pair each member with the one of its bucket whose buckets are fullest: the likely original."""
+    """Pair each member with its bucket's likely original: the node in the fullest buckets."""
     rated = members.withColumn("centrality", F.expr("sum(count) OVER (PARTITION BY node)"))
     centres = rated.groupBy("band").agg(F.max(F.struct("centrality", "node")).node.alias("other"))
     pairs = _join(members.select("band", "node"), centres, "band", "node")
@@ -158,11 +158,12 @@ def _confirmed(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame
         sides = salted_join(sides, tokens, [end], [far_end], "inner", TEXTS_PER_SHARD, counts)
     common = F.size(F.array_intersect("node_tokens", "other_tokens"))
     total = F.size("node_tokens") + F.size("other_tokens")
-    return stored(sides.where(common * (1 + threshold) >= total * threshold).select("node", "other"))
+    similar = sides.where(common * (1 + threshold) >= total * threshold)
+    return stored(similar.select("node", "other"))
 
 
 def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Each ``node``, with its ``component``, of a bucket that may still hide a link between classes."""
+    """Each ``node``, with its ``component``, of a bucket that may still hide a new link."""
     classed = stored(
         members.where("count > 2")
         .join(components, "node", "left")
@@ -180,9 +181,11 @@ def _prefix_pairs(bags: DataFrame, threshold: float) -> DataFrame:
     see Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (WWW 2008). A passage
     that many texts share lies at the back, and so pairs nothing.
     """
-    tokens = bags.selectExpr("node", "component", "size(tokens) AS size", "explode(tokens) AS token")
+    tokens = bags.selectExpr(
+        "node", "component", "size(tokens) AS size", "explode(tokens) AS token"
+    )
     shared = stored(tokens.groupBy("token").count().where("count > 1"))
-    # ``left`` counts the tokens from this one on: the most that a pair first meeting here can share.
+    # ``left`` counts the tokens from this one on: all that a pair first meeting here can share.
     fronts = stored(
         salted_join(tokens, shared, ["token"], ["node"], "inner", TEXTS_PER_SHARD, shared)
         .groupBy("node", "component", "size")

@@ -20,7 +20,7 @@ from barmart.llm.warc import read_warc, write_warc
 from barmart.runtime import output_folder
 
 # Bare mentions of the three commonest licence families, as templates without markup.
-_MENTIONS = (("mit", "MIT License"), ("apache", "Apache License"), ("gpl", "General Public License"))
+_MENTIONS = {"mit": "MIT License", "apache": "Apache License", "gpl": "General Public License"}
 
 
 def _in_fold(fold: int, folds: int) -> Column:
@@ -77,7 +77,7 @@ def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     The score is the share of its words that lie in a match.
     """
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    scanned = scan_licenses(docs, [*_MENTIONS, *TEMPLATES])
+    scanned = scan_licenses(docs, [*_MENTIONS.items(), *TEMPLATES])
     mentions = F.filter("licenses", lambda match: match.template < len(_MENTIONS))
     return scanned.withColumn("mentions", mentions).selectExpr(
         "doc_id",

@@ -45,6 +45,6 @@ class ShingleBags:
         return WeightedSets(self._owners[firsts], self._hashes[firsts], counts)
 
     def tokens(self) -> np.ndarray:
-        """A token per occurrence. The Jaccard similarity of tokens is the weighted one of shingles."""
+        """A token per occurrence. Their Jaccard similarity is the weighted one of shingles."""
         _, occurrence = expand(runs(self._owners, self._hashes)[1])
         return combine(self._hashes, occurrence).view(np.int64)

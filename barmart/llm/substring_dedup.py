@@ -6,8 +6,8 @@ neighbours that agree. Two steps keep this cheap and balanced, and neither loses
 
 - Buckets are counted first, without text. Where an anchor occurs once there is nothing to compare,
   so most of a corpus never travels as segments.
-- A crowded bucket, such as that of a common footer, is not sorted in one task. Its distinct segments
-  are dealt again by longer anchors, and in the end by their whole windows.
+- A crowded bucket, such as that of a common footer, is not sorted in one task. Its distinct
+  segments are dealt again by longer anchors, and in the end by their whole windows.
 """
 
 from collections.abc import Sequence
@@ -38,9 +38,10 @@ def remove_repeats(docs: DataFrame, length: int = 200, bucket_limit: int = 8192)
     """Cut each byte covered by a string of ``length`` bytes that also starts anywhere else.
 
     Adds ``kept_bytes``, what is left of the ``text`` in UTF-8, and ``removed``, the maximal cut
-    ranges as ``start`` and exclusive ``stop``. A cut may fall inside a character. Strings never cross
-    documents but may overlap and lie in the same one. Every occurrence goes, so repeated rows erase
-    each other. A null text is empty. No task sorts more than about ``bucket_limit`` segments at once.
+    ranges as ``start`` and exclusive ``stop``. A cut may fall inside a character. Strings never
+    cross documents but may overlap and lie in the same one. Every occurrence goes, so repeated rows
+    erase each other. A null text is empty, and ids may be null or reused. A bucket of more than
+    ``bucket_limit`` segments counts as crowded, which never changes the result.
     """
     if length < 1:
         raise ValueError("length must be at least 1.")

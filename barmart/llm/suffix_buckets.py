@@ -97,7 +97,7 @@ class Bucketing(NamedTuple):
                 )
 
     def cut_segments(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row with its bytes for each segment whose start is not in its text's ``lonely`` list."""
+        """A row with its bytes for each segment whose start is not listed in ``lonely``."""
         for batch in batches:
             for first, texts in text_chunks(batch["data"]):
                 found, lonely = _segments(texts, *self), batch["lonely"].slice(first, len(texts))

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmart.llm.arrays import eight_bytes, expand, folded, lengths_of, ngram_buckets
+from barmart.llm.arrays import eight_bytes, expand, folded, lengths_of, ngram_buckets, text_chunks
 from barmart.llm.frames import pack, unpack, utf8
 from barmart.llm.sampling import labelled_sample
 
@@ -24,6 +24,8 @@ from barmart.llm.sampling import labelled_sample
 _NGRAM_SIZES = (4, 5, 6)
 _BUCKET_BITS = 20
 _DIMENSIONS = 4
+# Large enough for most words to recur in a chunk, small enough to bound its arrays.
+_CHUNK_BYTES = 4 << 20
 
 _EPOCHS = 50
 _EMBEDDING_RATE = 1.0
@@ -177,9 +179,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
         per_subword, offset = shared.value
-        bags = SubwordBags(texts.to_pylist())
-        scores = _softmax_share(bags.average(per_subword[bags.buckets]) + offset)
-        return pa.array(np.where(bags.sizes > 0, scores, 0.0))
+        scores = np.zeros(len(texts))
+        for first, chunk in text_chunks(texts, _CHUNK_BYTES):
+            bags = SubwordBags(chunk)
+            shares = _softmax_share(bags.average(per_subword[bags.buckets]) + offset)
+            scores[first : first + len(chunk)] = np.where(bags.sizes > 0, shares, 0)
+        return pa.array(scores)
 
     return docs.withColumn("toxicity", toxicity(utf8()))
 

@@ -59,7 +59,7 @@ def write_warc(
     Records are sorted by id, nulls last, into ranges of about ``shard_bytes`` before compression.
     A range starts a new file whenever one has reached ``file_bytes`` after compression. Of equal
     payloads of at least ``min_revisit_bytes``, the first is a response and all others revisit it;
-    that includes repeats of one row. A null ``html`` is empty, and a null ``url`` is ``about:blank``.
+    that includes repeats of one row. A null ``html`` is empty, a null ``url`` is ``about:blank``.
     No pages give an empty manifest. A folder that already holds an archive is refused.
     """
     spark = pages.sparkSession
@@ -98,8 +98,8 @@ def write_warc(
 def _place() -> Column:
     """A string that sorts like the page id, then by a hash of the row."""
     unsigned = "coalesce(CAST(page_id AS long), ~(1L << 63)) ^ (1L << 63)"
-    parts = (f"lpad(hex({part}), 16, '0')" for part in (unsigned, "xxhash64(page_id, url, 0, html)"))
-    return F.concat(*map(F.expr, parts))
+    parts = unsigned, "xxhash64(page_id, url, 0, html)"
+    return F.concat(*(F.expr(f"lpad(hex({part}), 16, '0')") for part in parts))
 
 
 def _shard_borders(index: DataFrame, shard_bytes: int) -> list[str]:

@@ -1,10 +1,12 @@
 """From raw documents to a token stream in training order.
 
 Each stage takes a session, the documents that its predecessor kept and the input folder. Its result
-is written as Parquet to the shared checkpoint folder and read back, so a lost executor costs at most
-part of one stage.
+is written as Parquet to the shared checkpoint folder and read back, so a lost executor costs at
+most part of one stage. Null and repeated ids and extra columns pass through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,12 +16,13 @@ from barmart.llm.frames import stored, utf8
 from barmart.llm.inputs import read_table
 from barmart.llm.near_dedup import drop_near_copies
 from barmart.llm.toxicity import drop_toxic, fit_toxicity
+from barmart.runtime import build_session
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the labelled documents finds toxic. Null and empty texts stay."""
-    model = fit_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    return drop_toxic(docs, model, recipes.TOXICITY_THRESHOLD)
+    corpus, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return drop_toxic(docs, fit_toxicity(corpus, labels), recipes.TOXICITY_THRESHOLD)
 
 
 def dedup_exact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,3 +74,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="folder of the documents and labels tables")
+    parser.add_argument("--output", required=True, help="new folder for the tokens")
+    args = parser.parse_args()
+    run(build_session(), args.input).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

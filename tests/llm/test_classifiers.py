@@ -13,7 +13,8 @@ from tests.llm.corpus import documents, prose, records, table, with_clashes, wor
 
 # Mild insults, and alphabets that stand for languages, made up for the tests.
 INSULTS = ["nincompoop", "blockheaded", "dunderhead"]
-ALPHABETS = {"aa": "aeiklmnst", "bb": "aeioprstu", "cc": "абвгдеор", "dd": "éèaeilnrs", "ee": "日本語文"}
+ALPHABETS = {"aa": "aeiklmnst", "bb": "aeioprstu", "cc": "абвгдеор", "dd": "éèaeilnrs"}
+ALPHABETS["ee"] = "日本語文"
 
 
 def comment(seed: int, *extra: str) -> str:
@@ -35,7 +36,8 @@ def toxicity_model(spark):
 def language_model(spark):
     names = [*ALPHABETS] * 8 + ["aa"] * 200
     rows = [(n, prose(n, 40, ALPHABETS[name]), name) for n, name in enumerate(names)]
-    rows += [rows[0], (-1, "unlabelled", None), (-2, None, "xx"), (-3, "1 2", "yy"), (None, "a", "zz")]
+    rows += [rows[0], (None, "no id", "zz")]
+    rows += [(-1, "unlabelled", None), (-2, None, "xx"), (-3, "1 2", "yy")]
     docs = table(spark, rows, "doc_id long, text string, lang string")
     return language_id.fit_languages(with_clashes(docs), max_rows=80)
 

@@ -16,7 +16,7 @@ CASES = [
     (None, "a\nb", 3, 4, False),
     (4, " a b", 4, 1, True),
     (5, "A b", 5, 1, True),
-    (6, "a b", 6, 1, True),
+    (6, "a\u00a0b", 6, 1, True),
     (9, None, -8, 2, False),
     (-8, "", -8, 2, True),
     (10, "\n\n", 10, 1, True),

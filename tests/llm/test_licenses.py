@@ -1,6 +1,7 @@
 """Template markup against regular expressions, and the bundled licence wordings."""
 
 import re
+from itertools import combinations
 
 import pytest
 from hypothesis import given, settings
@@ -40,8 +41,9 @@ BSD = """ * Redistribution and use in source and binary forms, with or without m
  *    provided with the distribution.
  * {}
  * THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY"""
-ENDORSEMENT = """3. Neither the name of Example Ltd. nor the names of its contributors may be used to
-endorse or promote products derived from this software without specific prior written permission."""
+ENDORSEMENT = """3. Neither the name of Example Ltd. nor the names of its contributors may be
+used to endorse or promote products derived from this software without specific prior written
+permission."""
 
 
 @settings(deadline=None, database=None, max_examples=300)
@@ -49,7 +51,7 @@ endorse or promote products derived from this software without specific prior wr
 def test_automata_find_the_longest_match_at_every_start(before, after, letters):
     markup, expressions = zip(*before, ("c", "c"), *after, strict=True)
     pattern = re.compile("".join(expressions))
-    spans = [(start, end) for start in range(len(letters)) for end in range(start, len(letters) + 1)]
+    spans = combinations(range(len(letters) + 1), 2)
     expected = {start: end for start, end in spans if pattern.fullmatch(letters, start, end)}
     found = TokenAutomaton(" ".join(markup)).matches(words_of(" ".join(letters).encode()))
     assert dict(found) == expected
@@ -63,7 +65,8 @@ def test_automata_find_the_longest_match_at_every_start(before, after, letters):
         ("Licensed under the terms of the Apache License v2.0", ["apache-2.0"]),
         ("Licensed under the Apache License, Version 1.0", []),
         ("This work is licensed under the GNU General Public License, version 3.", ["gpl-3.0"]),
-        ("Licensed under CC BY-NC 4.0. ALL RIGHTS RESERVED", ["cc-by-nc-4.0", "all-rights-reserved"]),
+        ("Licensed under CC BY-NC 4.0; released under MIT License", ["cc-by-nc-4.0", "mit"]),
+        ("ALL RIGHTS RESERVED", ["all-rights-reserved"]),
         ("available under a Creative Commons Attribution 4.0 International License", ["cc-by-4.0"]),
         (BSD.format(""), ["bsd-2-clause"]),
         (BSD.format(ENDORSEMENT), ["bsd-3-clause"]),
@@ -76,7 +79,8 @@ def test_only_the_exact_mandatory_wording_is_accepted(text, labels):
 
 
 @pytest.mark.parametrize(
-    "template", ["a <<beginOptional>> b", "a <<endOptional>>", "<<var;name=x;words=1-2>>", "a <<b>>"]
+    "template",
+    ["a <<beginOptional>> b", "a <<endOptional>>", "<<var;name=x;words=1-2>>", "a <<b>>"],
 )
 def test_malformed_templates_are_refused(template):
     with pytest.raises(ValueError):

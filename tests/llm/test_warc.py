@@ -25,7 +25,8 @@ def archives(folder: Path) -> dict[str, bytes]:
 
 def test_odd_pages_survive_the_round_trip(spark, tmp_path):
     # A page and a URL made up to look like parts of a record.
-    framing, injection = "é\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n", "http://x/ä\r\nPage-ID: 9"
+    framing = "é\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n"
+    injection = "http://x/ä\r\nPage-ID: 9"
     long = prose("long", 1_000_000)
     # Each page, then the type of its record and the page that this refers to.
     cases = [
@@ -93,6 +94,7 @@ def test_damage_is_noticed(spark, tmp_path):
     write_warc(table(spark, [(1, "http://a", "original")], COLUMNS), str(tmp_path))
     (path,) = tmp_path.glob("*.warc.gz")
     # Deliberately corrupted for the test.
-    path.write_bytes(gzip.compress(gzip.decompress(path.read_bytes()).replace(b"origin", b"ORIGIN")))
+    damaged = gzip.decompress(path.read_bytes()).replace(b"origin", b"ORIGIN")
+    path.write_bytes(gzip.compress(damaged))
     with pytest.raises(Exception, match="Damaged record"):
         read_warc(spark, str(tmp_path)).collect()
