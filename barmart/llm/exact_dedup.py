@@ -6,6 +6,7 @@ come last, and of rows that repeat that id, exactly one stays.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,19 +42,27 @@ def _grouped(docs: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
     """
     hashed = pack(docs, hash=digest(normalised()), doc_id=F.col("doc_id"))
     shared = stored(hashed.groupBy("hash").count().where("count > 1"))
-
-    def join(rows: DataFrame, groups: DataFrame, how: str) -> DataFrame:
-        return salted_join(rows, groups, ["hash"], ["doc_id"], how, TEXTS_PER_SHARD, counts=shared)
-
-    singles = join(hashed, shared.select("hash"), "left_anti")
+    join = partial(
+        salted_join,
+        keys=["hash"],
+        spread_by=["doc_id"],
+        rows_per_shard=TEXTS_PER_SHARD,
+        counts=shared,
+    )
+    # The shared hashes grow with the corpus, so they are never broadcast. A hash join spares
+    # sorting the texts.
+    singles, suspects = (
+        join(hashed, shared.select("hash"), how=how, strategy="shuffle_hash")
+        for how in ("left_anti", "left_semi")
+    )
     # The rows are stored with their serial numbers, so ties break the same way in every later read.
     place = F.expr("struct(doc_id IS NULL, doc_id, monotonically_increasing_id())")
-    suspects = stored(join(hashed, shared.select("hash"), "left_semi").withColumn("place", place))
+    suspects = stored(suspects.withColumn("place", place))
     content = normalised("row.text")
     groups = suspects.groupBy("hash", content.alias("content")).agg(
         F.min("place").alias("keeper"), F.count("*").alias("size")
     )
-    copies = join(suspects, groups, "inner").where(content == F.col("content"))
+    copies = join(suspects, groups).where(content == F.col("content"))
     return copies.selectExpr(
         "row", "keeper.doc_id AS keep_id", "size", "place = keeper AS kept"
     ).union(singles.selectExpr("row", "doc_id", "1L", "true"))
