@@ -16,7 +16,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmart.llm.arrays import eight_bytes, expand, folded, lengths_of, ngram_buckets, text_chunks
+from barmart.llm.arrays import (
+    eight_bytes,
+    expand,
+    folded,
+    lengths_of,
+    ngram_buckets,
+    runs,
+    text_chunks,
+)
 from barmart.llm.frames import pack, unpack, utf8
 from barmart.llm.sampling import labelled_sample
 
@@ -42,47 +50,61 @@ class SubwordBags:
     """
 
     def __init__(self, texts: Sequence[bytes]):
-        split = pc.ascii_split_whitespace(pa.array(map(folded, texts), pa.large_string()))
-        present = pc.not_equal(split.flatten(), "")
-        coded = split.flatten().filter(present).dictionary_encode()
-        words = coded.dictionary.cast(pa.large_binary()).to_pylist()
-        self._n_words = len(words)
-
-        self._subword_word, buckets = _subwords(words)
-        used = np.bincount(buckets, minlength=1) > 0
+        words, self._text, self._word, counts = _word_counts(texts)
+        # Arrow would hold on to its working memory, which numpy cannot reuse.
+        pa.default_memory_pool().release_unused()
+        self._per_word, buckets = _subwords(words)
+        used = np.zeros(1 << _BUCKET_BITS, bool)
+        used[buckets] = True
         self.buckets = np.flatnonzero(used)
-        self._subword = (np.cumsum(used) - 1)[buckets]
-
-        owners = pc.list_parent_indices(split).filter(present).to_numpy().astype(np.int64)
-        pairs, counts = np.unique(owners << 32 | coded.indices.to_numpy(), return_counts=True)
-        self._text, self._word = pairs >> 32, pairs & 0xFFFFFFFF
-        per_word = np.bincount(self._subword_word)
-        self.sizes = np.bincount(self._text, counts * per_word[self._word], len(texts))
+        self._subword = (np.cumsum(used, dtype=np.int32) - 1)[buckets]
+        self.sizes = np.bincount(self._text, counts * self._per_word[self._word], len(texts))
         self._share = counts / self.sizes[self._text]
 
     def average(self, per_bucket: np.ndarray) -> np.ndarray:
         """Each text's mean of a value that is given for each of `buckets`."""
-        per_word = np.bincount(self._subword_word, per_bucket[self._subword], self._n_words)
+        firsts = np.cumsum(self._per_word) - self._per_word
+        per_word = np.add.reduceat(per_bucket[self._subword], firsts)
         return np.bincount(self._text, per_word[self._word] * self._share, len(self.sizes))
 
     def spread(self, per_text: np.ndarray) -> np.ndarray:
         """The transpose of `average`: hands each text's value back to its subwords."""
-        per_word = np.bincount(self._word, per_text[self._text] * self._share, self._n_words)
-        return np.bincount(self._subword, per_word[self._subword_word], len(self.buckets))
+        per_word = np.bincount(self._word, per_text[self._text] * self._share).astype(np.float32)
+        per_bucket = np.zeros(len(self.buckets), np.float32)
+        np.add.at(per_bucket, self._subword, per_word.repeat(self._per_word))
+        return per_bucket
+
+
+def _word_counts(texts: Sequence[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words; and for each word of each text, the two indices and the count."""
+    split = pc.ascii_split_whitespace(pa.array(map(folded, texts), pa.large_string()))
+    coded = split.flatten().dictionary_encode()
+    words = coded.dictionary.cast(pa.large_binary()).to_pylist()
+    pairs = (np.arange(len(texts)) << 32).repeat(pc.list_value_length(split))
+    pairs |= coded.indices.to_numpy()
+    pairs.sort()
+    firsts, counts = runs(pairs)
+    text, word = pairs[firsts] >> 32, pairs[firsts] & 0xFFFFFFFF
+    # Splitting leaves empty words at the ends of a text.
+    return words, text, word, counts * (lengths_of(words) > 0)[word]
 
 
 def _subwords(words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For every whole word and every n-gram: the word's index and the embedding's bucket."""
+    """How many subwords each word has, itself included, and their buckets, word after word."""
     lengths = lengths_of(words)
     starts = np.cumsum(lengths + 1) - (lengths + 1)
     eights = eight_bytes(b" ".join([b"", *words, b""]))
+    per_size = {size: np.maximum(lengths + 3 - size, 0) for size in _NGRAM_SIZES}
+    per_word = 1 + sum(per_size.values())
+    buckets, filled = np.empty(per_word.sum(), np.int32), np.cumsum(per_word) - per_word
     whole = np.fromiter(map(xxhash.xxh32_intdigest, words), np.int64, len(words))
-    owners, buckets = [np.arange(len(words))], [whole >> (32 - _BUCKET_BITS)]
-    for size in _NGRAM_SIZES:
-        owner, place = expand(np.maximum(lengths + 3 - size, 0))
-        owners.append(owner)
-        buckets.append(ngram_buckets(eights[starts[owner] + place], size, _BUCKET_BITS))
-    return np.concatenate(owners), np.concatenate(buckets)
+    buckets[filled] = whole >> (32 - _BUCKET_BITS)
+    for size, counts in per_size.items():
+        word, place = expand(counts)
+        grams = ngram_buckets(eights[starts[word] + place], size, _BUCKET_BITS)
+        buckets[filled[word] + 1 + place] = grams
+        filled += counts
+    return per_word, buckets
 
 
 @dataclass(frozen=True)
@@ -143,14 +165,14 @@ def train(texts: Sequence[bytes], toxic: Sequence[bool]) -> ToxicityModel:
 def _descend(model: ToxicityModel, bags: SubwordBags, targets: np.ndarray) -> None:
     count = len(targets)
     frequency = bags.spread(np.full(count, 1 / count))
-    noise = np.sqrt((frequency + 1e-6) / count).astype(np.float32)
+    noise = np.sqrt((frequency + 1e-6) / count)
     signs = np.array([-1, 1], np.float32)
     embeddings = _Adam(model.embeddings, _EMBEDDING_RATE)
     output, bias = _Adam(model.output, _OUTPUT_RATE), _Adam(model.bias, _OUTPUT_RATE)
     for _ in range(_EPOCHS):
         per_subword, offset = model.log_odds()
         errors = (_softmax_share(bags.average(per_subword) + offset) - targets) / count
-        blame = bags.spread(errors).astype(np.float32)
+        blame = bags.spread(errors)
         contrast = model.output @ signs
         output.step(np.outer(blame @ model.embeddings, signs) + _OUTPUT_DECAY * model.output)
         embeddings.step(np.outer(blame, contrast), _SPARSITY * np.outer(noise, abs(contrast)))
