@@ -59,7 +59,7 @@ class SubwordBags:
         self.buckets = np.flatnonzero(used)
         self._subword = (np.cumsum(used, dtype=np.int32) - 1)[buckets]
         self.sizes = np.bincount(self._text, counts * self._per_word[self._word], len(texts))
-        self._share = counts / self.sizes[self._text]
+        self._share = counts / np.maximum(self.sizes, 1)[self._text]
 
     def average(self, per_bucket: np.ndarray) -> np.ndarray:
         """Each text's mean of a value that is given for each of `buckets`."""
