@@ -156,16 +156,17 @@ class Warehouse:
         if self.mart.exists() and self.core.exists():
             self.rebuild_mart()
 
-    def advance_mart(self, days: list[date]) -> None:
+    def advance_mart(self, days: list[date], all_new: bool = False) -> None:
         """Bring the mart in step with a core in which nothing but ``days`` has changed.
 
-        Other partitions are read only if a row that the mart showed has been withdrawn.
+        Other partitions are read only if a row that the mart showed has been withdrawn, which
+        cannot be if the days are ``all_new`` to core.
         """
         self.mart.recover()
         shown, changed = self.mart.read().withColumn("day", day_of("date")), self.core.read(days)
         candidates = changed.unionByName(shown.where(~on_days("day", days)), True)
         withdrawn = shown.where(on_days("day", days)).join(changed, TICKER_DAY, "left_anti")
-        if withdrawn.isEmpty():
+        if all_new or withdrawn.isEmpty():
             self.replace_mart(self.labelled_mart(candidates), from_itself=True)
             return
         with cached(last_days(self.core.read()).join(withdrawn, "ticker", "semi")) as latest:

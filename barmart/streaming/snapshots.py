@@ -68,9 +68,10 @@ def start_incremental_load(
         warehouse.refresh_mart()
 
     def load(batch: DataFrame, batch_id: int) -> None:
+        stored_days = set(warehouse.core.dates())
         days = apply_snapshots(warehouse, batch)
         if batch_id and warehouse.mart.exists():
-            warehouse.advance_mart(days)
+            warehouse.advance_mart(days, all_new=stored_days.isdisjoint(days))
         else:
             warehouse.rebuild_mart()
 
