@@ -3,11 +3,10 @@
 A token sequence is the BPE encoding of its bytes exactly when every two neighbours are
 *compatible*: BPE on their bytes alone gives those two tokens. So the encoder need not replay the
 merges of a text. It takes the longest token at each position and backtracks when neighbours are
-incompatible. Each position fails at most once, so even a megabyte without a space takes linear time.
+incompatible. No position is entered twice, so even a megabyte without a space takes linear time.
 """
 
 import base64
-from array import array
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from pathlib import Path
@@ -26,8 +25,8 @@ from barmart.llm.frames import utf8
 # The pattern that splits text for the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_MEMO_ENTRIES = 400_000
-_ID_TYPE = "i"
+# An encoder that remembers more pieces and pairs than this starts afresh.
+_MEMO_ENTRIES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -49,18 +48,27 @@ class Vocabulary:
 
 
 class _Memo(dict):
-    """Results of a function by argument, forgotten all at once when there are too many."""
+    """Results of a function by argument."""
 
     def __init__(self, function: Callable):
         self._function = function
 
     def __missing__(self, key):
-        if len(self) >= _MEMO_ENTRIES:
-            self.clear()
         self[key] = value = self._function(key)
         return value
 
 
+@dataclass(slots=True)
+class _Token:
+    """A token, the longest ``shorter`` one that begins it, and which ``followers`` fit it."""
+
+    text: str
+    size: int
+    packed_id: bytes
+    shorter: "_Token | None"
+    followers: dict[str, bool]
+
+
 class BacktrackingEncoder:
     """Encodes texts. Inside, bytes are Latin-1 strings, which is what the automaton matches."""
 
@@ -71,43 +79,52 @@ class BacktrackingEncoder:
         for token in self._ranks:
             self._automaton.add_word(token)
         self._automaton.make_automaton()
-        self._longest_token = max(map(len, self._ranks))
-        self._compatible = _Memo(lambda pair: self._merge("".join(pair)) == [*filter(None, pair)])
-        self._pieces = _Memo(self._encode_piece)
+        self._window = max(map(len, self._ranks))
+        self._forget()
+
+    def _forget(self) -> None:
+        self._longest_token = _Memo(self._find_longest_token)
+        # Before the first token stands an empty one, compatible with all that merging can produce.
+        self._start = self._longest_token[""] = _Token("", 0, b"", None, {})
+        self._pieces, self._pair_count = _Memo(self._encode_piece), 0
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as packed 32-bit integers."""
+        if len(self._pieces) + self._pair_count > _MEMO_ENTRIES:
+            self._forget()
         return b"".join(map(self._pieces.__getitem__, self._split(text, concurrent=False)))
 
+    def _find_longest_token(self, match: str) -> _Token:
+        shorter = self._longest_token[match[:-1]]
+        if match not in self._ranks:
+            return shorter
+        return _Token(match, len(match), self._ranks[match].to_bytes(4, "little"), shorter, {})
+
     def _encode_piece(self, text: str) -> bytes:
-        piece = text.encode().decode("latin-1")
-        tokens = [piece] if piece in self._ranks else self._backtrack(piece)
-        return array(_ID_TYPE, map(self._ranks.__getitem__, tokens)).tobytes()
-
-    def _backtrack(self, piece: str) -> list[str]:
-        longest_match, window = self._automaton.longest_prefix, self._longest_token
-        ranks, compatible = self._ranks, self._compatible
-        # The longest length not yet tried at each position. A prefix has only one compatible
-        # sequence, so a token that has failed at a position can never work there.
-        untried = [None] * len(piece)
-        # The empty first token is compatible with just those tokens that merging can produce.
-        tokens, position = [""], 0
-        while position < len(piece):
-            size = untried[position]
-            if size is None:
-                size = longest_match(piece[position : position + window])
-            while size:
-                token = piece[position : position + size]
-                if token in ranks and compatible[tokens[-1], token]:
-                    untried[position] = size - 1
-                    tokens.append(token)
-                    position += size
-                    break
-                size -= 1
-            else:
-                untried[position] = 0
-                position -= len(tokens.pop())
-        return tokens[1:]
+        piece = text if text.isascii() else text.encode().decode("latin-1")
+        longest_token, longest_match = self._longest_token, self._automaton.longest_prefix
+        if piece in self._ranks:
+            return longest_token[piece].packed_id
+        # A prefix has only one compatible sequence, so no position is entered twice.
+        earlier, last, position, window = [], self._start, 0, self._window
+        while ahead := piece[position : position + window]:
+            token = longest_token[ahead[: longest_match(ahead)]]
+            while not (fits := last.followers.get(token.text)):
+                if not token.size:
+                    position -= last.size
+                    token, last = last.shorter, earlier.pop()
+                elif fits is None:
+                    last.followers[token.text] = self._compatible(last.text, token.text)
+                else:
+                    token = token.shorter
+            earlier.append(last)
+            last = token
+            position += token.size
+        return b"".join([token.packed_id for token in earlier]) + last.packed_id
+
+    def _compatible(self, left: str, right: str) -> bool:
+        self._pair_count += 1
+        return self._merge(left + right) == ([left, right] if left else [right])
 
     def _merge(self, piece: str) -> list[str]:
         """Plain BPE, which only ever sees the bytes of two tokens."""
@@ -138,7 +155,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         encoder = BacktrackingEncoder(*shared.value)
         for texts in batches:
             packed = [encoder.encode(text.decode(errors="replace")) for text in texts.to_pylist()]
-            ids = np.frombuffer(b"".join(packed), _ID_TYPE)
+            ids = np.frombuffer(b"".join(packed), "<i4")
             yield list_array(ids, lengths_of(packed) // ids.itemsize)
 
     return docs.withColumn("token_ids", token_ids(utf8()))
