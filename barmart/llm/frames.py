@@ -62,6 +62,14 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return unpack(packed, **{name: f"fields.{name}" for name in names})
 
 
+def with_shared_key(rows: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """The rows whose ``key`` occurs more than once, with its ``count``."""
+    shared = stored(rows.groupBy(key).count().where("count > 1"))
+    return salted_join(
+        rows, shared, [key], [spread_by], "inner", TEXTS_PER_SHARD, shared, "shuffle_hash"
+    )
+
+
 def split_by_key(
     rows: DataFrame, counts: DataFrame, key: str, spread_by: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:

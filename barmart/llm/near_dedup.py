@@ -6,7 +6,7 @@ propose links; every one is checked on the shingles themselves.
 
 No bucket is expanded into its pairs. Each member is compared with the bucket's most central member,
 which settles nearly all buckets in linear time. Members of a bucket that still spans several
-classes then go through a prefix-filter join, which finds every remaining link between them exactly.
+classes then go through `prefix_join`, which finds every remaining link between them exactly.
 
 Null and blank texts are copies of each other, and so are repeated rows. A class is named by its
 smallest ``doc_id``; null ids come last.
@@ -23,7 +23,17 @@ from pyspark.sql import functions as F
 
 from barmart.llm.arrays import combine, list_array, text_chunks
 from barmart.llm.dart_minhash import signatures
-from barmart.llm.frames import ROW_KEY, TEXTS_PER_SHARD, pack, row_key, stored, unpack, utf8
+from barmart.llm.frames import (
+    ROW_KEY,
+    TEXTS_PER_SHARD,
+    pack,
+    row_key,
+    stored,
+    unpack,
+    utf8,
+    with_shared_key,
+)
+from barmart.llm.prefix_join import candidate_pairs
 from barmart.llm.shingles import ShingleBags
 from barmart.operators.components import connected_components
 from barmart.operators.skew import salted_join
@@ -123,8 +133,7 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
     """Each ``node``, with one row's ``tag``, in each ``band`` that ``count`` nodes share."""
     nodes = sketches.groupBy("node").agg(F.min("tag").alias("tag"), F.first("bands").alias("bands"))
     banded = stored(nodes).select("node", "tag", F.explode("bands").alias("band"))
-    shared = stored(banded.groupBy("band").count().where("count > 1"))
-    return stored(salted_join(banded, shared, ["band"], ["node"], "inner", TEXTS_PER_SHARD, shared))
+    return stored(with_shared_key(banded, "band", "node"))
 
 
 def _components(members: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
@@ -132,7 +141,7 @@ def _components(members: DataFrame, bags: DataFrame, threshold: float) -> DataFr
     links = _confirmed(_pairs_with_centres(members), bags, threshold)
     components = stored(connected_components(links, "node", "other"))
     unsettled = stored(bags.join(_unsettled(members, components), "node"))
-    missed = _confirmed(_prefix_pairs(unsettled, threshold), unsettled, threshold)
+    missed = _confirmed(candidate_pairs(unsettled, threshold), unsettled, threshold)
     if missed.isEmpty():
         return components
     return connected_components(missed.union(components), "node", "other")
@@ -172,38 +181,3 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     mixed = classed.groupBy("band").agg(F.expr("min(component) != max(component) AS mixed"))
     open_ = _join(classed, mixed.where("mixed"), "band", "node", "left_semi")
     return open_.select("node", "component").distinct()
-
-
-def _prefix_pairs(bags: DataFrame, threshold: float) -> DataFrame:
-    """A superset of the links between ``bags`` of different components.
-
-    With tokens ordered from rare to common, two similar bags must share one near the front of both;
-    see Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (WWW 2008). A passage
-    that many texts share lies at the back, and so pairs nothing.
-    """
-    tokens = bags.selectExpr(
-        "node", "component", "size(tokens) AS size", "explode(tokens) AS token"
-    )
-    shared = stored(tokens.groupBy("token").count().where("count > 1"))
-    # ``left`` counts the tokens from this one on: all that a pair first meeting here can share.
-    fronts = stored(
-        salted_join(tokens, shared, ["token"], ["node"], "inner", TEXTS_PER_SHARD, shared)
-        .groupBy("node", "component", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "token")), asc=False).alias("back"))
-        .selectExpr("node", "component", "size", "posexplode(back.token) AS (behind, token)")
-        .selectExpr("token", "node", "component", "size", "behind + 1 AS left")
-        .where(F.col("left") >= F.col("size") * threshold)
-    )
-    overlap = threshold / (1 + threshold)
-    smaller = fronts.where(F.col("left") >= F.col("size") * 2 * overlap).toDF(
-        "token", "other", "other_component", "other_size", "other_left"
-    )
-    # Meeting components before their members keeps a large class from being paired with itself.
-    rivals = smaller.select("token", "other_component").distinct()
-    probes = _join(fronts, rivals, "token", "node").where("component != other_component")
-    met = salted_join(
-        probes, smaller, ["token", "other_component"], ["node"], "inner", TEXTS_PER_SHARD
-    )
-    enough = F.least("left", "other_left") >= (F.col("size") + F.col("other_size")) * overlap
-    ordered = F.expr("(size, node) > (other_size, other)")
-    return met.where(ordered & enough).select("node", "other").distinct()

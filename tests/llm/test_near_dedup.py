@@ -10,8 +10,9 @@ import pytest
 from barmart.llm.arrays import scramble
 from barmart.llm.dart_minhash import WeightedSets, signatures
 from barmart.llm.near_dedup import drop_near_copies, near_copy_classes
+from barmart.llm.prefix_join import candidate_pairs
 from tests.compare import assert_rows
-from tests.llm.corpus import documents, prose, records, words
+from tests.llm.corpus import documents, prose, records, table, words
 
 
 def bag(text: str | None) -> Counter:
@@ -88,3 +89,15 @@ def test_one_row_stays_of_odd_rows_and_of_a_very_large_class(spark):
     assert left.columns == docs.columns
     found = [(row["doc_id"], row["text"]) for row in records(left)]
     assert_rows(found, [rows[n] for n in (0, 2, 5, 6, 7, 9)])
+
+
+def test_a_family_just_below_the_threshold_is_not_expanded_into_its_pairs(spark):
+    chance = random.Random(3)
+    original = [chance.getrandbits(63) for _ in range(100)]
+    variants = [
+        chance.sample(original, 91) + [chance.getrandbits(63) for _ in range(9)] for _ in range(400)
+    ]
+    rows = [(n, n, tokens) for n, tokens in enumerate([original, *variants])]
+    pairs = candidate_pairs(table(spark, rows, "node int, component int, tokens array<long>"), 0.8)
+    found = {tuple(sorted(pair)) for pair in pairs.collect()}
+    assert found >= {(0, n) for n in range(1, 401)} and len(found) < 500
