@@ -12,7 +12,7 @@ from barmart.operators.daily import summarise_days
 from barmart.runtime import cached, distinct_dates
 from barmart.schemas import BAR, DATE, LONG, TEXT, TICKER_DAY, schema
 from barmart.sources.warehouse import Warehouse
-from barmart.streaming.runner import Inbox
+from barmart.streaming.runner import Inbox, checkpoint_of
 
 # Where files are partitioned by run, Spark gives that column last, whatever the declared order.
 _ARRIVING = schema(payload_id=LONG, ticker=TEXT, body=TEXT, run_date=DATE)
@@ -61,21 +61,21 @@ def start_incremental_load(
 ) -> StreamingQuery:
     """Apply snapshots to core and mart as they land, in place of the nightly schedule.
 
-    The first batch rebuilds the mart, which may not match core yet. Later ones merge their days.
+    The mart is rebuilt before the very first start and when the names have changed. Batches only
+    merge their own days into it.
     """
-    if not warehouse.has_names(companies):
+    job = "incremental_load"
+    if not (checkpoint_of(warehouse, job).exists() and warehouse.has_names(companies)):
         warehouse.use_names(companies)
-        warehouse.refresh_mart()
+        if warehouse.core.exists():
+            warehouse.rebuild_mart()
 
-    def load(batch: DataFrame, batch_id: int) -> None:
+    def load(batch: DataFrame, _batch_id: int) -> None:
         stored_days = set(warehouse.core.dates())
         days = apply_snapshots(warehouse, batch)
-        if batch_id and warehouse.mart.exists():
-            warehouse.advance_mart(days, all_new=stored_days.isdisjoint(days))
-        else:
-            warehouse.rebuild_mart()
+        warehouse.advance_mart(days, all_new=stored_days.isdisjoint(days))
 
-    writer = inbox.writer(inbox.read(warehouse.spark, _ARRIVING), warehouse, "incremental_load")
+    writer = inbox.writer(inbox.read(warehouse.spark, _ARRIVING), warehouse, job)
     return writer.foreachBatch(load).start()
 
 
