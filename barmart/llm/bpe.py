@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmart.llm.arrays import lengths_of, list_array
-from barmart.llm.frames import utf8
+from barmart.llm.frames import utf8, with_fields
 
 # The pattern that splits text for the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -142,6 +142,26 @@ class BacktrackingEncoder:
         return parts
 
 
+def _encode_batch(encoder: BacktrackingEncoder, texts: pa.Array) -> pa.Array:
+    packed = [encoder.encode(text.decode(errors="replace")) for text in texts.to_pylist()]
+    ids = np.frombuffer(b"".join(packed), "<i4")
+    return list_array(ids, lengths_of(packed) // ids.itemsize)
+
+
+def _tokens_by_id(ranks: Mapping[bytes, int]) -> pa.Array:
+    """The bytes of every id, and then a null that stands for all unknown ones."""
+    by_id = {rank: token for token, rank in ranks.items()}
+    return pa.array(map(by_id.get, range(max(by_id) + 2)), pa.binary())
+
+
+def _decode_batch(tokens_by_id: pa.Array, lists: pa.Array) -> pa.Array:
+    unknown = len(tokens_by_id) - 1
+    ids = lists.flatten().fill_null(unknown).to_numpy()
+    tokens = tokens_by_id.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+    counts = pc.list_value_length(lists).fill_null(0).to_numpy()
+    return pc.if_else(lists.is_valid(), pc.binary_join(list_array(tokens, counts), b""), None)
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids``, the encoding of the whole ``text`` without special tokens.
 
@@ -153,10 +173,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = BacktrackingEncoder(*shared.value)
-        for texts in batches:
-            packed = [encoder.encode(text.decode(errors="replace")) for text in texts.to_pylist()]
-            ids = np.frombuffer(b"".join(packed), "<i4")
-            yield list_array(ids, lengths_of(packed) // ids.itemsize)
+        return (_encode_batch(encoder, texts) for texts in batches)
 
     return docs.withColumn("token_ids", token_ids(utf8()))
 
@@ -166,16 +183,29 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     It is null if the list is null or holds a null or unknown id.
     """
-    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    unknown = max(by_id) + 1
-    table = pa.array(map(by_id.get, range(unknown + 1)), pa.binary())
-    shared = rows.sparkSession.sparkContext.broadcast(table)
+    shared = rows.sparkSession.sparkContext.broadcast(_tokens_by_id(vocabulary.ranks))
 
     @F.arrow_udf("binary")
     def decoded(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(unknown).to_numpy()
-        tokens = shared.value.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-        counts = pc.list_value_length(lists).fill_null(0).to_numpy()
-        return pc.if_else(lists.is_valid(), pc.binary_join(list_array(tokens, counts), b""), None)
+        return _decode_batch(shared.value, lists)
 
     return rows.withColumn("decoded", decoded("token_ids"))
+
+
+def encode_and_verify(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Like `encode`, and add whether the ids are ``lossless``: whether they decode to the text.
+
+    Both directions run in one Python process per task, where `decode` after `encode` needs two.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary.ranks, vocabulary.pattern))
+
+    @F.arrow_udf("token_ids array<int>, lossless boolean")
+    def verified_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        ranks, pattern = shared.value
+        encoder, tokens_by_id = BacktrackingEncoder(ranks, pattern), _tokens_by_id(ranks)
+        for texts in batches:
+            ids = _encode_batch(encoder, texts)
+            lossless = pc.equal(_decode_batch(tokens_by_id, ids), texts)
+            yield pa.StructArray.from_arrays([ids, lossless], ["token_ids", "lossless"])
+
+    return with_fields(docs, verified_ids(utf8()))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from barmart.llm import bpe, recipes
 from barmart.llm.exact_dedup import drop_exact_copies
-from barmart.llm.frames import stored, utf8
+from barmart.llm.frames import stored
 from barmart.llm.inputs import read_table
 from barmart.llm.near_dedup import drop_near_copies
 from barmart.llm.toxicity import drop_toxic, fit_toxicity
@@ -53,10 +53,9 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         F.input_file_block_start().alias("block"),
         F.monotonically_increasing_id().alias("serial"),
     )
-    vocabulary = recipes.standard_vocabulary()
-    encoded = bpe.encode(docs.withColumn("training_order", stored_at), vocabulary)
-    checks = {"n_tokens": F.size("token_ids"), "lossless": F.col("decoded") == utf8()}
-    return bpe.decode(encoded, vocabulary).withColumns(checks).drop("text", "decoded")
+    placed = docs.withColumn("training_order", stored_at)
+    encoded = bpe.encode_and_verify(placed, recipes.standard_vocabulary())
+    return encoded.withColumn("n_tokens", F.size("token_ids")).drop("text")
 
 
 STAGES = [
