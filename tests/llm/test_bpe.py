@@ -4,24 +4,18 @@ import random
 
 import numpy as np
 import pytest
-import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from barmart.llm import bpe
 from barmart.llm.recipes import standard_vocabulary
 from tests.compare import assert_rows
+from tests.llm.brute_force import merging_encoder
 from tests.llm.corpus import documents, prose, records, table
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
-def merging_encoder(vocabulary: bpe.Vocabulary):
-    return tiktoken.Encoding(
-        "test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={}
-    ).encode_ordinary
-
-
 def backtracking_encoder(vocabulary: bpe.Vocabulary):
     encoder = bpe.BacktrackingEncoder(vocabulary.ranks, vocabulary.pattern)
     return lambda text: np.frombuffer(encoder.encode(text), np.int32).tolist()
@@ -66,6 +60,13 @@ def test_odd_rows_round_trip(spark, vocabulary):
         assert row["decoded"] == (row["text"] or "").encode()
 
 
+def test_only_bytes_that_are_not_utf8_fail_verification(spark):
+    # The last text is deliberately corrupted for the test.
+    docs = table(spark, [(None,), (b"hi",), (b"\xff",)], "text binary")
+    found = bpe.encode_and_verify(docs, bpe.Vocabulary(BYTES)).drop("text")
+    assert_rows(found, [([], True), ([104, 105], True), ([0xEF, 0xBF, 0xBD], False)])
+
+
 def test_unknown_ids_decode_to_null(spark):
     cases = [([104, 105], b"hi"), ([], b""), (None, None), ([104, None], None)]
     cases += [([-1], None), ([256], None), ([9999], None)]

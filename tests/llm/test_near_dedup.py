@@ -1,8 +1,6 @@
 """DartMinHash against exact weighted similarities, and classes against comparing all pairs."""
 
 import random
-from collections import Counter
-from itertools import combinations
 
 import numpy as np
 import pytest
@@ -12,25 +10,10 @@ from barmart.llm.dart_minhash import WeightedSets, signatures
 from barmart.llm.near_dedup import drop_near_copies, near_copy_classes
 from barmart.llm.prefix_join import candidate_pairs
 from tests.compare import assert_rows
+from tests.llm.brute_force import near_copy_labels
 from tests.llm.corpus import documents, prose, records, table, words
 
 
-def bag(text: str | None) -> Counter:
-    split = (text or "").encode().lower().split()
-    return Counter(tuple(split[at : at + 5]) for at in range(max(len(split) - 4, 1)))
-
-
-def classes_by_brute_force(texts: list[str]) -> list[int]:
-    bags, labels = [bag(text) for text in texts], list(range(len(texts)))
-    for one, other in combinations(range(len(texts)), 2):
-        if labels[one] != labels[other] and not bags[one].keys().isdisjoint(bags[other]):
-            common, either = bags[one] & bags[other], bags[one] | bags[other]
-            if 5 * common.total() >= 4 * either.total():
-                low, high = sorted([labels[one], labels[other]])
-                labels = [low if label == high else label for label in labels]
-    return labels
-
-
 def edited(original: list[str], edits: int, seed: object) -> list[str]:
     changed = list(original)
     for at in random.Random(str(seed)).sample(range(len(changed)), edits):
@@ -62,7 +45,7 @@ def test_classes_equal_those_of_all_pairs(spark):
     # The same shingles in very different numbers.
     texts += [words("refrain", 6) * 3, words("refrain", 6) * 30, words("refrain", 6) * 33]
     texts = [" ".join(text) for text in texts]
-    labels = classes_by_brute_force(texts)
+    labels = near_copy_labels(texts)
     assert labels[-7:] == [296, 296, 298, 299, 300, 301, 301]
     assert_rows(
         near_copy_classes(documents(spark, enumerate(texts))),

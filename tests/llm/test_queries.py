@@ -14,10 +14,8 @@ from barmart.llm import queries
 from barmart.llm.frames import stored
 from barmart.llm.recipes import standard_vocabulary
 from tests.compare import assert_matches_sql, assert_rows
+from tests.llm.brute_force import merging_encoder, near_copy_labels, without_repeats
 from tests.llm.corpus import prose, records, table, with_clashes
-from tests.llm.test_bpe import merging_encoder
-from tests.llm.test_near_dedup import classes_by_brute_force
-from tests.llm.test_substring_dedup import by_brute_force
 
 ALL = [
     queries.exact_copies,
@@ -82,13 +80,13 @@ def test_the_mix_misses_each_target_by_half_a_document_at_most(spark, market_dir
 def test_repeats_equal_those_of_counting_every_window(spark, market_dir, texts):
     expected = [
         (n, len(text.encode()), len(text.encode()) - len(kept), len(spans), sha256(kept))
-        for (n, text), (kept, spans) in zip(texts.items(), by_brute_force([*texts.values()], 200))
+        for (n, text), (kept, spans) in zip(texts.items(), without_repeats([*texts.values()], 200))
     ]
     assert_rows(queries.repeated_substrings(spark, market_dir), expected)
 
 
 def test_near_copies_equal_those_of_all_pairs(spark, market_dir, texts):
-    ids, labels = list(texts), classes_by_brute_force(list(texts.values()))
+    ids, labels = list(texts), near_copy_labels(list(texts.values()))
     found = queries.near_copies(spark, market_dir).select("doc_id", "class_id")
     assert_rows(found, [(n, ids[label]) for n, label in zip(ids, labels, strict=True)])
 
@@ -120,10 +118,13 @@ def test_every_stage_takes_effect_on_a_corpus_with_odd_rows(spark, market_dir, t
     corpus = spark.read.parquet(f"{market_dir}/documents.parquet")
     odd = [(-1, None), (-2, ""), (None, prose(1, 50)), *[(-3, prose(2, 30_000))] * 2]
     docs = with_clashes(corpus.unionByName(table(spark, odd, "doc_id long, text string"), True))
-    columns, results = docs.columns, []
+    columns, results, sequence = docs.columns, [], None
     for _, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns
-        docs = stored(stage(spark, docs, market_dir))
+        result = stage(spark, docs, market_dir)
+        if stage is corpus_pipeline.mix_sources:
+            sequence = result.select("doc_id").collect()
+        docs = stored(result)
         results.append(records(docs))
     clean, distinct, unlike, mixed, encoded = (
         Counter(row["doc_id"] for row in rows) for rows in results
@@ -134,10 +135,11 @@ def test_every_stage_takes_effect_on_a_corpus_with_odd_rows(spark, market_dir, t
     assert [clean[n] for n in (-1, -2, -3, None)] == [1, 1, 2, 1]
     assert [distinct[n] for n in (-1, -2, -3, None)] == [0, 1, 1, 1]
     ids = sorted(distinct.keys() & texts.keys())
-    leaders = {ids[label] for label in classes_by_brute_force([texts[n] for n in ids])}
+    leaders = {ids[label] for label in near_copy_labels([texts[n] for n in ids])}
     assert unlike == Counter({*leaders, -2, -3, None}) and unlike.total() < distinct.total()
     assert mixed.keys() < unlike.keys() and set(mixed.values()) == {1, 2}
     assert encoded == mixed and all(row["lossless"] for row in results[-1])
+    assert docs.orderBy("training_order").select("doc_id").collect() == sequence
 
 
 def test_every_query_copes_with_empty_tables(spark, market_dir, tmp_path):

@@ -1,8 +1,6 @@
 """The suffix sorter and the removal of repeats, against sorting and counting by brute force."""
 
 import random
-from collections import Counter
-from itertools import groupby
 
 import numpy as np
 import pytest
@@ -13,28 +11,13 @@ from barmart.llm import frames
 from barmart.llm.substring_dedup import remove_repeats
 from barmart.llm.suffix_sort import COVER, PERIOD, SuffixSorter
 from tests.compare import assert_rows
+from tests.llm.brute_force import without_repeats
 from tests.llm.corpus import documents, prose, records
 
 
-def by_brute_force(texts: list[str | None], length: int) -> list[tuple[bytes, list]]:
-    encoded = [(text or "").encode() for text in texts]
-    windows = [[data[at : at + length] for at in range(len(data) - length + 1)] for data in encoded]
-    counts = Counter(window for own in windows for window in own)
-    results = []
-    for data, own in zip(encoded, windows, strict=True):
-        cut = np.zeros(len(data), bool)
-        for at, window in enumerate(own):
-            if counts[window] > 1:
-                cut[at : at + length] = True
-        spans = [list(run) for is_cut, run in groupby(range(len(data)), cut.__getitem__) if is_cut]
-        kept = np.frombuffer(data, np.uint8)[~cut].tobytes()
-        results.append((kept, [{"start": span[0], "stop": span[-1] + 1} for span in spans]))
-    return results
-
-
 def assert_like_brute_force(spark, rows, length, **options):
     found = records(remove_repeats(documents(spark, rows), length, **options))
-    expected = by_brute_force([text for _, text in rows], length)
+    expected = without_repeats([text for _, text in rows], length)
     assert_rows(
         [(row["doc_id"], row["kept_bytes"], row["removed"]) for row in found],
         [(doc_id, *result) for (doc_id, _), result in zip(rows, expected, strict=True)],
