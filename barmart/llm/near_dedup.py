@@ -144,7 +144,12 @@ def _components(members: DataFrame, bags: DataFrame, threshold: float) -> DataFr
     missed = _confirmed(candidate_pairs(unsettled, threshold), unsettled, threshold)
     if missed.isEmpty():
         return components
-    return connected_components(missed.union(components), "node", "other")
+    merged = connected_components(missed, "component", "rival").toDF("component", "merged")
+    # A node without an earlier link is a component of its own.
+    nodes = components.union(merged.selectExpr("component AS node", "component")).distinct()
+    return _join(nodes, merged, "component", "node", "left").selectExpr(
+        "node", "coalesce(merged, component) AS component"
+    )
 
 
 def _pairs_with_centres(members: DataFrame) -> DataFrame:
@@ -168,7 +173,7 @@ def _confirmed(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame
     common = F.size(F.array_intersect("node_tokens", "other_tokens"))
     total = F.size("node_tokens") + F.size("other_tokens")
     similar = sides.where(common * (1 + threshold) >= total * threshold)
-    return stored(similar.select("node", "other"))
+    return stored(similar.select(*pairs.columns))
 
 
 def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ def candidate_pairs(bags: DataFrame, threshold: float) -> DataFrame:
     """Pairs of ``node`` and ``other`` that include all similar ones of different components.
 
     ``bags`` has each ``node`` with its ``component`` and its distinct, well-hashed ``tokens``.
+    A pair keeps the ``component`` of its node, and has that of the other as ``rival``.
     """
     # The share of two sets' total size that they must have in common.
     overlap = threshold / (1 + threshold)
@@ -32,7 +33,8 @@ def candidate_pairs(bags: DataFrame, threshold: float) -> DataFrame:
     met = _join(probes.where("component != rival"), smaller, ["token", "rival"])
     ordered = F.expr("(own.size, own.node) > (other.size, other.node)")
     possible = _most_in_common() >= F.expr("own.size + other.size") * overlap
-    return met.where(ordered & possible).selectExpr("own.node", "other.node AS other").distinct()
+    pairs = met.where(ordered & possible)
+    return pairs.selectExpr("own.node", "other.node AS other", "component", "rival").distinct()
 
 
 def _join(probes: DataFrame, partners: DataFrame, keys: list[str]) -> DataFrame:

@@ -82,5 +82,5 @@ def test_a_family_just_below_the_threshold_is_not_expanded_into_its_pairs(spark)
     ]
     rows = [(n, n, tokens) for n, tokens in enumerate([original, *variants])]
     pairs = candidate_pairs(table(spark, rows, "node int, component int, tokens array<long>"), 0.8)
-    found = {tuple(sorted(pair)) for pair in pairs.collect()}
+    found = {tuple(sorted(pair)) for pair in pairs.select("node", "other").collect()}
     assert found >= {(0, n) for n in range(1, 401)} and len(found) < 500
