@@ -7,6 +7,7 @@ incompatible. No position is entered twice, so even a megabyte without a space t
 """
 
 import base64
+import re
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from pathlib import Path
@@ -25,6 +26,25 @@ from barmart.llm.frames import utf8, with_fields
 # The pattern that splits text for the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers added after Unicode 16.0. `regex` knows them, but tiktoken splits text as
+# if they were unassigned, and ids must not depend on which of the two made them.
+_NEWER_CHARACTERS = (
+    "\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2"
+    "\ua7f1\uab6c\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    "\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1"
+    "\U0001246f\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8"
+    "\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2"
+    "\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81"
+    "\U0001df90-\U0001df96\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2"
+    "\U0001e6e4\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe\U0001e6ff"
+    "\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    "\U0003d000-\U0003fc3f"
+)
+# Most text fails the single range at the front, and never meets the long class.
+_NEWER = re.compile(f"[{_NEWER_CHARACTERS[0]}-{_NEWER_CHARACTERS[-1]}](?<=[{_NEWER_CHARACTERS}])")
+_NEVER_ASSIGNED = "\uffff"
+
 # An encoder that remembers more pieces and pairs than this starts afresh.
 _MEMO_ENTRIES = 1_000_000
 
@@ -73,7 +93,7 @@ class BacktrackingEncoder:
     """Encodes texts. Inside, bytes are Latin-1 strings, which is what the automaton matches."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str):
-        self._split = regex.compile(pattern).findall
+        self._pattern = regex.compile(pattern)
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for token in self._ranks:
@@ -92,7 +112,13 @@ class BacktrackingEncoder:
         """The ids of ``text`` as packed 32-bit integers."""
         if len(self._pieces) + self._pair_count > _MEMO_ENTRIES:
             self._forget()
-        return b"".join(map(self._pieces.__getitem__, self._split(text, concurrent=False)))
+        return b"".join(map(self._pieces.__getitem__, self._split(text)))
+
+    def _split(self, text: str) -> list[str]:
+        masked, newer = _NEWER.subn(_NEVER_ASSIGNED, text)
+        if not newer:
+            return self._pattern.findall(text, concurrent=False)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
 
     def _find_longest_token(self, match: str) -> _Token:
         shorter = self._longest_token[match[:-1]]

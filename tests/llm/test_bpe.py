@@ -32,12 +32,22 @@ def encoders(vocabulary):
 
 
 @settings(deadline=None, database=None, max_examples=400)
-@given(st.text(st.characters(exclude_categories=["Cs", "Cn"]) | st.sampled_from("etan 's\n.0=")))
+@given(st.text(st.characters(exclude_categories=["Cs"]) | st.sampled_from("etan 's\n.0=")))
 def test_any_text_gets_the_ids_of_exact_merging(encoders, text):
     ours, theirs = encoders
     assert ours(text) == theirs(text)
 
 
+@pytest.mark.parametrize("neighbour", ["a", "1", "!"])
+def test_every_code_point_is_split_as_tiktoken_splits_it(neighbour):
+    # The neighbour merges with any byte after it, unless the pattern cuts between the two.
+    ranks = BYTES | {neighbour.encode() + byte: 256 + rank for byte, rank in BYTES.items()}
+    ours, theirs = (make(bpe.Vocabulary(ranks)) for make in (backtracking_encoder, merging_encoder))
+    for block in [*range(0, 0xD800, 256), *range(0xE000, 0x110000, 256)]:
+        text = "".join(f"{neighbour}{chr(code)}\n" for code in range(block, block + 256))
+        assert ours(text) == theirs(text), hex(block)
+
+
 @pytest.mark.parametrize("seed", range(30))
 def test_ranks_in_any_order_with_unreachable_tokens(seed):
     chance = random.Random(seed)
