@@ -97,11 +97,12 @@ def fit_languages(
 ) -> LanguageModel:
     """Train on at most ``max_rows`` whole texts and ``max_bytes``, drawn evenly by ``lang``.
 
-    Rows with a null ``lang`` or ``doc_id``, and texts without a letter, teach nothing.
+    Rows with a null ``lang`` or ``doc_id``, and texts without a letter, teach nothing. Texts that
+    share an id each teach their own ``lang``.
     """
-    usable = docs.where(_has_letter())
-    labels = docs.selectExpr("doc_id", "lang AS label")
-    return train(*labelled_sample(usable, labels, max_rows, max_bytes))
+    labelled = docs.selectExpr("doc_id", "text", "lang AS label")
+    usable = labelled.where(_has_letter())
+    return train(*labelled_sample(usable, labelled, max_rows, max_bytes, on=["doc_id", "label"]))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_gap: float = 0.5) -> DataFrame:

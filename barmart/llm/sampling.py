@@ -1,5 +1,7 @@
 """Bounded, repeatable training samples for the classifiers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,21 +11,26 @@ from barmart.runtime import small_frame
 
 
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int
+    docs: DataFrame,
+    labels: DataFrame,
+    max_rows: int,
+    max_bytes: int,
+    on: Sequence[str] = ("doc_id",),
 ) -> tuple[list[bytes], list]:
     """Whole texts and their labels: at most ``max_rows`` of them and ``max_bytes`` in all.
 
-    ``labels`` has ``doc_id`` and ``label``. Classes are drawn evenly, by a hash of the id, so a
-    rare class is taken whole before a common one fills the rest. Null ids, null labels and empty
-    texts are not drawn; a repeated row is drawn once. Only the drawn texts leave their tasks.
+    ``labels`` has ``doc_id`` and ``label``, and marks the texts that agree with it in the columns
+    ``on``. Classes are drawn evenly, by a hash of the id, so a rare class is taken whole before a
+    common one fills the rest. Null ids, null labels and empty texts are not drawn; a repeated row
+    counts and is drawn once. Only the drawn texts leave their tasks.
     """
     labels = labels.select("doc_id", "label").dropna()
-    counts = labels.groupBy("label").count()
+    counts = labels.groupBy("label").agg(F.approx_count_distinct("doc_id").alias("count"))
     classes = counts.take(max_rows + 1)
     if len(classes) > max_rows:
         raise ValueError(f"A sample of {max_rows} rows cannot hold every class.")
     sizes = docs.select(
-        "doc_id", F.xxhash64("doc_id", "text").alias("key"), F.octet_length("text").alias("size")
+        *on, F.xxhash64("doc_id", "text").alias("key"), F.octet_length("text").alias("size")
     )
     # A row's expected rank in its class. Far-off ranks are cut before anything is shuffled.
     turn = F.expr("pmod(xxhash64(doc_id), 1L << 52) / (1L << 52) * count")
@@ -31,7 +38,8 @@ def labelled_sample(
         labels.join(F.broadcast(small_frame(docs.sparkSession, classes, counts.schema)), "label")
         .withColumn("turn", turn)
         .where(F.col("turn") <= 2 * max_rows)
-        .join(sizes.where("size > 0"), "doc_id")
+        .distinct()
+        .join(sizes.where("size > 0"), list(on))
         .select("turn", "key", "label", "size")
         .distinct()
         .orderBy("turn", "key", "label")

@@ -51,6 +51,23 @@ def test_the_sample_is_bounded_balanced_whole_and_repeatable(spark):
     assert labelled_sample(docs.repartition(3), labels, 100, 305) == (texts[:30], marks[:30])
 
 
+def test_a_much_repeated_row_neither_multiplies_nor_hides_its_class(spark):
+    # Rows from 1000 on repeat the first one.
+    rows = spark.range(300_000).selectExpr("IF(id < 1000, id, 0) AS doc_id")
+    docs = rows.selectExpr("doc_id", "string(doc_id) AS text")
+    labels = rows.selectExpr("doc_id", "doc_id < 12 AS label")
+    texts, marks = labelled_sample(docs, labels, max_rows=100, max_bytes=10_000)
+    assert (len(set(texts)), sum(marks)) == (100, 12)
+
+
+def test_texts_that_share_an_id_teach_only_their_own_language(spark):
+    names = ["aa", "cc"] * 9
+    rows = [(n // 2, prose(n, 40, ALPHABETS[name]), name) for n, name in enumerate(names)]
+    docs = table(spark, rows, "doc_id long, text string, lang string")
+    found = language_id.identify_languages(docs, language_id.fit_languages(docs))
+    assert found.where("lang_pred != lang OR lang_ambiguous").isEmpty()
+
+
 def test_unseen_texts_and_misspellings_are_told_apart(spark, toxicity_model):
     endings = ["NINCOMPOOP!", "dunderhead", "nincompooop", "blockheadedd", "dunderheads"]
     rows = [(1, comment(1000 + n, ending)) for n, ending in enumerate(endings)]
