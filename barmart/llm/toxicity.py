@@ -35,12 +35,14 @@ _DIMENSIONS = 4
 # Large enough for most words to recur in a chunk, small enough to bound its arrays.
 _CHUNK_BYTES = 4 << 20
 
-_EPOCHS = 50
+_EPOCHS = 80
 _EMBEDDING_RATE = 1.0
 _OUTPUT_RATE = 0.2
 _OUTPUT_DECAY = 1e-3
 # The L1 penalty on an embedding, relative to the sampling noise of its gradient.
-_SPARSITY = 0.005
+_SPARSITY = 0.01
+# In the second half of training, a subword with these log-odds pays half the penalty.
+_PROVEN_LOG_ODDS = 50
 
 
 class SubwordBags:
@@ -149,7 +151,9 @@ def train(texts: Sequence[bytes], toxic: Sequence[bool]) -> ToxicityModel:
     """Fit embeddings and softmax jointly by cross-entropy. Without texts, every score is 0.5.
 
     A few words make a text toxic, so the embeddings are kept sparse. Otherwise the model learns
-    its training texts by their rare words.
+    its training texts by their rare words. The penalty then fades for the subwords that withstood
+    it, since shrinking those would leave mildly toxic texts below any useful threshold. The two
+    classes weigh the same, so a score means the same however few toxic texts were labelled.
     """
     table = np.zeros((1 << _BUCKET_BITS, _DIMENSIONS), np.float32)
     output = np.random.default_rng(0).normal(size=(_DIMENSIONS, 2)).astype(np.float32)
@@ -164,18 +168,22 @@ def train(texts: Sequence[bytes], toxic: Sequence[bool]) -> ToxicityModel:
 
 def _descend(model: ToxicityModel, bags: SubwordBags, targets: np.ndarray) -> None:
     count = len(targets)
+    _, classes, class_sizes = np.unique(targets, return_inverse=True, return_counts=True)
+    shares = 1 / (len(class_sizes) * class_sizes[classes])
     frequency = bags.spread(np.full(count, 1 / count))
-    noise = np.sqrt((frequency + 1e-6) / count)
+    penalty = full_penalty = _SPARSITY * np.sqrt((frequency + 1e-6) / count)
     signs = np.array([-1, 1], np.float32)
     embeddings = _Adam(model.embeddings, _EMBEDDING_RATE)
     output, bias = _Adam(model.output, _OUTPUT_RATE), _Adam(model.bias, _OUTPUT_RATE)
-    for _ in range(_EPOCHS):
+    for epoch in range(_EPOCHS):
         per_subword, offset = model.log_odds()
-        errors = (_softmax_share(bags.average(per_subword) + offset) - targets) / count
+        if 2 * epoch >= _EPOCHS:
+            penalty = full_penalty / (1 + abs(per_subword) / _PROVEN_LOG_ODDS)
+        errors = (_softmax_share(bags.average(per_subword) + offset) - targets) * shares
         blame = bags.spread(errors)
         contrast = model.output @ signs
         output.step(np.outer(blame @ model.embeddings, signs) + _OUTPUT_DECAY * model.output)
-        embeddings.step(np.outer(blame, contrast), _SPARSITY * np.outer(noise, abs(contrast)))
+        embeddings.step(np.outer(blame, contrast), np.outer(penalty, abs(contrast)))
         bias.step(errors.sum() * signs)
 
 

@@ -103,7 +103,7 @@ def test_held_out_toxicity(spark, large_market_dir):
     toxic = column(large_market_dir, "labels", "toxic")
     scored = queries.toxicity_scores(spark, large_market_dir).where("held_out").collect()
     outcomes = Counter((toxic.get(row.doc_id), row.predicted) for row in scored)
-    assert outcomes[1, 1] > 3 * outcomes[1, 0]
+    assert outcomes[1, 1] > 9 * outcomes[1, 0]
     assert outcomes[0, 1] < 0.01 * outcomes[0, 0]
 
 
