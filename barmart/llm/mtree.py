@@ -24,6 +24,8 @@ from barmart.runtime import shuffle_width
 _MAX_SQUARED_LENGTH = 2.0**62
 # Bounds are widened by this share of the distances, so that rounding never prunes a tie.
 _SLACK = 1e-6
+# Fewer queries than this do not repay building a shard's tree once more.
+_SMALLEST_BLOCK = 1024
 
 
 @dataclass
@@ -127,7 +129,7 @@ def top_inner_products(
     vectors: DataFrame,
     k: int,
     shard_rows: int = 16_384,
-    block_queries: int = 1024,
+    block_queries: int = 16_384,
 ) -> DataFrame:
     """Each query's ``k`` best ``vectors``: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
@@ -136,7 +138,7 @@ def top_inner_products(
     with zeros. A repeated query is asked once, while a repeated vector is found as often as it is
     stored.
 
-    Vectors are hashed into shards of about ``shard_rows`` and queries into blocks of about
+    Vectors are hashed into shards of about ``shard_rows`` and queries into blocks of up to about
     ``block_queries``. A task searches one shard for one block, so its memory is bounded.
     """
     if k < 1:
@@ -145,24 +147,34 @@ def top_inner_products(
     vectors = vectors.selectExpr(*columns).dropna()
     queries = queries.selectExpr(*columns).dropna().distinct()
     shards = math.ceil(vectors.count() / shard_rows) or 1
-    blocks = math.ceil(queries.count() / block_queries) or 1
+    width = shuffle_width(vectors.sparkSession)
+    blocks = block_count(queries.count(), block_queries, tasks_per_shard=width / shards)
     shard, block = f"pmod(xxhash64(vec_id), {shards})", f"pmod(xxhash64(vec_id), {blocks})"
     tiles = vectors.selectExpr(
         "*", "false AS asks", f"{shard} AS shard", f"explode(sequence(0L, {blocks - 1})) AS block"
     ).union(queries.selectExpr("*", "true", f"explode(sequence(0L, {shards - 1}))", block))
+    # Tiles are dealt out in turn. Hashing them would give some tasks several and others none.
+    tasks = min(width, shards * blocks)
+    tiles = tiles.withColumn("task", F.expr(f"int((shard * {blocks} + block) % {tasks})"))
 
     def search_tile(tile: pa.Table) -> pa.Table:
         return _search_tile(tile, k)
 
     found = (
-        tiles.repartition(shuffle_width(vectors.sparkSession), "shard", "block")
-        .groupBy("shard", "block")
+        tiles.repartitionById(tasks, "task")
+        .groupBy("task", "shard", "block")
         .applyInArrow(search_tile, "query_id long, vec_id long, score long")
     )
     ranked = top_rows(found, ["query_id"], "score DESC, vec_id", k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
+def block_count(queries: int, block_queries: int, tasks_per_shard: float) -> int:
+    """The fewest blocks that fit in a task and occupy all tasks. Each copies all vectors."""
+    occupying = min(tasks_per_shard, queries / _SMALLEST_BLOCK)
+    return math.ceil(max(queries / block_queries, occupying, 1))
+
+
 def _search_tile(tile: pa.Table, k: int) -> pa.Table:
     ids, asks = tile["vec_id"].to_numpy(), tile["asks"].to_numpy()
     lengths = pc.list_value_length(tile["vector"]).to_numpy()

@@ -5,8 +5,8 @@ import math
 import numpy as np
 import pytest
 
-from barmart.llm.mtree import MTree, quantised, top_inner_products
-from tests.compare import assert_rows
+from barmart.llm.mtree import MTree, block_count, quantised, top_inner_products
+from tests.compare import assert_rows, plan_of
 from tests.llm.corpus import table, with_clashes
 
 COLUMNS = "vec_id long, vector array<long>"
@@ -51,6 +51,18 @@ def test_shards_and_blocks_lose_nothing_though_a_third_are_copies(spark):
     assert_rows(found, expected)
 
 
+def test_vectors_are_copied_only_to_bound_a_task_or_to_occupy_an_idle_one():
+    assert block_count(1_000_000, 20_000, tasks_per_shard=0.1) == 50
+    assert block_count(1_000_000, 20_000, tasks_per_shard=80) == 80
+    assert block_count(500, 20_000, tasks_per_shard=80) == block_count(0, 20_000, 80) == 1
+
+
+def test_tiles_are_dealt_out_once_and_not_hashed_again(spark):
+    rows = table(spark, [(n, [n, 1]) for n in range(40)], COLUMNS)
+    plan = plan_of(top_inner_products(rows, rows, 2, shard_rows=20, block_queries=20)).lower()
+    assert "shufflepartitionidpassthrough" in plan and "hashpartitioning(task" not in plan
+
+
 def test_odd_vectors(spark):
     rows = [
         (0, [1.0, -0.25]),
