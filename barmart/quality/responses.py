@@ -99,10 +99,11 @@ def coverage(payloads: DataFrame, watchlists: DataFrame) -> DataFrame:
 def revisions(payloads: DataFrame) -> DataFrame:
     """The bars 'added', 'changed' or 'removed' between a ticker's consecutive snapshots.
 
-    Only the time span that both snapshots cover is compared. A ticker has at most one snapshot
-    per run, and each pair is compared in the task that holds it, so single bars are not shuffled.
+    Only the time span that both snapshots cover is compared. Runs are paired by their dates alone,
+    so a ticker's snapshots spread over tasks. Each pair is compared in the task that holds it, and
+    single bars are not shuffled.
     """
-    overlapping = _overlapping_bars(intake.snapshots(intake.screen_payloads(payloads)))
+    overlapping = _overlapping_bars(materialize(intake.snapshots(intake.screen_payloads(payloads))))
     values = [*PRICES, "volume"]
     sides = overlapping.groupBy(*_SNAPSHOT_PAIR, "ts").agg(
         *(F.expr(f"max(IF(is_old, {value}, NULL)) AS old_{value}") for value in values),
@@ -126,16 +127,14 @@ def revisions(payloads: DataFrame) -> DataFrame:
 
 def _overlapping_bars(snapshots: DataFrame) -> DataFrame:
     """The bars of each snapshot and of the one before (``is_old``), where both have coverage."""
-    by_run = "(PARTITION BY ticker ORDER BY run_date)"
-    pairs = snapshots.selectExpr(
-        "ticker",
-        "run_date",
-        "bars AS newer",
-        f"lag(run_date) OVER {by_run} AS previous_run_date",
-        f"lag(bars) OVER {by_run} AS older",
-    )
+    previous = "lag(run_date) OVER (PARTITION BY ticker ORDER BY run_date) AS previous_run_date"
+    newer = snapshots.selectExpr("ticker", "run_date", "bars AS newer")
+    older = snapshots.selectExpr("ticker", "run_date AS previous_run_date", "bars AS older")
+    # Bars are far larger in memory than in Parquet, by whose size Spark would choose to broadcast.
     return (
-        pairs.where("older IS NOT NULL")
+        snapshots.selectExpr("ticker", "run_date", previous)
+        .join(older.hint("merge"), ["ticker", "previous_run_date"])
+        .join(newer.hint("merge"), ["ticker", "run_date"])
         .selectExpr(
             *_SNAPSHOT_PAIR,
             "greatest(array_min(older.ts), array_min(newer.ts)) AS since",

@@ -191,3 +191,11 @@ def test_filters_neither_repeat_the_parse_nor_stay_above_it(spark, market_dir):
 def test_no_product_joins_single_partitions_or_row_wise_python(spark, market_dir, query):
     plan = plan_of(query(spark, market_dir))
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|BatchEvalPython", plan)
+
+
+def test_no_window_gathers_the_bars_of_all_snapshots_of_a_ticker(spark, market_dir):
+    plan = QUERIES["snapshot_revisions"](spark, market_dir)._jdf.queryExecution().executedPlan()
+    steps = plan.toString().splitlines()
+    windows = [step for step in steps if "Window [" in step]
+    assert windows and not any("bars#" in step for step in windows)
+    assert not any("Exchange" in step and "ts#" in step for step in steps)
