@@ -9,6 +9,8 @@ Sizes are counted in words: runs of anything but ASCII white space. Documents ar
 source misses its target by at most half a document. A null source is a source like any other.
 Null and empty texts have size 0 and are never taken. Rows that repeat id, source and text are taken
 together, as if they were one longer document.
+
+Sources, their schedules and their targets are tables, so every web host can be a source of its own.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -18,32 +20,40 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
+from barmart.functions.vectors import to_matrix
 from barmart.llm.arrays import expand, list_array
 from barmart.llm.frames import TEXTS_PER_SHARD, pack, stored, unpack, with_offset
 from barmart.operators.skew import salted_join
 from barmart.runtime import small_frame
 
-# Sources and their schedules are configuration that every task holds. More are refused.
-MAX_SOURCES = 100_000
-
+_WEIGHTS = ArrayType(DoubleType())
 _PLAN = """key string, size long, count long, source_size long, target double,
     positions array<long>"""
 
 
-def capped_shares(weights: np.ndarray, caps: np.ndarray, budget: float) -> np.ndarray:
-    """Share ``budget`` by ``weights``; what exceeds a cap goes to the others, again by weight."""
-    shares = np.zeros(len(weights))
-    open_ = weights > 0
-    while open_.any():
-        shares[open_] = (budget - shares[~open_].sum()) * weights[open_] / weights[open_].sum()
-        full = shares > caps
-        if not full.any():
-            break
-        shares[full] = caps[full]
-        open_ &= ~full
-    return shares
+def _steady_sum(terms: Column) -> Column:
+    """A sum of doubles that does not depend on their order, so that reruns agree."""
+    return F.coalesce(F.sum(terms.cast("decimal(38, 18)")).cast("double"), F.lit(0.0))
+
+
+def capped_shares(claims: DataFrame, budget: float) -> DataFrame:
+    """Add each claim's ``share`` of ``budget``, by its ``weight`` and up to its ``cap``.
+
+    What exceeds a cap goes to the others, again by weight. Each pass over ``claims`` raises the
+    share per unit of weight by what the full ones leave, until no further claim fills.
+    """
+    weight, cap = F.col("weight"), F.col("cap")
+    per_weight, full_before = 0.0, None
+    while True:
+        full = weight * per_weight > cap
+        full_now, spent, open_weight = claims.agg(
+            F.count_if(full), _steady_sum(F.when(full, cap)), _steady_sum(F.when(~full, weight))
+        ).first()
+        if full_now == full_before or not open_weight:
+            return claims.withColumn("share", F.least(cap, weight * per_weight))
+        per_weight, full_before = max(per_weight, (budget - spent) / open_weight), full_now
 
 
 class Demand:
@@ -55,16 +65,6 @@ class Demand:
         pieces = (rates[:, 1:] + rates[:, :-1]) * self._step / 2
         self._by_knot = np.pad(np.cumsum(pieces, axis=1), ((0, 0), (1, 0)))
 
-    @property
-    def totals(self) -> np.ndarray:
-        """Each source's demand over the whole of training."""
-        return self._by_knot[:, -1]
-
-    def scaled_to(self, totals: np.ndarray) -> "Demand":
-        """Schedules of the same shapes that integrate to ``totals``."""
-        factors = np.divide(totals, self.totals, out=np.zeros(len(totals)), where=self.totals > 0)
-        return Demand(self._rates * factors[:, None])
-
     def progress_at(self, sources: np.ndarray, words: np.ndarray) -> np.ndarray:
         """When each of ``sources`` has demanded so many ``words``, which are more than none."""
         piece = (self._by_knot[sources, 1:-1] < words[:, None]).sum(axis=1)
@@ -133,65 +133,104 @@ class SizedCorpus:
         self._units = stored(
             sized.groupBy(*sized.columns).count().selectExpr("*", "size * count AS words")
         )
-        totals = self._units.groupBy("source").sum("words")
-        found = totals.orderBy(F.asc_nulls_last("source")).limit(MAX_SOURCES + 1).collect()
-        if len(found) > MAX_SOURCES:
-            raise ValueError(f"A mix takes at most {MAX_SOURCES} sources; group them first.")
-        self.source_sizes: dict[str | None, int] = dict(found)
-        """The words of each source, by code point and null last."""
+        self.sources = stored(
+            self._units.groupBy("source").agg(
+                F.sum("words").alias("source_size"), F.count("*").alias("count")
+            )
+        )
+        """Each ``source``, with its words (``source_size``) and its ``count`` of distinct rows."""
 
     def plan(
         self,
-        schedules: Mapping[str | None, Sequence[float]],
+        schedules: Mapping[str | None, Sequence[float]] | DataFrame,
         budget: float,
         max_epochs: float = 1.0,
     ) -> Curriculum:
         """Spread ``budget`` words over training, using no source more than ``max_epochs`` times.
 
         A schedule lists a source's weights at evenly spaced points from the start of training to
-        its end; all have the same length of two or more. A source without one is not used.
+        its end; all have the same length of two or more. A source without one is not used. Many
+        schedules are better given as a table of ``source`` and ``weights``.
         """
-        knots = {len(schedule) for schedule in schedules.values()} or {2}
-        if len(knots) > 1 or min(knots) < 2 or any(min(own) < 0 for own in schedules.values()):
-            raise ValueError("Schedules need equally many weights: two or more, none negative.")
-        weights = np.zeros((len(self.source_sizes), *knots))
-        for number, source in enumerate(self.source_sizes):
-            weights[number] = schedules.get(source, 0)
-        sizes = np.array(list(self.source_sizes.values()), np.int64)
-        wanted = Demand(weights)
-        targets = capped_shares(wanted.totals, max_epochs * sizes, budget)
-        demand = wanted.scaled_to(targets)
+        schedules = self._schedule_table(schedules)
+        knots = _knot_count(schedules)
+        targets = stored(self._targets(schedules, knots, budget, max_epochs))
+        overall = _overall_demand(targets, knots)
 
         def assign_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_positions(batch, sizes, targets, demand) for batch in batches)
+            return (_positions(batch, overall) for batch in batches)
 
-        plan = self._supply().mapInArrow(assign_positions, _PLAN)
+        plan = self._supply(targets).mapInArrow(assign_positions, _PLAN)
         return Curriculum(self._docs, stored(plan), self._seed)
 
-    def _supply(self) -> DataFrame:
-        """All documents in a line, source after source, each with the words before it."""
-        numbers = small_frame(
-            self._docs.sparkSession,
-            enumerate(self.source_sizes),
-            StructType.fromDDL("number int").add("name", self._units.schema["source"].dataType),
+    def _schedule_table(self, schedules: Mapping | DataFrame) -> DataFrame:
+        columns = StructType([self.sources.schema["source"]]).add("weights", _WEIGHTS)
+        if isinstance(schedules, Mapping):
+            return small_frame(self._docs.sparkSession, schedules.items(), columns)
+        return schedules.to(columns)
+
+    def _targets(
+        self, schedules: DataFrame, knots: int, budget: float, max_epochs: float
+    ) -> DataFrame:
+        """Each source's ``target``, and its schedule scaled to ``rates`` that integrate to that."""
+        trapezoids = f"""(aggregate(weights, 0D, (total, own) -> total + own)
+                          - (weights[0] + weights[{knots - 1}]) / 2) / {knots - 1}"""
+        claims = stored(
+            self.sources.join(schedules.toDF("name", "weights"), F.expr("source <=> name"), "left")
+            .withColumn("weights", F.expr(f"coalesce(weights, array_repeat(0D, {knots}))"))
+            .withColumn("weight", F.expr(trapezoids))
+            .withColumn("cap", F.col("source_size") * float(max_epochs))
         )
-        numbered = self._units.join(F.broadcast(numbers), F.expr("source <=> name"))
-        return with_offset(numbered.drop("source", "name"), ["number", "key"], "words")
+        rates = "transform(weights, own -> own * coalesce(try_divide(share, weight), 0D)) AS rates"
+        return capped_shares(claims, budget).selectExpr(
+            "source", "source_size", "share AS target", rates
+        )
+
+    def _supply(self, targets: DataFrame) -> DataFrame:
+        """Every document beside its source's target, with the words ``before`` it in the source."""
+        line = with_offset(self._units, ["source", "key"], "words")
+        starts = with_offset(targets, ["source"], "source_size").toDF(*targets.columns, "start")
+        # Inside a struct, the null source is a join key like any other.
+        line, starts, counts = (
+            rows.withColumn("source", F.struct("source")) for rows in (line, starts, self.sources)
+        )
+        joined = salted_join(line, starts, ["source"], ["key"], counts=counts)
+        return joined.withColumn("before", F.expr("offset - start")).drop("source")
+
+
+def _knot_count(schedules: DataFrame) -> int:
+    """How many weights each of the ``schedules`` has, after checking that all are usable."""
+    usable = "forall(weights, own -> own >= 0 AND own < double('infinity')) IS TRUE"
+    knots, sound = schedules.selectExpr(
+        "max(array_size(weights))",
+        f"""every({usable}) AND min(array_size(weights)) = greatest(max(array_size(weights)), 2)
+            AND count(*) = count(DISTINCT struct(source))""",
+    ).first()
+    if sound is False:
+        raise ValueError(
+            "Schedules need different sources and equally many weights: two or more, all finite "
+            "and none negative."
+        )
+    return knots or 2
 
 
-def _positions(
-    units: pa.RecordBatch, sizes: np.ndarray, targets: np.ndarray, demand: Demand
-) -> pa.RecordBatch:
+def _overall_demand(targets: DataFrame, knots: int) -> Demand:
+    """The demand of all sources as that of a single one."""
+    by_knot = targets.select(F.posexplode("rates").alias("knot", "rate")).groupBy("knot")
+    totals = dict(by_knot.agg(_steady_sum(F.col("rate"))).collect())
+    return Demand(np.array([[totals.get(knot, 0.0) for knot in range(knots)]]))
+
+
+def _positions(units: pa.RecordBatch, overall: Demand) -> pa.RecordBatch:
     """Take a document in each epoch in which its middle lies within its source's target."""
-    source, offset, words = (units[name].to_numpy() for name in ("number", "offset", "words"))
-    size, target = sizes[source], targets[source]
-    middle = offset - (np.cumsum(sizes) - sizes)[source] + words / 2
+    size, target, before, words = (
+        units[name].to_numpy() for name in ("source_size", "target", "before", "words")
+    )
+    middle = before + words / 2
     epochs = np.ceil((target - middle) / np.maximum(size, 1)).astype(np.int64)
     epochs = np.where(words > 0, np.maximum(epochs, 0), 0)
     unit, epoch = expand(epochs)
-    due = demand.progress_at(source[unit], middle[unit] + epoch * size[unit])
-    positions = list_array(np.rint(demand.words_by(due)).astype(np.int64), epochs)
-    return pa.RecordBatch.from_pydict(
-        {name: units[name] for name in ("key", "size", "count")}
-        | {"source_size": size, "target": target, "positions": positions}
-    )
+    due = Demand(to_matrix(units["rates"])).progress_at(unit, middle[unit] + epoch * size[unit])
+    positions = list_array(np.rint(overall.words_by(due)).astype(np.int64), epochs)
+    kept = units.select(["key", "size", "count", "source_size", "target"])
+    return kept.append_column("positions", positions)

@@ -1,18 +1,19 @@
 """The settings with which the ready-made queries and the corpus pipeline run the operators."""
 
 import os
-from itertools import cycle
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barmart.llm.bpe import Vocabulary
+from barmart.llm.frames import with_offset
 from barmart.llm.mixing import Curriculum, SizedCorpus
 
 TOXICITY_THRESHOLD = 0.7
 
 # Weights at the start, middle and end of training, whose integrals are 5, 2 and 1: the heaviest
 # sources lead, and the lightest fade in.
-_SCHEDULES = ((6.0, 5.0, 4.0), (1.5, 2.5, 1.5), (0.5, 0.5, 2.5))
+_SCHEDULES = [[6.0, 5.0, 4.0], [1.5, 2.5, 1.5], [0.5, 0.5, 2.5]]
 
 
 def standard_curriculum(docs: DataFrame) -> Curriculum:
@@ -21,8 +22,13 @@ def standard_curriculum(docs: DataFrame) -> Curriculum:
     Sources take the three schedules in turn, by code point and null last.
     """
     corpus = SizedCorpus(docs)
-    schedules = dict(zip(corpus.source_sizes, cycle(_SCHEDULES)))
-    return corpus.plan(schedules, budget=1.5 * sum(corpus.source_sizes.values()), max_epochs=2)
+    sources = corpus.sources.selectExpr("source", "source IS NULL AS unnamed", "1L AS turns")
+    turn = (F.col("offset") % len(_SCHEDULES)).cast("int")
+    schedules = with_offset(sources, ["unnamed", "source"], "turns").select(
+        "source", F.lit(_SCHEDULES)[turn].alias("weights")
+    )
+    words = corpus.sources.agg(F.sum("source_size")).first()[0] or 0
+    return corpus.plan(schedules, budget=1.5 * words, max_epochs=2)
 
 
 def standard_vocabulary(folder: str | None = None) -> Vocabulary:
