@@ -47,6 +47,8 @@ _NEVER_ASSIGNED = "\uffff"
 
 # An encoder that remembers more pieces and pairs than this starts afresh.
 _MEMO_ENTRIES = 1_000_000
+# With its ids, a long piece takes the memory of one more entry for every so many bytes.
+_BYTES_PER_ENTRY = 32
 
 
 @dataclass(frozen=True)
@@ -106,11 +108,11 @@ class BacktrackingEncoder:
         self._longest_token = _Memo(self._find_longest_token)
         # Before the first token stands an empty one, compatible with all that merging can produce.
         self._start = self._longest_token[""] = _Token("", 0, b"", None, {})
-        self._pieces, self._pair_count = _Memo(self._encode_piece), 0
+        self._pieces, self._entries = _Memo(self._encode_piece), 0
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as packed 32-bit integers."""
-        if len(self._pieces) + self._pair_count > _MEMO_ENTRIES:
+        if self._entries > _MEMO_ENTRIES:
             self._forget()
         return b"".join(map(self._pieces.__getitem__, self._split(text)))
 
@@ -128,6 +130,7 @@ class BacktrackingEncoder:
 
     def _encode_piece(self, text: str) -> bytes:
         piece = text if text.isascii() else text.encode().decode("latin-1")
+        self._entries += 1 + len(piece) // _BYTES_PER_ENTRY
         longest_token, longest_match = self._longest_token, self._automaton.longest_prefix
         if piece in self._ranks:
             return longest_token[piece].packed_id
@@ -149,7 +152,7 @@ class BacktrackingEncoder:
         return b"".join([token.packed_id for token in earlier]) + last.packed_id
 
     def _compatible(self, left: str, right: str) -> bool:
-        self._pair_count += 1
+        self._entries += 1
         return self._merge(left + right) == ([left, right] if left else [right])
 
     def _merge(self, piece: str) -> list[str]:

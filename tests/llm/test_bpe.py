@@ -1,6 +1,7 @@
 """The backtracking encoder against tiktoken, and exact round trips."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -59,6 +60,19 @@ def test_ranks_in_any_order_with_unreachable_tokens(seed):
         assert ours(text) == theirs(text)
 
 
+def test_long_pieces_do_not_pile_up_in_memory(monkeypatch):
+    monkeypatch.setattr(bpe, "_MEMO_ENTRIES", 200)
+    encode = backtracking_encoder(bpe.Vocabulary(BYTES))
+    tracemalloc.start()
+    try:
+        for size in range(2000, 2060):
+            assert encode("a" * size) == [ord("a")] * size
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert held < 200_000
+
+
 def test_odd_rows_round_trip(spark, vocabulary):
     texts = [None, "", "<|endoftext|>", "naïve 😀\0\r\n", "a" * 50_001, prose("long", 20_000)]
     docs = documents(spark, [*enumerate(texts), (None, "twice"), (None, "twice")])
