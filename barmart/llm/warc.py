@@ -191,24 +191,38 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-            for pages in _read_file(uri, entry["file"], entry["records"]):
+            for pages in _read_file(uri, entry["file"], entry["sha256"]):
                 yield pa.RecordBatch.from_pylist(pages, schema)
 
     manifest = read_manifest(spark, folder).repartitionByRange(shuffle_width(spark), "file")
     return manifest.mapInArrow(read_files, _PAGE_COLUMNS)
 
 
-def _read_file(uri: str, name: str, expected: int) -> Iterator[list[dict]]:
+class _HashedStream:
+    """A stream that keeps a ``digest`` of all that has been read from it."""
+
+    def __init__(self, stream: pa.NativeFile):
+        self._stream, self.digest = stream, hashlib.sha256()
+
+    def read(self, size: int) -> bytes:
+        data = self._stream.read(size)
+        self.digest.update(data)
+        return data
+
+
+def _read_file(uri: str, name: str, sha256: str) -> Iterator[list[dict]]:
+    """A file's pages in batches. Its digest also covers the headers, which no record's does."""
     files, folder = _file_system(uri)
-    pages, size, found = [], 0, 0
+    pages, size = [], 0
     with files.open_input_stream(f"{folder}/{name}", None, buffer_size=1 << 20) as stream:
-        for headers, block in read_records(gzip.GzipFile(fileobj=stream, mode="rb")):
+        hashed = _HashedStream(stream)
+        for headers, block in read_records(gzip.GzipFile(fileobj=hashed, mode="rb")):
             if headers["warc-type"] in ("response", "revisit"):
                 pages.append(describe_page(headers, block) | {"file": name})
-                size, found = size + len(block), found + 1
+                size += len(block) + _HEADER_BYTES
             if size >= _BATCH_BYTES:
                 yield pages
                 pages, size = [], 0
-    if found != expected:
-        raise CorruptArchiveError(f"{name} holds {found} records, not the manifest's {expected}.")
+    if hashed.digest.hexdigest() != sha256:
+        raise CorruptArchiveError(f"{name} is not the file that the manifest lists.")
     yield pages

@@ -90,11 +90,15 @@ def test_an_archive_exists_only_once_its_manifest_is_committed(spark, tmp_path):
         write_warc(pages, folder)
 
 
-def test_damage_is_noticed(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("written", "found", "complaint"),
+    [(b"origin", b"ORIGIN", "Damaged record"), (b"Page-ID: 1", b"Page-ID: 2", "manifest lists")],
+)
+def test_damage_is_noticed(spark, tmp_path, written, found, complaint):
     write_warc(table(spark, [(1, "http://a", "original")], COLUMNS), str(tmp_path))
     (path,) = tmp_path.glob("*.warc.gz")
     # Deliberately corrupted for the test.
-    damaged = gzip.decompress(path.read_bytes()).replace(b"origin", b"ORIGIN")
+    damaged = gzip.decompress(path.read_bytes()).replace(written, found)
     path.write_bytes(gzip.compress(damaged))
-    with pytest.raises(Exception, match="Damaged record"):
+    with pytest.raises(Exception, match=complaint):
         read_warc(spark, str(tmp_path)).collect()
