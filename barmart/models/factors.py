@@ -1,7 +1,9 @@
 """The common factors behind all tickers' daily returns: a truncated singular value decomposition.
 
-The matrix has a row per ticker and a column per date. Tasks sum their rows' contributions to the
-date-by-date Gram matrix, whose size depends on the calendar alone; only that is decomposed locally.
+The matrix has a row per ticker and a column per date. Its date-by-date Gram matrix is never formed:
+each pass over the tickers multiplies it with a fixed number of directions, so memory grows only in
+proportion to the dates. Directions improve as in Knyazev, "Toward the Optimal Preconditioned
+Eigensolver" (2001).
 """
 
 from collections.abc import Iterator
@@ -17,6 +19,10 @@ from barmart.functions.vectors import to_arrays, to_matrix
 from barmart.runtime import distinct_dates, materialize, small_frame
 from barmart.schemas import DATE, DOUBLE, schema
 
+# Factors are final when their residuals fall below this share of the largest eigenvalue.
+_TOLERANCE = 1e-12
+_MAX_PASSES = 200
+
 
 class Factors(NamedTuple):
     """A fitted factor model. Factors are numbered from 1, strongest first."""
@@ -27,13 +33,17 @@ class Factors(NamedTuple):
     """Each ticker with its ``loading_N`` and the share ``explained_N`` by the first N factors."""
 
 
-def fit_factors(core: DataFrame, rank: int = 3, min_returns: int = 30) -> Factors:
-    """The ``rank`` factors that best reproduce the tickers' returns, neither centred nor scaled."""
+def fit_factors(
+    core: DataFrame, rank: int = 3, min_returns: int = 30, spare_directions: int = 61
+) -> Factors:
+    """The ``rank`` factors that best reproduce the tickers' returns, neither centred nor scaled.
+
+    More ``spare_directions`` take more memory and fewer passes; they do not change the result.
+    """
     dates = distinct_dates(core, "day")
     vectors = materialize(moving_vectors(close_returns(core), dates, min_returns))
-    _, directions = np.linalg.eigh(_gram_matrix(vectors, len(dates)))
+    strongest = strongest_directions(vectors, len(dates), rank, rank + spare_directions)
     factors = np.zeros((len(dates), rank))
-    strongest = directions[:, ::-1][:, :rank]
     factors[:, : strongest.shape[1]] = strongest
 
     numbers = range(1, rank + 1)
@@ -66,13 +76,36 @@ def fit_factors(core: DataFrame, rank: int = 3, min_returns: int = 30) -> Factor
     return Factors(series, loadings)
 
 
-def _gram_matrix(vectors: DataFrame, size: int) -> np.ndarray:
+def strongest_directions(vectors: DataFrame, size: int, rank: int, block: int) -> np.ndarray:
+    """The first ``rank`` right singular vectors of the rows ``returns``, each of length ``size``.
+
+    A pass searches the span of the best ``block`` directions, their residuals and those of the pass
+    before. One pass is therefore enough for up to three times ``block`` dates.
+    """
+    span = np.random.default_rng(0).standard_normal((size, 3 * block))
+    for _ in range(_MAX_PASSES):
+        basis, _ = np.linalg.qr(span)
+        image = _gram_product(vectors, basis)
+        strengths, rotation = np.linalg.eigh(basis.T @ image)
+        strengths, rotation = strengths[::-1][:block], rotation[:, ::-1][:, :block]
+        best = basis @ rotation
+        residuals = image @ rotation - best * strengths
+        errors = np.abs(residuals[:, :rank]).max(initial=0)
+        if size <= 3 * block or errors <= _TOLERANCE * strengths[0]:
+            return best[:, :rank]
+        span = np.hstack([best, residuals, span[:, :block]])
+    raise ArithmeticError(f"The factors did not settle in {_MAX_PASSES} passes.")
+
+
+def _gram_product(vectors: DataFrame, directions: np.ndarray) -> np.ndarray:
+    """The Gram matrix of the rows ``returns`` times ``directions``, summed over the tasks."""
+
     def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, size))
+        total = np.zeros(directions.shape)
         for batch in batches:
             matrix = to_matrix(batch["returns"])
-            total += matrix.T @ matrix
-        rows, columns = np.nonzero(np.tril(total))
+            total += matrix.T @ (matrix @ directions)
+        rows, columns = np.nonzero(total)
         yield pa.record_batch({"i": rows, "j": columns, "product": total[rows, columns]})
 
     cells = (
@@ -83,6 +116,6 @@ def _gram_matrix(vectors: DataFrame, size: int) -> np.ndarray:
         .toArrow()
     )
     rows, columns, products = (column.to_numpy() for column in cells.columns)
-    gram = np.zeros((size, size))
-    gram[rows, columns] = gram[columns, rows] = products
-    return gram
+    image = np.zeros(directions.shape)
+    image[rows, columns] = products
+    return image

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barmart.models import clusters, forecasts, queries
+from barmart.models import clusters, factors, forecasts, queries
 from barmart.sources.inputs import read_core_history
 from tests.compare import assert_rows, return_matrix, rows_of, sql_frame
 from tests.samples import bar, core_frame, frame, on, price_path
@@ -106,6 +106,16 @@ def test_factors_explain_as_much_as_a_full_decomposition(spark, data_dir, tmp_pa
     assert loadings.to_numpy() @ series.T == pytest.approx(best, abs=1e-9)
 
 
+def test_factors_of_a_history_much_longer_than_the_directions_searched(spark):
+    chance = np.random.default_rng(0)
+    common = chance.normal(size=(80, 3)) * [3, 2, 1] @ chance.normal(size=(3, 5000))
+    matrix = common + chance.normal(size=common.shape)
+    vectors = spark.createDataFrame([(row,) for row in matrix.tolist()], "returns ARRAY<DOUBLE>")
+    found = factors.strongest_directions(vectors, size=5000, rank=3, block=8)
+    exact = np.linalg.svd(matrix, full_matrices=False).Vh[:3]
+    assert np.abs(found.T * np.sign(np.diag(exact @ found))[:, None] - exact).max() < 1e-9
+
+
 def test_anomaly_scores_are_mahalanobis_distances(spark, data_dir):
     days = sql_frame("kept_history", data_dir)
     values = days[["day_open", "day_close", "high", "low", "day_volume"]]
