@@ -1,13 +1,23 @@
-"""Stopping a job at a chosen write, as a lost machine would, and barring it from some files."""
+"""What lost machines do to a job: a stop at a write, missing shuffle output, unreadable files."""
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from threading import Event
 from unittest import mock
 
 import pytest
+from pyspark.sql import SparkSession
 
 from barmart.sources.tables import Table
+from tests.compare import session_settings
+
+# More tasks than cores, so that a loss finds some tasks of a stage done and others not yet begun.
+_MANY_TASKS = {
+    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 @contextmanager
@@ -33,6 +43,31 @@ def stopping_at(table_name: str, after_clearing: bool = False) -> Iterator[None]
             yield
 
 
+@contextmanager
+def losing_shuffle_output(spark: SparkSession, every: int = 3) -> Iterator[None]:
+    """Report the machine as lost, with all its shuffle files, in the middle of ``every`` nth job."""
+    context, status = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    host = context.env().blockManager().blockManagerId().host()
+    finished, struck = Event(), set()
+
+    def strike() -> None:
+        while not finished.wait(0.005):
+            due = {job for job in status.getActiveJobsIds() if job % every == 0} - struck
+            stages = map(status.getStageInfo, status.getActiveStageIds() if due else ())
+            if any(stage and stage.numCompletedTasks for stage in stages):
+                context.dagScheduler().workerRemoved("worker", host, "simulated loss")
+                struck.update(due)
+
+    with session_settings(spark, _MANY_TASKS), ThreadPoolExecutor(1) as pool:
+        striker = pool.submit(strike)
+        try:
+            yield
+        finally:
+            finished.set()
+    striker.result()
+    assert struck
+
+
 @contextmanager
 def unreadable(folder: str) -> Iterator[None]:
     """Make any read of the Parquet files under ``folder`` fail for the block."""
