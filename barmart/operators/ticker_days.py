@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barmart.functions.times import day_of, on_days
 from barmart.operators.bars import complete_bars, without_repeats
 from barmart.operators.skew import MAX_HOT_KEYS, salted_join
-from barmart.runtime import materialize
+from barmart.runtime import materialize, width_for
 from barmart.schemas import BAR, TICKER_DAY
 
 # A day has 1,440 minutes. A ticker with this many rows on one day counts as busy.
@@ -22,27 +22,39 @@ Transform = Callable[[DataFrame], DataFrame]
 
 
 class Routes(NamedTuple):
-    """The complete bars of an archive's ordinary and busy tickers; None for an unused route."""
+    """The complete bars of an archive's ordinary and busy tickers; None for an unused route.
+
+    ``width`` is the number of partitions that a shuffle of these bars needs.
+    """
 
     ordinary: DataFrame | None
     busy: DataFrame | None
+    width: int
 
     @classmethod
     def of(cls, bars: DataFrame) -> "Routes":
         """Find the busy tickers by a count over two columns. If too many to list, all are busy."""
         sizes = bars.groupBy("ticker", day_of("ts")).count()
-        found = sizes.where(f"count > {BUSY_ROWS_PER_DAY}").select("ticker").distinct()
-        busy = [ticker for (ticker,) in found.take(MAX_HOT_KEYS + 1)]
+        totals = (
+            sizes.withColumn("busy", F.col("count") > BUSY_ROWS_PER_DAY)
+            .groupBy("busy", F.expr("IF(busy, ticker, NULL) AS ticker"))
+            # What a busy day holds beyond the limit is mostly repeats, which are never shuffled.
+            .agg(F.expr(f"sum(least(count, {BUSY_ROWS_PER_DAY})) AS rows"))
+            .orderBy("busy")
+            .take(MAX_HOT_KEYS + 2)
+        )
+        busy = [total.ticker for total in totals if total.busy]
+        width = width_for(bars.sparkSession, sum(total.rows for total in totals))
         complete = complete_bars(bars)
         if len(busy) > MAX_HOT_KEYS:
-            return cls(None, complete)
+            return cls(None, complete, width)
         is_busy = F.col("ticker").isin(busy)
-        return cls(complete.where(~is_busy), complete.where(is_busy) if busy else None)
+        return cls(complete.where(~is_busy), complete.where(is_busy) if busy else None, width)
 
     def by_ticker_day(self, transform: Transform, for_busy: Transform | None = None) -> DataFrame:
         """See the function `by_ticker_day`."""
         return self._apply(
-            lambda bars: transform(bars.repartition(*TICKER_DAY)), for_busy or transform
+            lambda bars: transform(bars.repartition(self.width, *TICKER_DAY)), for_busy or transform
         )
 
     def thinned(self) -> DataFrame:
@@ -50,7 +62,7 @@ class Routes(NamedTuple):
         return self._apply(lambda bars: bars.select(*BAR.names, "day"), without_repeats)
 
     def _apply(self, *transforms: Transform) -> DataFrame:
-        routes = zip(transforms, self, strict=True)
+        routes = zip(transforms, (self.ordinary, self.busy), strict=True)
         return _union([transform(bars) for transform, bars in routes if bars is not None])
 
 
@@ -64,7 +76,8 @@ def by_ticker_day(
     """Apply ``transform``, which never mixes tickers, to the complete bars of an archive.
 
     Ordinary tickers are shuffled once, by ticker and day. Every deduplication, grouping and
-    window whose keys include these two then runs in place.
+    window whose keys include these two then runs in place. More bars make more tasks, not
+    larger ones.
 
     Busy tickers would overload a task that way. They go through ``transform`` (or
     ``busy_transform``) unshuffled: its own aggregations merge their repeats in the reading tasks
