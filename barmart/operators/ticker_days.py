@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barmart.functions.times import day_of, on_days
 from barmart.operators.bars import complete_bars, without_repeats
 from barmart.operators.skew import MAX_HOT_KEYS, salted_join
-from barmart.runtime import materialize, width_for
+from barmart.runtime import materialize, sized_shuffle, width_for
 from barmart.schemas import BAR, TICKER_DAY
 
 # A day has 1,440 minutes. A ticker with this many rows on one day counts as busy.
@@ -24,11 +24,12 @@ Transform = Callable[[DataFrame], DataFrame]
 class Routes(NamedTuple):
     """The complete bars of an archive's ordinary and busy tickers; None for an unused route.
 
-    ``width`` is the number of partitions that a shuffle of these bars needs.
+    A shuffle of these bars moves about ``size`` rows and needs ``width`` partitions.
     """
 
     ordinary: DataFrame | None
     busy: DataFrame | None
+    size: int
     width: int
 
     @classmethod
@@ -44,17 +45,19 @@ class Routes(NamedTuple):
             .take(MAX_HOT_KEYS + 2)
         )
         busy = [total.ticker for total in totals if total.busy]
-        width = width_for(bars.sparkSession, sum(total.rows for total in totals))
+        size = sum(total.rows for total in totals)
+        width = width_for(bars.sparkSession, size)
         complete = complete_bars(bars)
         if len(busy) > MAX_HOT_KEYS:
-            return cls(None, complete, width)
+            return cls(None, complete, size, width)
         is_busy = F.col("ticker").isin(busy)
-        return cls(complete.where(~is_busy), complete.where(is_busy) if busy else None, width)
+        return cls(complete.where(~is_busy), complete.where(is_busy) if busy else None, size, width)
 
     def by_ticker_day(self, transform: Transform, for_busy: Transform | None = None) -> DataFrame:
         """See the function `by_ticker_day`."""
         return self._apply(
-            lambda bars: transform(bars.repartition(self.width, *TICKER_DAY)), for_busy or transform
+            lambda bars: transform(sized_shuffle(bars, self.size, TICKER_DAY)),
+            for_busy or transform,
         )
 
     def thinned(self) -> DataFrame:

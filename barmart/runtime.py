@@ -53,6 +53,13 @@ def width_for(spark: SparkSession, rows: int) -> int:
     return max(math.ceil(rows / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
 
 
+def sized_shuffle(rows: DataFrame, count: int, keys: Sequence[str]) -> DataFrame:
+    """Shuffle about ``count`` rows by ``keys``. Those that fit one task are left to the session."""
+    if count <= ROWS_PER_TASK:
+        return rows.repartition(*keys)
+    return rows.repartition(width_for(rows.sparkSession, count), *keys)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the block, those of ``settings`` that the session has not chosen itself."""
