@@ -89,7 +89,7 @@ def summarise(bars: DataFrame, ties: Ties = Ties.EARLIEST, day: date | None = No
     if ties == Ties.EARLIEST:
         summaries = summarise_days(bars)
     else:
-        summaries = _combine_ties(_tied_times(bars), bars, ties)
+        summaries = _combine_ties(_tied_times(bars), bars, ties, shuffle_width(bars.sparkSession))
     # Spark moves this filter down to the scan, except where the other days' peaks are needed.
     return summaries if day is None else summaries.where(F.col("day") == day)
 
@@ -99,7 +99,9 @@ def summarise_archive(archive: DataFrame, ties: Ties = Ties.EARLIEST) -> DataFra
     per_day = summarise_days if ties == Ties.EARLIEST else _tied_times
     routes = Routes.of(archive)
     days = routes.by_ticker_day(lambda bars: per_day(without_repeats(bars)))
-    return days if ties == Ties.EARLIEST else _combine_ties(days, routes.thinned(), ties)
+    if ties == Ties.EARLIEST:
+        return days
+    return _combine_ties(days, routes.thinned(), ties, routes.width)
 
 
 def with_day_statistics(archive: DataFrame) -> DataFrame:
@@ -149,11 +151,16 @@ def extreme_times(bars: DataFrame) -> DataFrame:
     )
 
 
-def peak_volume_matches(bars: DataFrame, days: DataFrame) -> DataFrame:
-    """The times and volumes, each once, that equal the ``max_volume`` of any of a ticker's days."""
+def peak_volume_matches(bars: DataFrame, days: DataFrame, width: int) -> DataFrame:
+    """The times and volumes, each once, that equal the ``max_volume`` of any of a ticker's days.
+
+    They are matched in ``width`` partitions, and returned in as many by ticker and day.
+    """
+    keys = ["ticker", "volume"]
     volumes = bars.select(*TICKER_DAY, "ts", "volume")
-    peaks = days.selectExpr("ticker", "max_volume AS volume")
-    return volumes.join(peaks, ["ticker", "volume"], "semi").distinct()
+    # The bars follow the peaks' partitions. Spark would move the join below a repartition of them.
+    peaks = days.selectExpr("ticker", "max_volume AS volume").repartition(width, *keys)
+    return volumes.join(peaks, keys, "semi").repartition(width, *TICKER_DAY).distinct()
 
 
 def _tied_times(bars: DataFrame) -> DataFrame:
@@ -165,7 +172,7 @@ def _tied_times(bars: DataFrame) -> DataFrame:
     return _unpacked(_aggregate(_beside_extremes(bars), TICKER_DAY, figures))
 
 
-def _combine_ties(days: DataFrame, bars: DataFrame, ties: Ties) -> DataFrame:
+def _combine_ties(days: DataFrame, bars: DataFrame, ties: Ties, width: int) -> DataFrame:
     """One summary for every combination of a day's `_tied_times`.
 
     A flat day multiplies out to very many rows, so they are dealt out to all tasks after the
@@ -173,7 +180,7 @@ def _combine_ties(days: DataFrame, bars: DataFrame, ties: Ties) -> DataFrame:
     """
     if ties == Ties.COMPAT:
         days = materialize(days.drop("max_volume_times"))
-        matches = peak_volume_matches(bars, days)
+        matches = peak_volume_matches(bars, days, width)
         times = _aggregate(matches, TICKER_DAY, {"max_volume_times": "collect_set(ts)"})
         days = days.join(times, TICKER_DAY)
     return (

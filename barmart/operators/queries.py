@@ -77,6 +77,6 @@ def join_peak_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes that older loaders report as volume peaks, and whether each really is one."""
     archive = read_bars(spark, data_dir)
     peaks = complete_bars(archive).groupBy(*TICKER_DAY).agg(F.expr("max(volume) AS max_volume"))
-    days = materialize(peaks)
-    matches = daily.peak_volume_matches(Routes.of(archive).thinned(), days).join(days, TICKER_DAY)
+    days, routes = materialize(peaks), Routes.of(archive)
+    matches = daily.peak_volume_matches(routes.thinned(), days, routes.width).join(days, TICKER_DAY)
     return matches.selectExpr(*TICKER_DAY, "ts", "volume", "volume = max_volume AS own_peak")

@@ -90,3 +90,8 @@ def test_no_task_gets_much_more_than_its_share_of_bars(spark, bars_dir, tasks):
 )
 def test_the_shuffle_by_ticker_and_day_widens_with_the_bars(plans_of, tasks, query):
     assert widths(plans_of(query), "ticker", "day") == {tasks}
+
+
+def test_the_match_of_peak_volumes_widens_with_the_bars(plans_of, tasks):
+    plans = plans_of("daily_summary_compat")
+    assert widths(plans, "ticker", "volume") == widths(plans, "ticker", "day") == {tasks}
