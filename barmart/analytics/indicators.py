@@ -13,7 +13,7 @@ from barmart.analytics.series import as_arrays, closing_days
 from barmart.operators.bars import minute_prices, priced_bars
 from barmart.operators.ordering import in_sequence
 from barmart.operators.ticker_days import by_ticker_day
-from barmart.runtime import materialize
+from barmart.runtime import materialize, width_for
 
 _MACD_LINES = ("ema_12", "ema_26", "macd", "signal_line")
 
@@ -130,4 +130,5 @@ def _decayed_sums(steps: DataFrame, columns: list[str], decay: float) -> DataFra
     )
     so_far = "(PARTITION BY ticker, block ORDER BY step ROWS UNBOUNDED PRECEDING)"
     sums = {c: F.expr(f"scale * (old_{c} + sum({c} / scale) OVER {so_far})") for c in columns}
-    return terms.join(inherited, ["ticker", "block"]).withColumns(sums).select(*steps.columns)
+    blocks = terms.repartition(width_for(steps.sparkSession, steps.count()), "ticker", "block")
+    return blocks.join(inherited, ["ticker", "block"]).withColumns(sums).select(*steps.columns)

@@ -95,3 +95,14 @@ def test_the_shuffle_by_ticker_and_day_widens_with_the_bars(plans_of, tasks, que
 def test_the_match_of_peak_volumes_widens_with_the_bars(plans_of, tasks):
     plans = plans_of("daily_summary_compat")
     assert widths(plans, "ticker", "volume") == widths(plans, "ticker", "day") == {tasks}
+
+
+def test_the_blocks_of_relative_strength_widen_with_the_steps(plans_of, tasks):
+    plans = plans_of("minute_relative_strength")
+    bars = tasks * BARS_PER_TASK
+    steps = bars - bars // (2 * BARS_PER_DAY)
+    # A shuffle straight after an aggregation carries only one total per block.
+    of_steps = re.sub(r"Exchange.*\n.*HashAggregate", "", plans)
+    (width,) = widths(of_steps, "ticker", "block")
+    assert (width - 1) * BARS_PER_TASK < steps <= width * BARS_PER_TASK
+    assert widths(plans, "ticker", "day") == {tasks}
