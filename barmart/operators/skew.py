@@ -23,13 +23,14 @@ def salted_join(
     rows_per_shard: int = 100_000,
     counts: DataFrame | None = None,
     strategy: str | None = None,
+    width: int | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that splits the busy keys of ``many`` over several tasks.
 
     Their rows go to shards by a hash of ``spread_by``, and their partners in ``few`` are copied to
     each shard. Lower ``rows_per_shard`` if the join makes rows much wider or more numerous. A
     caller who already has each key's ``count`` in ``many`` saves a scan by passing ``counts``.
-    ``strategy`` is a join hint for ``few``.
+    ``strategy`` is a join hint for ``few``, and ``width`` the least number of tasks for a shuffle.
     """
     keys = list(keys)
     if counts is None:
@@ -45,6 +46,8 @@ def salted_join(
     every_shard = "explode(sequence(0L, coalesce(_shards, 1) - 1)) AS _shard"
     left = many.join(hot, keys, "left").selectExpr(*many.columns, own_shard)
     right = few.join(hot, keys, "left").selectExpr(*few.columns, every_shard)
+    if width:
+        right = right.repartition(width, *keys, "_shard")
     if strategy:
         right = right.hint(strategy)
     return left.join(right, [*keys, "_shard"], how).drop("_shard")

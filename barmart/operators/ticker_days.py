@@ -108,8 +108,9 @@ def narrow_to(bars: DataFrame, ticker_days: DataFrame) -> DataFrame:
     few = F.broadcast(wanted.where(on_days("day", sparse)))
     parts = [bars.where(on_days("ts", sparse)).join(few, TICKER_DAY, "semi")]
     if full:
-        many = wanted.where(on_days("day", full))
-        parts.append(salted_join(bars.where(on_days("ts", full)), many, TICKER_DAY, ["ts"], "semi"))
+        rest, many = bars.where(on_days("ts", full)), wanted.where(on_days("day", full))
+        width = width_for(bars.sparkSession, rest.count())
+        parts.append(salted_join(rest, many, TICKER_DAY, ["ts"], "semi", width=width))
     return _union(parts)
 
 

@@ -11,7 +11,7 @@ from barmart.operators.bars import complete_bars, with_delay
 from barmart.operators.companies import lookup_changes, unknown_tickers, unusable_edits
 from barmart.operators.core import crowded_days, one_row_per_day
 from barmart.operators.daily import summarise_archive, summarise_days
-from barmart.operators.ticker_days import narrow_to
+from barmart.operators.ticker_days import by_ticker_day, narrow_to
 from barmart.runtime import cached, distinct_dates, materialized
 from barmart.schemas import TICKER_DAY
 from barmart.sources.tables import store
@@ -49,13 +49,17 @@ def restate_late_days(warehouse: Warehouse, archive: DataFrame) -> DataFrame:
 
     Returns their new summaries beside the figures that core held before.
     """
+
+    def summaries_of(complete: DataFrame) -> DataFrame:
+        return summarise_days(
+            with_delay(complete),
+            late_bars=f"count_if(delay_days > {LATE_AFTER_DAYS})",
+            max_delay_days="max(delay_days)",
+        )
+
     bars = complete_bars(archive)
     suspects = bars.where(_DELIVERED_LATE).select(*TICKER_DAY).distinct()
-    summaries = summarise_days(
-        with_delay(narrow_to(bars, suspects)),
-        late_bars=f"count_if(delay_days > {LATE_AFTER_DAYS})",
-        max_delay_days="max(delay_days)",
-    )
+    summaries = by_ticker_day(narrow_to(bars, suspects), summaries_of)
     before = [
         "day_volume AS old_volume",
         "day_close AS old_close",

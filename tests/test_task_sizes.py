@@ -106,3 +106,12 @@ def test_the_blocks_of_relative_strength_widen_with_the_steps(plans_of, tasks):
     (width,) = widths(of_steps, "ticker", "block")
     assert (width - 1) * BARS_PER_TASK < steps <= width * BARS_PER_TASK
     assert widths(plans, "ticker", "day") == {tasks}
+
+
+@pytest.mark.parametrize("broadcast_bytes", [ticker_days.MAX_BROADCAST_BYTES, 0])
+def test_a_restatement_widens_with_the_touched_bars(plans_of, tasks, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(ticker_days, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    plans = plans_of("late_bar_restatement")
+    assert tasks in widths(plans, "ticker", "day")
+    assert not re.search(r"hashpartitioning\(ticker#\d+, ts#", plans)
+    assert widths(plans, "ticker", "day", "_shard") == (set() if broadcast_bytes else {tasks})
