@@ -7,6 +7,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from datetime import date
+from functools import cached_property
 from typing import Protocol
 
 import pyarrow as pa
@@ -14,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmart.operators.ordering import top_rows
-from barmart.runtime import distinct_dates
+from barmart.operators.ticker_days import only_tickers
+from barmart.runtime import distinct_dates, materialize
 from barmart.schemas import TEXT, schema
 
 # A ticker is asked for once, and once more if that gives nothing usable.
@@ -100,8 +102,16 @@ class RecordedPriceSource:
         return cls(payloads, max(distinct_dates(payloads, "run_date"), default=date.today()))
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        """See `PriceSource.answer`."""
+        """See `PriceSource.answer`. Only the bodies of the tickers asked for are shuffled."""
+        tickers = requests.select("ticker")
+        first, last = tickers.selectExpr("min(ticker)", "max(ticker)").first()
+        in_range = self._responses.where(F.col("ticker").between(first, last))
+        return requests.join(only_tickers(in_range, tickers), ["ticker", "attempt"], "left")
+
+    @cached_property
+    def _responses(self) -> DataFrame:
+        """The run's responses, numbered once and stored in ticker order, so that scans can skip."""
         run = self.payloads.where(F.col("run_date") == self.run_date)
-        responses = top_rows(run, ["ticker"], "payload_id", MAX_ATTEMPTS, "attempt")
-        keys = ["ticker", "attempt"]
-        return requests.join(responses.select(*keys, "body"), keys, "left")
+        numbered = top_rows(run, ["ticker"], "payload_id", MAX_ATTEMPTS, "attempt")
+        responses = numbered.select("ticker", "attempt", "body")
+        return materialize(responses.repartitionByRange("ticker").sortWithinPartitions("ticker"))

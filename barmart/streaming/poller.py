@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from barmart.operators.ordering import number_rows
 from barmart.operators.watchlists import watched_tickers
 from barmart.plans.fetch import LandingArea
-from barmart.runtime import cached
+from barmart.runtime import cached, materialized
 from barmart.schemas import DATE, INT, LONG, TEXT, schema
 from barmart.sources.folders import Folder
 from barmart.sources.price_feed import MAX_ATTEMPTS, PriceSource
@@ -77,10 +77,12 @@ class Poller:
             if self._queued(tick, run_date).isEmpty() and not self._enqueue(tick, run_date):
                 return False
             self.calls.append(self._queued(tick, run_date).withColumn("run_date", F.lit(run_date)))
-        landed = self.landing.landed(run_date)
-        calls = self._calls_of(tick, run_date).join(landed, "ticker", "left_anti")
-        if not calls.isEmpty():
-            self.landing.fetch(self.source, calls, run_date)
+        # The quota bounds both broadcasts, however many tickers have landed.
+        logged = self._calls_of(tick, run_date)
+        landed = self.landing.landed(run_date).join(F.broadcast(logged), "ticker", "semi")
+        with materialized(logged.join(F.broadcast(landed), "ticker", "left_anti")) as calls:
+            if not calls.isEmpty():
+                self.landing.fetch(self.source, calls, run_date)
         return True
 
     def start(self, interval: str | None = "1 minute") -> StreamingQuery:

@@ -12,7 +12,14 @@ from barmart.sources.price_feed import RecordedPriceSource
 from barmart.streaming import alerts, bursts, candles, layers, queries, snapshots
 from barmart.streaming.poller import Poller
 from barmart.streaming.runner import Inbox, run_jobs
-from tests.compare import assert_matches_sql, assert_rows, rows_of, stored_files
+from tests.compare import (
+    assert_matches_sql,
+    assert_rows,
+    plan_of,
+    rows_of,
+    session_settings,
+    stored_files,
+)
 from tests.faults import stopping_at, unreadable
 from tests.samples import at, bar, body, frame, on, write_file, write_tables
 
@@ -251,3 +258,34 @@ def test_eight_tickers_at_one_call_a_day_are_all_fetched_in_eight_days(spark, tm
     with unreadable(poller.landing.payloads.path):
         poller.poll(7)
     assert_rows(poller.calls.read().select("tick", "ticker"), enumerate(tickers))
+
+
+def test_a_tick_moves_only_its_own_calls_and_their_responses(spark, tmp_path, monkeypatch):
+    tickers, quote = "ABCDEF", bar("", f"{THU} 10:00")
+    recorded = [payload(n, FRI, quote, ticker=ticker) for n, ticker in enumerate(tickers)]
+    write_file(tmp_path / "recorded/run.parquet", "payloads", recorded)
+    source = RecordedPriceSource(spark.read.parquet(str(tmp_path / "recorded")), on(FRI))
+    watchlists = frame(spark, "watchlists", [(1, ticker) for ticker in tickers])
+    landing = LandingArea(spark, str(tmp_path / "landing"))
+    poller = Poller(landing, source, lambda: watchlists, quota=2, today=lambda: on(FRI))
+    poller.poll(0)
+
+    plans, answer = [], RecordedPriceSource.answer
+
+    def explained_answer(self, requests):
+        answers = answer(self, requests)
+        plans.append(plan_of(answers))
+        return answers
+
+    monkeypatch.setattr(RecordedPriceSource, "answer", explained_answer)
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.maxMetadataStringLength": "1000",
+    }
+    with session_settings(spark, as_if_large), unreadable(str(tmp_path / "recorded")):
+        poller.poll(1)
+    (plan,) = plans
+    assert plan.rindex("Exchange hashpartitioning") < plan.index("LeftSemi")
+    assert "GreaterThanOrEqual(ticker,C)" in plan and "LessThanOrEqual(ticker,D)" in plan
+    assert landing.payloads.path not in plan
+    assert_rows(landing.landed(on(FRI)).select("ticker"), "ABCD")
