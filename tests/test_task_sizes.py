@@ -88,6 +88,7 @@ def test_no_task_gets_much_more_than_its_share_of_bars(spark, bars_dir, tasks):
         "daily_summary_all_ties",
         "bar_day_context",
         "extreme_bars",
+        "price_spikes",
     ],
 )
 def test_the_shuffle_by_ticker_and_day_widens_with_the_bars(plans_of, tasks, query):
