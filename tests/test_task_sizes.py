@@ -90,6 +90,7 @@ def test_no_task_gets_much_more_than_its_share_of_bars(spark, bars_dir, tasks):
         "extreme_bars",
         "price_spikes",
         "market_breadth",
+        "top_movers",
     ],
 )
 def test_the_shuffle_by_ticker_and_day_widens_with_the_bars(plans_of, tasks, query):
