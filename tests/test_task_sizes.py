@@ -91,6 +91,7 @@ def test_no_task_gets_much_more_than_its_share_of_bars(spark, bars_dir, tasks):
         "price_spikes",
         "market_breadth",
         "top_movers",
+        "approx_volume_quantiles",
     ],
 )
 def test_the_shuffle_by_ticker_and_day_widens_with_the_bars(plans_of, tasks, query):
