@@ -93,6 +93,7 @@ def test_no_task_gets_much_more_than_its_share_of_bars(spark, bars_dir, tasks):
         "top_movers",
         "approx_volume_quantiles",
         "realized_volatility",
+        "intraday_volume_profile",
     ],
 )
 def test_the_shuffle_by_ticker_and_day_widens_with_the_bars(plans_of, tasks, query):
