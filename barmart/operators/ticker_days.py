@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barmart.functions.times import day_of, on_days
 from barmart.operators.bars import complete_bars, without_repeats
 from barmart.operators.skew import MAX_HOT_KEYS, salted_join
-from barmart.runtime import materialize, sized_shuffle, width_for
+from barmart.runtime import fits_one_task, materialize, sized_shuffle, sized_tasks, width_for
 from barmart.schemas import BAR, TICKER_DAY
 
 # A day has 1,440 minutes. A ticker with this many rows on one day counts as busy.
@@ -24,46 +24,64 @@ Transform = Callable[[DataFrame], DataFrame]
 class Routes(NamedTuple):
     """The complete bars of an archive's ordinary and busy tickers; None for an unused route.
 
-    A shuffle of these bars moves about ``size`` rows and needs ``width`` partitions.
+    A shuffle of these bars moves about ``size`` rows and needs ``width`` partitions. With all its
+    repeats the archive has ``deliveries`` rows, and its busy tickers have ``busy_deliveries``.
     """
 
     ordinary: DataFrame | None
     busy: DataFrame | None
     size: int
     width: int
+    deliveries: int
+    busy_deliveries: int
 
     @classmethod
     def of(cls, bars: DataFrame) -> "Routes":
         """Find the busy tickers by a count over two columns. If too many to list, all are busy."""
         sizes = bars.groupBy("ticker", day_of("ts")).count()
         totals = (
-            sizes.withColumn("busy", F.col("count") > BUSY_ROWS_PER_DAY)
+            sizes.groupBy("ticker")
+            .agg(
+                F.expr(f"max(count) > {BUSY_ROWS_PER_DAY} AS busy"),
+                # What a busy day holds beyond the limit is mostly repeats, which are merged first.
+                F.expr(f"sum(least(count, {BUSY_ROWS_PER_DAY})) AS rows"),
+                F.expr("sum(count) AS deliveries"),
+            )
             .groupBy("busy", F.expr("IF(busy, ticker, NULL) AS ticker"))
-            # What a busy day holds beyond the limit is mostly repeats, which are never shuffled.
-            .agg(F.expr(f"sum(least(count, {BUSY_ROWS_PER_DAY})) AS rows"))
+            .agg(F.expr("sum(rows) AS rows"), F.expr("sum(deliveries) AS deliveries"))
             .orderBy("busy")
             .take(MAX_HOT_KEYS + 2)
         )
         busy = [total.ticker for total in totals if total.busy]
         size = sum(total.rows for total in totals)
         width = width_for(bars.sparkSession, size)
+        deliveries = sum(total.deliveries for total in totals)
+        busy_deliveries = sum(total.deliveries for total in totals if total.busy)
         complete = complete_bars(bars)
         if len(busy) > MAX_HOT_KEYS:
-            return cls(None, complete, size, width)
+            return cls(None, complete, size, width, deliveries, deliveries)
         is_busy = F.col("ticker").isin(busy)
-        return cls(complete.where(~is_busy), complete.where(is_busy) if busy else None, size, width)
+        routes = complete.where(~is_busy), complete.where(is_busy) if busy else None
+        return cls(*routes, size, width, deliveries, busy_deliveries)
 
     def by_ticker_day(self, transform: Transform, for_busy: Transform | None = None) -> DataFrame:
         """See the function `by_ticker_day`."""
         return self._apply(
             lambda bars: transform(sized_shuffle(bars, self.size, TICKER_DAY)),
-            for_busy or transform,
+            lambda bars: self._in_sized_tasks(for_busy or transform, bars),
         )
 
     def thinned(self) -> DataFrame:
         """The bars without the busy tickers' repeats, so that no value of a ticker is a hot key."""
         return self._apply(lambda bars: bars.select(*BAR.names, "day"), without_repeats)
 
+    def _in_sized_tasks(self, transform: Transform, busy: DataFrame) -> DataFrame:
+        """Transform the ``busy`` bars in tasks that stay small even if no bar is a repeat."""
+        if fits_one_task(self.busy_deliveries):
+            return transform(busy)
+        with sized_tasks(busy.sparkSession, self.busy_deliveries, scanned=self.deliveries):
+            return materialize(transform(busy))
+
     def _apply(self, *transforms: Transform) -> DataFrame:
         routes = zip(transforms, (self.ordinary, self.busy), strict=True)
         return _union([transform(bars) for transform, bars in routes if bars is not None])
@@ -84,7 +102,8 @@ def by_ticker_day(
 
     Busy tickers would overload a task that way. They go through ``transform`` (or
     ``busy_transform``) unshuffled: its own aggregations merge their repeats in the reading tasks
-    and spread the rest by finer keys.
+    and spread the rest by finer keys. If their bars fill more than one task, this runs at once,
+    into a scratch table, with as many tasks as their number needs.
     """
     return Routes.of(bars).by_ticker_day(transform, busy_transform)
 

@@ -53,9 +53,14 @@ def width_for(spark: SparkSession, rows: int) -> int:
     return max(math.ceil(rows / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
 
 
+def fits_one_task(rows: int) -> bool:
+    """Whether so many rows are safe in any number of partitions."""
+    return rows <= ROWS_PER_TASK
+
+
 def sized_shuffle(rows: DataFrame, count: int, keys: Sequence[str]) -> DataFrame:
     """Shuffle about ``count`` rows by ``keys``. Those that fit one task are left to the session."""
-    if count <= ROWS_PER_TASK:
+    if fits_one_task(count):
         return rows.repartition(*keys)
     return rows.repartition(width_for(rows.sparkSession, count), *keys)
 
@@ -73,6 +78,32 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+@contextmanager
+def sized_tasks(spark: SparkSession, shuffled: int, scanned: int = 0) -> Iterator[None]:
+    """Size the jobs that run in the block by the rows they shuffle and scan, if those fill a task.
+
+    The shuffle inside an aggregation can get its width only from the session's settings. They are
+    restored afterwards; threads that run jobs side by side need a session each.
+    """
+    settings = {}
+    if not fits_one_task(shuffled):
+        settings["spark.sql.shuffle.partitions"] = str(width_for(spark, shuffled))
+        settings["spark.sql.adaptive.coalescePartitions.enabled"] = "false"
+    if not fits_one_task(scanned):
+        settings["spark.sql.files.minPartitionNum"] = str(width_for(spark, scanned))
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """Let readers opened in the block list many folders per task, instead of one."""
     setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"

@@ -123,3 +123,32 @@ def test_a_restatement_widens_with_the_touched_bars(plans_of, tasks, monkeypatch
     assert tasks in widths(plans, "ticker", "day")
     assert not re.search(r"hashpartitioning\(ticker#\d+, ts#", plans)
     assert widths(plans, "ticker", "day", "_shard") == (set() if broadcast_bytes else {tasks})
+
+
+def widths_by_time(plans: str) -> set[int]:
+    """The numbers of partitions of all shuffles that have a bar's time among their keys."""
+    return {int(n) for n in re.findall(r"Exchange hashpartitioning\(.*\bts#.*, (\d+)\), ", plans)}
+
+
+@pytest.fixture
+def all_busy(monkeypatch):
+    monkeypatch.setattr(ticker_days, "BUSY_ROWS_PER_DAY", BARS_PER_DAY // 2)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        "running_day_state",
+        "resample_bars",
+    ],
+)
+def test_the_shuffles_of_busy_tickers_widen_with_their_bars(plans_of, tasks, all_busy, query):
+    assert widths_by_time(plans_of(query)) == {tasks}
+
+
+def test_sized_tasks_leave_the_session_as_it_was_even_after_a_failure(spark, tasks):
+    before, rows = spark.conf.getAll, tasks * BARS_PER_TASK
+    with pytest.raises(InterruptedError), runtime.sized_tasks(spark, rows, scanned=rows):
+        assert spark.range(rows).selectExpr("id % 999").distinct().rdd.getNumPartitions() == tasks
+        raise InterruptedError
+    assert spark.conf.getAll == before
