@@ -89,7 +89,10 @@ def summarise(bars: DataFrame, ties: Ties = Ties.EARLIEST, day: date | None = No
     if ties == Ties.EARLIEST:
         summaries = summarise_days(bars)
     else:
-        summaries = _combine_ties(_tied_times(bars), bars, ties, shuffle_width(bars.sparkSession))
+        days = _tied_times(bars)
+        if ties == Ties.COMPAT:
+            days = _with_peaks_of_any_day(days, bars, shuffle_width(bars.sparkSession))
+        summaries = _combine_ties(days)
     # Spark moves this filter down to the scan, except where the other days' peaks are needed.
     return summaries if day is None else summaries.where(F.col("day") == day)
 
@@ -101,7 +104,9 @@ def summarise_archive(archive: DataFrame, ties: Ties = Ties.EARLIEST) -> DataFra
     days = routes.by_ticker_day(lambda bars: per_day(without_repeats(bars)))
     if ties == Ties.EARLIEST:
         return days
-    return _combine_ties(days, routes.thinned(), ties, routes.width)
+    if ties == Ties.COMPAT:
+        days = _with_peaks_of_any_day(days, routes.thinned(), routes.width)
+    return _combine_ties(days)
 
 
 def with_day_statistics(archive: DataFrame) -> DataFrame:
@@ -172,17 +177,20 @@ def _tied_times(bars: DataFrame) -> DataFrame:
     return _unpacked(_aggregate(_beside_extremes(bars), TICKER_DAY, figures))
 
 
-def _combine_ties(days: DataFrame, bars: DataFrame, ties: Ties, width: int) -> DataFrame:
+def _with_peaks_of_any_day(days: DataFrame, bars: DataFrame, width: int) -> DataFrame:
+    """Replace the times of peak volume among `_tied_times` by all `peak_volume_matches`."""
+    days = materialize(days.drop("max_volume_times"))
+    matches = peak_volume_matches(bars, days, width)
+    times = _aggregate(matches, TICKER_DAY, {"max_volume_times": "collect_set(ts)"})
+    return days.join(times, TICKER_DAY)
+
+
+def _combine_ties(days: DataFrame) -> DataFrame:
     """One summary for every combination of a day's `_tied_times`.
 
     A flat day multiplies out to very many rows, so they are dealt out to all tasks after the
     first of the three factors.
     """
-    if ties == Ties.COMPAT:
-        days = materialize(days.drop("max_volume_times"))
-        matches = peak_volume_matches(bars, days, width)
-        times = _aggregate(matches, TICKER_DAY, {"max_volume_times": "collect_set(ts)"})
-        days = days.join(times, TICKER_DAY)
     return (
         days.withColumn("max_volume_interval", F.explode("max_volume_times"))
         .drop("max_volume_times")

@@ -53,13 +53,15 @@ class Routes(NamedTuple):
             .take(MAX_HOT_KEYS + 2)
         )
         busy = [total.ticker for total in totals if total.busy]
+        complete = complete_bars(bars)
+        if len(busy) > MAX_HOT_KEYS:
+            # The totals end where the list does, so they miss the other busy tickers.
+            size = bars.count()
+            return cls(None, complete, size, width_for(bars.sparkSession, size), size, size)
         size = sum(total.rows for total in totals)
         width = width_for(bars.sparkSession, size)
         deliveries = sum(total.deliveries for total in totals)
         busy_deliveries = sum(total.deliveries for total in totals if total.busy)
-        complete = complete_bars(bars)
-        if len(busy) > MAX_HOT_KEYS:
-            return cls(None, complete, size, width, deliveries, deliveries)
         is_busy = F.col("ticker").isin(busy)
         routes = complete.where(~is_busy), complete.where(is_busy) if busy else None
         return cls(*routes, size, width, deliveries, busy_deliveries)
@@ -73,7 +75,10 @@ class Routes(NamedTuple):
 
     def thinned(self) -> DataFrame:
         """The bars without the busy tickers' repeats, so that no value of a ticker is a hot key."""
-        return self._apply(lambda bars: bars.select(*BAR.names, "day"), without_repeats)
+        return self._apply(
+            lambda bars: bars.select(*BAR.names, "day"),
+            lambda bars: self._in_sized_tasks(without_repeats, bars),
+        )
 
     def _in_sized_tasks(self, transform: Transform, busy: DataFrame) -> DataFrame:
         """Transform the ``busy`` bars in tasks that stay small even if no bar is a repeat."""

@@ -140,6 +140,8 @@ def all_busy(monkeypatch):
     [
         "running_day_state",
         "resample_bars",
+        "daily_summary_all_ties",
+        "daily_summary_compat",
     ],
 )
 def test_the_shuffles_of_busy_tickers_widen_with_their_bars(plans_of, tasks, all_busy, query):
@@ -152,3 +154,10 @@ def test_sized_tasks_leave_the_session_as_it_was_even_after_a_failure(spark, tas
         assert spark.range(rows).selectExpr("id % 999").distinct().rdd.getNumPartitions() == tasks
         raise InterruptedError
     assert spark.conf.getAll == before
+
+
+def test_busy_tickers_too_many_to_list_all_count(plans_of, tasks, all_busy, monkeypatch):
+    monkeypatch.setattr(ticker_days, "MAX_HOT_KEYS", 3)
+    plans = plans_of("daily_summary_all_ties")
+    assert widths_by_time(plans) == widths(plans, "ticker", "day") == {tasks}
+    assert plans.count("open_price:double") == 1, "the prices are scanned once"
