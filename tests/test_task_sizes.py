@@ -142,6 +142,7 @@ def all_busy(monkeypatch):
         "resample_bars",
         "daily_summary_all_ties",
         "daily_summary_compat",
+        "bar_day_context",
     ],
 )
 def test_the_shuffles_of_busy_tickers_widen_with_their_bars(plans_of, tasks, all_busy, query):
@@ -161,3 +162,7 @@ def test_busy_tickers_too_many_to_list_all_count(plans_of, tasks, all_busy, monk
     plans = plans_of("daily_summary_all_ties")
     assert widths_by_time(plans) == widths(plans, "ticker", "day") == {tasks}
     assert plans.count("open_price:double") == 1, "the prices are scanned once"
+
+
+def test_the_join_of_busy_bars_to_their_days_widens_with_them(plans_of, tasks, all_busy):
+    assert widths(plans_of("bar_day_context"), "ticker", "day", "_shard") == {tasks}
