@@ -144,6 +144,7 @@ def all_busy(monkeypatch):
         "daily_summary_compat",
         "bar_day_context",
         "extreme_bars",
+        "price_spikes",
     ],
 )
 def test_the_shuffles_of_busy_tickers_widen_with_their_bars(plans_of, tasks, all_busy, query):
