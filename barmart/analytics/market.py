@@ -7,6 +7,7 @@ from barmart.operators.bars import priced_bars, without_repeats
 from barmart.operators.daily import EXTREMES, summarise_days
 from barmart.operators.ordering import number_rows, top_rows
 from barmart.operators.ticker_days import by_ticker_day
+from barmart.runtime import materialize, sized_tasks
 from barmart.schemas import TICKER_DAY
 
 
@@ -49,7 +50,10 @@ def breadth(summaries: DataFrame) -> DataFrame:
     distributed sort, and each day's middle positions are picked out.
     """
     figures = summaries.select(*TICKER_DAY, "diff_exchange", "day_open", "day_close", "day_volume")
-    ranked = number_rows(figures, ["day", "diff_exchange", "ticker"], "position")
+    # A sort by range reads its input twice, which would summarise the bars twice.
+    stored = materialize(figures)
+    with sized_tasks(stored.sparkSession, stored.count()):
+        ranked = number_rows(stored, ["day", "diff_exchange", "ticker"], "position")
     days = ranked.groupBy("day").agg(
         F.expr("count_if(day_close > day_open) AS advancers"),
         F.expr("count_if(day_close < day_open) AS decliners"),

@@ -145,6 +145,7 @@ def all_busy(monkeypatch):
         "bar_day_context",
         "extreme_bars",
         "price_spikes",
+        "market_breadth",
     ],
 )
 def test_the_shuffles_of_busy_tickers_widen_with_their_bars(plans_of, tasks, all_busy, query):
@@ -168,3 +169,9 @@ def test_busy_tickers_too_many_to_list_all_count(plans_of, tasks, all_busy, monk
 
 def test_the_join_of_busy_bars_to_their_days_widens_with_them(plans_of, tasks, all_busy):
     assert widths(plans_of("bar_day_context"), "ticker", "day", "_shard") == {tasks}
+
+
+def test_the_sort_for_daily_medians_widens_with_the_summaries(plans_of, tasks, monkeypatch):
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", BARS_PER_TASK // BARS_PER_DAY)
+    plans = plans_of("market_breadth")
+    assert re.findall(r"Exchange rangepartitioning\(.*, (\d+)\), ", plans) == [str(tasks)]
