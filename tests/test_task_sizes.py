@@ -146,6 +146,7 @@ def all_busy(monkeypatch):
         "extreme_bars",
         "price_spikes",
         "market_breadth",
+        "top_movers",
     ],
 )
 def test_the_shuffles_of_busy_tickers_widen_with_their_bars(plans_of, tasks, all_busy, query):
