@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from barmart.functions.times import day_of, periods_of
 from barmart.operators.bars import without_repeats
-from barmart.operators.ticker_days import by_ticker_day
-from barmart.runtime import materialize
+from barmart.operators.ticker_days import across_days
 
 # A KLL sketch of this size has a rank error under 0.0004, with 99% confidence.
 QUANTILE_SKETCH_SIZE = 8192
@@ -21,7 +20,7 @@ def volume_quantiles(bars: DataFrame) -> DataFrame:
 
     The market's sketch is merged from the tickers' sketches, so the bars are gone through once.
     """
-    tickers = materialize(by_ticker_day(bars, _volume_sketches))
+    tickers = across_days(bars, _volume_sketches)
     market = tickers.selectExpr(
         "'market' AS scope",
         "'' AS ticker",

@@ -113,6 +113,17 @@ def by_ticker_day(
     return Routes.of(bars).by_ticker_day(transform, busy_transform)
 
 
+def across_days(bars: DataFrame, transform: Transform) -> DataFrame:
+    """Like `by_ticker_day`, for a ``transform`` that goes on to merge each ticker's days.
+
+    Its later shuffles widen with the bars too. The result is computed into a scratch table.
+    """
+    routes = Routes.of(bars)
+    merged = routes.by_ticker_day(transform)
+    with sized_tasks(bars.sparkSession, routes.size):
+        return materialize(merged)
+
+
 def _broadcast_bytes() -> Column:
     return F.expr("coalesce(sum(octet_length(ticker) + 64), 0)")
 

@@ -147,6 +147,7 @@ def all_busy(monkeypatch):
         "price_spikes",
         "market_breadth",
         "top_movers",
+        "approx_volume_quantiles",
     ],
 )
 def test_the_shuffles_of_busy_tickers_widen_with_their_bars(plans_of, tasks, all_busy, query):
@@ -176,3 +177,7 @@ def test_the_sort_for_daily_medians_widens_with_the_summaries(plans_of, tasks, m
     monkeypatch.setattr(runtime, "ROWS_PER_TASK", BARS_PER_TASK // BARS_PER_DAY)
     plans = plans_of("market_breadth")
     assert re.findall(r"Exchange rangepartitioning\(.*, (\d+)\), ", plans) == [str(tasks)]
+
+
+def test_the_merge_of_volume_sketches_widens_with_the_bars(plans_of, tasks):
+    assert widths(plans_of("approx_volume_quantiles"), "ticker") == {tasks}
