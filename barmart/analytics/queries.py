@@ -14,7 +14,7 @@ from barmart.analytics import (
 )
 from barmart.operators.bars import complete_bars
 from barmart.operators.daily import summarise_days
-from barmart.operators.ticker_days import by_ticker_day
+from barmart.operators.ticker_days import across_days, by_ticker_day
 from barmart.runtime import output_folder
 from barmart.sources.inputs import (
     read_bars,
@@ -59,7 +59,7 @@ def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def intraday_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """In which half hours of the day each ticker usually trades."""
-    return by_ticker_day(read_bars(spark, data_dir), intraday.volume_by_slot)
+    return across_days(read_bars(spark, data_dir), intraday.volume_by_slot)
 
 
 def extreme_time_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -149,6 +149,7 @@ def all_busy(monkeypatch):
         "top_movers",
         "approx_volume_quantiles",
         "realized_volatility",
+        "intraday_volume_profile",
     ],
 )
 def test_the_shuffles_of_busy_tickers_widen_with_their_bars(plans_of, tasks, all_busy, query):
@@ -182,3 +183,8 @@ def test_the_sort_for_daily_medians_widens_with_the_summaries(plans_of, tasks, m
 
 def test_the_merge_of_volume_sketches_widens_with_the_bars(plans_of, tasks):
     assert widths(plans_of("approx_volume_quantiles"), "ticker") == {tasks}
+
+
+def test_the_totals_and_shares_of_slots_widen_with_the_bars(plans_of, tasks):
+    plans = plans_of("intraday_volume_profile")
+    assert widths(plans, "ticker", "_groupingexpression") == widths(plans, "ticker") == {tasks}
