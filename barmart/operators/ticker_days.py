@@ -11,7 +11,16 @@ from pyspark.sql import functions as F
 from barmart.functions.times import day_of, on_days
 from barmart.operators.bars import complete_bars, without_repeats
 from barmart.operators.skew import MAX_HOT_KEYS, salted_join
-from barmart.runtime import fits_one_task, materialize, sized_shuffle, sized_tasks, width_for
+from barmart.runtime import (
+    LIGHT_WORK_FACTOR,
+    buffers_rows,
+    fits_one_task,
+    materialize,
+    sized_shuffle,
+    sized_tasks,
+    task_loads,
+    width_for,
+)
 from barmart.schemas import BAR, TICKER_DAY
 
 # A day has 1,440 minutes. A ticker with this many rows on one day counts as busy.
@@ -26,6 +35,7 @@ class Routes(NamedTuple):
 
     A shuffle of these bars moves about ``size`` rows and needs ``width`` partitions. With all its
     repeats the archive has ``deliveries`` rows, and its busy tickers have ``busy_deliveries``.
+    Left to the session, one task would read up to ``largest_read`` of them.
     """
 
     ordinary: DataFrame | None
@@ -34,12 +44,15 @@ class Routes(NamedTuple):
     width: int
     deliveries: int
     busy_deliveries: int
+    largest_read: int
 
     @classmethod
     def of(cls, bars: DataFrame) -> "Routes":
         """Find the busy tickers by a count over two columns. If too many to list, all are busy."""
+        spark = bars.sparkSession
+        deliveries, largest_read = task_loads(bars)
         sizes = bars.groupBy("ticker", day_of("ts")).count()
-        totals = (
+        counts = (
             sizes.groupBy("ticker")
             .agg(
                 F.expr(f"max(count) > {BUSY_ROWS_PER_DAY} AS busy"),
@@ -50,26 +63,26 @@ class Routes(NamedTuple):
             .groupBy("busy", F.expr("IF(busy, ticker, NULL) AS ticker"))
             .agg(F.expr("sum(rows) AS rows"), F.expr("sum(deliveries) AS deliveries"))
             .orderBy("busy")
-            .take(MAX_HOT_KEYS + 2)
         )
+        load = deliveries // LIGHT_WORK_FACTOR
+        with sized_tasks(spark, load, scanned=load):
+            totals = counts.take(MAX_HOT_KEYS + 2)
         busy = [total.ticker for total in totals if total.busy]
         complete = complete_bars(bars)
         if len(busy) > MAX_HOT_KEYS:
             # The totals end where the list does, so they miss the other busy tickers.
-            size = bars.count()
-            return cls(None, complete, size, width_for(bars.sparkSession, size), size, size)
+            size = deliveries
+            return cls(None, complete, size, width_for(spark, size), size, size, largest_read)
         size = sum(total.rows for total in totals)
-        width = width_for(bars.sparkSession, size)
-        deliveries = sum(total.deliveries for total in totals)
         busy_deliveries = sum(total.deliveries for total in totals if total.busy)
         is_busy = F.col("ticker").isin(busy)
         routes = complete.where(~is_busy), complete.where(is_busy) if busy else None
-        return cls(*routes, size, width, deliveries, busy_deliveries)
+        return cls(*routes, size, width_for(spark, size), deliveries, busy_deliveries, largest_read)
 
     def by_ticker_day(self, transform: Transform, for_busy: Transform | None = None) -> DataFrame:
         """See the function `by_ticker_day`."""
         return self._apply(
-            lambda bars: transform(sized_shuffle(bars, self.size, TICKER_DAY)),
+            lambda bars: self._after_one_shuffle(transform, bars),
             lambda bars: self._in_sized_tasks(for_busy or transform, bars),
         )
 
@@ -80,6 +93,18 @@ class Routes(NamedTuple):
             lambda bars: self._in_sized_tasks(without_repeats, bars),
         )
 
+    def _after_one_shuffle(self, transform: Transform, ordinary: DataFrame) -> DataFrame:
+        """Shuffle and transform the ``ordinary`` bars, without letting a reader gather too many."""
+        spark = ordinary.sparkSession
+        result = transform(sized_shuffle(ordinary, self.size, TICKER_DAY))
+        # Shrinking the readers by less than half would not repay the scratch table.
+        small_reads = fits_one_task(self.largest_read // LIGHT_WORK_FACTOR // 2)
+        if small_reads or not buffers_rows(spark, self.width):
+            return result
+        # Files are split when a job starts, so a lazy result would get the session's splits again.
+        with sized_tasks(spark, self.size, scanned=self.deliveries // LIGHT_WORK_FACTOR):
+            return materialize(result)
+
     def _in_sized_tasks(self, transform: Transform, busy: DataFrame) -> DataFrame:
         """Transform the ``busy`` bars in tasks that stay small even if no bar is a repeat."""
         if fits_one_task(self.busy_deliveries):
@@ -103,7 +128,8 @@ def by_ticker_day(
 
     Ordinary tickers are shuffled once, by ticker and day. Every deduplication, grouping and
     window whose keys include these two then runs in place. More bars make more tasks, not
-    larger ones.
+    larger ones. If the session's file splits hold too many bars for so wide a shuffle, this runs
+    at once, into a scratch table, with smaller splits.
 
     Busy tickers would overload a task that way. They go through ``transform`` (or
     ``busy_transform``) unshuffled: its own aggregations merge their repeats in the reading tasks

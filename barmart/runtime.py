@@ -9,6 +9,7 @@ from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,6 +17,8 @@ from barmart.sources.folders import Folder
 
 # The sorts and aggregations of one stage hold up to a kilobyte per bar between them.
 ROWS_PER_TASK = 250_000
+# A task that only counts rows, or deals them out, holds far less and can take this many times more.
+LIGHT_WORK_FACTOR = 4
 
 
 def build_session(
@@ -58,6 +61,17 @@ def fits_one_task(rows: int) -> bool:
     return rows <= ROWS_PER_TASK
 
 
+def task_loads(rows: DataFrame) -> tuple[int, int]:
+    """How many ``rows`` there are, and the most that one task reads with the session's settings."""
+    per_task = rows.groupBy(F.spark_partition_id()).count()
+    return tuple(per_task.selectExpr("ifnull(sum(count), 0)", "ifnull(max(count), 0)").first())
+
+
+def buffers_rows(spark: SparkSession, width: int) -> bool:
+    """Whether a task that deals rows out to ``width`` partitions gathers them all in memory."""
+    return width > int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+
+
 def sized_shuffle(rows: DataFrame, count: int, keys: Sequence[str]) -> DataFrame:
     """Shuffle about ``count`` rows by ``keys``. Those that fit one task are left to the session."""
     if fits_one_task(count):

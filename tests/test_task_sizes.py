@@ -3,7 +3,9 @@
 import re
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from barmart import runtime
@@ -188,3 +190,67 @@ def test_the_merge_of_volume_sketches_widens_with_the_bars(plans_of, tasks):
 def test_the_totals_and_shares_of_slots_widen_with_the_bars(plans_of, tasks):
     plans = plans_of("intraday_volume_profile")
     assert widths(plans, "ticker", "_groupingexpression") == widths(plans, "ticker") == {tasks}
+
+
+@pytest.fixture(scope="module")
+def long_file_dir(tmp_path_factory, tasks):
+    """Made-up bars for ``tasks`` reading tasks, in one file of many row groups."""
+    start = at("2024-01-04 09:57")
+    bars = [
+        bar(f"T{n}", start + timedelta(minutes=m), 10 + n * m % 7, volume=n + m)
+        for n in range(4 * tasks * BARS_PER_TASK // BARS_PER_DAY)
+        for m in range(BARS_PER_DAY)
+    ]
+    folder = write_tables(tmp_path_factory.mktemp("long"), bars=bars)
+    path = f"{folder}/bars.parquet"
+    pq.write_table(pq.read_table(path), path, row_group_size=BARS_PER_TASK // 2)
+    return folder
+
+
+@pytest.fixture
+def largest_read(spark, long_file_dir, monkeypatch):
+    """Check a query against its SQL; return the most bars that one task dealt out to a shuffle."""
+    seen = Observation()
+
+    def observed(bars, *more):
+        numbered = bars.withColumn("nth", F.monotonically_increasing_id() % 2**33 + 1)
+        return runtime.sized_shuffle(numbered.observe(seen, F.max("nth")).drop("nth"), *more)
+
+    def run(query):
+        # Spark gathers a task's rows in memory when they go to over 200 partitions.
+        count = read_bars(spark, long_file_dir).count()
+        monkeypatch.setattr(runtime, "ROWS_PER_TASK", min(BARS_PER_TASK, count // 201))
+        monkeypatch.setattr(ticker_days, "sized_shuffle", observed)
+        assert_matches_sql(QUERIES[query](spark, long_file_dir), sql_for(query), long_file_dir)
+        return seen.get["max(nth)"]
+
+    # By default no file of under 4 MB is split.
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "1k"}):
+        yield run
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        "bar_day_context",
+    ],
+)
+def test_a_wide_shuffle_is_fed_by_small_reading_tasks(largest_read, query):
+    assert largest_read(query) <= 6 * BARS_PER_TASK
+
+
+def test_nothing_is_stored_if_the_session_reads_in_small_tasks(spark, long_file_dir, monkeypatch):
+    bars = read_bars(spark, long_file_dir)
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", bars.count() // 201)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        assert ticker_days.by_ticker_day(bars, lambda rows: rows).inputFiles() == bars.inputFiles()
+
+
+def test_the_search_for_busy_tickers_widens_with_the_bars(spark, long_file_dir, tasks, monkeypatch):
+    bars, plans = read_bars(spark, long_file_dir), []
+    take = type(bars).take
+    monkeypatch.setattr(
+        type(bars), "take", lambda rows, count: plans.append(plan_of(rows)) or take(rows, count)
+    )
+    ticker_days.Routes.of(bars)
+    assert widths("".join(plans), "ticker", "_groupingexpression") == {tasks}
