@@ -28,18 +28,25 @@ def extreme_hours(summaries: DataFrame) -> DataFrame:
 
 
 def leaderboards(summaries: DataFrame, companies: DataFrame, places: int = 10) -> DataFrame:
-    """Each day's top ``places`` on the boards 'gainers', 'losers' and 'most_active'."""
+    """Each day's top ``places`` on the boards 'gainers', 'losers' and 'most_active'.
+
+    More summaries are ranked in more tasks. The calendar bounds the number of winners, so their
+    names are picked out where ``companies`` is read, and the lookup itself is never moved.
+    """
+    stored = materialize(summaries.select(*TICKER_DAY, "diff_exchange", "day_volume"))
     boards = """explode(array_compact(array(
         'most_active',
         CASE WHEN diff_exchange < 0 THEN 'gainers' WHEN diff_exchange > 0 THEN 'losers' END)))"""
-    entries = summaries.withColumn("board", F.expr(boards))
+    entries = stored.withColumn("board", F.expr(boards))
     order = """IF(board = 'most_active', day_volume, NULL) DESC,
                IF(board = 'most_active', NULL, abs(diff_exchange)) DESC,
                ticker"""
-    return (
-        top_rows(entries, ["day", "board"], order, places, "place")
-        .join(companies, "ticker", "left")
-        .select("day", "board", "place", "ticker", "company", "diff_exchange", "day_volume")
+    count = stored.count()
+    with sized_tasks(stored.sparkSession, count, scanned=count):
+        winners = materialize(top_rows(entries, ["day", "board"], order, places, "place"))
+    names = companies.join(F.broadcast(winners), "ticker", "semi")
+    return winners.join(F.broadcast(names), "ticker", "left").select(
+        "day", "board", "place", "ticker", "company", "diff_exchange", "day_volume"
     )
 
 

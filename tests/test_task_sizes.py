@@ -233,6 +233,7 @@ def largest_read(spark, long_file_dir, monkeypatch):
     "query",
     [
         "bar_day_context",
+        "top_movers",
     ],
 )
 def test_a_wide_shuffle_is_fed_by_small_reading_tasks(largest_read, query):
@@ -254,3 +255,10 @@ def test_the_search_for_busy_tickers_widens_with_the_bars(spark, long_file_dir,
     )
     ticker_days.Routes.of(bars)
     assert widths("".join(plans), "ticker", "_groupingexpression") == {tasks}
+
+
+def test_the_ranking_of_movers_widens_and_the_lookup_stays_in_place(plans_of, tasks, monkeypatch):
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", BARS_PER_TASK // BARS_PER_DAY)
+    plans = plans_of("top_movers")
+    assert widths(plans, "day", "board") == {tasks}
+    assert not widths(plans, "ticker")
