@@ -233,6 +233,7 @@ def largest_read(spark, long_file_dir, monkeypatch):
     "query",
     [
         "bar_day_context",
+        "extreme_bars",
         "top_movers",
     ],
 )
