@@ -234,6 +234,7 @@ def largest_read(spark, long_file_dir, monkeypatch):
     [
         "bar_day_context",
         "extreme_bars",
+        "price_spikes",
         "top_movers",
     ],
 )
