@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from barmart.functions.prices import diff_exchange
 from barmart.functions.times import midnight
 from barmart.operators.bars import one_bar_per_time, without_repeats
+from barmart.operators.ordering import number_within
 from barmart.operators.skew import salted_join
 from barmart.operators.ticker_days import Routes, by_ticker_day
 from barmart.runtime import materialize, shuffle_width
@@ -89,7 +90,7 @@ def summarise(bars: DataFrame, ties: Ties = Ties.EARLIEST, day: date | None = No
     if ties == Ties.EARLIEST:
         summaries = summarise_days(bars)
     else:
-        days = _tied_times(bars)
+        days = _tied_times(_beside_extremes(bars))
         if ties == Ties.COMPAT:
             days = _with_peaks_of_any_day(days, bars, shuffle_width(bars.sparkSession))
         summaries = _combine_ties(days)
@@ -99,11 +100,13 @@ def summarise(bars: DataFrame, ties: Ties = Ties.EARLIEST, day: date | None = No
 
 def summarise_archive(archive: DataFrame, ties: Ties = Ties.EARLIEST) -> DataFrame:
     """Like `summarise`, for bars as delivered: repeated, corrected and incomplete."""
-    per_day = summarise_days if ties == Ties.EARLIEST else _tied_times
     routes = Routes.of(archive)
-    days = routes.by_ticker_day(lambda bars: per_day(without_repeats(bars)))
     if ties == Ties.EARLIEST:
-        return days
+        return routes.by_ticker_day(lambda bars: summarise_days(without_repeats(bars)))
+    days = routes.by_ticker_day(
+        lambda bars: _tied_times(_beside_extremes(without_repeats(bars))),
+        for_crowded=lambda bars: _tied_times(_joined_to_extremes(without_repeats(bars))),
+    )
     if ties == Ties.COMPAT:
         days = _with_peaks_of_any_day(days, routes.thinned(), routes.width)
     return _combine_ties(days)
@@ -134,28 +137,43 @@ def _beside_extremes(bars: DataFrame) -> DataFrame:
     return one_bar_per_time(bars).selectExpr("*", *extremes)
 
 
+def _joined_to_extremes(bars: DataFrame) -> DataFrame:
+    """`_beside_extremes` for a few crowded days, whose bars stay spread over the tasks."""
+    times = one_bar_per_time(bars)
+    extremes = {kind: f"{best}({column})" for kind, (best, column) in EXTREMES.items()}
+    return times.join(F.broadcast(_aggregate(times, TICKER_DAY, extremes)), TICKER_DAY)
+
+
+def _reached_extremes(times: DataFrame) -> DataFrame:
+    """From `_beside_extremes`, one row for each time and ``kind`` of extreme that it reached."""
+    kinds = ", ".join(f"'{k}', double({k}), {k} = {column}" for k, (_, column) in EXTREMES.items())
+    return (
+        times.selectExpr("*", f"stack({len(EXTREMES)}, {kinds}) AS (kind, extreme_value, reached)")
+        .where("reached")
+        .select(*TICKER_DAY, "kind", "ts", "extreme_value")
+    )
+
+
 def extreme_times(bars: DataFrame) -> DataFrame:
     """Each time at which a ticker reached an extreme of its day. Repeated bars do no harm.
 
     Per ``kind`` of extreme, ``tie_rank`` numbers a day's times and ``ties`` counts them.
     """
-    kinds = ", ".join(f"'{k}', double({k}), {k} = {column}" for k, (_, column) in EXTREMES.items())
     tied = "PARTITION BY ticker, day, kind"
-    return (
-        _beside_extremes(bars)
-        .selectExpr("*", f"stack({len(EXTREMES)}, {kinds}) AS (kind, extreme_value, reached)")
-        .where("reached")
-        .selectExpr(
-            *TICKER_DAY,
-            "kind",
-            "ts",
-            "extreme_value",
-            f"row_number() OVER ({tied} ORDER BY ts) AS tie_rank",
-            f"int(count(*) OVER ({tied})) AS ties",
-        )
+    return _reached_extremes(_beside_extremes(bars)).selectExpr(
+        "*",
+        f"row_number() OVER ({tied} ORDER BY ts) AS tie_rank",
+        f"int(count(*) OVER ({tied})) AS ties",
     )
 
 
+def crowded_extreme_times(bars: DataFrame) -> DataFrame:
+    """`extreme_times` for a few days that each have more times, or ties, than fit one task."""
+    reached = materialize(_reached_extremes(_joined_to_extremes(bars)))
+    ranked = number_within(reached, [*TICKER_DAY, "kind"], ["ts"], "tie_rank", "ties")
+    return ranked.selectExpr(*reached.columns, "int(tie_rank) AS tie_rank", "int(ties) AS ties")
+
+
 def peak_volume_matches(bars: DataFrame, days: DataFrame, width: int) -> DataFrame:
     """The times and volumes, each once, that equal the ``max_volume`` of any of a ticker's days.
 
@@ -168,13 +186,13 @@ def peak_volume_matches(bars: DataFrame, days: DataFrame, width: int) -> DataFra
     return volumes.join(peaks, keys, "semi").repartition(width, *TICKER_DAY).distinct()
 
 
-def _tied_times(bars: DataFrame) -> DataFrame:
-    """Each day's statistics, with an array of the times at which each extreme was reached."""
+def _tied_times(times: DataFrame) -> DataFrame:
+    """From `_beside_extremes`, each day's statistics with an array of each extreme's times."""
     figures = dict(_TOTALS)
     for kind, (best, column) in EXTREMES.items():
         figures[kind] = f"{best}({column})"
         figures[f"{kind}_times"] = f"collect_list(ts) FILTER (WHERE {column} = {kind})"
-    return _unpacked(_aggregate(_beside_extremes(bars), TICKER_DAY, figures))
+    return _unpacked(_aggregate(times, TICKER_DAY, figures))
 
 
 def _with_peaks_of_any_day(days: DataFrame, bars: DataFrame, width: int) -> DataFrame:

@@ -49,6 +49,21 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return ordered.withColumn(name, F.expr(f"{start} + {name}")).drop("_part")
 
 
+def number_within(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, size: str
+) -> DataFrame:
+    """Like `number_rows`, starting anew for each key; column ``size`` counts that key's rows.
+
+    This is for a few keys with very many rows each: one row per key is broadcast.
+    """
+    numbered = number_rows(rows, [*keys, *order], name)
+    groups = numbered.groupBy(*keys).agg(
+        F.expr(f"min({name}) - 1 AS _offset"), F.expr(f"count(*) AS {size}")
+    )
+    placed = numbered.join(F.broadcast(groups), list(keys))
+    return placed.withColumn(name, F.expr(f"{name} - _offset")).drop("_offset")
+
+
 def in_sequence(rows: DataFrame, *carried: str) -> DataFrame:
     """Place every row, by its ``day`` and ``ts``, in its ticker's timeline, however long that is.
 

@@ -27,7 +27,8 @@ def bar_day_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extreme_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every minute in which a ticker reached its day's peak volume, high or low."""
-    return by_ticker_day(read_bars(spark, data_dir), daily.extreme_times)
+    bars = read_bars(spark, data_dir)
+    return by_ticker_day(bars, daily.extreme_times, crowded_transform=daily.crowded_extreme_times)
 
 
 def daily_summary_all_ties(spark: SparkSession, data_dir: str) -> DataFrame:

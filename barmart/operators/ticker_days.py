@@ -1,7 +1,7 @@
 """Moving as few bars as possible, as seldom as possible, for work that is done per ticker-day."""
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -35,7 +35,8 @@ class Routes(NamedTuple):
 
     A shuffle of these bars moves about ``size`` rows and needs ``width`` partitions. With all its
     repeats the archive has ``deliveries`` rows, and its busy tickers have ``busy_deliveries``.
-    Left to the session, one task would read up to ``largest_read`` of them.
+    Left to the session, one task would read up to ``largest_read`` of them. The fullest ticker-day
+    has at most ``largest_day``, and ``busy_times`` holds the time of each busy delivery.
     """
 
     ordinary: DataFrame | None
@@ -45,6 +46,8 @@ class Routes(NamedTuple):
     deliveries: int
     busy_deliveries: int
     largest_read: int
+    largest_day: int
+    busy_times: DataFrame
 
     @classmethod
     def of(cls, bars: DataFrame) -> "Routes":
@@ -59,9 +62,14 @@ class Routes(NamedTuple):
                 # What a busy day holds beyond the limit is mostly repeats, which are merged first.
                 F.expr(f"sum(least(count, {BUSY_ROWS_PER_DAY})) AS rows"),
                 F.expr("sum(count) AS deliveries"),
+                F.expr("max(count) AS largest_day"),
             )
             .groupBy("busy", F.expr("IF(busy, ticker, NULL) AS ticker"))
-            .agg(F.expr("sum(rows) AS rows"), F.expr("sum(deliveries) AS deliveries"))
+            .agg(
+                F.expr("sum(rows) AS rows"),
+                F.expr("sum(deliveries) AS deliveries"),
+                F.expr("max(largest_day) AS largest_day"),
+            )
             .orderBy("busy")
         )
         load = deliveries // LIGHT_WORK_FACTOR
@@ -69,21 +77,32 @@ class Routes(NamedTuple):
             totals = counts.take(MAX_HOT_KEYS + 2)
         busy = [total.ticker for total in totals if total.busy]
         complete = complete_bars(bars)
+        times = bars.select("ticker", day_of("ts").alias("day"), "ts")
         if len(busy) > MAX_HOT_KEYS:
             # The totals end where the list does, so they miss the other busy tickers.
-            size = deliveries
-            return cls(None, complete, size, width_for(spark, size), size, size, largest_read)
+            size, width = deliveries, width_for(spark, deliveries)
+            return cls(None, complete, size, width, size, size, largest_read, size, times)
         size = sum(total.rows for total in totals)
         busy_deliveries = sum(total.deliveries for total in totals if total.busy)
         is_busy = F.col("ticker").isin(busy)
         routes = complete.where(~is_busy), complete.where(is_busy) if busy else None
-        return cls(*routes, size, width_for(spark, size), deliveries, busy_deliveries, largest_read)
-
-    def by_ticker_day(self, transform: Transform, for_busy: Transform | None = None) -> DataFrame:
+        largest_day = max((total.largest_day for total in totals), default=0)
+        loads = deliveries, busy_deliveries, largest_read, largest_day
+        return cls(*routes, size, width_for(spark, size), *loads, times.where(is_busy))
+
+    def by_ticker_day(
+        self,
+        transform: Transform,
+        for_busy: Transform | None = None,
+        for_crowded: Transform | None = None,
+    ) -> DataFrame:
         """See the function `by_ticker_day`."""
+        for_busy = for_busy or transform
+        if for_crowded and not fits_one_task(self.largest_day):
+            for_busy = partial(self._with_crowded_days_apart, for_busy, for_crowded)
         return self._apply(
             lambda bars: self._after_one_shuffle(transform, bars),
-            lambda bars: self._in_sized_tasks(for_busy or transform, bars),
+            lambda bars: self._in_sized_tasks(for_busy, bars),
         )
 
     def thinned(self) -> DataFrame:
@@ -112,6 +131,17 @@ class Routes(NamedTuple):
         with sized_tasks(busy.sparkSession, self.busy_deliveries, scanned=self.deliveries):
             return materialize(transform(busy))
 
+    def _with_crowded_days_apart(
+        self, transform: Transform, for_crowded: Transform, busy: DataFrame
+    ) -> DataFrame:
+        """Transform the ``busy`` bars; days with too many times for a task, by ``for_crowded``."""
+        sizes = self.busy_times.distinct().groupBy(*TICKER_DAY).count()
+        crowded = materialize(sizes.where(~fits_one_task(F.col("count"))))
+        if crowded.isEmpty():
+            return transform(busy)
+        rest, full = (busy.join(F.broadcast(crowded), TICKER_DAY, how) for how in ("anti", "semi"))
+        return _union([transform(rest), for_crowded(full)])
+
     def _apply(self, *transforms: Transform) -> DataFrame:
         routes = zip(transforms, (self.ordinary, self.busy), strict=True)
         return _union([transform(bars) for transform, bars in routes if bars is not None])
@@ -122,7 +152,10 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def by_ticker_day(
-    bars: DataFrame, transform: Transform, busy_transform: Transform | None = None
+    bars: DataFrame,
+    transform: Transform,
+    busy_transform: Transform | None = None,
+    crowded_transform: Transform | None = None,
 ) -> DataFrame:
     """Apply ``transform``, which never mixes tickers, to the complete bars of an archive.
 
@@ -135,8 +168,12 @@ def by_ticker_day(
     ``busy_transform``) unshuffled: its own aggregations merge their repeats in the reading tasks
     and spread the rest by finer keys. If their bars fill more than one task, this runs at once,
     into a scratch table, with as many tasks as their number needs.
+
+    Times can lie off the minute, so one day of a busy ticker may have more of them than fit a task.
+    Such crowded days go through ``crowded_transform``, if given, which must not gather a day in a
+    window. There are fewer of them than tasks, so it may broadcast a few rows for each.
     """
-    return Routes.of(bars).by_ticker_day(transform, busy_transform)
+    return Routes.of(bars).by_ticker_day(transform, busy_transform, crowded_transform)
 
 
 def across_days(bars: DataFrame, transform: Transform) -> DataFrame:

@@ -8,7 +8,7 @@ from contextlib import AbstractContextManager, contextmanager
 from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -56,7 +56,7 @@ def width_for(spark: SparkSession, rows: int) -> int:
     return max(math.ceil(rows / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
 
 
-def fits_one_task(rows: int) -> bool:
+def fits_one_task(rows: int | Column) -> bool | Column:
     """Whether so many rows are safe in any number of partitions."""
     return rows <= ROWS_PER_TASK
 
