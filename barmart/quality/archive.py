@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from barmart.functions.prices import percent_change
 from barmart.functions.times import day_of, floor_time, minutes_between
 from barmart.operators.bars import complete_bars, is_complete, minute_prices, with_delay
+from barmart.operators.ordering import number_within
 from barmart.runtime import materialize
 from barmart.schemas import PRICES, TICKER_DAY
 from barmart.sources.tables import store
@@ -121,14 +122,32 @@ def silences(bars: DataFrame, trading_days: DataFrame, min_minutes: int = 60) ->
 def spikes(complete: DataFrame, tolerance: float = 0.2, min_prices: int = 5) -> DataFrame:
     """Closes of complete bars further than the fraction ``tolerance`` from their day's median."""
     whole_day = "(PARTITION BY ticker, day)"
+    prices = minute_prices(complete).selectExpr(
+        "*",
+        f"count(*) OVER {whole_day} AS prices",
+        f"median(price) OVER {whole_day} AS day_median",
+    )
+    return _far_from_median(prices, tolerance, min_prices)
+
+
+def crowded_spikes(complete: DataFrame, tolerance: float = 0.2, min_prices: int = 5) -> DataFrame:
+    """`spikes` for a few days that each have more times than fit one task.
+
+    Their prices are numbered in one distributed sort, and the middle ones give the exact median.
+    """
+    prices = materialize(minute_prices(complete))
+    medians = (
+        number_within(prices, TICKER_DAY, ["price", "ts"], "position", "prices")
+        .where("abs(2 * position - prices - 1) <= 1")
+        .groupBy(*TICKER_DAY, "prices")
+        .agg(F.expr("median(price) AS day_median"))
+    )
+    return _far_from_median(prices.join(F.broadcast(medians), TICKER_DAY), tolerance, min_prices)
+
+
+def _far_from_median(prices: DataFrame, tolerance: float, min_prices: int) -> DataFrame:
     return (
-        minute_prices(complete)
-        .selectExpr(
-            "*",
-            f"count(*) OVER {whole_day} AS prices",
-            f"median(price) OVER {whole_day} AS day_median",
-        )
-        .where(f"prices >= {min_prices} AND day_median > 0")
+        prices.where(f"prices >= {min_prices} AND day_median > 0")
         .where(f"abs(price - day_median) > {tolerance}D * day_median")
         .select("ticker", "ts", "price", "day_median")
         .withColumn("deviation_pct", percent_change("price", "day_median"))

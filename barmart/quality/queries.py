@@ -70,7 +70,8 @@ def intraday_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prints more than 20% from their day's median, which would corrupt its high, low or close."""
-    return by_ticker_day(read_bars(spark, data_dir), archive.spikes)
+    bars = read_bars(spark, data_dir)
+    return by_ticker_day(bars, archive.spikes, crowded_transform=archive.crowded_spikes)
 
 
 def delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:

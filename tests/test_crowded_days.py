@@ -84,3 +84,7 @@ def test_times_crowd_a_day_but_repeats_do_not(spark, crowded_dir, monkeypatch, m
 )
 def test_the_extremes_of_a_crowded_day_need_no_window(largest_window, query):
     assert largest_window(query) <= TIMES_PER_TASK
+
+
+def test_the_median_of_a_crowded_day_needs_no_window(largest_window):
+    assert largest_window("price_spikes") <= TIMES_PER_TASK
