@@ -21,8 +21,9 @@ from barmart.operators.bars import (
     priced_bars,
     without_repeats,
 )
-from barmart.operators.ordering import top_rows
+from barmart.operators.ordering import number_rows, top_rows
 from barmart.operators.ticker_days import narrow_to
+from barmart.runtime import materialize
 from barmart.schemas import PRICES, TICKER_DAY
 
 # The coarser intervals that the price source offers, in minutes.
@@ -145,10 +146,25 @@ def hourly_prices(bars: DataFrame, trading_days: DataFrame) -> DataFrame:
 
 def realized_moves(bars: DataFrame) -> DataFrame:
     """Each day's realized volatility and largest move, from log returns between traded minutes."""
-    move = "ln(price / lag(price) OVER (PARTITION BY ticker, day ORDER BY ts)) AS move"
+    previous = "lag(price) OVER (PARTITION BY ticker, day ORDER BY ts) AS previous"
+    return _total_moves(minute_prices(priced_bars(bars)).selectExpr("*", previous))
+
+
+def crowded_realized_moves(bars: DataFrame) -> DataFrame:
+    """`realized_moves` for days that each have more times than fit one task.
+
+    Their prices are numbered in one distributed sort, and each is joined to the one before it.
+    """
+    prices = materialize(minute_prices(priced_bars(bars)))
+    numbered = number_rows(prices, [*TICKER_DAY, "ts"], "position")
+    earlier = numbered.selectExpr(*TICKER_DAY, "position + 1 AS position", "price AS previous")
+    # Stored prices compress so well that Spark might otherwise broadcast millions of them.
+    return _total_moves(numbered.join(earlier.hint("merge"), [*TICKER_DAY, "position"]))
+
+
+def _total_moves(steps: DataFrame) -> DataFrame:
     return (
-        minute_prices(priced_bars(bars))
-        .selectExpr(*TICKER_DAY, move)
+        steps.selectExpr(*TICKER_DAY, "ln(price / previous) AS move")
         .where("move IS NOT NULL")
         .groupBy(*TICKER_DAY)
         .agg(

@@ -54,7 +54,11 @@ def hourly_price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each ticker's price moved within each day."""
-    return by_ticker_day(read_bars(spark, data_dir), intraday.realized_moves)
+    return by_ticker_day(
+        read_bars(spark, data_dir),
+        intraday.realized_moves,
+        crowded_transform=intraday.crowded_realized_moves,
+    )
 
 
 def intraday_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,3 +88,7 @@ def test_the_extremes_of_a_crowded_day_need_no_window(largest_window, query):
 
 def test_the_median_of_a_crowded_day_needs_no_window(largest_window):
     assert largest_window("price_spikes") <= TIMES_PER_TASK
+
+
+def test_the_returns_of_a_crowded_day_need_no_window(largest_window):
+    assert largest_window("realized_volatility") <= TIMES_PER_TASK
